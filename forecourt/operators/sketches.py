@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A sketch that tracks m values miscounts by at most 2.625 * rows / m. Tracking this many values
-# per unit of 1 / share keeps the error below a quarter of the share.
-TRACKED_PER_SHARE = 10.5
+# A sketch that tracks m values overcounts by at most 2.625 / m of its rows, and may leave out a
+# value with twice that. These sizes, divided by the share, keep both within a quarter of the share.
+TRACKED_VALUES = 21
+REPORTED_VALUES = 8
 
-# The tasks' sketches are merged in this many groups first, so no task has to merge them all.
-MERGE_GROUPS = 256
+# The tasks' sketches are merged in this many groups, so no task has to merge them all.
+MERGE_GROUPS = 128
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
@@ -22,16 +23,15 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     that, so there are at most ``2 / share`` of them. An estimate is off by no more than a quarter
     of ``share`` times the total.
     """
-    tracked = F.lit(math.ceil(TRACKED_PER_SHARE / share))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    counts = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    sizes = (F.lit(math.ceil(size / share)) for size in (REPORTED_VALUES, TRACKED_VALUES))
+    top = F.call_function("approx_top_k", F.col("value"), *sizes)
     return (
         rows.select(value.alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
         .groupBy("group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
-        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
-        .select(F.inline(counts).alias("value", "estimate"), "total")
+        .agg(top.alias("top"), F.count("*").alias("rows"))
+        .withColumn("total", F.sum("rows").over(Window.partitionBy()))
+        .select(F.inline("top").alias("value", "estimate"), "total")
+        .groupBy("value")
+        .agg(F.sum("estimate").alias("estimate"), F.max("total").alias("total"))
         .where(F.col("estimate") >= 0.75 * share * F.col("total"))
     )
