@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +50,11 @@ def is_on(day: Day, columns: Sequence[str] = DAY_COLUMNS) -> Column:
     return (year == day.year) & (month == day.month) & (day_of_month == day.day)
 
 
+def is_among(days: Collection[Day], columns: Sequence[str] = DAY_COLUMNS) -> Column:
+    """Whether a row belongs to one of ``days``, however many they are."""
+    return F.concat_ws("/", *columns).isin(["/".join(map(str, day)) for day in days])
+
+
 def is_after(day: Day, columns: Sequence[str] = DAY_COLUMNS) -> Column:
     """Whether a row belongs to a later day than ``day``; it is pushed down as well."""
     year, month, day_of_month = map(F.col, columns)

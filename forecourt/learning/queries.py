@@ -1,4 +1,4 @@
-"""The learned models, trained and applied on an export; they are saved in the shared folder."""
+"""The learned models, trained and applied in one go; they are saved in the shared folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.days import Day, DayLike
 from forecourt.learning.forecasts import daily_visits, forecast_visits, with_actual_visits
 from forecourt.learning.prices import has_price, train_price_model, with_estimated_price
 from forecourt.learning.ratings import has_valid_rating, train_rating_model, with_predicted_rating
@@ -15,17 +16,17 @@ from forecourt.learning.segments import Segmentation, customer_habits
 from forecourt.learning.switches import switch_rank
 from forecourt.learning.text_regression import is_held_out, subset
 from forecourt.learning.topics import topic_ratings
+from forecourt.plans.inputs import Data, database_of
 from forecourt.plans.reports.catalogue import named_purchases
-from forecourt.sources.database import DatabaseExport
 from forecourt.sources.scratch import checkpointed, work_path, written
 from forecourt.sources.tables import CAR_MODELS, REVIEWS, SERVICE_HISTORY, TRANSACTIONS
 
-FORECAST_START = datetime.date(2024, 1, 15)
+FORECAST_START = "2024-01-15"
 
 
-def rating_from_comment(spark: SparkSession, export: str) -> DataFrame:
+def rating_from_comment(spark: SparkSession, data: Data) -> DataFrame:
     """Predict every review's rating from its comment, learning from the ``train`` subset."""
-    reviews, path = DatabaseExport(spark, export).read(REVIEWS), work_path(spark, "rating-model")
+    reviews, path = database_of(spark, data).read(REVIEWS), work_path(spark, "rating-model")
     train_rating_model(reviews.where(~is_held_out()), path)
     return with_predicted_rating(reviews, path).select(
         F.col("id").alias("review_id"),
@@ -35,9 +36,9 @@ def rating_from_comment(spark: SparkSession, export: str) -> DataFrame:
     )
 
 
-def model_price_estimate(spark: SparkSession, export: str) -> DataFrame:
+def model_price_estimate(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate every model's list price, learning from the ``train`` subset."""
-    models, path = DatabaseExport(spark, export).read(CAR_MODELS), work_path(spark, "price-model")
+    models, path = database_of(spark, data).read(CAR_MODELS), work_path(spark, "price-model")
     train_price_model(models.where(~is_held_out()), path)
     return with_estimated_price(models, path).select(
         F.col("id").alias("model_id"),
@@ -47,36 +48,36 @@ def model_price_estimate(spark: SparkSession, export: str) -> DataFrame:
     )
 
 
-def model_recommendations(spark: SparkSession, export: str) -> DataFrame:
+def model_recommendations(spark: SparkSession, data: Data) -> DataFrame:
     """Store five new model names for each buyer, leaving the held-out purchases unseen."""
-    database = DatabaseExport(spark, export)
+    database = database_of(spark, data)
     purchases = named_purchases(database.read(TRANSACTIONS), database.read(CAR_MODELS))
     return written(recommend(purchases.where(~is_held_out())), work_path(spark, "recommendations"))
 
 
-def customer_segments(spark: SparkSession, export: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Divide the customers into five segments, and save the scaling and the centres."""
-    habits = checkpointed(customer_habits(DatabaseExport(spark, export).read(TRANSACTIONS)))
+    habits = checkpointed(customer_habits(database_of(spark, data).read(TRANSACTIONS)))
     segmentation = Segmentation.learn(habits)
     segmentation.save(spark, work_path(spark, "segments"))
     return segmentation.assign(habits)
 
 
 def service_demand_forecast(
-    spark: SparkSession, export: str, start: datetime.date = FORECAST_START
+    spark: SparkSession, data: Data, start: DayLike = FORECAST_START
 ) -> DataFrame:
     """Forecast four weeks of workshop visits per model name, next to what really happened."""
-    database = DatabaseExport(spark, export)
+    database = database_of(spark, data)
     visits = checkpointed(daily_visits(database.read(SERVICE_HISTORY), database.read(CAR_MODELS)))
-    return with_actual_visits(forecast_visits(visits, start), visits)
+    return with_actual_visits(forecast_visits(visits, datetime.date(*Day.parse(start))), visits)
 
 
-def model_switch_rank(spark: SparkSession, export: str) -> DataFrame:
+def model_switch_rank(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the models by how strongly customers move towards them from purchase to purchase."""
-    return switch_rank(DatabaseExport(spark, export).read(TRANSACTIONS))
+    return switch_rank(database_of(spark, data).read(TRANSACTIONS))
 
 
-def review_topics(spark: SparkSession, export: str) -> DataFrame:
+def review_topics(spark: SparkSession, data: Data) -> DataFrame:
     """The subjects of reviews, and which of them go with low ratings for each model name."""
-    database = DatabaseExport(spark, export)
+    database = database_of(spark, data)
     return topic_ratings(database.read(REVIEWS), database.read(CAR_MODELS))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import money_sum, or_zero
 from forecourt.sources.files import Location
+from forecourt.sources.scratch import checkpointed
 from forecourt.sources.tables import SERVICE
 
 SEGMENT_COUNT = 5
@@ -80,3 +81,14 @@ class Segmentation:
     def _point(self) -> list[Column]:
         scales = zip(_traits(), self.means, self.factors)
         return [(trait - mean) * factor for trait, mean, factor in scales]
+
+
+def train_segment_model(transactions: DataFrame, path: str) -> None:
+    """Learn the segments from all transactions, and save the scaling and the centres."""
+    habits = checkpointed(customer_habits(transactions))
+    Segmentation.learn(habits).save(transactions.sparkSession, path)
+
+
+def with_segment(transactions: DataFrame, path: str) -> DataFrame:
+    """Each customer's habits with their ``segment`` under the model saved at ``path``."""
+    return Segmentation.load(transactions.sparkSession, path).assign(customer_habits(transactions))

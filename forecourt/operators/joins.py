@@ -8,47 +8,57 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import SALT, HotKeys
+from forecourt.operators.sizes import fits_all_tasks, fits_one_task
+from forecourt.operators.skew import HotKeys
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 class Dimension(NamedTuple):
-    """Rows to look up, and the key columns that they share with the facts by name and type."""
+    """Rows to look up, and the key columns that they share with the facts by name and type.
+
+    ``repeats`` marks a dimension that may hold any number of rows for one key.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    repeats: bool = False
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: JoinKind = "inner",
-    skew_of: DataFrame | None = None,
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: JoinKind = "inner"
 ) -> DataFrame:
-    """An equi-join that broadcasts a small dimension and salts the hot keys for a large one.
-
-    Finding the hot keys takes a pass over ``facts``. Where those are costly to compute, give a
-    cheaper frame with the same keys as ``skew_of``.
-    """
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
-        raise TypeError(f"the join keys {list(keys)} must have the same types on both sides")
-    hot = HotKeys.find(facts if skew_of is None else skew_of, keys)
-    return hot.spread(facts).join(hot.replicate(dimension), hot.join_columns, how).drop(SALT)
+    """A :func:`star_join` with a single dimension that has few rows for each key."""
+    return star_join(facts, Dimension(dimension, keys), how=how)
 
 
 def star_join(facts: DataFrame, *dimensions: Dimension, how: JoinKind = "inner") -> DataFrame:
-    """Look ``facts`` up in each dimension. A key that a dimension repeats multiplies its facts."""
+    """Equi-join ``facts`` to each dimension in turn, with the same result as plain joins.
+
+    A small dimension is broadcast. For a larger one both sides are shuffled, with the hot keys
+    salted; the facts need no sorting as long as each task can hold its share of the dimension.
+    """
+    if how != "inner" and any(dimension.repeats for dimension in dimensions):
+        raise ValueError("a dimension with repeated keys can only take part in an inner join")
     joined = facts
-    for rows, keys in dimensions:
-        joined = lookup(joined, rows, keys, how, skew_of=facts)
+    for dimension in dimensions:
+        if fits_one_task(dimension.rows):
+            joined = joined.join(F.broadcast(dimension.rows), list(dimension.keys), how)
+        else:
+            joined = _salted_join(joined, dimension, HotKeys.find(facts, dimension.keys), how)
     return joined
+
+
+def _salted_join(facts: DataFrame, dimension: Dimension, hot: HotKeys, how: JoinKind) -> DataFrame:
+    keys = list(dimension.keys)
+    if facts.select(*keys).dtypes != dimension.rows.select(*keys).dtypes:
+        raise TypeError(f"the join keys {keys} must have the same types on both sides")
+    left, right, salts = hot.spread(facts), hot.replicate(dimension.rows), hot.salt_columns
+    if dimension.repeats:
+        # For a key that crowds the dimension, the two sides change roles.
+        copied = HotKeys.find(dimension.rows, keys).besides(hot)
+        left, right = copied.replicate(left), copied.spread(right)
+        salts += copied.salt_columns
+    elif fits_all_tasks(dimension.rows):
+        right = right.hint("shuffle_hash")
+    return left.join(right, keys + salts, how).drop(*salts)

@@ -28,11 +28,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     from the sizes of the waves at the end.
     """
     hot = HotKeys.find(edges, ["source"])
-    edges = hot.spread(edges).repartition(shuffle_partitions(edges.sparkSession), *hot.join_columns)
+    keys = ["source", *hot.salt_columns]
+    edges = hot.spread(edges).repartition(shuffle_partitions(edges.sparkSession), *keys)
 
     def advance(wave: DataFrame, step: int) -> DataFrame:
         senders = hot.replicate(wave.select(F.col("node").alias("source"), "mass"))
-        flows = edges.join(senders.hint("shuffle_hash"), hot.join_columns)
+        flows = edges.join(senders.hint("shuffle_hash"), keys)
         received = F.sum(F.col("mass") * F.col("share") * damping).alias("mass")
         moved = flows.groupBy(F.col("target").alias("node")).agg(received)
         return moved.withColumn("step", F.lit(step))

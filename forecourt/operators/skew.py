@@ -1,21 +1,20 @@
-"""Finding the keys that would overload the task they are shuffled to."""
+"""Finding the keys that would overload the task they are shuffled to, and working around them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.sizes import fits_one_task
 from forecourt.operators.sketches import frequent_values
 from forecourt.session import shuffle_partitions
 
 # Keys below this share of the rows are left to Spark's adaptive skew handling.
 LEAST_HOT_SHARE = 0.002
 
-SALT = "_salt"
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -26,27 +25,34 @@ class HotKeys:
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    hashes: frozenset[int]
     ways: int
+    salt: str = "_salt"
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        """Scan the key columns of ``rows`` once."""
+        """Scan the key columns of ``rows`` once, unless they are too few to overload any task."""
         tasks = shuffle_partitions(rows.sparkSession)
+        if fits_one_task(rows):
+            return cls(tuple(columns), frozenset(), tasks)
         found = frequent_values(rows, F.xxhash64(*columns), max(0.5 / tasks, LEAST_HOT_SHARE))
-        return cls(tuple(columns), tuple(sorted(row.value for row in found.collect())), tasks)
+        return cls(tuple(columns), frozenset(row.value for row in found.collect()), tasks)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def besides(self, other: HotKeys) -> HotKeys:
+        """The keys that ``other`` lacks, with a salt of their own."""
+        return replace(self, hashes=self.hashes - other.hashes, salt=f"{other.salt}_2")
+
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.xxhash64(*self.columns).isin(sorted(self.hashes))
 
     @property
-    def join_columns(self) -> list[str]:
-        """The columns on which a :meth:`spread` side meets a :meth:`replicate` side."""
-        return [*self.columns, SALT] if self else list(self.columns)
+    def salt_columns(self) -> list[str]:
+        """What a :meth:`spread` side and a :meth:`replicate` side join on besides the keys."""
+        return [self.salt] if self else []
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt the rows of hot keys by the task that reads them.
@@ -57,11 +63,27 @@ class HotKeys:
         if not self:
             return rows
         salt = F.when(self.is_hot, F.spark_partition_id() % self.ways).otherwise(0)
-        return rows.withColumn(SALT, salt)
+        return rows.withColumn(self.salt, salt)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
         if not self:
             return rows
         last_salt = F.when(self.is_hot, self.ways - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def with_group_figures(rows: DataFrame, key: str, **figures: Column) -> DataFrame:
+    """``rows`` with the named aggregates of their ``key``'s group; null is a group.
+
+    Ordinary keys take one shuffle and a window. The rows of hot keys are not shuffled at all:
+    their figures, one row for each of a bounded number of keys, are broadcast to them.
+    """
+    hot = HotKeys.find(rows, [key])
+    windowed = {name: figure.over(Window.partitionBy(key)) for name, figure in figures.items()}
+    if not hot:
+        return rows.withColumns(windowed)
+    crowded = rows.where(hot.is_hot).withColumn("_key", F.struct(key))
+    totals = crowded.groupBy("_key").agg(*(figure.alias(name) for name, figure in figures.items()))
+    ordinary = rows.where(~hot.is_hot).withColumns(windowed)
+    return ordinary.unionByName(crowded.join(F.broadcast(totals), "_key").drop("_key"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, load_day
-from forecourt.operators.joins import lookup
+from forecourt.operators.skew import with_group_figures
 
 
 def newest_version(columns: Sequence[str]) -> Column:
@@ -20,17 +20,16 @@ def newest_version(columns: Sequence[str]) -> Column:
 
 
 def first_loads(rows: DataFrame) -> DataFrame:
-    """The different rows of each id's earliest load day: no reloads and no doubled runs."""
-    first_days = rows.groupBy("id").agg(F.min(load_day()).alias("_first_day"))
-    on_first_day = lookup(rows, first_days, ["id"]).where(load_day() == F.col("_first_day"))
-    return on_first_day.drop("_first_day").distinct()
+    """The rows of each id's earliest load day, which leaves out what later runs copied again."""
+    dated = with_group_figures(rows, "id", _first_day=F.min(load_day()))
+    return dated.where(load_day() == F.col("_first_day")).drop("_first_day")
 
 
-def value_history(rows: DataFrame, value: str) -> DataFrame:
-    """One row per ``id`` with ``history``: its changes of ``value`` as ``(since, value)``.
+def value_history(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per ``key`` with ``history``: its changes of ``value`` as ``(since, value)``.
 
     A day counts with its greatest value, so a history has at most one entry per load day. Facts
-    can then be matched as of any day by an equi-join on the id, with no range join.
+    can then be matched as of any day by an equi-join on the key, with no range join.
     """
     loads = F.col("loads")
 
@@ -39,11 +38,11 @@ def value_history(rows: DataFrame, value: str) -> DataFrame:
 
     entry = F.struct(load_day().alias("since"), "value")
     return (
-        rows.groupBy("id", *DAY_COLUMNS)
+        rows.groupBy(key, *DAY_COLUMNS)
         .agg(F.max(value).alias("value"))
-        .groupBy("id")
+        .groupBy(key)
         .agg(F.sort_array(F.collect_list(entry)).alias("loads"))
-        .select("id", F.filter(loads, is_change).alias("history"))
+        .select(key, F.filter(loads, is_change).alias("history"))
     )
 
 

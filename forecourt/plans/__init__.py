@@ -1,5 +1,5 @@
 """The batch jobs, one package for each area of work.
 
-In every package, ``queries`` runs the jobs from start to end on a folder of exported tables, and
+In every package, ``queries`` runs the jobs from start to end without changing their inputs, and
 ``sql`` states the same results in plain DuckDB SQL for the tests to compare with.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.days import DAY_COLUMNS, load_day
+from forecourt.functions.days import DAY_COLUMNS, Day, is_on, load_day
 from forecourt.functions.measures import or_zero
 from forecourt.operators.ranking import first_rows
 from forecourt.sources.day_table import DayTable
@@ -30,16 +30,29 @@ def rows_per_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*DAY_COLUMNS).agg(F.count("*").alias("row_count"))
 
 
+def _latest_day_rules() -> dict[str, Column]:
+    return {
+        "newest": F.max(load_day()),
+        "separate_maxima": F.struct(*(F.max(part).alias(part) for part in DAY_COLUMNS)),
+    }
+
+
+def latest_rows(rows: DataFrame, rule: str = "newest") -> DataFrame:
+    """The rows of the day that ``rule`` names, one of those of :func:`latest_days`.
+
+    The day is looked up first, so that the scan can skip the files of all other days.
+    """
+    day = rows_per_day(rows).agg(_latest_day_rules()[rule]).first()[0]
+    return rows.limit(0) if day is None else rows.where(is_on(Day(*day)))
+
+
 def latest_days(rows: DataFrame) -> DataFrame:
     """The latest load day and its ``row_count`` under two rules, even for an empty table.
 
     ``newest`` is the greatest day. ``separate_maxima`` takes the greatest year, month and day one
     by one, which after the end of a month names a day that has not come yet.
     """
-    rules = {
-        "newest": F.max(load_day()),
-        "separate_maxima": F.struct(*(F.max(part).alias(part) for part in DAY_COLUMNS)),
-    }
+    rules = _latest_day_rules()
     choices = [F.struct(F.lit(name).alias("rule"), day.alias("on")) for name, day in rules.items()]
     calendar = F.map_from_entries(F.collect_list(F.struct(load_day(), "row_count")))
     return (

@@ -1,68 +1,54 @@
-"""The dashboards and previews, run on an export, and each panel alone over all days."""
+"""The dashboards and previews from start to end, and each panel alone over all days."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.days import DayLike, days_in
+from forecourt.functions.days import DayLike
 from forecourt.functions.text import whole_number_text
 from forecourt.operators.frames import labelled
 from forecourt.plans.dashboards import panels
 from forecourt.plans.dashboards.dashboards import day_report, open_dashboard
 from forecourt.plans.dashboards.previews import (
     latest_days,
+    latest_rows,
     preview,
     preview_newest_day,
     rows_per_day,
 )
 from forecourt.plans.ingest.queries import EXECUTION_DATE
+from forecourt.plans.inputs import Data, facts_of, lake_of
 from forecourt.plans.warehouse.etl import backfill, run_nightly
-from forecourt.plans.warehouse.facts import counted_facts, same_day_facts
+from forecourt.plans.warehouse.facts import newest_facts
 from forecourt.sources.database import DatabaseExport
 from forecourt.sources.lake import LakeExport
 from forecourt.sources.scratch import checkpointed
-from forecourt.sources.tables import (
-    REVIEW_FACT,
-    STAR_TABLES,
-    TRANSACTION_FACT,
-    TRANSACTIONS,
-    Fact,
-    no_rows,
-)
+from forecourt.sources.tables import REVIEW_FACT, STAR_TABLES, TRANSACTION_FACT, TRANSACTIONS, Fact
 from forecourt.sources.warehouse import Warehouse
 
 
-def _dashboard(spark: SparkSession, export: str, fact: Fact) -> DataFrame:
+def _dashboard(spark: SparkSession, data: Data, fact: Fact) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
-    backfill(LakeExport(spark, export), warehouse, [fact])
+    backfill(lake_of(spark, data), warehouse, [fact])
     return open_dashboard(warehouse, fact.source.name).as_table()
 
 
-def _sales_digest(spark: SparkSession, export: str) -> DataFrame:
-    return panels.sales_digest(counted_facts(LakeExport(spark, export), TRANSACTION_FACT))
-
-
-def _review_facts(spark: SparkSession, export: str) -> DataFrame:
-    return counted_facts(LakeExport(spark, export), REVIEW_FACT)
+def _sales_digest(spark: SparkSession, data: Data) -> DataFrame:
+    return panels.sales_digest(facts_of(spark, data, TRANSACTION_FACT))
 
 
-def _newest_facts(spark: SparkSession, export: str, fact: Fact) -> DataFrame:
-    lake = LakeExport(spark, export)
-    for day in reversed(days_in(lake.read(fact.source))):
-        facts = same_day_facts(lake, fact, day)
-        if not facts.isEmpty():
-            return facts
-    return no_rows(spark, fact.schema)
+def _review_facts(spark: SparkSession, data: Data) -> DataFrame:
+    return facts_of(spark, data, REVIEW_FACT)
 
 
-def transaction_dashboard(spark: SparkSession, export: str) -> DataFrame:
+def transaction_dashboard(spark: SparkSession, data: Data) -> DataFrame:
     """Build the transaction warehouse, and report on its newest day."""
-    return _dashboard(spark, export, TRANSACTION_FACT)
+    return _dashboard(spark, data, TRANSACTION_FACT)
 
 
-def review_dashboard(spark: SparkSession, export: str) -> DataFrame:
+def review_dashboard(spark: SparkSession, data: Data) -> DataFrame:
     """Build the review warehouse, and report on its newest day."""
-    return _dashboard(spark, export, REVIEW_FACT)
+    return _dashboard(spark, data, REVIEW_FACT)
 
 
 def source_to_dashboard(
@@ -79,83 +65,87 @@ def notebook_preview(spark: SparkSession, export: str) -> DataFrame:
     return preview_newest_day(LakeExport(spark, export).restore(TRANSACTIONS).table(TRANSACTIONS))
 
 
-def latest_day_lookup(spark: SparkSession, export: str) -> DataFrame:
+def latest_day_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """Each lake table's newest day, next to the day that separate maxima would name."""
-    lake = LakeExport(spark, export)
+    lake = lake_of(spark, data)
     found = {table.lake_name: latest_days(lake.read(table)) for table in STAR_TABLES}
     return labelled("table_name", found)
 
 
-def transactions_per_load_day(spark: SparkSession, export: str) -> DataFrame:
+def transactions_per_load_day(spark: SparkSession, data: Data) -> DataFrame:
     """The number of rows that each day added to the transaction lake."""
-    return rows_per_day(LakeExport(spark, export).read(TRANSACTIONS))
+    return rows_per_day(lake_of(spark, data).read(TRANSACTIONS))
 
 
-def newest_lake_transactions(spark: SparkSession, export: str) -> DataFrame:
+def newest_lake_transactions(spark: SparkSession, data: Data) -> DataFrame:
     """All rows of the transaction lake's newest load day."""
-    lake = LakeExport(spark, export)
-    return lake.read(TRANSACTIONS, max(days_in(lake.read(TRANSACTIONS)), default=None))
+    return latest_rows(lake_of(spark, data).read(TRANSACTIONS))
+
+
+def transactions_at_separate_maxima(spark: SparkSession, data: Data) -> DataFrame:
+    """The transactions with the greatest year, month and day; after a month's end, often none."""
+    return latest_rows(lake_of(spark, data).read(TRANSACTIONS), rule="separate_maxima")
 
 
-def newest_transaction_facts(spark: SparkSession, export: str) -> DataFrame:
+def newest_transaction_facts(spark: SparkSession, data: Data) -> DataFrame:
     """The table above the transaction dashboard: all facts of the newest day that has any."""
-    return _newest_facts(spark, export, TRANSACTION_FACT)
+    return newest_facts(lake_of(spark, data), TRANSACTION_FACT)
 
 
-def newest_reviews_preview(spark: SparkSession, export: str) -> DataFrame:
+def newest_reviews_preview(spark: SparkSession, data: Data) -> DataFrame:
     """The first ten review facts of the newest day that has any."""
-    return preview(_newest_facts(spark, export, REVIEW_FACT))
+    return preview(newest_facts(lake_of(spark, data), REVIEW_FACT))
 
 
-def kpi_totals(spark: SparkSession, export: str) -> DataFrame:
+def kpi_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue and transaction count of all days, as numbers and as the tiles show them."""
-    return panels.sales_totals(_sales_digest(spark, export)).select(
+    return panels.sales_totals(_sales_digest(spark, data)).select(
         "*",
         whole_number_text("revenue").alias("revenue_text"),
         whole_number_text("transaction_count").alias("count_text"),
     )
 
 
-def highest_revenue_models(spark: SparkSession, export: str) -> DataFrame:
+def highest_revenue_models(spark: SparkSession, data: Data) -> DataFrame:
     """The five model names with the highest revenue over all days."""
-    return panels.highest_revenue(_sales_digest(spark, export))
+    return panels.highest_revenue(_sales_digest(spark, data))
 
 
-def lowest_revenue_models(spark: SparkSession, export: str) -> DataFrame:
+def lowest_revenue_models(spark: SparkSession, data: Data) -> DataFrame:
     """The five model names with the lowest revenue over all days."""
-    return panels.lowest_revenue(_sales_digest(spark, export))
+    return panels.lowest_revenue(_sales_digest(spark, data))
 
 
-def most_sold_models(spark: SparkSession, export: str) -> DataFrame:
+def most_sold_models(spark: SparkSession, data: Data) -> DataFrame:
     """The ten model names with the most transactions over all days."""
-    return panels.most_sold(_sales_digest(spark, export))
+    return panels.most_sold(_sales_digest(spark, data))
 
 
-def model_revenue_shares(spark: SparkSession, export: str) -> DataFrame:
+def model_revenue_shares(spark: SparkSession, data: Data) -> DataFrame:
     """Each model name's slice of the revenue pie over all days."""
-    return panels.revenue_shares(checkpointed(_sales_digest(spark, export)))
+    return panels.revenue_shares(checkpointed(_sales_digest(spark, data)))
 
 
-def payment_method_share(spark: SparkSession, export: str) -> DataFrame:
+def payment_method_share(spark: SparkSession, data: Data) -> DataFrame:
     """Each payment method's share of the transactions of all days."""
-    return panels.payment_shares(checkpointed(_sales_digest(spark, export)))
+    return panels.payment_shares(checkpointed(_sales_digest(spark, data)))
 
 
-def rating_share(spark: SparkSession, export: str) -> DataFrame:
+def rating_share(spark: SparkSession, data: Data) -> DataFrame:
     """Each rating's share of the reviews of all days."""
-    return panels.rating_shares(_review_facts(spark, export))
+    return panels.rating_shares(_review_facts(spark, data))
 
 
-def best_rated_models(spark: SparkSession, export: str) -> DataFrame:
+def best_rated_models(spark: SparkSession, data: Data) -> DataFrame:
     """The five model names with the highest mean rating over all days."""
-    return panels.best_rated(_review_facts(spark, export))
+    return panels.best_rated(_review_facts(spark, data))
 
 
-def worst_rated_models(spark: SparkSession, export: str) -> DataFrame:
+def worst_rated_models(spark: SparkSession, data: Data) -> DataFrame:
     """The five model names with the lowest mean rating over all days."""
-    return panels.worst_rated(_review_facts(spark, export))
+    return panels.worst_rated(_review_facts(spark, data))
 
 
-def review_word_cloud(spark: SparkSession, export: str) -> DataFrame:
+def review_word_cloud(spark: SparkSession, data: Data) -> DataFrame:
     """The 50 most frequent review words of all days."""
-    return panels.word_cloud(panels.word_counts(_review_facts(spark, export)))
+    return panels.word_cloud(panels.word_counts(_review_facts(spark, data)))

@@ -124,6 +124,11 @@ GROUP BY ALL
 
 NEWEST_LAKE_TRANSACTIONS = newest("FROM lake_transactions")
 
+TRANSACTIONS_AT_SEPARATE_MAXIMA = """
+SELECT * FROM lake_transactions
+WHERE [year, month, day] = (SELECT [max(year), max(month), max(day)] FROM lake_transactions)
+"""
+
 NEWEST_TRANSACTION_FACTS = newest(TRANSACTION_FACTS, "transaction_")
 
 _NEWEST_COUNTED = f"SELECT *, count(*) OVER () AS day_rows FROM ({NEWEST_LAKE_TRANSACTIONS})"

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.days import DayLike
+from forecourt.functions.days import Day, DayLike
 from forecourt.operators.frames import stacked
 from forecourt.plans.ingest.incremental import FIRST_WATERMARK, ingest, ingest_tables
+from forecourt.plans.inputs import Data, database_of, lake_of
 from forecourt.sources.database import DatabaseExport
 from forecourt.sources.lake import Lake, LakeExport
 from forecourt.sources.scratch import work_path
@@ -21,9 +22,10 @@ def ingest_incremental(
     spark: SparkSession, export: str, execution_date: DayLike = EXECUTION_DATE
 ) -> DataFrame:
     """Append the database's new transactions to the lake, and read them back."""
+    day = Day.parse(execution_date)
     lake = LakeExport(spark, export).restore(TRANSACTIONS)
-    run = ingest(DatabaseExport(spark, export), lake, TRANSACTIONS.name, execution_date)
-    return lake.read(TRANSACTIONS).where(F.col("id") > run.watermark_before)
+    run = ingest(DatabaseExport(spark, export), lake, TRANSACTIONS.name, day)
+    return lake.read(TRANSACTIONS, day).where(F.col("id") > run.watermark_before)
 
 
 def ingest_first_load(
@@ -57,8 +59,8 @@ def ingest_all_tables(
     )
 
 
-def incremental_new_rows(spark: SparkSession, export: str) -> DataFrame:
+def incremental_new_rows(spark: SparkSession, data: Data) -> DataFrame:
     """A dry run: the transactions that the next ingest would copy. Nothing is written."""
     greatest = F.coalesce(F.max("id"), F.lit(FIRST_WATERMARK))
-    watermark = LakeExport(spark, export).read(TRANSACTIONS).agg(greatest).scalar()
-    return DatabaseExport(spark, export).read(TRANSACTIONS).where(F.col("id") > watermark)
+    watermark = lake_of(spark, data).read(TRANSACTIONS).agg(greatest).scalar()
+    return database_of(spark, data).read(TRANSACTIONS).where(F.col("id") > watermark)

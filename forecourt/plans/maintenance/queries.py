@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.days import Day, DayLike
 from forecourt.plans.ingest.queries import EXECUTION_DATE
+from forecourt.plans.inputs import Data, database_of, lake_of
 from forecourt.plans.maintenance.dimensions import (
     customer_dimension,
     merge_customers,
@@ -43,15 +44,15 @@ def deleted_customer_purge(spark: SparkSession, export: str) -> DataFrame:
     return purge_deleted_customers(DatabaseExport(spark, export).read(CUSTOMERS), lake)
 
 
-def customer_dimension_merge(spark: SparkSession, export: str) -> DataFrame:
+def customer_dimension_merge(spark: SparkSession, data: Data) -> DataFrame:
     """Seed the customer dimension from the lake, merge the database into it, and read it."""
     dimension = customer_dimension(spark, work_path(spark, "customers"))
-    seed_customers(dimension, LakeExport(spark, export).read(CUSTOMERS))
-    merge_customers(dimension, DatabaseExport(spark, export).read(CUSTOMERS))
+    seed_customers(dimension, lake_of(spark, data).read(CUSTOMERS))
+    merge_customers(dimension, database_of(spark, data).read(CUSTOMERS))
     return dimension.read()
 
 
-def model_price_history(spark: SparkSession, export: str) -> DataFrame:
+def model_price_history(spark: SparkSession, data: Data) -> DataFrame:
     """Store every model's history of name and price, and read it back."""
-    history = price_history(LakeExport(spark, export).read(CAR_MODELS))
+    history = price_history(lake_of(spark, data).read(CAR_MODELS))
     return written(history, work_path(spark, "prices"))

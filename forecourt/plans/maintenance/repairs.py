@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, Day, DayLike, days_in
+from forecourt.operators.frames import stacked
+from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import first_rows
 from forecourt.plans.ingest.incremental import greatest_id
 from forecourt.sources.day_table import DayTable
@@ -33,7 +35,8 @@ def deduplicate(stored: DayTable) -> list[Day]:
     """Keep one row per id, on its first load day, and return the days that were rewritten.
 
     Among the rows of that day the first in the order of their values stays, nulls last. A pass
-    over the ids alone finds the days that hold surplus rows, and only those are read in full.
+    over the ids alone finds the surplus rows. Only their days are read in full, and only the rows
+    of their ids are sorted.
     """
     stored.recover()
     load = ["id", *DAY_COLUMNS]
@@ -42,9 +45,11 @@ def deduplicate(stored: DayTable) -> list[Day]:
     surplus = written(loads.where(F.col("is_reload") | (F.col("count") > 1)))
 
     days = days_in(surplus)
-    order = [F.asc_nulls_last(name) for name in stored.schema.names if name not in load]
-    once_per_day = first_rows(stored.read_days(days), order, 1, per=load)
-    stored.rewrite_days(once_per_day.join(surplus.where("is_reload"), load, "left_anti"), days)
+    rows = stored.read_days(days)
+    order = [F.asc_nulls_last(name) for name in rows.columns if name not in load]
+    doubled = lookup(rows, surplus.where(~F.col("is_reload")), load, "left_semi")
+    kept = [lookup(rows, surplus, load, "left_anti"), first_rows(doubled, order, 1, per=["id"])]
+    stored.rewrite_days(stacked(kept), days)
     return days
 
 

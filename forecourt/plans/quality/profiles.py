@@ -4,37 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from forecourt.functions.days import DAY_COLUMNS
 from forecourt.functions.measures import or_zero
 from forecourt.operators.frames import labelled
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column with its exact null and distinct counts, from a single scan.
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column with its exact null and distinct counts.
 
-    Text columns also get their number of empty values and their greatest length.
+    Text columns also get their number of empty values and their greatest length. Each table is
+    scanned once, and all share one shuffle, before which equal values collapse into a count.
     """
-
-    def figures(field: StructField) -> Column:
-        value = F.col(field.name)
-        is_text = isinstance(field.dataType, StringType)
-        empty_count = F.count_if(value == "") if is_text else F.lit(None)
-        max_length = F.max(F.length(value)) if is_text else F.lit(None)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
-            empty_count.cast("long").alias("empty_count"),
-            max_length.cast("int").alias("max_length"),
+    value, rows, is_text = F.col("value"), F.col("rows"), F.col("is_text")
+    columns = labelled("table_name", {name: _columns(table) for name, table in tables.items()})
+    figures = (
+        labelled("table_name", {name: _cells(table) for name, table in tables.items()})
+        .groupBy("table_name", "position", value)
+        .agg(F.count("*").alias("rows"))
+        .groupBy("table_name", "position")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.sum(F.when(value == "", rows)).alias("empty_count"),
+            F.max(F.length(value)).alias("max_length"),
         )
+    )
+    return columns.join(figures, ["table_name", "position"], "left").select(
+        "table_name",
+        "column_name",
+        *(or_zero(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
+        F.when(is_text, or_zero("empty_count")).alias("empty_count"),
+        F.when(is_text, F.col("max_length")).alias("max_length"),
+    )
+
+
+def _cells(table: DataFrame) -> DataFrame:
+    values = F.array(*(F.col(name).cast("string") for name in table.columns))
+    return table.select(F.posexplode(values).alias("position", "value"))
+
 
-    profile = F.array(*map(figures, rows.schema)).alias("profile")
-    return rows.agg(profile).select(F.inline("profile"))
+def _columns(table: DataFrame) -> DataFrame:
+    """A row for each column, so that a table without rows is listed too."""
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    listed = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("position", "column_name")
+    return listed.withColumn("is_text", F.col("column_name").isin(texts))
 
 
 def load_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:

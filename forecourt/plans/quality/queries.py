@@ -1,4 +1,4 @@
-"""The quality checks, run on an export; what they write goes to the shared folder."""
+"""The quality checks from start to end; what they write goes to the shared folder."""
 
 from __future__ import annotations
 
@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import labelled
+from forecourt.plans.inputs import Data, database_of, lake_of
 from forecourt.plans.quality.changes import captured_changes
-from forecourt.plans.quality.profiles import column_profile, load_inventory
+from forecourt.plans.quality.profiles import column_profiles, load_inventory
 from forecourt.plans.quality.repeats import double_entries, identity_clusters
 from forecourt.plans.quality.validation import RULES, validate
 from forecourt.session import side_by_side
-from forecourt.sources.database import DatabaseExport
-from forecourt.sources.lake import LakeExport
 from forecourt.sources.scratch import work_path, written
 from forecourt.sources.tables import ALL_TABLES, CUSTOMERS, STAR_TABLES, TRANSACTIONS, Table
 
 
-def source_validation(spark: SparkSession, export: str) -> DataFrame:
+def source_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Sort the database's rows into accepted and quarantined, and list every failed value."""
-    database, folder = DatabaseExport(spark, export), work_path(spark, "validation")
+    database, folder = database_of(spark, data), work_path(spark, "validation")
 
     def failures(table: Table) -> tuple[str, DataFrame]:
         quarantined = validate(database, table, f"{folder}/{table.name}").quarantined
@@ -28,31 +27,30 @@ def source_validation(spark: SparkSession, export: str) -> DataFrame:
     return labelled("table_name", dict(side_by_side(spark, failures, RULES)))
 
 
-def source_column_profile(spark: SparkSession, export: str) -> DataFrame:
+def source_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Nulls, different values and text lengths for every column of the seven tables."""
-    database = DatabaseExport(spark, export)
-    profiles = {table.source_name: column_profile(database.read(table)) for table in ALL_TABLES}
-    return labelled("table_name", profiles)
+    database = database_of(spark, data)
+    return column_profiles({table.source_name: database.read(table) for table in ALL_TABLES})
 
 
-def source_change_capture(spark: SparkSession, export: str) -> DataFrame:
+def source_change_capture(spark: SparkSession, data: Data) -> DataFrame:
     """Store the new, late, edited and deleted transactions as a change table, and read it."""
-    source = DatabaseExport(spark, export).read(TRANSACTIONS)
-    changes = captured_changes(source, LakeExport(spark, export).read(TRANSACTIONS))
+    source = database_of(spark, data).read(TRANSACTIONS)
+    changes = captured_changes(source, lake_of(spark, data).read(TRANSACTIONS))
     return written(changes, work_path(spark, "changes"))
 
 
-def lake_day_inventory(spark: SparkSession, export: str) -> DataFrame:
+def lake_day_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """What each load day put into each lake table: missing loads, doubled runs and reloads."""
-    lake = LakeExport(spark, export)
+    lake = lake_of(spark, data)
     return load_inventory({table.lake_name: lake.read(table) for table in STAR_TABLES})
 
 
-def double_entered_transactions(spark: SparkSession, export: str) -> DataFrame:
+def double_entered_transactions(spark: SparkSession, data: Data) -> DataFrame:
     """The transactions that were probably submitted twice and got two ids."""
-    return double_entries(DatabaseExport(spark, export).read(TRANSACTIONS))
+    return double_entries(database_of(spark, data).read(TRANSACTIONS))
 
 
-def customer_identity_clusters(spark: SparkSession, export: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """The customer records that belong together through shared emails and phones."""
-    return identity_clusters(DatabaseExport(spark, export).read(CUSTOMERS))
+    return identity_clusters(database_of(spark, data).read(CUSTOMERS))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import Dimension, lookup, star_join
 from forecourt.operators.sequences import Sequences, previous_row, running_max
+from forecourt.operators.skew import with_group_figures
 from forecourt.sources.scratch import written
 
 # Shorter numbers are fillers such as "0" or an extension, and identify nobody.
@@ -71,7 +72,5 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
             "customer_id", F.coalesce("component", "node").alias("component")
         )
     )
-    clusters = members.groupBy("component").agg(
-        F.min("customer_id").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return lookup(members, clusters, ["component"]).drop("component")
+    figures = {"cluster_id": F.min("customer_id"), "cluster_size": F.count("*")}
+    return with_group_figures(members, "component", **figures).drop("component")

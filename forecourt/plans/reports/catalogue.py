@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.days import DAY_COLUMNS, WEEK_DAYS, load_date
 from forecourt.functions.measures import MONEY_TOTAL, money_sum, or_zero
 from forecourt.operators.cooccurrence import common_owners
+from forecourt.operators.frames import stacked
 from forecourt.operators.joins import JoinKind, lookup
 from forecourt.operators.sequences import Sequences, running_sum, sequence_sum
 from forecourt.operators.versions import first_loads
@@ -38,17 +39,25 @@ def sales_cube(transactions: DataFrame, models: DataFrame) -> DataFrame:
     the payment method and 1 for the type.
     """
     axes = ["model_name", "payment_method", "transaction_type"]
-    cells = (
-        with_model_name(transactions, models, "left")
+    sales = with_model_name(transactions, models, "left")
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    # Sums roll up from the finest cells. Only different customers must be counted per subset.
+    totals = (
+        sales.groupBy(*axes)
+        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
         .cube(*axes)
+        .agg(rolled_up, F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
+    )
+    buyers = sales.cube(*axes).agg(rolled_up, F.count_distinct("customer_id").alias("customers"))
+    return (
+        stacked([totals, buyers])
+        .groupBy("rolled_up", *axes)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("transaction_count"),
+            F.sum("rows").alias("transaction_count"),
             money_sum("amount").alias("revenue"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            F.sum("customers").alias("customer_count"),
         )
     )
-    return cells.select("rolled_up", *axes, "transaction_count", "revenue", "customer_count")
 
 
 def scorecard(
@@ -117,6 +126,7 @@ def rolling_revenue(lake_transactions: DataFrame) -> DataFrame:
     """
     daily = (
         first_loads(lake_transactions)
+        .distinct()
         .where(F.col("model_id").isNotNull())
         .groupBy("model_id", *DAY_COLUMNS)
         .agg(F.count("*").alias("transaction_count"), or_zero(money_sum("amount")).alias("revenue"))

@@ -1,14 +1,12 @@
-"""The reports, run on an export."""
+"""The reports, each connected to the tables that it reads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.dashboards import panels
+from forecourt.plans.inputs import Data, database_of, facts_of, lake_of
 from forecourt.plans.reports import catalogue, customers, estimates, reviews, sales
-from forecourt.plans.warehouse.facts import counted_facts
-from forecourt.sources.database import DatabaseExport
-from forecourt.sources.lake import LakeExport
 from forecourt.sources.scratch import written
 from forecourt.sources.tables import (
     CAR_MODELS,
@@ -21,116 +19,116 @@ from forecourt.sources.tables import (
 )
 
 
-def daily_kpi_history(spark: SparkSession, export: str) -> DataFrame:
+def daily_kpi_history(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue and transaction count of every warehouse day, with a running total."""
-    return sales.kpi_history(counted_facts(LakeExport(spark, export), TRANSACTION_FACT))
+    return sales.kpi_history(facts_of(spark, data, TRANSACTION_FACT))
 
 
-def daily_revenue_leaders(spark: SparkSession, export: str) -> DataFrame:
+def daily_revenue_leaders(spark: SparkSession, data: Data) -> DataFrame:
     """The five model names with the highest and with the lowest revenue on every day."""
-    return sales.revenue_leaders_by_day(counted_facts(LakeExport(spark, export), TRANSACTION_FACT))
+    return sales.revenue_leaders_by_day(facts_of(spark, data, TRANSACTION_FACT))
 
 
-def revenue_share_by_model(spark: SparkSession, export: str) -> DataFrame:
+def revenue_share_by_model(spark: SparkSession, data: Data) -> DataFrame:
     """All model names ranked by revenue, with their own and their cumulative share."""
-    return sales.revenue_concentration(counted_facts(LakeExport(spark, export), TRANSACTION_FACT))
+    return sales.revenue_concentration(facts_of(spark, data, TRANSACTION_FACT))
 
 
-def payment_mix_by_day(spark: SparkSession, export: str) -> DataFrame:
+def payment_mix_by_day(spark: SparkSession, data: Data) -> DataFrame:
     """Each payment method's share of every day's transactions."""
-    return sales.payment_mix(counted_facts(LakeExport(spark, export), TRANSACTION_FACT))
+    return sales.payment_mix(facts_of(spark, data, TRANSACTION_FACT))
 
 
-def monthly_top_models(spark: SparkSession, export: str) -> DataFrame:
+def monthly_top_models(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's ten most sold model names, with their place in the month before."""
-    return sales.most_sold_by_month(counted_facts(LakeExport(spark, export), TRANSACTION_FACT))
+    return sales.most_sold_by_month(facts_of(spark, data, TRANSACTION_FACT))
 
 
-def rating_share_by_model(spark: SparkSession, export: str) -> DataFrame:
+def rating_share_by_model(spark: SparkSession, data: Data) -> DataFrame:
     """The distribution of ratings for each model name."""
-    facts = counted_facts(LakeExport(spark, export), REVIEW_FACT)
+    facts = facts_of(spark, data, REVIEW_FACT)
     return panels.rating_shares(facts, per=["model_name"])
 
 
-def monthly_rating_leaders(spark: SparkSession, export: str) -> DataFrame:
+def monthly_rating_leaders(spark: SparkSession, data: Data) -> DataFrame:
     """The five best and the five worst rated model names of every month."""
-    return reviews.rating_leaders_by_month(counted_facts(LakeExport(spark, export), REVIEW_FACT))
+    return reviews.rating_leaders_by_month(facts_of(spark, data, REVIEW_FACT))
 
 
-def review_word_frequencies(spark: SparkSession, export: str) -> DataFrame:
+def review_word_frequencies(spark: SparkSession, data: Data) -> DataFrame:
     """The complete word frequency table of the review warehouse."""
-    return reviews.vocabulary(counted_facts(LakeExport(spark, export), REVIEW_FACT))
+    return reviews.vocabulary(facts_of(spark, data, REVIEW_FACT))
 
 
-def top_words_by_model(spark: SparkSession, export: str) -> DataFrame:
+def top_words_by_model(spark: SparkSession, data: Data) -> DataFrame:
     """One word cloud for each model name."""
-    facts, per = counted_facts(LakeExport(spark, export), REVIEW_FACT), ["model_name"]
+    facts, per = facts_of(spark, data, REVIEW_FACT), ["model_name"]
     return panels.word_cloud(panels.word_counts(facts, per), per)
 
 
-def verified_reviews(spark: SparkSession, export: str) -> DataFrame:
+def verified_reviews(spark: SparkSession, data: Data) -> DataFrame:
     """Every review, marked by whether its author had bought that model by then."""
-    lake = LakeExport(spark, export)
+    lake = lake_of(spark, data)
     return reviews.with_prior_purchases(lake.read(REVIEWS), lake.read(TRANSACTIONS))
 
 
-def revenue_cube(spark: SparkSession, export: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data: Data) -> DataFrame:
     """Sales by model name, payment method and transaction type, with all subtotals."""
-    database = DatabaseExport(spark, export)
+    database = database_of(spark, data)
     return catalogue.sales_cube(database.read(TRANSACTIONS), database.read(CAR_MODELS))
 
 
-def model_scorecard(spark: SparkSession, export: str) -> DataFrame:
+def model_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """List price, sales, ratings and workshop cost of every model name."""
     tables = (CAR_MODELS, TRANSACTIONS, REVIEWS, SERVICE_HISTORY)
-    return catalogue.scorecard(*map(DatabaseExport(spark, export).read, tables))
+    return catalogue.scorecard(*map(database_of(spark, data).read, tables))
 
 
-def service_cost_by_month(spark: SparkSession, export: str) -> DataFrame:
+def service_cost_by_month(spark: SparkSession, data: Data) -> DataFrame:
     """Workshop visits with total and median cost, per model name and month."""
-    database = DatabaseExport(spark, export)
+    database = database_of(spark, data)
     return catalogue.workshop_costs(database.read(SERVICE_HISTORY), database.read(CAR_MODELS))
 
 
-def rolling_model_revenue(spark: SparkSession, export: str) -> DataFrame:
+def rolling_model_revenue(spark: SparkSession, data: Data) -> DataFrame:
     """Each model's daily revenue and its total over the last seven days."""
-    return catalogue.rolling_revenue(LakeExport(spark, export).read(TRANSACTIONS))
+    return catalogue.rolling_revenue(lake_of(spark, data).read(TRANSACTIONS))
 
 
-def models_bought_together(spark: SparkSession, export: str) -> DataFrame:
+def models_bought_together(spark: SparkSession, data: Data) -> DataFrame:
     """Model names with common buyers, and how much more often than by chance."""
-    database = DatabaseExport(spark, export)
+    database = database_of(spark, data)
     return catalogue.bought_together(database.read(TRANSACTIONS), database.read(CAR_MODELS))
 
 
-def customer_summary(spark: SparkSession, export: str) -> DataFrame:
+def customer_summary(spark: SparkSession, data: Data) -> DataFrame:
     """One line for every customer: spending, models, usual payment method and reviews."""
     tables = (CUSTOMERS, TRANSACTIONS, REVIEWS)
-    return customers.summary(*map(DatabaseExport(spark, export).read, tables))
+    return customers.summary(*map(database_of(spark, data).read, tables))
 
 
-def customer_running_spend(spark: SparkSession, export: str) -> DataFrame:
+def customer_running_spend(spark: SparkSession, data: Data) -> DataFrame:
     """Every transaction with its customer's visit number and total spent so far."""
-    return customers.account_statements(DatabaseExport(spark, export).read(TRANSACTIONS))
+    return customers.account_statements(database_of(spark, data).read(TRANSACTIONS))
 
 
-def customer_cohort_retention(spark: SparkSession, export: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
     """How many of each week's first-time customers come back in later weeks."""
-    return customers.cohort_retention(LakeExport(spark, export).read(TRANSACTIONS))
+    return customers.cohort_retention(lake_of(spark, data).read(TRANSACTIONS))
 
 
-def approx_distinct_customers(spark: SparkSession, export: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, data: Data) -> DataFrame:
     """Store one sketch per day, and estimate the customers of days, months and all time."""
-    transactions = LakeExport(spark, export).read(TRANSACTIONS)
+    transactions = lake_of(spark, data).read(TRANSACTIONS)
     return estimates.customer_estimates(written(estimates.daily_customer_sketches(transactions)))
 
 
-def approx_amount_quantiles(spark: SparkSession, export: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Approximate quartiles and upper percentiles of the amounts paid for each model name."""
-    database = DatabaseExport(spark, export)
+    database = database_of(spark, data)
     return estimates.amount_quantiles(database.read(TRANSACTIONS), database.read(CAR_MODELS))
 
 
-def approx_frequent_words(spark: SparkSession, export: str) -> DataFrame:
+def approx_frequent_words(spark: SparkSession, data: Data) -> DataFrame:
     """The dominant words of the review lake, from a sketch."""
-    return estimates.dominant_words(LakeExport(spark, export).read(REVIEWS))
+    return estimates.dominant_words(lake_of(spark, data).read(REVIEWS))

@@ -1,4 +1,4 @@
-"""Reports on what reviewers rate and write."""
+"""Reports on how customers rate the models and what they write about them."""
 
 from __future__ import annotations
 

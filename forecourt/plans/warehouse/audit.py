@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, load_day
 from forecourt.functions.measures import money_sum, or_zero
 from forecourt.operators.frames import labelled
-from forecourt.operators.joins import lookup
-from forecourt.plans.warehouse.facts import LINKS, with_copies
+from forecourt.operators.joins import Dimension, star_join
+from forecourt.plans.warehouse.facts import LINKS, Link, with_copies
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.lake import LakeReader
 from forecourt.sources.tables import FACTS, TRANSACTION_FACT
@@ -29,21 +29,27 @@ def dropped_facts(lake: LakeReader) -> DataFrame:
         fact.kind: lake.read(fact.source).withColumnRenamed("id", "fact_id").select(*kept)
         for fact in FACTS
     }
-    rows = judged = labelled("fact", sources)
-    for link in LINKS:
-        # One entry per load day, however often the id is repeated.
-        loaded = link.loads(lake).groupBy(link.key).agg(F.collect_set(load_day()).alias("days"))
-        status = (
-            F.when(F.col(link.key).isNull(), "null_key")
-            .when(F.col("days").isNull(), "unknown")
-            .when(F.array_contains("days", load_day()), MATCHED)
-            .when(F.array_min("days") < load_day(), "earlier")
-            .otherwise("later")
-        )
-        found = lookup(judged, loaded, [link.key], "left", skew_of=rows)
-        judged = found.withColumn(f"{link.role}_status", status).drop("days")
-    is_lost = (F.col("customer_status") != MATCHED) | (F.col("model_status") != MATCHED)
-    return judged.where(is_lost).select("fact", *kept, "customer_status", "model_status")
+    rows = star_join(labelled("fact", sources), *(_load_days(lake, to) for to in LINKS), how="left")
+    judged = rows.select("fact", *kept, *map(_status, LINKS))
+    return judged.where((F.col("customer_status") != MATCHED) | (F.col("model_status") != MATCHED))
+
+
+def _load_days(lake: LakeReader, link: Link) -> Dimension:
+    """The days that loaded each key: one entry per day, however often the key is repeated."""
+    days = F.collect_set(load_day()).alias(link.role)
+    return Dimension(link.loads(lake).groupBy(link.key).agg(days), [link.key])
+
+
+def _status(link: Link) -> Column:
+    days = F.col(link.role)
+    return (
+        F.when(F.col(link.key).isNull(), "null_key")
+        .when(days.isNull(), "unknown")
+        .when(F.array_contains(days, load_day()), MATCHED)
+        .when(F.array_min(days) < load_day(), "earlier")
+        .otherwise("later")
+        .alias(f"{link.role}_status")
+    )
 
 
 def quarantine_dropped_facts(lake: LakeReader, path: str) -> DayTable:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.days import DAY_COLUMNS, Day, is_after, load_day
+from forecourt.functions.days import DAY_COLUMNS, Day, days_in, is_after, load_day
 from forecourt.functions.measures import or_zero
-from forecourt.operators.joins import Dimension, JoinKind, lookup, star_join
+from forecourt.operators.joins import Dimension, JoinKind, star_join
 from forecourt.operators.versions import first_known, value_as_of, value_history
 from forecourt.sources.lake import LakeReader
 from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, Fact, Table
@@ -34,8 +34,19 @@ class Link(NamedTuple):
         rows = lake.read(self.table, day)
         return rows.select(F.col("id").alias(self.key), self.name, *DAY_COLUMNS)
 
-    def on_same_day(self, rows: DataFrame) -> Dimension:
-        return Dimension(rows, [self.key, *DAY_COLUMNS])
+    def same_day_rows(self, loads: DataFrame) -> Dimension:
+        """Every row of ``loads``, to be matched with the facts of its own load day."""
+        return Dimension(loads, [self.key, *DAY_COLUMNS], repeats=True)
+
+    def same_day_counts(self, loads: DataFrame, *columns: str) -> Dimension:
+        """Like :meth:`same_day_rows`, with the rows equal in ``columns`` counted as one."""
+        keys = [self.key, *DAY_COLUMNS]
+        return Dimension(loads.groupBy(*keys, *columns).agg(F.count("*").alias(self.role)), keys)
+
+    def name_histories(self, loads: DataFrame) -> Dimension:
+        """Each key's changes of name, in a column called after the role."""
+        histories = value_history(loads, self.key, self.name)
+        return Dimension(histories.withColumnRenamed("history", self.role), [self.key])
 
 
 CUSTOMER = Link("customer", CUSTOMERS)
@@ -48,30 +59,40 @@ def same_day_facts(lake: LakeReader, fact: Fact, day: Day | None = None) -> Data
 
     A row without both matches drops, and a customer or model that the day repeats multiplies it.
     """
-    dimensions = (link.on_same_day(link.loads(lake, day)) for link in LINKS)
+    dimensions = (link.same_day_rows(link.loads(lake, day)) for link in LINKS)
     return fact.shaped(star_join(lake.read(fact.source, day), *dimensions))
 
 
+def newest_facts(lake: LakeReader, fact: Fact) -> DataFrame:
+    """The same-day facts of the newest day that has any. That is nearly always the last load."""
+    facts = same_day_facts(lake, fact, max(days_in(lake.read(fact.source)), default=None))
+    if not facts.isEmpty():
+        return facts
+    return same_day_facts(lake, fact, max(days_in(with_copies(lake, fact)), default=None))
+
+
 def as_of_facts(lake: LakeReader, fact: Fact, day: Day | None = None) -> DataFrame:
     """Facts of ``day``, or of all days, with the names known on or before the row's own day.
 
     A lake day holds only newly entered customers and models, so this keeps the returning
     customers that :func:`same_day_facts` loses. It never multiplies a row.
     """
-    rows = joined = lake.read(fact.source, day)
-    history = F.col("history")
-    for link in LINKS:
-        loads = lake.read(link.table)
-        if day is not None:
-            loads = loads.where(~is_after(day))
-        histories = value_history(loads, link.name).withColumnRenamed("id", link.key)
-        joined = (
-            lookup(joined, histories, [link.key], skew_of=rows)
-            .where(first_known(history) <= load_day())
-            .withColumn(link.name, value_as_of(history, load_day()))
-            .drop("history")
-        )
-    return fact.shaped(joined)
+    by_then = F.lit(True) if day is None else ~is_after(day)
+    histories = (link.name_histories(link.loads(lake).where(by_then)) for link in LINKS)
+    rows = star_join(lake.read(fact.source, day), *histories)
+    return fact.shaped(with_names(rows.where(both_known() <= load_day()), load_day()))
+
+
+def both_known() -> Column:
+    """For a row with both name histories, the first day that had its customer and its model."""
+    customer, model = (first_known(F.col(link.role)) for link in LINKS)
+    return F.when(customer >= model, customer).when(customer < model, model)
+
+
+def with_names(rows: DataFrame, day: Column) -> DataFrame:
+    """Replace both name histories of ``rows`` by the names that they give for ``day``."""
+    names = {link.name: value_as_of(F.col(link.role), day) for link in LINKS}
+    return rows.withColumns(names).drop(*(link.role for link in LINKS))
 
 
 def with_copies(
@@ -83,16 +104,14 @@ def with_copies(
     A row is split only where its model's rows differ in ``model_columns``. With ``how="left"``
     the rows that yield no fact stay, with 0 copies.
     """
-    customers = CUSTOMER.loads(lake).groupBy(CUSTOMER.key, *DAY_COLUMNS)
-    models = MODEL.loads(lake).groupBy(MODEL.key, *DAY_COLUMNS, *model_columns)
     joined = star_join(
         lake.read(fact.source),
-        CUSTOMER.on_same_day(customers.agg(F.count("*").alias("customer_rows"))),
-        MODEL.on_same_day(models.agg(F.count("*").alias("model_rows"))),
+        CUSTOMER.same_day_counts(CUSTOMER.loads(lake)),
+        MODEL.same_day_counts(MODEL.loads(lake), *model_columns),
         how=how,
     )
-    copies = or_zero(F.col("customer_rows") * F.col("model_rows"))
-    return joined.withColumn("copies", copies).drop("customer_rows", "model_rows")
+    copies = or_zero(F.col(CUSTOMER.role) * F.col(MODEL.role))
+    return joined.withColumn("copies", copies).drop(CUSTOMER.role, MODEL.role)
 
 
 def counted_facts(lake: LakeReader, fact: Fact) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, load_day
-from forecourt.operators.joins import Dimension, star_join
-from forecourt.operators.versions import first_known, value_as_of, value_history
-from forecourt.plans.warehouse.facts import LINKS
+from forecourt.operators.joins import star_join
+from forecourt.plans.warehouse.facts import LINKS, both_known, with_names
 from forecourt.session import side_by_side
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.lake import LakeReader
@@ -32,23 +31,10 @@ def with_ready_day(lake: LakeReader, fact: Fact) -> DataFrame:
 
     The names are those known on that day. ``ready`` is null while either is still missing.
     """
-    histories = (
-        Dimension(
-            value_history(lake.read(link.table), link.name).toDF(link.key, link.role), [link.key]
-        )
-        for link in LINKS
-    )
-    customer_since, model_since = (first_known(F.col(link.role)) for link in LINKS)
-    ready = F.when(
-        customer_since.isNotNull() & model_since.isNotNull(),
-        F.greatest(load_day(), customer_since, model_since),
-    )
-    return (
-        star_join(lake.read(fact.source), *histories, how="left")
-        .withColumn("ready", ready)
-        .withColumns({link.name: value_as_of(F.col(link.role), F.col("ready")) for link in LINKS})
-        .drop(*(link.role for link in LINKS))
-    )
+    histories = (link.name_histories(link.loads(lake)) for link in LINKS)
+    rows = star_join(lake.read(fact.source), *histories, how="left")
+    ready = F.when(both_known().isNotNull(), F.greatest(load_day(), both_known()))
+    return with_names(rows.withColumn("ready", ready), F.col("ready"))
 
 
 def release_ready_facts(lake: LakeReader, fact: Fact, folder: str) -> Release:

@@ -1,4 +1,4 @@
-"""The warehouse jobs, run on an export; what they write goes to the shared folder."""
+"""The warehouse jobs from start to end; what they write goes to the shared folder."""
 
 from __future__ import annotations
 
@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.days import DAY_COLUMNS, Day, DayLike
 from forecourt.operators.frames import labelled
+from forecourt.plans.inputs import Data, lake_of
 from forecourt.plans.warehouse.audit import quarantine_dropped_facts, reconcile
 from forecourt.plans.warehouse.etl import Matching, backfill, run_etl
 from forecourt.plans.warehouse.facts import as_of_facts, same_day_facts
 from forecourt.plans.warehouse.late_arrivals import release_ready_facts
 from forecourt.plans.warehouse.mart import merge_days, sales_mart
 from forecourt.sources.day_table import DayTable
-from forecourt.sources.lake import LakeExport
 from forecourt.sources.scratch import work_path
 from forecourt.sources.tables import FACTS, REVIEW_FACT, TRANSACTION_FACT, Fact
 from forecourt.sources.warehouse import Warehouse
@@ -21,19 +21,19 @@ ETL_DATE = "2024-02-10"
 
 
 def _backfilled(
-    spark: SparkSession, export: str, fact: Fact, matching: Matching = same_day_facts
+    spark: SparkSession, data: Data, fact: Fact, matching: Matching = same_day_facts
 ) -> DayTable:
     warehouse = Warehouse.fresh(spark)
-    backfill(LakeExport(spark, export), warehouse, [fact], matching)
+    backfill(lake_of(spark, data), warehouse, [fact], matching)
     return warehouse.table(fact)
 
 
 def warehouse_daily_etl(
-    spark: SparkSession, export: str, execution_date: DayLike = ETL_DATE
+    spark: SparkSession, data: Data, execution_date: DayLike = ETL_DATE
 ) -> DataFrame:
     """Write one day of both fact tables, and read them back as one list."""
     warehouse = Warehouse.fresh(spark)
-    run_etl(LakeExport(spark, export), warehouse, execution_date)
+    run_etl(lake_of(spark, data), warehouse, execution_date)
     stored = {
         fact.kind: warehouse.counted_facts(fact).withColumnRenamed(fact.id_column, "fact_id")
         for fact in FACTS
@@ -51,61 +51,68 @@ def warehouse_daily_etl(
     )
 
 
-def transaction_warehouse(spark: SparkSession, export: str) -> DataFrame:
+def transaction_warehouse(spark: SparkSession, data: Data) -> DataFrame:
     """The transaction facts of all days as a view of the lake. Nothing is written."""
-    return same_day_facts(LakeExport(spark, export), TRANSACTION_FACT)
+    return same_day_facts(lake_of(spark, data), TRANSACTION_FACT)
 
 
-def review_warehouse(spark: SparkSession, export: str) -> DataFrame:
+def review_warehouse(spark: SparkSession, data: Data) -> DataFrame:
     """The review facts of all days as a view of the lake. Nothing is written."""
-    return same_day_facts(LakeExport(spark, export), REVIEW_FACT)
+    return same_day_facts(lake_of(spark, data), REVIEW_FACT)
 
 
-def review_warehouse_as_of(spark: SparkSession, export: str) -> DataFrame:
+def transaction_facts_of_day(
+    spark: SparkSession, data: Data, execution_date: DayLike = ETL_DATE
+) -> DataFrame:
+    """A dry run: the transaction facts that the ETL of one day would write."""
+    return same_day_facts(lake_of(spark, data), TRANSACTION_FACT, Day.parse(execution_date))
+
+
+def review_warehouse_as_of(spark: SparkSession, data: Data) -> DataFrame:
     """The reviews with the names known on their load day, as a view of the lake."""
-    return as_of_facts(LakeExport(spark, export), REVIEW_FACT)
+    return as_of_facts(lake_of(spark, data), REVIEW_FACT)
 
 
-def transaction_warehouse_backfill(spark: SparkSession, export: str) -> DataFrame:
+def transaction_warehouse_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """Rebuild the transaction warehouse for every load day, and read it back."""
-    return _backfilled(spark, export, TRANSACTION_FACT).read()
+    return _backfilled(spark, data, TRANSACTION_FACT).read()
 
 
-def review_warehouse_backfill(spark: SparkSession, export: str) -> DataFrame:
+def review_warehouse_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """Rebuild the review warehouse for every load day, and read it back."""
-    return _backfilled(spark, export, REVIEW_FACT).read()
+    return _backfilled(spark, data, REVIEW_FACT).read()
 
 
-def transaction_warehouse_as_of(spark: SparkSession, export: str) -> DataFrame:
+def transaction_warehouse_as_of(spark: SparkSession, data: Data) -> DataFrame:
     """Build the transaction warehouse with the names known on each load day, and read it back."""
-    return _backfilled(spark, export, TRANSACTION_FACT, as_of_facts).read()
+    return _backfilled(spark, data, TRANSACTION_FACT, as_of_facts).read()
 
 
-def review_warehouse_late_dimensions(spark: SparkSession, export: str) -> DataFrame:
+def review_warehouse_late_dimensions(spark: SparkSession, data: Data) -> DataFrame:
     """Release the reviews whose customer and model have arrived, and hold back the rest."""
     folder = work_path(spark, "reviews")
-    return release_ready_facts(LakeExport(spark, export), REVIEW_FACT, folder).released.read()
+    return release_ready_facts(lake_of(spark, data), REVIEW_FACT, folder).released.read()
 
 
-def warehouse_dropped_facts(spark: SparkSession, export: str) -> DataFrame:
+def warehouse_dropped_facts(spark: SparkSession, data: Data) -> DataFrame:
     """Quarantine the rows that the same-day join loses, and read them back with the reasons."""
     path = work_path(spark, "quarantine")
-    return quarantine_dropped_facts(LakeExport(spark, export), path).read()
+    return quarantine_dropped_facts(lake_of(spark, data), path).read()
 
 
-def warehouse_reconciliation(spark: SparkSession, export: str) -> DataFrame:
+def warehouse_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Explain for each day how the warehouse's rows and revenue follow from the lake's."""
-    return reconcile(LakeExport(spark, export))
+    return reconcile(lake_of(spark, data))
 
 
 def report_mart_refresh(
-    spark: SparkSession, export: str, daily_from: DayLike = ETL_DATE
+    spark: SparkSession, data: Data, daily_from: DayLike = ETL_DATE
 ) -> DataFrame:
     """Seed the sales summary with the days before ``daily_from``, then merge day by day.
 
     The newest day is offered twice, as it would be after a rerun of its ETL.
     """
-    transactions = _backfilled(spark, export, TRANSACTION_FACT)
+    transactions = _backfilled(spark, data, TRANSACTION_FACT)
     mart = sales_mart(spark, work_path(spark, "mart"))
     first, days = Day.parse(daily_from), transactions.days()
     merge_days(mart, transactions, [day for day in days if day < first])

@@ -62,6 +62,8 @@ TRANSACTION_FACTS = f"SELECT {_TRANSACTION_COLUMNS} FROM ({SALES})"
 
 REVIEW_FACTS = f"SELECT {_REVIEW_COLUMNS} FROM ({RATINGS})"
 
+TRANSACTION_FACTS_OF_DAY = f"{TRANSACTION_FACTS} WHERE year = 2024 AND month = 2 AND day = 10"
+
 FACTS_OF_ONE_DAY = f"""
 SELECT fact, id AS fact_id, customer_id, customer_name, model_id, model_name,
        amount, payment_method, rating, comment, year, month, day

@@ -65,14 +65,22 @@ class DayTable:
         day = self.newest_day()
         return self.read_days([day] if day else [])
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows that carry their own days. A named ``batch`` is added only the first time."""
-        self._write(self._grouped_by_day(rows), batch=batch)
+    def read_stream(self, batch_bytes: int) -> DataFrame:
+        """The present rows and all that are appended later. A rewritten day arrives once more."""
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(self.root.path).select(*self.schema.names)
+
+    def append(self, rows: DataFrame, batch: str | None = None, regroup: bool = True) -> None:
+        """Add rows that carry their own days. A named ``batch`` is added only the first time.
+
+        Rows that already come day by day make few files without the shuffle of ``regroup``.
+        """
+        self._write(self._grouped_by_day(rows) if regroup else rows, batch=batch)
 
     def append_to_day(self, rows: DataFrame, day: Day, batch: str | None = None) -> None:
         """Add rows under ``day``. Every task writes its own file, so nothing is shuffled."""
         stamp = {name: F.lit(number) for name, number in zip(self.day_columns, day)}
-        self._write(rows.withColumns(stamp), batch=batch)
+        self.append(rows.withColumns(stamp), batch, regroup=False)
 
     def replace_days(self, rows: DataFrame, days: Collection[Day] | None = None) -> None:
         """Make ``rows`` the whole content of ``days``, or of the table if no days are named.
@@ -96,13 +104,21 @@ class DayTable:
             if (entry / SEAL).exists():
                 self._apply(entry)
 
+    def leftovers(self) -> list[str]:
+        """The journal folders of stopped runs that are not needed, for a retention policy."""
+        self.recover()
+        return [entry.path for entry in (self.root / "_journal").children()]
+
     def _reader(self) -> DataFrameReader:
         strict = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
         return self.spark.read.schema(self.schema).options(**strict)
 
     def _day_folders(self, days: Collection[Day] | None = None) -> list[tuple[Day, Location]]:
-        folders = self.root.glob("/".join(f"{name}=*" for name in self.day_columns))
-        found = [(_day_of(folder), folder) for folder in folders]
+        endings = ["*"] * len(self.day_columns)
+        if days:
+            endings = ["{" + ",".join(f"*{n}" for n in set(part)) + "}" for part in zip(*days)]
+        pattern = "/".join(f"{name}={ending}" for name, ending in zip(self.day_columns, endings))
+        found = [(_day_of(folder), folder) for folder in self.root.glob(pattern)]
         return [(day, folder) for day, folder in found if days is None or day in days]
 
     def _grouped_by_day(self, rows: DataFrame) -> DataFrame:

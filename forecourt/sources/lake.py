@@ -49,11 +49,14 @@ class LakeExport:
         return rows if day is None else rows.where(is_on(day))
 
     def restore(self, *tables: Table, root: str | None = None) -> Lake:
-        """Lay ``tables`` out in day folders, below ``root`` or in the shared folder."""
+        """Lay ``tables`` out in day folders, below ``root`` or in the shared folder.
+
+        An export is made by reading day after day, so its rows are written back without a shuffle.
+        """
         lake = Lake(self.spark, root or work_path(self.spark, "lake"))
 
         def restore_table(table: Table) -> None:
-            lake.table(table).append(self.read(table), batch="restore")
+            lake.table(table).append(self.read(table), batch="restore", regroup=False)
 
         side_by_side(self.spark, restore_table, tables)
         return lake

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from forecourt.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_lock = threading.RLock()
+_workspaces: dict[str, OwnFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """This application's part of the folder named in ``spark.checkpoint.dir``.
@@ -18,17 +22,22 @@ def shared_folder(spark: SparkSession) -> Location:
     Only a session that runs on a single machine falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="forecourt-"))
-    return Location(spark, context.getCheckpointDir())
+    with _lock:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+            if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="forecourt-"))
+        return Location(spark, context.getCheckpointDir())
 
 
 def work_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused path in the shared folder."""
-    return OwnFolder(shared_folder(spark), label)
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _workspaces:
+            _workspaces[application] = OwnFolder(shared_folder(spark), "work")
+        return OwnFolder(_workspaces[application], label)
 
 
 def work_path(spark: SparkSession, label: str) -> str:
@@ -36,6 +45,14 @@ def work_path(spark: SparkSession, label: str) -> str:
     return work_folder(spark, label).path
 
 
+def clear_work(spark: SparkSession) -> None:
+    """Remove the work folders that this application has made, once no frame reads from them."""
+    with _lock:
+        workspace = _workspaces.pop(spark.sparkContext.applicationId, None)
+    if workspace is not None:
+        workspace.remove()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read."""
     shared_folder(rows.sparkSession)

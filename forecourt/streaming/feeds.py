@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from forecourt.functions.days import Day, DayLike, days_in, is_after, is_before
+from forecourt.functions.days import Day, DayLike, days_in, is_among
 from forecourt.operators.joins import star_join
 from forecourt.operators.ranking import first_rows
 from forecourt.plans.warehouse.facts import LINKS
@@ -42,7 +42,7 @@ def feed_warehouse(
 ) -> DataStreamWriter:
     """Turn arriving lake rows into same-day facts, with customers and models from ``lake``.
 
-    Each batch reads the dimensions afresh, and only for the span of load days that it covers.
+    Each batch reads the dimensions afresh, and only for the load days that it covers.
     """
     stored = warehouse.table(fact)
 
@@ -50,8 +50,7 @@ def feed_warehouse(
         days = days_in(rows)
         if not days:
             return
-        in_span = ~is_before(days[0]) & ~is_after(days[-1])
-        dimensions = (link.on_same_day(link.loads(lake).where(in_span)) for link in LINKS)
+        dimensions = (link.same_day_rows(link.loads(lake).where(is_among(days))) for link in LINKS)
         stored.append(fact.shaped(star_join(rows, *dimensions)), batch)
 
     return appending(lake_rows, stored, append)

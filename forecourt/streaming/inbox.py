@@ -2,42 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import work_folder
-
-# A batch takes at most this much input for each task that shares its work.
-BATCH_BYTES_PER_TASK = 64 * 2**20
+from forecourt.streaming.runs import batch_bytes, run_until_caught_up
 
 REPLAY_DELIVERIES = 3
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The files that appear anywhere below ``folder``. A backlog is taken in bounded batches."""
+    """The files that appear anywhere below ``folder``."""
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)
-        .option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * shuffle_partitions(spark))
+        .option("maxBytesPerTrigger", batch_bytes(spark))
         .parquet(folder)
     )
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Resume a stream from its checkpoint, work off what has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
 class Replay:
-    """A table's rows, handed to a stream in several deliveries and in no particular order."""
+    """A table's rows, handed to a stream in several deliveries and in no particular order.
+
+    Rows that are equal in the columns named in ``together`` come in the same delivery.
+    """
 
-    def __init__(self, rows: DataFrame, deliveries: int = REPLAY_DELIVERIES):
+    def __init__(
+        self, rows: DataFrame, together: Sequence[str] = (), deliveries: int = REPLAY_DELIVERIES
+    ):
         spark = rows.sparkSession
         folder = work_folder(spark, "replay")
-        delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+        delivery = F.pmod(F.xxhash64(*(together or rows.columns)), F.lit(deliveries))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
         self._waiting = folder.children()
         self._inbox = folder / "inbox"
@@ -53,7 +52,7 @@ class Replay:
         return True
 
 
-def play(writer: DataStreamWriter, *replays: Replay) -> None:
+def play(spark: SparkSession, writer: DataStreamWriter, *replays: Replay) -> None:
     """Run a job over all deliveries as a scheduler would: it stops after each and resumes."""
     while any([replay.deliver() for replay in replays]):
-        catch_up(writer)
+        run_until_caught_up(spark, writer)

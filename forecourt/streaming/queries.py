@@ -19,7 +19,7 @@ from forecourt.streaming.inbox import Replay, play
 
 
 def _final(result: live.LiveTable, *replays: Replay) -> DataFrame:
-    play(result.writer, *replays)
+    play(result.table.spark, result.writer, *replays)
     return result.table.read()
 
 
@@ -30,7 +30,7 @@ def stream_lake_ingest(
     day, before = Day.parse(execution_date), LakeExport(spark, export)
     stored = before.restore(TRANSACTIONS).table(TRANSACTIONS)
     arrivals = Replay(DatabaseExport(spark, export).read(TRANSACTIONS))
-    play(feed_lake(arrivals.stream, stored, day), arrivals)
+    play(spark, feed_lake(arrivals.stream, stored, day), arrivals)
     already_there = before.read(TRANSACTIONS, day).select("id").distinct()
     return stored.read_days([day]).join(already_there, "id", "left_anti")
 
@@ -38,8 +38,8 @@ def stream_lake_ingest(
 def stream_transaction_warehouse(spark: SparkSession, export: str) -> DataFrame:
     """Stream the lake's transactions into the warehouse, and read it back."""
     lake, warehouse = LakeExport(spark, export), Warehouse.fresh(spark)
-    arrivals = Replay(lake.read(TRANSACTIONS))
-    play(feed_warehouse(arrivals.stream, lake, warehouse, TRANSACTION_FACT), arrivals)
+    arrivals = Replay(lake.read(TRANSACTIONS), together=DAY_COLUMNS)
+    play(spark, feed_warehouse(arrivals.stream, lake, warehouse, TRANSACTION_FACT), arrivals)
     return warehouse.table(TRANSACTION_FACT).read()
 
 

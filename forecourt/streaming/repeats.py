@@ -1,0 +1,24 @@
+"""Dropping the rows that a stream delivers more than once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each different row once, however far apart its copies arrive; null equals null.
+
+    On a stream Spark shuffles all copies of a row to the task that holds its state. They are
+    therefore collapsed where they are read, so that a flood of copies cannot stall that task.
+    """
+
+    # Being nested, this travels to the executors whole; they do not need the package.
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(collapse, stream.schema).dropDuplicates()
