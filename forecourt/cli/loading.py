@@ -26,7 +26,7 @@ from forecourt.sources.lake import LakeExport
 from forecourt.sources.tables import ALL_TABLES, FACTS, STAR_TABLES, TRANSACTION_FACT, table_named
 
 TABLES = option(
-    "--table", "the tables; all by default", type=checked(table_named), nargs="+", default=ALL_TABLES
+    "--table", "tables; all by default", type=checked(table_named), nargs="+", default=ALL_TABLES
 )
 
 

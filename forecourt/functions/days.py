@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import operator
 import re
 from collections.abc import Collection, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,21 +40,21 @@ class Day(NamedTuple):
 
 DayLike = Day | datetime.date | str
 
+# The days that a job works on; None stands for all of them.
+Days = Collection[Day] | None
+
 
 def load_day() -> Column:
     """A row's load day as one value that can be compared and sorted."""
     return F.struct(*DAY_COLUMNS)
 
 
-def is_on(day: Day, columns: Sequence[str] = DAY_COLUMNS) -> Column:
-    """Whether a row belongs to ``day``, in a form that Spark pushes down to the scan."""
-    year, month, day_of_month = map(F.col, columns)
-    return (year == day.year) & (month == day.month) & (day_of_month == day.day)
-
-
 def is_among(days: Collection[Day], columns: Sequence[str] = DAY_COLUMNS) -> Column:
-    """Whether a row belongs to one of ``days``, however many they are."""
-    return F.concat_ws("/", *columns).isin(["/".join(map(str, day)) for day in days])
+    """Whether a row belongs to one of ``days``, in a form that Spark pushes down to the scan."""
+    tests = [F.col(name).isin({day[part] for day in days}) for part, name in enumerate(columns)]
+    if len(days) > 1:
+        tests.append(F.concat_ws("/", *columns).isin(["/".join(map(str, day)) for day in days]))
+    return reduce(operator.and_, tests)
 
 
 def is_after(day: Day, columns: Sequence[str] = DAY_COLUMNS) -> Column:
@@ -64,7 +66,7 @@ def is_after(day: Day, columns: Sequence[str] = DAY_COLUMNS) -> Column:
 
 def is_before(day: Day, columns: Sequence[str] = DAY_COLUMNS) -> Column:
     """Whether a row belongs to an earlier day than ``day``."""
-    return ~(is_on(day, columns) | is_after(day, columns))
+    return ~(is_among([day], columns) | is_after(day, columns))
 
 
 def load_date() -> Column:

@@ -25,11 +25,11 @@ def recommend(purchases: DataFrame, count: int = RECOMMENDATION_COUNT) -> DataFr
     names finds their best among the first ``k + count`` of that ranking. The result is exact, and
     the work grows with the purchases instead of with buyers times names.
     """
-    buyers = written(_buyers(purchases)).withColumn("depth", F.size("owned").cast("long") + count)
+    owned = written(purchases.groupBy("customer_id", "model_name").count())
+    buyers = written(_buyers(owned)).withColumn("depth", F.col("names") + count)
     slots = _with_ranks(buyers).select("customer_id", "taste", "rank")
-    offers = lookup(slots, written(_group_rankings(buyers)), ["taste", "rank"])
-    owned = buyers.select("customer_id", F.explode("owned").alias("model_name"))
-    unowned = offers.join(owned, owned.columns, "left_anti")
+    offers = lookup(slots, written(_group_rankings(buyers, owned)), ["taste", "rank"])
+    unowned = offers.join(owned, ["customer_id", "model_name"], "left_anti")
     best = first_rows(unowned, [F.asc("rank")], count, per=["customer_id"])
     return best.select("customer_id", "place", "model_name", "score")
 
@@ -38,19 +38,19 @@ def _with_ranks(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
 
 
-def _buyers(purchases: DataFrame) -> DataFrame:
-    """Each buyer's favourite brand as ``taste``, and ``owned``, which the catalogue bounds."""
+def _buyers(owned: DataFrame) -> DataFrame:
+    """Each buyer's favourite brand as ``taste``, and the number of ``names`` that they own."""
     brand = F.substring_index(F.lower(F.trim("model_name")), " ", 1)
-    brands = purchases.groupBy("customer_id", brand.alias("brand")).agg(
-        F.count("*").alias("bought"), F.collect_set("model_name").alias("names")
+    brands = owned.groupBy("customer_id", brand.alias("brand")).agg(
+        F.sum("count").alias("bought"), F.count("*").alias("names")
     )
     return brands.groupBy("customer_id").agg(
-        F.max(F.struct("bought", F.size("names"), "brand"))["brand"].alias("taste"),
-        F.flatten(F.collect_list("names")).alias("owned"),
+        F.max(F.struct("bought", "names", "brand"))["brand"].alias("taste"),
+        F.sum("names").alias("names"),
     )
 
 
-def _group_rankings(buyers: DataFrame) -> DataFrame:
+def _group_rankings(buyers: DataFrame, owned: DataFrame) -> DataFrame:
     """Each taste group's names by falling ``score``, as deep as any of its members can need.
 
     Names that nobody in a group owns rank by overall popularity, so of those only the most
@@ -61,13 +61,14 @@ def _group_rankings(buyers: DataFrame) -> DataFrame:
         F.count("*").alias("members"), F.max("depth").alias("depth")
     )
     owners = written(
-        buyers.select("taste", F.explode("owned").alias("model_name"))
+        lookup(owned, buyers.select("customer_id", "taste"), ["customer_id"])
         .groupBy("taste", name)
         .agg(F.count("*").alias("owners"))
     )
     overall = owners.groupBy(name).agg(F.sum("owners").alias("all_owners"))
-    popular = Sequences.by_value(overall, -F.col("all_owners"), [name]).with_columns(rank=position())
-    fill_ins = _with_ranks(groups).join(popular.rows, "rank").withColumn("owners", F.lit(0))
+    by_popularity = Sequences.by_value(overall, -F.col("all_owners"), [name])
+    popular = by_popularity.with_columns(rank=position()).rows
+    fill_ins = _with_ranks(groups).join(popular, "rank").withColumn("owners", F.lit(0))
 
     prior = PRIOR_BUYERS * F.col("all_owners") / buyers.agg(F.count("*")).scalar()
     scored = (

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.sources.scratch import cached
+
 # Every fifth id is kept out of training, so that a model's error can be measured on unseen rows.
 HOLD_OUT_EVERY = 5
 
@@ -41,22 +43,24 @@ class TextRegression:
 
     def train(self, rows: DataFrame, label: Column, path: str) -> None:
         """Fit and save a model. One fitted on no rows predicts null."""
-        examples = rows.select(self.terms().alias("_terms"), label.cast("double").alias("label"))
-        if examples.isEmpty():
-            stages = [SQLTransformer(statement="SELECT *, double(NULL) AS prediction FROM __THIS__")]
-        else:
-            stages = [HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=self.buckets)]
-            if self.per_term:
-                stages.append(Normalizer(p=1.0, inputCol="_counts", outputCol="_shares"))
-            regression = LinearRegression(
-                featuresCol=stages[-1].getOutputCol(),
-                regParam=self.penalty,
-                solver="l-bfgs",
-                maxIter=self.max_passes,
-                tol=1e-4,
-            )
-            stages.append(regression)
-        Pipeline(stages=stages).fit(examples).save(path)
+        stages = [HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=self.buckets)]
+        if self.per_term:
+            stages.append(Normalizer(p=1.0, inputCol="_counts", outputCol="_shares"))
+        features = stages[-1].getOutputCol()
+        regression = LinearRegression(
+            featuresCol=features,
+            regParam=self.penalty,
+            solver="l-bfgs",
+            maxIter=self.max_passes,
+            tol=1e-4,
+        )
+        texts = rows.select(self.terms().alias("_terms"), label.cast("double").alias("label"))
+        with cached(PipelineModel(stages).transform(texts).select(features, "label")) as examples:
+            if examples.count():
+                fitted = regression.fit(examples)
+            else:
+                fitted = SQLTransformer(statement="SELECT *, double(NULL) prediction FROM __THIS__")
+        PipelineModel([*stages, fitted]).save(path)
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """``rows`` with the ``prediction`` of the model saved at ``path``."""

@@ -13,14 +13,27 @@ from forecourt.session import shuffle_partitions
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether ``rows`` are few enough to be broadcast, or to be left with a single task."""
-    return _fits(rows, tasks=1)
+    return _plan(rows).stats().sizeInBytes() <= _limit(rows)
 
 
 def fits_all_tasks(rows: DataFrame) -> bool:
     """Whether each task's share of evenly shuffled ``rows`` is few enough to hold in memory."""
-    return _fits(rows, shuffle_partitions(rows.sparkSession))
+    return _plan(rows).stats().sizeInBytes() <= _limit(rows) * shuffle_partitions(rows.sparkSession)
 
 
-def _fits(rows: DataFrame, tasks: int) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * tasks
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether every table that ``rows`` are made from fits one task.
+
+    The optimizer takes a join for the product of its sides, so this says more about joined rows.
+    """
+    tables = _plan(rows).collectLeaves()
+    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    return max(sizes) <= _limit(rows)
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -53,5 +53,7 @@ def first_known(history: Column) -> Column:
 
 def value_as_of(history: Column, day: Column) -> Column:
     """The value that a history gives for ``day``; null before it starts."""
-    known = F.filter(history, lambda change: change["since"] <= day)
-    return F.try_element_at(known, F.lit(-1))["value"]
+    newest = F.try_element_at(history, F.lit(-1))
+    earlier = F.try_element_at(F.filter(history, lambda change: change["since"] <= day), F.lit(-1))
+    # Most rows come after the last change, and are spared the search.
+    return F.when(newest["since"] <= day, newest).otherwise(earlier)["value"]

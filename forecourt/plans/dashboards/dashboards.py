@@ -81,8 +81,8 @@ def open_dashboard(warehouse: Warehouse, name: str) -> Dashboard:
 
 def day_report(warehouse: Warehouse, execution_date: DayLike) -> DataFrame:
     """Sales and ratings of one warehouse day side by side, per model name."""
-    day = Day.parse(execution_date)
-    facts = labelled("fact", {fact.kind: warehouse.counted_facts(fact, day) for fact in FACTS})
+    days = [Day.parse(execution_date)]
+    facts = labelled("fact", {fact.kind: warehouse.counted_facts(fact, days) for fact in FACTS})
     return facts.groupBy("model_name").agg(
         F.count_if(F.col("fact") == TRANSACTION_FACT.kind).alias("transaction_count"),
         money_sum("amount").alias("revenue"),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.days import DAY_COLUMNS, Day, is_on, load_day
+from forecourt.functions.days import DAY_COLUMNS, Day, is_among, load_day
 from forecourt.functions.measures import or_zero
 from forecourt.operators.ranking import first_rows
 from forecourt.sources.day_table import DayTable
@@ -43,7 +43,7 @@ def latest_rows(rows: DataFrame, rule: str = "newest") -> DataFrame:
     The day is looked up first, so that the scan can skip the files of all other days.
     """
     day = rows_per_day(rows).agg(_latest_day_rules()[rule]).first()[0]
-    return rows.limit(0) if day is None else rows.where(is_on(Day(*day)))
+    return rows.where(is_among([Day(*day)] if day else []))
 
 
 def latest_days(rows: DataFrame) -> DataFrame:

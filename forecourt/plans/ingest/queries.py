@@ -25,7 +25,7 @@ def ingest_incremental(
     day = Day.parse(execution_date)
     lake = LakeExport(spark, export).restore(TRANSACTIONS)
     run = ingest(DatabaseExport(spark, export), lake, TRANSACTIONS.name, day)
-    return lake.read(TRANSACTIONS, day).where(F.col("id") > run.watermark_before)
+    return lake.read(TRANSACTIONS, [day]).where(F.col("id") > run.watermark_before)
 
 
 def ingest_first_load(

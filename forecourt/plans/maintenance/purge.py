@@ -56,7 +56,7 @@ def _purge_table(lake: Lake, holder: Holder, deleted: DataFrame) -> DataFrame:
         )
     )
     days = days_in(before.where(F.col("rows_removed") > 0))
-    stored.rewrite_days(lookup(stored.read_days(days), deleted, keys, "left_anti"), days)
+    stored.rewrite_days(lookup(stored.read(days), deleted, keys, "left_anti"), days)
 
     after = stored.read().groupBy(*DAY_COLUMNS).agg(F.count("*").alias("rows_after"))
     report = before.join(after, list(DAY_COLUMNS), "left")

@@ -28,7 +28,7 @@ def lake_missed_rows_repair(
     day = Day.parse(execution_date)
     stored = LakeExport(spark, export).restore(REVIEWS).table(REVIEWS)
     missed = append_missed_rows(DatabaseExport(spark, export).read(REVIEWS), stored, day)
-    return stored.read_days([day]).join(missed, "id", "left_semi")
+    return stored.read([day]).join(missed, "id", "left_semi")
 
 
 def lake_deduplicate(spark: SparkSession, export: str) -> DataFrame:

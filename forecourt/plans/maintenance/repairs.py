@@ -45,11 +45,11 @@ def deduplicate(stored: DayTable) -> list[Day]:
     surplus = written(loads.where(F.col("is_reload") | (F.col("count") > 1)))
 
     days = days_in(surplus)
-    rows = stored.read_days(days)
+    rows = stored.read(days)
     order = [F.asc_nulls_last(name) for name in rows.columns if name not in load]
     doubled = lookup(rows, surplus.where(~F.col("is_reload")), load, "left_semi")
-    kept = [lookup(rows, surplus, load, "left_anti"), first_rows(doubled, order, 1, per=["id"])]
-    stored.rewrite_days(stacked(kept), days)
+    chosen = stored.grouped_by_day(first_rows(doubled, order, 1, per=["id"]))
+    stored.rewrite_days(stacked([lookup(rows, surplus, load, "left_anti"), chosen]), days)
     return days
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.days import load_day
-from forecourt.operators.frames import stacked
+from forecourt.operators.joins import lookup
+from forecourt.operators.versions import newest_version
 from forecourt.plans.ingest.incremental import FIRST_WATERMARK
 
 
@@ -16,27 +16,24 @@ def captured_changes(source: DataFrame, lake: DataFrame) -> DataFrame:
     An id is ``new`` above the lake's watermark and ``late`` below it if only the source has it,
     ``deleted`` if only the lake has it, and ``updated`` if the source row equals none of the
     lake's rows on that id's newest day.
-
-    Two aggregations do the comparison in place of a join, so copies of a row collapse before
-    each shuffle and an id with very many of them cannot overload a task.
     """
-    values = [name for name in source.columns if name != "id"]
-    loaded_on, in_source = F.col("loaded_on"), F.col("in_source")
-    versions = (
-        stacked([source, lake.select(*source.columns, load_day().alias("loaded_on"))])
-        .groupBy("id", *values)
-        .agg(F.bool_or(loaded_on.isNull()).alias("in_source"), F.max(loaded_on).alias("loaded_on"))
-    )
-    ids = versions.groupBy("id").agg(
-        F.max(F.when(in_source, F.struct(*values))).alias("current"),
-        F.max(F.when(in_source, loaded_on)).alias("current_loaded_on"),
-        F.max(loaded_on).alias("loaded_on"),
+    values = F.struct(*(name for name in source.columns if name != "id"))
+    # With this filter both joins ask for the same rows, and so share one shuffle of them.
+    current = source.where(F.col("id").isNotNull()).select("id", values.alias("current"))
+    held = (
+        lookup(lake, current, ["id"], "left")
+        .withColumn("agrees", values.eqNullSafe(F.col("current")))
+        .groupBy("id")
+        .agg(newest_version(["agrees"])["agrees"].alias("agrees"))
     )
     watermark = lake.agg(F.coalesce(F.max("id"), F.lit(FIRST_WATERMARK))).scalar()
     change_type = (
         F.when(F.col("current").isNull(), "deleted")
-        .when(loaded_on.isNull(), F.when(F.col("id") > watermark, "new").otherwise("late"))
-        .when(~loaded_on.eqNullSafe(F.col("current_loaded_on")), "updated")
+        .when(F.col("agrees").isNull(), F.when(F.col("id") > watermark, "new").otherwise("late"))
+        .when(~F.col("agrees"), "updated")
+    )
+    return (
+        current.join(held, "id", "full")
+        .select("id", "current.*", change_type.alias("change_type"))
+        .where(F.col("change_type").isNotNull())
     )
-    changes = ids.select("id", "current.*", change_type.alias("change_type"))
-    return changes.where(F.col("change_type").isNotNull())

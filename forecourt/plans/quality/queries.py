@@ -30,7 +30,8 @@ def source_validation(spark: SparkSession, data: Data) -> DataFrame:
 def source_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Nulls, different values and text lengths for every column of the seven tables."""
     database = database_of(spark, data)
-    return column_profiles({table.source_name: database.read(table) for table in ALL_TABLES})
+    tables = {table.source_name: database.read(table) for table in ALL_TABLES}
+    return column_profiles(tables, primary_key="id")
 
 
 def source_change_capture(spark: SparkSession, data: Data) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.days import Day, DayLike, days_in, is_after
+from forecourt.functions.days import Day, DayLike, Days, days_in, is_after
 from forecourt.operators.frames import stacked
 from forecourt.plans.ingest.incremental import Ingested, ingest_tables
 from forecourt.plans.warehouse.facts import as_of_facts, same_day_facts
@@ -19,41 +19,50 @@ from forecourt.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Matching = Callable[[LakeReader, Fact, Day | None], DataFrame]
+Matching = Callable[[LakeReader, Fact, Days], DataFrame]
 
 # The ways of matching a row with its customer and model.
 MATCHINGS: dict[str, Matching] = {"same-day": same_day_facts, "as-of": as_of_facts}
 
 
-def run_etl(
+def write_facts(
     lake: LakeReader,
     warehouse: Warehouse,
-    execution_date: DayLike,
+    days: Days,
+    facts: Sequence[Fact] = FACTS,
     matching: Matching = same_day_facts,
 ) -> None:
-    """Write one day of both fact tables.
+    """Replace ``days`` of each fact table, with one join however many days they are.
 
-    The day is replaced and other days stay as they are, so a run that stopped before, during or
-    between its writes can be started again. A day that a lake table lacks gives no facts.
+    Other days stay as they are, so a run that stopped before, during or between its writes can be
+    started again. A day that a lake table lacks gives no facts.
     """
-    day = Day.parse(execution_date)
 
     def write(fact: Fact) -> None:
-        warehouse.table(fact).replace_days(matching(lake, fact, day), [day])
-        log.info("%s: wrote %s", fact.folder, day)
+        warehouse.table(fact).replace_days(matching(lake, fact, days), days)
+        log.info("%s: wrote %s", fact.folder, ", ".join(map(str, days or ())) or "all days")
+
+    side_by_side(warehouse.spark, write, facts)
+
 
-    side_by_side(warehouse.spark, write, FACTS)
+def run_etl(
+    lake: LakeReader,
+    warehouse: Warehouse,
+    execution_date: DayLike,
+    matching: Matching = same_day_facts,
+) -> None:
+    """The daily ETL: write one day of both fact tables."""
+    write_facts(lake, warehouse, [Day.parse(execution_date)], matching=matching)
 
 
 def catch_up(
     lake: LakeReader, warehouse: Warehouse, since: DayLike, matching: Matching = same_day_facts
 ) -> list[Day]:
-    """Run the ETL for ``since`` and every later day with transactions or reviews, oldest first."""
+    """Write ``since`` and every later day with transactions or reviews, and return these days."""
     first = Day.parse(since)
     later = stacked(lake.read(fact.source).where(is_after(first)) for fact in FACTS)
     days = [first, *days_in(later)]
-    for day in days:
-        run_etl(lake, warehouse, day, matching)
+    write_facts(lake, warehouse, days, matching=matching)
     return days
 
 
@@ -63,13 +72,8 @@ def backfill(
     facts: Sequence[Fact] = FACTS,
     matching: Matching = same_day_facts,
 ) -> None:
-    """Rebuild all days of ``facts`` with one join each, as if the ETL had run for every day."""
-
-    def write(fact: Fact) -> None:
-        warehouse.table(fact).replace_days(matching(lake, fact, None))
-        log.info("%s: rebuilt all days", fact.folder)
-
-    side_by_side(warehouse.spark, write, facts)
+    """Rebuild all days of ``facts``, as if the ETL had run for every day."""
+    write_facts(lake, warehouse, None, facts, matching)
 
 
 def run_nightly(

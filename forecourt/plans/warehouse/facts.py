@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.days import DAY_COLUMNS, Day, days_in, is_after, load_day
+from forecourt.functions.days import DAY_COLUMNS, Days, days_in, is_after, load_day
 from forecourt.functions.measures import or_zero
 from forecourt.operators.joins import Dimension, JoinKind, star_join
 from forecourt.operators.versions import first_known, value_as_of, value_history
@@ -29,9 +29,9 @@ class Link(NamedTuple):
     def name(self) -> str:
         return f"{self.role}_name"
 
-    def loads(self, lake: LakeReader, day: Day | None = None) -> DataFrame:
+    def loads(self, lake: LakeReader, days: Days = None) -> DataFrame:
         """Key, name and load day of the dimension's lake rows."""
-        rows = lake.read(self.table, day)
+        rows = lake.read(self.table, days)
         return rows.select(F.col("id").alias(self.key), self.name, *DAY_COLUMNS)
 
     def same_day_rows(self, loads: DataFrame) -> Dimension:
@@ -54,32 +54,32 @@ MODEL = Link("model", CAR_MODELS)
 LINKS = (CUSTOMER, MODEL)
 
 
-def same_day_facts(lake: LakeReader, fact: Fact, day: Day | None = None) -> DataFrame:
-    """Facts of ``day``, or of all days, from customers and models loaded on the row's own day.
+def same_day_facts(lake: LakeReader, fact: Fact, days: Days = None) -> DataFrame:
+    """Facts of ``days``, or all, from customers and models loaded on the row's own day.
 
     A row without both matches drops, and a customer or model that the day repeats multiplies it.
     """
-    dimensions = (link.same_day_rows(link.loads(lake, day)) for link in LINKS)
-    return fact.shaped(star_join(lake.read(fact.source, day), *dimensions))
+    dimensions = (link.same_day_rows(link.loads(lake, days)) for link in LINKS)
+    return fact.shaped(star_join(lake.read(fact.source, days), *dimensions))
 
 
 def newest_facts(lake: LakeReader, fact: Fact) -> DataFrame:
     """The same-day facts of the newest day that has any. That is nearly always the last load."""
-    facts = same_day_facts(lake, fact, max(days_in(lake.read(fact.source)), default=None))
+    facts = same_day_facts(lake, fact, days_in(lake.read(fact.source))[-1:])
     if not facts.isEmpty():
         return facts
-    return same_day_facts(lake, fact, max(days_in(with_copies(lake, fact)), default=None))
+    return same_day_facts(lake, fact, days_in(with_copies(lake, fact))[-1:])
 
 
-def as_of_facts(lake: LakeReader, fact: Fact, day: Day | None = None) -> DataFrame:
-    """Facts of ``day``, or of all days, with the names known on or before the row's own day.
+def as_of_facts(lake: LakeReader, fact: Fact, days: Days = None) -> DataFrame:
+    """Facts of ``days``, or all, with the names known on or before the row's own day.
 
     A lake day holds only newly entered customers and models, so this keeps the returning
     customers that :func:`same_day_facts` loses. It never multiplies a row.
     """
-    by_then = F.lit(True) if day is None else ~is_after(day)
+    by_then = ~is_after(max(days)) if days else F.lit(True)
     histories = (link.name_histories(link.loads(lake).where(by_then)) for link in LINKS)
-    rows = star_join(lake.read(fact.source, day), *histories)
+    rows = star_join(lake.read(fact.source, days), *histories)
     return fact.shaped(with_names(rows.where(both_known() <= load_day()), load_day()))
 
 

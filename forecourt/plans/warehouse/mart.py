@@ -35,7 +35,7 @@ def merge_days(mart: KeyedTable, transactions: DayTable, days: Iterable[Day]) ->
     if not new_days:
         return []
     daily = (
-        transactions.read_days(new_days)
+        transactions.read(new_days)
         .groupBy(*MART_KEYS, *transactions.day_columns)
         .agg(F.count("*").alias("transaction_count"), money_sum("amount").alias("revenue"))
         .select(*MART_KEYS, "transaction_count", "revenue", F.lit(1).alias("active_days"))

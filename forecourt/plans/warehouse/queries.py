@@ -65,7 +65,7 @@ def transaction_facts_of_day(
     spark: SparkSession, data: Data, execution_date: DayLike = ETL_DATE
 ) -> DataFrame:
     """A dry run: the transaction facts that the ETL of one day would write."""
-    return same_day_facts(lake_of(spark, data), TRANSACTION_FACT, Day.parse(execution_date))
+    return same_day_facts(lake_of(spark, data), TRANSACTION_FACT, [Day.parse(execution_date)])
 
 
 def review_warehouse_as_of(spark: SparkSession, data: Data) -> DataFrame:

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.days import DAY_COLUMNS, Day, days_in, is_among
+from forecourt.functions.days import DAY_COLUMNS, Day, days_in
 from forecourt.operators.frames import labelled
-from forecourt.plans.warehouse.etl import Matching
+from forecourt.plans.warehouse.etl import Matching, write_facts
 from forecourt.plans.warehouse.facts import same_day_facts
 from forecourt.sources.lake import LakeReader
 from forecourt.sources.tables import Fact
 from forecourt.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def differing_days(stored: DataFrame, expected: DataFrame, fact: Fact) -> DataFrame:
     """The days on which two sets of facts differ, with ``stored_rows`` and ``expected_rows``.
@@ -47,9 +43,7 @@ def refresh_stale_days(
 
     The files of all other days stay, so nothing that was copied or built from them goes stale.
     """
-    stored, expected = warehouse.table(fact), matching(lake, fact, None)
-    days = days_in(differing_days(stored.read(), expected, fact))
+    days = days_in(differing_days(warehouse.table(fact).read(), matching(lake, fact, None), fact))
     if days:
-        stored.replace_days(expected.where(is_among(days, fact.day_columns)), days)
-    log.info("%s: rewrote %d stale days", fact.folder, len(days))
+        write_facts(lake, warehouse, days, [fact], matching)
     return days

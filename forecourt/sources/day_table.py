@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.functions.days import DAY_COLUMNS, Day
+from forecourt.functions.days import DAY_COLUMNS, Day, Days
+from forecourt.operators.sizes import has_small_inputs
+from forecourt.session import shuffle_partitions
 from forecourt.sources.files import Location, OwnFolder
 from forecourt.sources.tables import no_rows
 
@@ -44,18 +46,18 @@ class DayTable:
 
     def newest_day(self) -> Day | None:
         """The greatest day that has rows, or None if the table is empty."""
-        filled = (day for day in reversed(self.days()) if not self.read_days([day]).isEmpty())
+        filled = (day for day in reversed(self.days()) if not self.read([day]).isEmpty())
         return next(filled, None)
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table has not been written yet."""
-        if not self.root.exists():
-            return no_rows(self.spark, self.schema)
-        return self._reader().parquet(self.root.path).select(*self.schema.names)
+    def read(self, days: Days = None) -> DataFrame:
+        """The rows of ``days``, or all; none if the table has not been written yet.
 
-    def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of ``days``. Files of other days are not even listed."""
-        paths = [folder.path for _, folder in self._day_folders(days)]
+        The files of other days are not even listed.
+        """
+        if days is None:
+            paths = [self.root.path] if self.root.exists() else []
+        else:
+            paths = [folder.path for _, folder in self._day_folders(days)]
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self._reader().option("basePath", self.root.path)
@@ -63,41 +65,47 @@ class DayTable:
 
     def read_newest_day(self) -> DataFrame:
         day = self.newest_day()
-        return self.read_days([day] if day else [])
+        return self.read([day] if day else [])
 
     def read_stream(self, batch_bytes: int) -> DataFrame:
         """The present rows and all that are appended later. A rewritten day arrives once more."""
         reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(self.root.path).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, batch: str | None = None, regroup: bool = True) -> None:
-        """Add rows that carry their own days. A named ``batch`` is added only the first time.
-
-        Rows that already come day by day make few files without the shuffle of ``regroup``.
-        """
-        self._write(self._grouped_by_day(rows) if regroup else rows, batch=batch)
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows that carry their own days. A named ``batch`` is added only the first time."""
+        self._write(self.grouped_by_day(rows), batch=batch)
 
     def append_to_day(self, rows: DataFrame, day: Day, batch: str | None = None) -> None:
         """Add rows under ``day``. Every task writes its own file, so nothing is shuffled."""
         stamp = {name: F.lit(number) for name, number in zip(self.day_columns, day)}
-        self.append(rows.withColumns(stamp), batch, regroup=False)
+        self._write(rows.withColumns(stamp), batch=batch)
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day] | None = None) -> None:
+    def replace_days(self, rows: DataFrame, days: Days = None) -> None:
         """Make ``rows`` the whole content of ``days``, or of the table if no days are named.
 
         This is for rows derived from other tables: after a stop, run the same write again.
         """
         self.recover()
-        self._overwrite(rows, days)
+        is_one_day = days is not None and len(days) == 1
+        self._overwrite(rows if is_one_day else self.grouped_by_day(rows), days)
 
     def rewrite_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Like :meth:`replace_days`, for rows read from this very table.
 
-        They could not be computed again after a stop, so they pass through the journal.
+        They could not be computed again after a stop, so they pass through the journal. Coming
+        from day folders they are grouped by day already, and are not shuffled.
         """
         if days:
             self._write(rows, replaces=sorted(days))
 
+    def grouped_by_day(self, rows: DataFrame) -> DataFrame:
+        """``rows`` arranged to give few files for a quiet day, and many tasks for a busy one."""
+        if has_small_inputs(rows):
+            # Making the folders takes longer than filling them, so all tasks share that work.
+            return rows.repartition(shuffle_partitions(self.spark), *self.day_columns)
+        return rows.hint("rebalance", *self.day_columns)
+
     def recover(self) -> None:
         """Finish the writes that were sealed by a run that then stopped."""
         for entry in (self.root / "_journal").children():
@@ -113,7 +121,7 @@ class DayTable:
         strict = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
         return self.spark.read.schema(self.schema).options(**strict)
 
-    def _day_folders(self, days: Collection[Day] | None = None) -> list[tuple[Day, Location]]:
+    def _day_folders(self, days: Days = None) -> list[tuple[Day, Location]]:
         endings = ["*"] * len(self.day_columns)
         if days:
             endings = ["{" + ",".join(f"*{n}" for n in set(part)) + "}" for part in zip(*days)]
@@ -121,10 +129,6 @@ class DayTable:
         found = [(_day_of(folder), folder) for folder in self.root.glob(pattern)]
         return [(day, folder) for day, folder in found if days is None or day in days]
 
-    def _grouped_by_day(self, rows: DataFrame) -> DataFrame:
-        """Few files for a quiet day, and as many tasks as it needs for a busy one."""
-        return rows.hint("rebalance", *self.day_columns)
-
     def _receipt(self, name: str) -> Location:
         return self.root / "_receipts" / name
 
@@ -155,13 +159,10 @@ class DayTable:
             entry.move_contents_to(self.root)
         receipt.write_json(seal)
 
-    def _overwrite(self, rows: DataFrame, days: Collection[Day] | None) -> None:
+    def _overwrite(self, rows: DataFrame, days: Days) -> None:
         before = [(folder, folder.children()) for _, folder in self._day_folders(days)]
-        rows = rows.select(*self.schema.names)
-        if days is None or len(days) > 1:
-            rows = self._grouped_by_day(rows)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.day_columns).parquet(self.root.path)
+        writer = rows.select(*self.schema.names).write.partitionBy(*self.day_columns)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root.path)
 
         # Spark replaces only the folders it has rows for. A folder that still holds an old file
         # belongs to a day without rows, or spells its day with padding.

@@ -40,11 +40,18 @@ class KeyedTable:
         self.root = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.keys = list(keys)
+        self._seen: int | None = None
 
     def version(self) -> Version:
         """The current version. Versions count from 0, so an unwritten table is at -1."""
-        manifests = (self.root / "_versions").children()
-        return Version(**manifests[-1].read_json()) if manifests else Version(-1, [], {})
+        if self._seen is None:
+            newest = (self.root / "_versions").children()[-1:]
+            self._seen = newest[0].read_json()["number"] if newest else -1
+        while self._manifest(self._seen + 1).exists():
+            self._seen += 1
+        if self._seen < 0:
+            return Version(-1, [], {})
+        return Version(**self._manifest(self._seen).read_json())
 
     def read(self) -> DataFrame:
         return self._merged(self.version().parts)
@@ -71,8 +78,11 @@ class KeyedTable:
         rows.to(self.schema).write.parquet(part.path)
         return part.name
 
+    def _manifest(self, number: int) -> Location:
+        return self.root / "_versions" / f"{number:012d}.json"
+
     def _commit(self, version: Version) -> None:
-        (self.root / "_versions" / f"{version.number:012d}.json").write_json(version._asdict())
+        self._manifest(version.number).write_json(version._asdict())
 
     def _merged(self, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)

@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.days import Day, is_on
+from forecourt.functions.days import Days, is_among
 from forecourt.session import side_by_side
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.scratch import work_path
@@ -17,8 +17,8 @@ from forecourt.sources.tables import Table
 class LakeReader(Protocol):
     """What the jobs that only read need from a lake."""
 
-    def read(self, table: Table, day: Day | None = None) -> DataFrame:
-        """The rows of ``table`` with their load day: those of ``day``, or all."""
+    def read(self, table: Table, days: Days = None) -> DataFrame:
+        """The rows of ``table`` with their load day: those of ``days``, or all."""
 
 
 @dataclass(frozen=True)
@@ -31,9 +31,8 @@ class Lake:
     def table(self, table: Table) -> DayTable:
         return DayTable(self.spark, f"{self.root}/{table.database_name}", table.lake_schema)
 
-    def read(self, table: Table, day: Day | None = None) -> DataFrame:
-        stored = self.table(table)
-        return stored.read() if day is None else stored.read_days([day])
+    def read(self, table: Table, days: Days = None) -> DataFrame:
+        return self.table(table).read(days)
 
 
 @dataclass(frozen=True)
@@ -43,20 +42,17 @@ class LakeExport:
     spark: SparkSession
     folder: str
 
-    def read(self, table: Table, day: Day | None = None) -> DataFrame:
+    def read(self, table: Table, days: Days = None) -> DataFrame:
         path = f"{self.folder}/{table.lake_name}.parquet"
         rows = self.spark.read.schema(table.lake_schema).parquet(path)
-        return rows if day is None else rows.where(is_on(day))
+        return rows if days is None else rows.where(is_among(days))
 
     def restore(self, *tables: Table, root: str | None = None) -> Lake:
-        """Lay ``tables`` out in day folders, below ``root`` or in the shared folder.
-
-        An export is made by reading day after day, so its rows are written back without a shuffle.
-        """
+        """Lay ``tables`` out in day folders, below ``root`` or in the shared folder."""
         lake = Lake(self.spark, root or work_path(self.spark, "lake"))
 
         def restore_table(table: Table) -> None:
-            lake.table(table).append(self.read(table), batch="restore", regroup=False)
+            lake.table(table).append(self.read(table), batch="restore")
 
         side_by_side(self.spark, restore_table, tables)
         return lake

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.days import DAY_COLUMNS, Day
+from forecourt.functions.days import DAY_COLUMNS, Days
 from forecourt.functions.measures import counted_once
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.scratch import work_path
@@ -15,7 +15,7 @@ from forecourt.sources.tables import Fact
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A stored warehouse: ``<root>/<fact folder>/<kind>_year=…/<kind>_month=…/<kind>_day=…``."""
+    """A stored warehouse: ``<root>/<table>/<kind>_year=…/<kind>_month=…/<kind>_day=…``."""
 
     spark: SparkSession
     root: str
@@ -28,8 +28,7 @@ class Warehouse:
     def table(self, fact: Fact) -> DayTable:
         return DayTable(self.spark, f"{self.root}/{fact.folder}", fact.schema, fact.day_columns)
 
-    def counted_facts(self, fact: Fact, day: Day | None = None) -> DataFrame:
-        """The stored facts of ``day``, or of all days, in the form that the reports take."""
-        stored = self.table(fact)
-        rows = stored.read() if day is None else stored.read_days([day])
+    def counted_facts(self, fact: Fact, days: Days = None) -> DataFrame:
+        """The stored facts of ``days``, or all, in the form that the reports take."""
+        rows = self.table(fact).read(days)
         return counted_once(rows.withColumnsRenamed(dict(zip(fact.day_columns, DAY_COLUMNS))))

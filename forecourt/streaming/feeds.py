@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from forecourt.functions.days import Day, DayLike, days_in, is_among
+from forecourt.functions.days import Day, DayLike, days_in
 from forecourt.operators.joins import star_join
 from forecourt.operators.ranking import first_rows
 from forecourt.plans.warehouse.facts import LINKS
@@ -17,7 +17,7 @@ from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.sinks import appending
 
 
-def feed_lake(source_rows: DataFrame, stored: DayTable, execution_date: DayLike) -> DataStreamWriter:
+def feed_lake(arrivals: DataFrame, stored: DayTable, execution_date: DayLike) -> DataStreamWriter:
     """Append every arriving row whose id the lake lacks, even if greater ids came first.
 
     The lake itself is the record of the ids seen, so the stream keeps no state. A batch is
@@ -34,7 +34,7 @@ def feed_lake(source_rows: DataFrame, stored: DayTable, execution_date: DayLike)
         once = first_rows(rows, [F.asc_nulls_last(name) for name in rows.columns], 1, per=["id"])
         stored.append_to_day(once.join(held, "id", "left_anti"), day, batch)
 
-    return appending(source_rows, stored, append)
+    return appending(arrivals, stored, append)
 
 
 def feed_warehouse(
@@ -50,7 +50,7 @@ def feed_warehouse(
         days = days_in(rows)
         if not days:
             return
-        dimensions = (link.same_day_rows(link.loads(lake).where(is_among(days))) for link in LINKS)
+        dimensions = (link.same_day_rows(link.loads(lake, days)) for link in LINKS)
         stored.append(fact.shaped(star_join(rows, *dimensions)), batch)
 
     return appending(lake_rows, stored, append)

@@ -31,8 +31,8 @@ def stream_lake_ingest(
     stored = before.restore(TRANSACTIONS).table(TRANSACTIONS)
     arrivals = Replay(DatabaseExport(spark, export).read(TRANSACTIONS))
     play(spark, feed_lake(arrivals.stream, stored, day), arrivals)
-    already_there = before.read(TRANSACTIONS, day).select("id").distinct()
-    return stored.read_days([day]).join(already_there, "id", "left_anti")
+    already_there = before.read(TRANSACTIONS, [day]).select("id").distinct()
+    return stored.read([day]).join(already_there, "id", "left_anti")
 
 
 def stream_transaction_warehouse(spark: SparkSession, export: str) -> DataFrame:

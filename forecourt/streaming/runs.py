@@ -25,7 +25,9 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, every: str | None = None
+) -> StreamingQuery:
     """Resume a stream from its checkpoint, with a batch at an interval such as ``"1 minute"``.
 
     Without ``every`` it stops once it has caught up. The stream takes those ``STATE_SETTINGS``
