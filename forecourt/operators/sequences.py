@@ -90,10 +90,10 @@ def previous_row(order: str, *columns: str) -> Running:
 def sequence_sum(value: Column) -> Running:
     """The sum over the whole sequence, on each of its rows."""
     return Running(
-        inside=lambda rows: F.lit(None),
+        inside=lambda rows: F.sum(value).over(_whole(rows)),
         summary=F.sum(value),
         carry=lambda summary, slices: F.sum(summary).over(_whole(slices)),
-        combine=F.coalesce,
+        combine=lambda inside, carried: F.coalesce(carried, inside),
     )
 
 

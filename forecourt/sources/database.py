@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from typing import Protocol
+from itertools import pairwise
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.sources.tables import Table, no_rows, require_schema
 
+# A connection's share of the rows is put together from at least this many counted id ranges.
+RANGES_PER_CONNECTION = 4
+
 
 class Database(Protocol):
     """What the jobs need from the database."""
@@ -24,12 +28,20 @@ class Database(Protocol):
         """Raise ``SchemaMismatch`` if a declared column is missing or has the wrong type."""
 
 
+class IdRange(NamedTuple):
+    """The least and the greatest of some consecutive ids, and how many they are."""
+
+    first: int
+    last: int
+    rows: int
+
+
 @dataclass(frozen=True)
 class JdbcDatabase:
-    """A live database, read in id ranges over several connections at once.
+    """A live database, read over several connections that each fetch about as many rows.
 
-    The range is fixed before the rows are read, so a task that runs again fetches the same ids,
-    and rows entered during the read wait for the next run.
+    Their id ranges are fixed before the rows are read, so a task that runs again fetches the same
+    ids, and rows entered during the read wait for the next run.
     """
 
     spark: SparkSession
@@ -41,43 +53,60 @@ class JdbcDatabase:
     connections: int = 8
 
     def read(self, table: Table) -> DataFrame:
-        rows = self._read_range(table, "id IS NOT NULL")
+        rows = self._read_where(table, "id IS NOT NULL")
         return no_rows(self.spark, table.schema) if rows is None else rows
 
     def read_above(self, table: Table, watermark: int) -> DataFrame | None:
-        return self._read_range(table, f"id > {int(watermark)}")
+        return self._read_where(table, f"id > {int(watermark)}")
 
     def check(self, table: Table) -> None:
-        require_schema(self._reader(dbtable=table.database_name).load().schema, table)
-
-    def _reader(self, **options: str | int) -> DataFrameReader:
-        login = {"user": self.user, "password": self.password}
-        return self.spark.read.format("jdbc").options(
-            url=self.url,
-            driver=self.driver_class,
-            fetchsize=self.fetch_size,
-            **{name: value for name, value in login.items() if value is not None},
-            **options,
-        )
-
-    def _read_range(self, table: Table, condition: str) -> DataFrame | None:
-        extremes = (
-            "SELECT MIN(id) AS first_id, MAX(id) AS last_id"
-            f" FROM {table.database_name} WHERE {condition}"
-        )
-        bounds = self._reader(query=extremes).load().first()
-        if bounds[0] is None:
+        require_schema(self._load(table.database_name).schema, table)
+
+    def _load(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
+        settings = {
+            "driver": self.driver_class,
+            "user": self.user,
+            "password": self.password,
+            "fetchsize": str(self.fetch_size),
+        }
+        given = {name: value for name, value in settings.items() if value is not None}
+        return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=given)
+
+    def _read_where(self, table: Table, condition: str) -> DataFrame | None:
+        ranges = self._count_ids(table, condition, piece="0")
+        if not ranges:
             return None
-        first_id, last_id = map(int, bounds)
-        rows = self._reader(
-            dbtable=table.database_name,
-            partitionColumn="id",
-            lowerBound=first_id,
-            upperBound=last_id,
-            numPartitions=self.connections,
-        ).load()
+        cuts = self._even_cuts(table, ranges[0])
+        predicates = [f"id BETWEEN {low} AND {high - 1}" for low, high in pairwise(cuts)]
         declared = [F.col(item.name).cast(item.dataType).alias(item.name) for item in table.schema]
-        return rows.where(F.col("id").between(first_id, last_id)).select(*declared)
+        return self._load(table.database_name, predicates).select(*declared)
+
+    def _even_cuts(self, table: Table, whole: IdRange) -> list[int]:
+        """The id at which each connection starts, and the one after the last.
+
+        Ids may have wide gaps, so ranges of equal width would not do. Crowded ranges are counted
+        again in finer pieces, which the database answers from its primary key alone.
+        """
+        pieces = self.connections * RANGES_PER_CONNECTION
+        starts, rows_before, pending = {}, 0, [whole]
+        while pending:
+            first, last, rows = pending.pop()
+            if rows > whole.rows / pieces and first < last:
+                piece = f"FLOOR(id / {max((last - first) // (2 * pieces), 1)})"
+                pending += reversed(self._count_ids(table, f"id BETWEEN {first} AND {last}", piece))
+            else:
+                starts.setdefault(rows_before * self.connections // whole.rows, first)
+                rows_before += rows
+        return [*starts.values(), whole.last + 1]
+
+    def _count_ids(self, table: Table, condition: str, piece: str) -> list[IdRange]:
+        """The ids that meet ``condition``, as one range for each value of ``piece``."""
+        ids = f"SELECT id, {piece} AS piece FROM {table.database_name} WHERE {condition}"
+        counts = (
+            "SELECT MIN(id) AS first_id, MAX(id) AS last_id, COUNT(*) AS id_count"
+            f" FROM ({ids}) ids GROUP BY piece"
+        )
+        return sorted(IdRange(*map(int, row)) for row in self._load(f"({counts}) counts").collect())
 
 
 @dataclass(frozen=True)

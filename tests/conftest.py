@@ -10,11 +10,17 @@ from forecourt.sources.scratch import clear_work
 from forecourt.sources.warehouse import Warehouse
 from tests.support.exports import awkward_tables, write_export
 
+# The tests run many tiny jobs, for which the JVM's quick compiler is the faster one.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     clear_work(session)

@@ -6,11 +6,14 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
+from forecourt.functions.days import Day
 from forecourt.sources.tables import ALL_TABLES, STAR_TABLES
 from tests.support.rows import arrow_table
 
 FILES_PER_TABLE = 3
 
+FRIDAY, MONDAY, TUESDAY = Day(2023, 12, 29), Day(2024, 1, 1), Day(2024, 1, 2)
+
 # Around a year's end, with a day that is no date, and with rows on the day of the next ingest.
 LOAD_DAYS = [
     (2023, 11, 31),
@@ -26,7 +29,7 @@ LOAD_DAYS = [
 VALUES = {
     "customer_id": [3, None, -1, 0, 1, 2, 4, 5, 6, 7, 9, 12, 999],
     "model_id": [2, None, -1, 0, 1, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 999],
-    "customer_name": ["Ada", None, "", "ada", "Ada ", "Zoë", "Zoë"],
+    "customer_name": ["Ada", None, "", "ada", "Ada ", "Zo\u00eb", "Zoe\u0308"],
     "model_name": ["Orla A", None, "", "orla a", "Orla B", "Pim C", "Pim D ", "Ａ", "🚗"],
     "email": ["fleet@example.com", None, "", "n/a", " A@example.com", "a@example.com", "É@x.test"],
     "phone_number": [None, "", "0", "555-0100", "(555) 0100", "555 0101", "555 0102", "12-34"],
@@ -36,7 +39,7 @@ VALUES = {
     "payment_method": ["Cash", None, "", "cash", "Cash ", "Credit Card", "Debit Card"],
     "transaction_type": ["purchase", None, "Purchase", "purchase", "service"],
     "rating": [5, None, -1, 0, 1, 2, 3, 4, 10],
-    "comment": ["good car", None, "", " a b  a ", "x\ty\x0bz\x0c\r\nX.", "a b　c", "🚗 "],
+    "comment": ["good", None, "", " a b  a ", "x\ty\x0bz\x0c\r\nX.", "a\u00a0b\u3000c", "Ａ 🚗"],
     "service_date": [
         datetime.date(2024, 1, 8),
         None,

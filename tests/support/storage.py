@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+MESSAGE = "stopped by the test"
+
 
 class Stopped(RuntimeError):
     """Stands for a process that dies."""
@@ -20,19 +22,34 @@ def day_folders(table):
     return {str(Path(file).parent) for file in data_files(table)}
 
 
-@contextmanager
 def stopping_at(owner, method, when=lambda *arguments: True):
     """Run a block that must die at the first call of ``method`` for which ``when`` holds."""
     original = getattr(owner, method)
 
     def guarded(*arguments, **keywords):
         if when(*arguments):
-            raise Stopped("stopped by the test")
+            raise Stopped(MESSAGE)
         return original(*arguments, **keywords)
 
+    return _dying(owner, method, guarded)
+
+
+def stopping_after(owner, method):
+    """Run a block that must die as soon as ``method`` has done its work."""
+    original = getattr(owner, method)
+
+    def guarded(*arguments, **keywords):
+        original(*arguments, **keywords)
+        raise Stopped(MESSAGE)
+
+    return _dying(owner, method, guarded)
+
+
+@contextmanager
+def _dying(owner, method, replacement):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(owner, method, guarded)
-        with pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, replacement)
+        with pytest.raises(Exception, match=MESSAGE):
             yield
 
 
