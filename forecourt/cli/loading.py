@@ -75,14 +75,14 @@ def refresh(run: Run) -> None:
 def release(run: Run) -> None:
     """Write the facts whose customer and model have arrived, and hold back the rest."""
     for fact in FACTS:
-        release_ready_facts(run.lake, fact, f"{run.arguments.target}/{fact.source.name}")
+        release_ready_facts(run.lake, fact, f"{run.target}/{fact.source.name}")
 
 
 @command(WAREHOUSE, TARGET)
 def mart(run: Run) -> None:
     """Merge the warehouse's new days into the all-time sales summary."""
     transactions = run.warehouse.table(TRANSACTION_FACT)
-    merge_days(sales_mart(run.spark, run.arguments.target), transactions, transactions.days())
+    merge_days(sales_mart(run.spark, run.target), transactions, transactions.days())
 
 
 @command(EXPORT, LAKE)

@@ -22,9 +22,14 @@ def build_parser() -> argparse.ArgumentParser:
         prog="forecourt", description="Lake, warehouse and reporting jobs for a car dealership."
     )
     choices = parser.add_subparsers(metavar="COMMAND", required=True)
-    for job, options in COMMANDS:
-        name = job.__name__.replace("_", "-")
-        choice = choices.add_parser(name, help=job.__doc__, description=job.__doc__)
+    for job, options, epilog in COMMANDS:
+        choice = choices.add_parser(
+            job.__name__.replace("_", "-"),
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         choice.set_defaults(job=job)
         for flag, settings in options:
             choice.add_argument(flag, **settings)

@@ -84,6 +84,10 @@ class Run:
     def database(self) -> Database:
         return database_of(self.spark, Inputs(database=self._database()))
 
+    @property
+    def target(self) -> str:
+        return self.arguments.target
+
     @property
     def matching(self) -> Matching:
         return MATCHINGS[self.arguments.match]
@@ -124,7 +128,8 @@ class Command(NamedTuple):
 
     job: Job
     options: Sequence[Option]
+    epilog: str | None
 
 
-def command(*options: Option) -> Callable[[Job], Command]:
-    return lambda job: Command(job, options)
+def command(*options: Option, epilog: str | None = None) -> Callable[[Job], Command]:
+    return lambda job: Command(job, options, epilog)

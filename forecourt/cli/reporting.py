@@ -6,35 +6,45 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from forecourt.cli.options import DATABASE, LAKE, TABLE, WAREHOUSE, Run, checked, command, option
+from forecourt.cli.options import (
+    DATABASE,
+    DATE,
+    LAKE,
+    TABLE,
+    TARGET,
+    WAREHOUSE,
+    Run,
+    checked,
+    command,
+    option,
+)
 from forecourt.functions.days import Day
 from forecourt.learning import queries as learning
 from forecourt.learning.prices import train_price_model, with_estimated_price
 from forecourt.learning.ratings import train_rating_model, with_predicted_rating
+from forecourt.learning.recommendations import recommend as recommend_names
 from forecourt.learning.segments import train_segment_model, with_segment
 from forecourt.plans.dashboards import queries as dashboards
 from forecourt.plans.dashboards.dashboards import DASHBOARDS, open_dashboard
 from forecourt.plans.dashboards.previews import preview_newest_day
+from forecourt.plans.ingest import queries as ingest
 from forecourt.plans.inputs import Inputs, MissingInput
-from forecourt.plans.maintenance.queries import model_price_history
+from forecourt.plans.maintenance import queries as maintenance
 from forecourt.plans.quality import queries as quality
+from forecourt.plans.reports import estimates
 from forecourt.plans.reports import queries as reports
-from forecourt.plans.warehouse.queries import warehouse_dropped_facts, warehouse_reconciliation
+from forecourt.plans.reports.catalogue import named_purchases
+from forecourt.plans.warehouse import queries as warehouse
 from forecourt.sources.tables import CAR_MODELS, FACTS, REVIEWS, TRANSACTIONS
 
-_QUERIES = [
-    *(
-        query
-        for module in (reports, quality, learning)
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and not name.startswith("_")
-    ),
-    dashboards.latest_day_lookup,
-    model_price_history,
-    warehouse_dropped_facts,
-    warehouse_reconciliation,
-]
-REPORTS = {query.__name__: query for query in _QUERIES}
+# Every query that takes ``data`` can be run on the live systems; none of them changes its inputs.
+REPORTS = {
+    name: query
+    for module in (dashboards, reports, quality, learning, ingest, warehouse, maintenance)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+    if "data" in inspect.signature(query).parameters
+}
 
 # For each kind of model: the table it reads, how it is trained and how it is applied.
 MODELS = {
@@ -45,7 +55,10 @@ MODELS = {
 
 DASHBOARD = option("name", "the dashboard", choices=DASHBOARDS)
 FACT_ROWS = option("--facts", "give the day's fact rows instead of the panels", action="store_true")
-REPORT = option("name", f"one of {', '.join(sorted(REPORTS))}", choices=REPORTS, metavar="NAME")
+REPORT = option("name", "one of the reports listed below", choices=REPORTS, metavar="NAME")
+REPORT_LIST = "\n".join(
+    f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in REPORTS.items()
+)
 MODEL = option("kind", "the kind of model", choices=MODELS)
 MODEL_FOLDER = option("--model", "the folder of the saved model", required=True)
 START = option("--start", "the first day to forecast", type=checked(Day.parse), required=True)
@@ -69,12 +82,27 @@ def preview(run: Run) -> DataFrame:
     return preview_newest_day(run.warehouse.table(fact))
 
 
-@command(REPORT, *DATABASE, LAKE.optional(), WAREHOUSE.optional())
+@command(REPORT, *DATABASE, LAKE.optional(), WAREHOUSE.optional(), epilog=REPORT_LIST)
 def report(run: Run) -> DataFrame:
     """Run a report, a quality check or a learned model by its name."""
     return REPORTS[run.arguments.name](run.spark, run.inputs)
 
 
+@command(LAKE, TARGET, DATE.optional())
+def count_customers(run: Run) -> DataFrame:
+    """Store the customer sketch of one day, or of all, and estimate customers per period."""
+    day, sketches = run.arguments.execution_date, estimates.sketch_table(run.spark, run.target)
+    transactions = run.lake.read(TRANSACTIONS, [day] if day else None)
+    sketches.upsert(estimates.daily_customer_sketches(transactions))
+    return estimates.customer_estimates(sketches.read())
+
+
+@command(*DATABASE)
+def recommend(run: Run) -> DataFrame:
+    """Give each buyer five model names that they lack, learned from all purchases."""
+    return recommend_names(named_purchases(*map(run.database.read, (TRANSACTIONS, CAR_MODELS))))
+
+
 @command(*DATABASE, START)
 def forecast(run: Run) -> DataFrame:
     """Forecast four weeks of daily workshop visits per model name."""
@@ -95,4 +123,4 @@ def score(run: Run) -> DataFrame:
     return apply(run.database.read(table), run.arguments.model)
 
 
-COMMANDS = (dashboard, preview, report, forecast, train, score)
+COMMANDS = (dashboard, preview, report, count_customers, recommend, forecast, train, score)

@@ -65,7 +65,7 @@ def stream_etl(run: Run) -> None:
 def stream_table(run: Run) -> DataFrame:
     """Keep a live table up to date with the rows that reach the lake."""
     job, tables = LIVE_TABLES[run.arguments.name]
-    result = job(*(_follow(run, table) for table in tables), run.arguments.target)
+    result = job(*(_follow(run, table) for table in tables), run.target)
     _keep_up(run, result.writer)
     return result.table.read()
 
@@ -74,7 +74,7 @@ def stream_table(run: Run) -> DataFrame:
 def stream_ratings(run: Run) -> DataFrame:
     """Keep each model name's mean rating up to date with the reviews that arrive in a folder."""
     reviews = read_inbox(run.spark, run.arguments.inbox, REVIEWS.schema)
-    result = live.live_model_ratings(reviews, run.database.read(CAR_MODELS), run.arguments.target)
+    result = live.live_model_ratings(reviews, run.database.read(CAR_MODELS), run.target)
     _keep_up(run, result.writer)
     return result.table.read()
 

@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from forecourt.cli.options import DATABASE, DATE, LAKE, TABLE, TARGET, Run, command, option
+from forecourt.cli.options import (
+    DATABASE,
+    DATE,
+    LAKE,
+    TABLE,
+    TARGET,
+    WAREHOUSE,
+    Run,
+    command,
+    option,
+)
 from forecourt.plans.maintenance import dimensions, repairs
 from forecourt.plans.maintenance.purge import purge_deleted_customers
 from forecourt.plans.quality import validation
 from forecourt.plans.quality.changes import captured_changes
-from forecourt.sources.tables import CUSTOMERS, table_named
+from forecourt.sources.keyed_table import Versions
+from forecourt.sources.tables import ALL_TABLES, CUSTOMERS, FACTS, table_named
 
 _CHECKED = [table.name for table in validation.RULES]
 CHECKED_TABLE = option("--table", "a table that has rules", choices=_CHECKED, required=True)
@@ -19,7 +30,7 @@ CHECKED_TABLE = option("--table", "a table that has rules", choices=_CHECKED, re
 def validate(run: Run) -> DataFrame:
     """Sort a table's rows into accepted and quarantined, and give the quarantined ones."""
     table = table_named(run.arguments.table)
-    return validation.validate(run.database, table, run.arguments.target).quarantined
+    return validation.validate(run.database, table, run.target).quarantined
 
 
 @command(*DATABASE, LAKE, TABLE)
@@ -36,6 +47,13 @@ def append_missed(run: Run) -> DataFrame:
     return repairs.append_missed_rows(run.database.read(table), run.lake.table(table), day)
 
 
+@command(*DATABASE, LAKE, TABLE)
+def apply_changes(run: Run) -> None:
+    """Carry the database's edits and deletions into a lake table."""
+    table = run.arguments.table
+    repairs.apply_changes(run.database.read(table), run.lake.table(table))
+
+
 @command(LAKE, TABLE)
 def deduplicate(run: Run) -> None:
     """Keep each id of a lake table once, on its first load day."""
@@ -45,7 +63,7 @@ def deduplicate(run: Run) -> None:
 @command(LAKE, TABLE, TARGET)
 def merge_folders(run: Run) -> DataFrame:
     """Copy a lake table with one unpadded folder of few files for each day."""
-    merged = repairs.merge_day_folders(run.lake.table(run.arguments.table), run.arguments.target)
+    merged = repairs.merge_day_folders(run.lake.table(run.arguments.table), run.target)
     return repairs.folder_inventory(merged)
 
 
@@ -58,10 +76,33 @@ def purge(run: Run) -> DataFrame:
 @command(*DATABASE, LAKE.optional(), TARGET)
 def merge_customers(run: Run) -> None:
     """Merge the database's customers into the dimension; a new one starts from the lake."""
-    dimension = dimensions.customer_dimension(run.spark, run.arguments.target)
-    if run.arguments.lake and dimension.version().number < 0:
+    dimension = dimensions.customer_dimension(run.spark, run.target)
+    if run.arguments.lake and not dimension.exists():
         dimensions.seed_customers(dimension, run.lake.read(CUSTOMERS))
     dimensions.merge_customers(dimension, run.database.read(CUSTOMERS))
 
 
-COMMANDS = (validate, changes, append_missed, deduplicate, merge_folders, purge, merge_customers)
+@command(LAKE.optional(), WAREHOUSE.optional(), TARGET.optional())
+def leftovers(run: Run) -> None:
+    """Print the folders of stopped runs and old versions. Run it while no job is writing."""
+    tables = [Versions(run.spark, run.target)] if run.target else []
+    if run.arguments.lake:
+        tables += map(run.lake.table, ALL_TABLES)
+    if run.arguments.warehouse:
+        tables += map(run.warehouse.table, FACTS)
+    for table in tables:
+        for path in table.leftovers():
+            print(path)
+
+
+COMMANDS = (
+    validate,
+    changes,
+    append_missed,
+    apply_changes,
+    deduplicate,
+    merge_folders,
+    purge,
+    merge_customers,
+    leftovers,
+)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Words end at runs of U+0009 to U+000D and U+0020; no-break and ideographic spaces do not split.
 WORD_BREAK = r"\s+"
 
-# A term is a run of letters, accents and digits in any script.
-TERM = r"[\p{L}\p{M}\p{N}]+"
+# Terms are runs of letters, accents and digits in any script.
+TERM_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def words(text: Column | str) -> Column:
@@ -19,7 +19,7 @@ def words(text: Column | str) -> Column:
 
 def terms(text: Column | str) -> Column:
     """The lower-case terms of a text without punctuation, for learning from it."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+    return F.array_remove(F.split(F.lower(text), TERM_BREAK), "")
 
 
 def whole_number_text(number: Column | str) -> Column:

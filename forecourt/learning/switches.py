@@ -32,9 +32,8 @@ def switch_rank(
     is_switch = F.col("source") != F.col("target")
     switches = steps.where(is_switch)
     outgoing = switches.groupBy("source").agg(F.sum("times").alias("switches_out"))
-    incoming = steps.groupBy(F.col("target").alias("node")).agg(
-        or_zero(F.sum(F.when(is_switch, F.col("times")))).alias("switches_in")
-    )
+    switches_in = or_zero(F.sum(F.when(is_switch, F.col("times")))).alias("switches_in")
+    incoming = written(steps.groupBy(F.col("target").alias("node")).agg(switches_in))
     share = (F.col("times") / F.col("switches_out")).alias("share")
     edges = written(lookup(switches, outgoing, ["source"]).select("source", "target", share))
     return (

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.sizes import for_heavy_work
 from forecourt.sources.scratch import cached
 
 # Every fifth id is kept out of training, so that a model's error can be measured on unseen rows.
@@ -54,7 +55,7 @@ class TextRegression:
             maxIter=self.max_passes,
             tol=1e-4,
         )
-        texts = rows.select(self.terms().alias("_terms"), label.cast("double").alias("label"))
+        texts = self._with_terms(rows).withColumn("label", label.cast("double"))
         with cached(PipelineModel(stages).transform(texts).select(features, "label")) as examples:
             if examples.count():
                 fitted = regression.fit(examples)
@@ -64,5 +65,8 @@ class TextRegression:
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """``rows`` with the ``prediction`` of the model saved at ``path``."""
-        scored = PipelineModel.load(path).transform(rows.withColumn("_terms", self.terms()))
+        scored = PipelineModel.load(path).transform(self._with_terms(rows))
         return scored.select(*rows.columns, "prediction")
+
+    def _with_terms(self, rows: DataFrame) -> DataFrame:
+        return for_heavy_work(rows).withColumn("_terms", self.terms())

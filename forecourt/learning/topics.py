@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.measures import percent
 from forecourt.functions.text import terms
 from forecourt.learning.ratings import HIGHEST_RATING, LOWEST_RATING, has_valid_rating
+from forecourt.operators.sizes import for_heavy_work
 from forecourt.plans.reports.catalogue import with_model_name
 
 TOPIC_COUNT = 6
@@ -119,6 +120,7 @@ def topic_ratings(reviews: DataFrame, models: DataFrame, count: int = TOPIC_COUN
     ``low_rating_lift`` compares the topic's share of low ratings with that of all the name's
     reviews: above 1, the topic is a sore point. Reviews without a subject have a null topic.
     """
+    reviews = for_heavy_work(reviews)
     topics = Topics.learn(reviews, count)
     if topics is None:
         nothing = {"topic": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")}

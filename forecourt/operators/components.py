@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import Dimension, lookup, star_join
+from forecourt.operators.sizes import is_tiny
 from forecourt.sources.scratch import written
 
 
@@ -15,12 +20,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes. In each step every node merges into the
     neighbour that comes first in a pseudo-random order. The graph is expected to shrink by a
     constant factor each time, whatever its shape, so even a chain needs only a logarithmic number
-    of steps. The loop ends when no link is left, not after a set number of steps.
+    of steps. They go on until the rest of the graph is not worth another shuffle.
     """
     merges = []
     links = _stored_links(links)
-    while not merges or not links.isEmpty():
-        merge = _first_neighbours(links, seed=len(merges))
+    while not (is_tiny(links) or links.isEmpty()):
+        merge = written(_first_neighbours(links, seed=len(merges)))
         merges.append(merge)
         merged = star_join(
             links,
@@ -29,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         links = _stored_links(merged.select("merged_a", "merged_b").toDF("a", "b"))
 
-    components = merges.pop()
+    components = written(_finished(links))
     for merge in reversed(merges):
         followed = lookup(merge, components.toDF("component", "final"), ["component"], "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
@@ -51,3 +56,22 @@ def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
         F.least(rank_a, rank_b).alias("rank"),
     )
     return ends.groupBy("node").agg(F.min_by("first", "rank").alias("component"))
+
+
+def _finished(links: DataFrame) -> DataFrame:
+    """The components of a tiny graph, found in one task by hooking and pointer jumping."""
+
+    # Being nested, this travels to the executors whole; they do not need the package.
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.column_stack(batch.columns) for batch in batches]
+        if not pairs:
+            return
+        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
+        a, b, root = ends[0::2], ends[1::2], np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+    return links.coalesce(1).mapInArrow(finish, "node bigint, component bigint")

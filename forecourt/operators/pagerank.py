@@ -2,62 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from forecourt.functions.measures import or_zero
 from forecourt.operators.frames import stacked
+from forecourt.operators.sizes import is_tiny, join_strategy
 from forecourt.operators.skew import HotKeys
 from forecourt.session import shuffle_partitions
-from forecourt.sources.scratch import written
-
-# The steps that run as one job before their results are stored.
-STEPS_PER_JOB = 5
+from forecourt.sources.scratch import cached, checkpointed
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node`` and ``score``, starting from equal scores. The scores add up to 1.
 
     ``edges`` holds ``source``, ``target`` and ``share``, the part of the source's score that the
-    edge carries. A node without edges divides its score among all nodes.
+    edge carries. Whatever does not flow along an edge is divided equally among all nodes.
 
-    Whatever does not flow along edges in an iteration is spread evenly, just like the starting
-    scores. The result is therefore a weighted sum of the *waves* that an even start turns into
-    after 0, 1, 2, ... steps along the edges. No step needs a global total, and the weights follow
-    from the sizes of the waves at the end.
+    The edges are partitioned once and then stay where they are. If the scores are few enough to
+    be broadcast, that is by target and no iteration shuffles; otherwise it is by source.
     """
-    hot = HotKeys.find(edges, ["source"])
+    count = max(nodes.count(), 1)
+    scores = nodes.select("node", F.lit(1 / count).alias("score"))
+    strategy = join_strategy(scores)
+    is_broadcast = strategy == "broadcast"
+    hot = HotKeys(["source"], {}) if is_broadcast else HotKeys.find(edges, ["source"])
     keys = ["source", *hot.salt_columns]
-    edges = hot.spread(edges).repartition(shuffle_partitions(edges.sparkSession), *keys)
-
-    def advance(wave: DataFrame, step: int) -> DataFrame:
-        senders = hot.replicate(wave.select(F.col("node").alias("source"), "mass"))
-        flows = edges.join(senders.hint("shuffle_hash"), keys)
-        received = F.sum(F.col("mass") * F.col("share") * damping).alias("mass")
-        moved = flows.groupBy(F.col("target").alias("node")).agg(received)
-        return moved.withColumn("step", F.lit(step))
-
-    wave = nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))
-    stored, pending = [wave], []
-    for step in range(1, iterations + 1):
-        wave = advance(wave, step).where(F.col("node").isNotNull())
-        pending.append(wave)
-        if len(pending) == STEPS_PER_JOB or step == iterations:
-            stored.append(written(stacked(pending)))
-            wave, pending = stored[-1].where(F.col("step") == step), []
-
-    waves = stacked(stored)
-    sizes = dict(waves.groupBy("step").agg(F.sum("mass")).collect())
-    weights = _wave_weights([sizes.get(step, 0.0) for step in range(iterations + 1)])
-    score = F.sum(F.col("mass") * F.get(F.lit(weights), "step"))
-    return waves.groupBy("node").agg(score.alias("score"))
-
-
-def _wave_weights(sizes: Sequence[float]) -> list[float]:
-    """The weight of each wave: what every node was given evenly that many iterations ago."""
-    weights: list[float] = []
-    for _ in sizes:
-        on_edges = sum(weight * size for weight, size in zip(weights, sizes[1:]))
-        weights.insert(0, (1 - on_edges) / sizes[0] if sizes[0] else 0.0)
-    return weights
+
+    # An empty loop on every node keeps those that nothing points to in each iteration's sums.
+    loops = nodes.select("node", "node", F.lit(0.0)).toDF("source", "target", "share")
+    edges = hot.spread(stacked([edges, loops]))
+    tasks = 1 if is_tiny(edges) else shuffle_partitions(edges.sparkSession)
+    with cached(edges.repartition(tasks, *(["target"] if is_broadcast else keys))) as placed:
+        for _ in range(iterations):
+            senders = hot.replicate(scores.withColumnRenamed("node", "source"))
+            flowed = Observation()
+            received = checkpointed(
+                placed.join(senders.hint(strategy), keys)
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("share") * damping).alias("score"))
+                .observe(flowed, or_zero(F.sum("score")).alias("total"))
+            )
+            rest = (1 - flowed.get["total"]) / count
+            scores = received.withColumn("score", F.col("score") + rest)
+    return scores

@@ -21,9 +21,6 @@ from forecourt.operators.skew import HotKeys
 GROUP = "_group"
 SLICE = "_slice"
 
-# Slices reach their tasks by hash, so it takes several for each task to even the load.
-SLICES_PER_TASK = 8
-
 # Slices by value are about three percent wide: this many for each factor of e.
 BANDS_PER_LOG_UNIT = 32
 NULL_BAND = 2**31 - 1
@@ -116,7 +113,7 @@ class Sequences:
         hot = HotKeys.find(rows, [key])
         if not hot:
             return cls(rows.withColumn(SLICE, F.lit(0)), key, [F.col(order)], F.lit(False))
-        slices = hot.ways * SLICES_PER_TASK
+        slices = sum(hot.pieces.values())
         steps = [step / slices for step in range(slices)]
         cuts = rows.where(hot.is_hot).approxQuantile(order, steps, 0.5 / slices)
         splits = [-math.inf, *sorted(set(cuts)), math.inf]

@@ -6,19 +6,45 @@ governs them all, and -1 selects the plans for large data everywhere. No job is
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from forecourt.session import shuffle_partitions
 
+# Sorting rows or parsing their text takes far longer than handing them on, so for such work a task
+# is given only this part of the threshold.
+HEAVY_WORK_SHARE = 1 / 20
+
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether ``rows`` are few enough to be broadcast, or to be left with a single task."""
-    return _plan(rows).stats().sizeInBytes() <= _limit(rows)
+    """Whether ``rows`` are few enough to be broadcast."""
+    return _size(rows) <= _limit(rows)
 
 
 def fits_all_tasks(rows: DataFrame) -> bool:
     """Whether each task's share of evenly shuffled ``rows`` is few enough to hold in memory."""
-    return _plan(rows).stats().sizeInBytes() <= _limit(rows) * shuffle_partitions(rows.sparkSession)
+    return _size(rows) <= _limit(rows) * shuffle_partitions(rows.sparkSession)
+
+
+def join_strategy(rows: DataFrame) -> str:
+    """The hint for the cheapest join that is safe with ``rows`` as its smaller side."""
+    if fits_one_task(rows):
+        return "broadcast"
+    return "shuffle_hash" if fits_all_tasks(rows) else "merge"
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether one task finishes even heavy work on ``rows`` sooner than it could be shared."""
+    return _size(rows) <= _limit(rows) * HEAVY_WORK_SHARE
+
+
+def for_heavy_work(rows: DataFrame) -> DataFrame:
+    """Spread a table that Spark would read with few tasks. Tiny and large ones stay as they are."""
+    if is_tiny(rows) or not fits_all_tasks(rows):
+        return rows
+    tasks = math.ceil(_size(rows) / (_limit(rows) * HEAVY_WORK_SHARE))
+    return rows.repartition(min(tasks, shuffle_partitions(rows.sparkSession)))
 
 
 def has_small_inputs(rows: DataFrame) -> bool:
@@ -35,5 +61,9 @@ def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
 
+def _size(rows: DataFrame) -> int:
+    return _plan(rows).stats().sizeInBytes()
+
+
 def _limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -2,52 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizes import fits_one_task
+from forecourt.operators.sizes import is_tiny
 from forecourt.operators.sketches import frequent_values
 from forecourt.session import shuffle_partitions
 
 # Keys below this share of the rows are left to Spark's adaptive skew handling.
 LEAST_HOT_SHARE = 0.002
 
+# The pieces of a hot key reach their tasks by hash, so it takes several per task to even the load.
+PIECES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``columns`` that hold more rows than half of an average task.
 
-    They are kept as hashes, at most ``2 / LEAST_HOT_SHARE`` of them, so that null and composite
-    keys need no special case. Which keys are found affects speed only, never a result.
+    ``pieces`` says into how many pieces each is cut, in proportion to its rows. The keys, at most
+    ``2 / LEAST_HOT_SHARE`` of them, are kept as hashes, so that null and composite keys need no
+    special case. Which keys are found affects speed only, never a result.
     """
 
-    columns: tuple[str, ...]
-    hashes: frozenset[int]
-    ways: int
+    columns: Sequence[str]
+    pieces: Mapping[int, int]
     salt: str = "_salt"
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """Scan the key columns of ``rows`` once, unless they are too few to overload any task."""
+        if is_tiny(rows):
+            return cls(columns, {})
         tasks = shuffle_partitions(rows.sparkSession)
-        if fits_one_task(rows):
-            return cls(tuple(columns), frozenset(), tasks)
         found = frequent_values(rows, F.xxhash64(*columns), max(0.5 / tasks, LEAST_HOT_SHARE))
-        return cls(tuple(columns), frozenset(row.value for row in found.collect()), tasks)
+        pieces = {
+            key: math.ceil(PIECES_PER_TASK * tasks * estimate / total)
+            for key, estimate, total in found.collect()
+        }
+        return cls(columns, pieces)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
 
     def besides(self, other: HotKeys) -> HotKeys:
         """The keys that ``other`` lacks, with a salt of their own."""
-        return replace(self, hashes=self.hashes - other.hashes, salt=f"{other.salt}_2")
+        pieces = {key: count for key, count in self.pieces.items() if key not in other.pieces}
+        return HotKeys(self.columns, pieces, f"{other.salt}_2")
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(sorted(self.hashes))
+        return F.xxhash64(*self.columns).isin(sorted(self.pieces))
 
     @property
     def salt_columns(self) -> list[str]:
@@ -55,22 +64,27 @@ class HotKeys:
         return [self.salt] if self else []
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt the rows of hot keys by the task that reads them.
+        """Salt the rows of hot keys by their ids, and exact copies by the task that reads them.
 
-        Unlike a random number this salt is the same when a lost task runs again, and unlike a
-        hash of the row it also separates exact copies.
+        Unlike a random number, this salt is the same when a lost task runs again.
         """
         if not self:
             return rows
-        salt = F.when(self.is_hot, F.spark_partition_id() % self.ways).otherwise(0)
-        return rows.withColumn(self.salt, salt)
+        ids = (name for name, kind in rows.dtypes if kind == "bigint")
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *ids), self._piece_count())
+        return rows.withColumn(self.salt, salt.cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
         if not self:
             return rows
-        last_salt = F.when(self.is_hot, self.ways - 1).otherwise(0)
-        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), last_salt)))
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
+
+    def _piece_count(self) -> Column:
+        # Spark searches a map from its start, so the hottest key goes first.
+        keys = sorted(self.pieces, key=self.pieces.get, reverse=True)
+        counts = F.map_from_arrays(F.lit(keys), F.lit([self.pieces[key] for key in keys]))
+        return F.when(self.is_hot, counts[F.xxhash64(*self.columns)]).otherwise(1)
 
 
 def with_group_figures(rows: DataFrame, key: str, **figures: Column) -> DataFrame:

@@ -37,7 +37,7 @@ class Dashboard:
 def sales_dashboard(warehouse: Warehouse) -> Dashboard:
     """Totals, best and worst models, and shares. All six panels share one scan of the day."""
     facts = warehouse.table(TRANSACTION_FACT).read_newest_day()
-    digest = checkpointed(panels.sales_digest(counted_once(facts)))
+    digest = checkpointed(panels.sales_digest(counted_once(facts), "model_name", "payment_method"))
     views = {
         "total": panels.sales_totals(digest).select(F.lit(None).alias("label"), "*"),
         "top_revenue": panels.highest_revenue(digest),

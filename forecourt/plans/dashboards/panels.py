@@ -25,9 +25,9 @@ def by_name() -> Column:
     return F.asc_nulls_last("model_name")
 
 
-def sales_digest(facts: DataFrame) -> DataFrame:
-    """Counted transaction facts summed up per model name and payment method."""
-    return facts.groupBy("model_name", "payment_method").agg(
+def sales_digest(facts: DataFrame, *grain: str) -> DataFrame:
+    """Counted transaction facts summed up per model name, per payment method or per both."""
+    return facts.groupBy(*grain).agg(
         revenue().alias("revenue"), fact_count().alias("transaction_count")
     )
 

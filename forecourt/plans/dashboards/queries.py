@@ -33,8 +33,8 @@ def _dashboard(spark: SparkSession, data: Data, fact: Fact) -> DataFrame:
     return open_dashboard(warehouse, fact.source.name).as_table()
 
 
-def _sales_digest(spark: SparkSession, data: Data) -> DataFrame:
-    return panels.sales_digest(facts_of(spark, data, TRANSACTION_FACT))
+def _sales_digest(spark: SparkSession, data: Data, *grain: str) -> DataFrame:
+    return panels.sales_digest(facts_of(spark, data, TRANSACTION_FACT), *grain)
 
 
 def _review_facts(spark: SparkSession, data: Data) -> DataFrame:
@@ -108,27 +108,27 @@ def kpi_totals(spark: SparkSession, data: Data) -> DataFrame:
 
 def highest_revenue_models(spark: SparkSession, data: Data) -> DataFrame:
     """The five model names with the highest revenue over all days."""
-    return panels.highest_revenue(_sales_digest(spark, data))
+    return panels.highest_revenue(_sales_digest(spark, data, "model_name"))
 
 
 def lowest_revenue_models(spark: SparkSession, data: Data) -> DataFrame:
     """The five model names with the lowest revenue over all days."""
-    return panels.lowest_revenue(_sales_digest(spark, data))
+    return panels.lowest_revenue(_sales_digest(spark, data, "model_name"))
 
 
 def most_sold_models(spark: SparkSession, data: Data) -> DataFrame:
     """The ten model names with the most transactions over all days."""
-    return panels.most_sold(_sales_digest(spark, data))
+    return panels.most_sold(_sales_digest(spark, data, "model_name"))
 
 
 def model_revenue_shares(spark: SparkSession, data: Data) -> DataFrame:
     """Each model name's slice of the revenue pie over all days."""
-    return panels.revenue_shares(checkpointed(_sales_digest(spark, data)))
+    return panels.revenue_shares(checkpointed(_sales_digest(spark, data, "model_name")))
 
 
 def payment_method_share(spark: SparkSession, data: Data) -> DataFrame:
     """Each payment method's share of the transactions of all days."""
-    return panels.payment_shares(checkpointed(_sales_digest(spark, data)))
+    return panels.payment_shares(checkpointed(_sales_digest(spark, data, "payment_method")))
 
 
 def rating_share(spark: SparkSession, data: Data) -> DataFrame:

@@ -11,6 +11,7 @@ from forecourt.functions.days import DAY_COLUMNS, days_in
 from forecourt.functions.measures import or_zero
 from forecourt.operators.frames import labelled
 from forecourt.operators.joins import lookup
+from forecourt.plans.maintenance.repairs import rows_without
 from forecourt.session import side_by_side
 from forecourt.sources.lake import Lake
 from forecourt.sources.scratch import checkpointed, written
@@ -56,7 +57,7 @@ def _purge_table(lake: Lake, holder: Holder, deleted: DataFrame) -> DataFrame:
         )
     )
     days = days_in(before.where(F.col("rows_removed") > 0))
-    stored.rewrite_days(lookup(stored.read(days), deleted, keys, "left_anti"), days)
+    stored.rewrite_days(rows_without(stored, days, deleted), days)
 
     after = stored.read().groupBy(*DAY_COLUMNS).agg(F.count("*").alias("rows_after"))
     report = before.join(after, list(DAY_COLUMNS), "left")

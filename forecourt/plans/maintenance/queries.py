@@ -14,7 +14,7 @@ from forecourt.plans.maintenance.dimensions import (
     seed_customers,
 )
 from forecourt.plans.maintenance.purge import purge_deleted_customers
-from forecourt.plans.maintenance.repairs import append_missed_rows, deduplicate
+from forecourt.plans.maintenance.repairs import append_missed_rows, apply_changes, deduplicate
 from forecourt.sources.database import DatabaseExport
 from forecourt.sources.lake import LakeExport
 from forecourt.sources.scratch import work_path, written
@@ -31,6 +31,13 @@ def lake_missed_rows_repair(
     return stored.read([day]).join(missed, "id", "left_semi")
 
 
+def lake_change_repair(spark: SparkSession, export: str) -> DataFrame:
+    """Carry edited and deleted reviews from the database into the lake, and read it back."""
+    stored = LakeExport(spark, export).restore(REVIEWS).table(REVIEWS)
+    apply_changes(DatabaseExport(spark, export).read(REVIEWS), stored)
+    return stored.read()
+
+
 def lake_deduplicate(spark: SparkSession, export: str) -> DataFrame:
     """Rewrite the transaction lake so that each id stands once, and read it back."""
     stored = LakeExport(spark, export).restore(TRANSACTIONS).table(TRANSACTIONS)

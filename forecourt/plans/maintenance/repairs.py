@@ -1,7 +1,9 @@
-"""Repairs for what ingests leave behind: missed rows, repeated rows and split day folders."""
+"""Repairs for what ingests leave behind: missed, outdated and repeated rows, and split folders."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from forecourt.functions.days import DAY_COLUMNS, Day, DayLike, days_in
 from forecourt.operators.frames import stacked
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import first_rows
+from forecourt.operators.sizes import fits_one_task
 from forecourt.plans.ingest.incremental import greatest_id
+from forecourt.plans.quality.changes import captured_changes
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.scratch import written
 
@@ -31,6 +35,23 @@ def append_missed_rows(source: DataFrame, stored: DayTable, execution_date: DayL
     return missed
 
 
+def apply_changes(source: DataFrame, stored: DayTable) -> list[Day]:
+    """Carry the source's edits and deletions into the lake, and return the rewritten days.
+
+    The rows of an edited id take the source's values but keep their load days, so that a corrected
+    amount counts on the day of the sale. Ids that the lake lacks are left to the ingest.
+    """
+    stored.recover()
+    changes = captured_changes(source, stored.read())
+    outdated = written(changes.where(F.col("change_type").isin("updated", "deleted")))
+    loads = written(lookup(stored.read().select("id", *DAY_COLUMNS), outdated, ["id"]))
+
+    days = days_in(loads)
+    edited = stored.grouped_by_day(loads.where(F.col("change_type") == "updated"))
+    stored.rewrite_days(stacked([rows_without(stored, days, outdated.select("id")), edited]), days)
+    return days
+
+
 def deduplicate(stored: DayTable) -> list[Day]:
     """Keep one row per id, on its first load day, and return the days that were rewritten.
 
@@ -49,10 +70,17 @@ def deduplicate(stored: DayTable) -> list[Day]:
     order = [F.asc_nulls_last(name) for name in rows.columns if name not in load]
     doubled = lookup(rows, surplus.where(~F.col("is_reload")), load, "left_semi")
     chosen = stored.grouped_by_day(first_rows(doubled, order, 1, per=["id"]))
-    stored.rewrite_days(stacked([lookup(rows, surplus, load, "left_anti"), chosen]), days)
+    stored.rewrite_days(stacked([rows_without(stored, days, surplus.select(*load)), chosen]), days)
     return days
 
 
+def rows_without(stored: DayTable, days: Collection[Day], unwanted: DataFrame) -> DataFrame:
+    """The rows of ``days`` that match no ``unwanted`` row in its columns, ready for a rewrite."""
+    kept = lookup(stored.read(days), unwanted, unwanted.columns, "left_anti")
+    # A broadcast leaves the rows where they were read, so then nothing is shuffled at all.
+    return kept if fits_one_task(unwanted) else stored.grouped_by_day(kept)
+
+
 def merge_day_folders(stored: DayTable, target: str) -> DayTable:
     """Copy a table to ``target`` with one unpadded folder of few files for each day.
 

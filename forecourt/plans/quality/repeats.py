@@ -53,10 +53,12 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     of all records therefore adds one link per record, not one per pair of them.
     """
     keys = ["email", "phone"]
-    contacts = customers.select(
-        F.col("id").alias("customer_id"),
-        email_key(F.col("email")).alias("email"),
-        phone_key(F.col("phone_number")).alias("phone"),
+    contacts = written(
+        customers.select(
+            F.col("id").alias("customer_id"),
+            email_key(F.col("email")).alias("email"),
+            phone_key(F.col("phone_number")).alias("phone"),
+        )
     )
 
     def representatives(key: str) -> Dimension:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS
@@ -13,6 +13,7 @@ from forecourt.functions.text import words
 from forecourt.operators.frames import labelled
 from forecourt.operators.sketches import frequent_values
 from forecourt.plans.reports.catalogue import with_model_name
+from forecourt.sources.keyed_table import KeyedTable
 
 # 2^14 HyperLogLog registers: at most 16 KB for a day, with a standard error of 0.8 percent.
 REGISTER_BITS = 14
@@ -25,6 +26,12 @@ QUANTILE_ACCURACY = 1000
 DOMINANT_WORD_SHARE = 0.002
 
 
+def sketch_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The :func:`daily_customer_sketches` stored at ``path``, to be upserted day by day."""
+    columns = "year int, month int, day int, row_count bigint, customers binary"
+    return KeyedTable(spark, path, columns, DAY_COLUMNS)
+
+
 def daily_customer_sketches(lake_transactions: DataFrame) -> DataFrame:
     """For each load day, its rows with a customer and a mergeable sketch of those customers."""
     return (

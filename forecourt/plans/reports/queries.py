@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.plans.dashboards import panels
 from forecourt.plans.inputs import Data, database_of, facts_of, lake_of
 from forecourt.plans.reports import catalogue, customers, estimates, reviews, sales
-from forecourt.sources.scratch import written
+from forecourt.sources.scratch import work_path
 from forecourt.sources.tables import (
     CAR_MODELS,
     CUSTOMERS,
@@ -119,8 +119,9 @@ def customer_cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, data: Data) -> DataFrame:
     """Store one sketch per day, and estimate the customers of days, months and all time."""
-    transactions = lake_of(spark, data).read(TRANSACTIONS)
-    return estimates.customer_estimates(written(estimates.daily_customer_sketches(transactions)))
+    sketches = estimates.sketch_table(spark, work_path(spark, "sketches"))
+    sketches.upsert(estimates.daily_customer_sketches(lake_of(spark, data).read(TRANSACTIONS)))
+    return estimates.customer_estimates(sketches.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data: Data) -> DataFrame:

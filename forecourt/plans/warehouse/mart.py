@@ -30,7 +30,7 @@ def merge_days(mart: KeyedTable, transactions: DayTable, days: Iterable[Day]) ->
     Only the new days' facts are read. The list of merged days is committed together with the
     figures, so neither a day delivered again nor a stop can count anything twice.
     """
-    merged = [Day(*numbers) for numbers in mart.version().notes.get("days", [])]
+    merged = [Day(*numbers) for numbers in mart.notes().get("days", [])]
     new_days = sorted(set(days).intersection(transactions.days()).difference(merged))
     if not new_days:
         return []

@@ -93,8 +93,8 @@ class DayTable:
     def rewrite_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Like :meth:`replace_days`, for rows read from this very table.
 
-        They could not be computed again after a stop, so they pass through the journal. Coming
-        from day folders they are grouped by day already, and are not shuffled.
+        They could not be computed again after a stop, so they pass through the journal. They
+        should still come day by day, as they were read, or else be :meth:`grouped_by_day`.
         """
         if days:
             self._write(rows, replaces=sorted(days))
@@ -160,15 +160,15 @@ class DayTable:
         receipt.write_json(seal)
 
     def _overwrite(self, rows: DataFrame, days: Days) -> None:
-        before = [(folder, folder.children()) for _, folder in self._day_folders(days)]
+        before = {folder: next(folder.children(), None) for _, folder in self._day_folders(days)}
         writer = rows.select(*self.schema.names).write.partitionBy(*self.day_columns)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root.path)
 
         # Spark replaces only the folders it has rows for. A folder that still holds an old file
         # belongs to a day without rows, or spells its day with padding.
         nothing = no_rows(self.spark, self.schema).drop(*self.day_columns)
-        for folder, files in before:
-            if files and files[0].exists():
+        for folder, old_file in before.items():
+            if old_file and old_file.exists():
                 nothing.write.mode("overwrite").parquet(folder.path)
 
 

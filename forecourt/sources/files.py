@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 from typing import Any
 
@@ -35,10 +36,6 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _locations(self, statuses) -> list[Location]:
-        paths = sorted(status.getPath().toString() for status in statuses or ())
-        return [Location(self.spark, path) for path in paths]
-
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -47,11 +44,12 @@ class Location:
         qualified = self._file_system.makeQualified(self._hadoop_path)
         return qualified.equals(other._file_system.makeQualified(other._hadoop_path))
 
-    def glob(self, pattern: str) -> list[Location]:
-        """Whatever matches ``pattern`` below this folder, in order of path."""
-        return self._locations(self._file_system.globStatus((self / pattern)._hadoop_path))
+    def glob(self, pattern: str) -> Iterator[Location]:
+        """Whatever matches ``pattern`` below this folder at the time of the call."""
+        found = self._file_system.globStatus((self / pattern)._hadoop_path) or ()
+        return (Location(self.spark, found[n].getPath().toString()) for n in range(len(found)))
 
-    def children(self) -> list[Location]:
+    def children(self) -> Iterator[Location]:
         """The entries that Spark's readers see: those not starting with ``_`` or ``.``."""
         return self.glob("[!_.]*")
 

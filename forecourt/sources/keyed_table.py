@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from forecourt.sources.files import Location, OwnFolder
 from forecourt.sources.tables import no_rows
 
+PART = "rows"
+
 # Upserts are folded into one part when a version would consist of more parts than this.
 MAX_PARTS = 16
 
@@ -25,12 +27,43 @@ class Version(NamedTuple):
     notes: dict[str, Any]
 
 
+class Versions:
+    """The small files in a table's ``_versions`` folder, each of which commits one version."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.root = Location(spark, path)
+        self._seen: int | None = None
+
+    def current(self) -> Version:
+        """Versions count from 0, so an unwritten table is at -1. They are listed only once."""
+        if self._seen is None:
+            names = (file.name for file in (self.root / "_versions").children())
+            self._seen = max((int(name.removesuffix(".json")) for name in names), default=-1)
+        while self._file(self._seen + 1).exists():
+            self._seen += 1
+        if self._seen < 0:
+            return Version(-1, [], {})
+        return Version(**self._file(self._seen).read_json())
+
+    def commit(self, version: Version) -> None:
+        """This fails if another writer has taken the version's number."""
+        self._file(version.number).write_json(version._asdict())
+
+    def leftovers(self) -> list[str]:
+        """The folders that the current version does not need, for a retention policy to expire."""
+        needed = self.current().parts
+        return [part.path for part in self.root.glob(f"{PART}-*") if part.name not in needed]
+
+    def _file(self, number: int) -> Location:
+        return self.root / "_versions" / f"{number:012d}.json"
+
+
 class KeyedTable:
     """Dimensions, summaries and live results.
 
-    Rows go to a new folder, and a small file in ``_versions`` then names the folders that count.
-    Wherever a writer stops, readers see the old version or the new one, whole. A table must have
-    one writer at a time.
+    Rows go to a new folder, and a new version then names the folders that count. Wherever a writer
+    stops, readers see the old version or the new one, whole. A table must have one writer at a
+    time.
     """
 
     def __init__(
@@ -38,52 +71,38 @@ class KeyedTable:
     ):
         self.spark = spark
         self.root = Location(spark, path)
+        self.versions = Versions(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.keys = list(keys)
-        self._seen: int | None = None
 
-    def version(self) -> Version:
-        """The current version. Versions count from 0, so an unwritten table is at -1."""
-        if self._seen is None:
-            newest = (self.root / "_versions").children()[-1:]
-            self._seen = newest[0].read_json()["number"] if newest else -1
-        while self._manifest(self._seen + 1).exists():
-            self._seen += 1
-        if self._seen < 0:
-            return Version(-1, [], {})
-        return Version(**self._manifest(self._seen).read_json())
+    def exists(self) -> bool:
+        return bool(self.versions.current().parts)
+
+    def notes(self) -> dict[str, Any]:
+        """What the last writer committed together with its rows."""
+        return self.versions.current().notes
 
     def read(self) -> DataFrame:
-        return self._merged(self.version().parts)
+        return self._merged(self.versions.current().parts)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table. ``notes`` are committed together with them."""
-        self._commit(Version(self.version().number + 1, [self._write_part(rows)], notes))
+        number = self.versions.current().number + 1
+        self.versions.commit(Version(number, [self._write_part(rows)], notes))
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or update ``rows``, one per key, without rewriting the rest of the table."""
-        current = self.version()
+        current = self.versions.current()
         parts = [*current.parts, self._write_part(rows)]
         if len(parts) > MAX_PARTS:
             parts = [self._write_part(self._merged(parts))]
-        self._commit(Version(current.number + 1, parts, notes))
-
-    def superseded(self) -> list[str]:
-        """The folders that the current version does not need, for a retention policy to expire."""
-        needed = self.version().parts
-        return [part.path for part in self.root.children() if part.name not in needed]
+        self.versions.commit(Version(current.number + 1, parts, notes))
 
     def _write_part(self, rows: DataFrame) -> str:
-        part = OwnFolder(self.root, "rows")
+        part = OwnFolder(self.root, PART)
         rows.to(self.schema).write.parquet(part.path)
         return part.name
 
-    def _manifest(self, number: int) -> Location:
-        return self.root / "_versions" / f"{number:012d}.json"
-
-    def _commit(self, version: Version) -> None:
-        self._manifest(version.number).write_json(version._asdict())
-
     def _merged(self, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         frames = [reader.parquet((self.root / part).path) for part in parts]

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.functions.days import Day, DayLike, days_in
 from forecourt.operators.joins import star_join
 from forecourt.operators.ranking import first_rows
+from forecourt.operators.sizes import fits_one_task
 from forecourt.plans.warehouse.facts import LINKS
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.lake import LakeReader
@@ -22,6 +23,7 @@ def feed_lake(arrivals: DataFrame, stored: DayTable, execution_date: DayLike) ->
 
     The lake itself is the record of the ids seen, so the stream keeps no state. A batch is
     compared only with the lake's ids inside its own id range; Parquet's statistics skip the rest.
+    A small batch is sent to the lake's ids, so that they need not be shuffled.
     """
     day = Day.parse(execution_date)
 
@@ -30,9 +32,12 @@ def feed_lake(arrivals: DataFrame, stored: DayTable, execution_date: DayLike) ->
         least, greatest = rows.agg(F.min("id"), F.max("id")).first()
         if least is None:
             return
-        held = stored.read().where(F.col("id").between(least, greatest)).select("id").distinct()
+        ids = rows.select("id")
+        held = stored.read().select("id").where(F.col("id").between(least, greatest))
+        if fits_one_task(ids):
+            held = held.join(F.broadcast(ids), "id", "left_semi")
         once = first_rows(rows, [F.asc_nulls_last(name) for name in rows.columns], 1, per=["id"])
-        stored.append_to_day(once.join(held, "id", "left_anti"), day, batch)
+        stored.append_to_day(once.join(held.distinct(), "id", "left_anti"), day, batch)
 
     return appending(arrivals, stored, append)
 

@@ -38,7 +38,7 @@ class Replay:
         folder = work_folder(spark, "replay")
         delivery = F.pmod(F.xxhash64(*(together or rows.columns)), F.lit(deliveries))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
-        self._waiting = folder.children()
+        self._waiting = list(folder.children())
         self._inbox = folder / "inbox"
         self._inbox.make_folder()
         self.stream = read_inbox(spark, self._inbox.path, rows.schema)

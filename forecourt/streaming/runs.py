@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def batch_bytes(spark: SparkSession) -> int:
     """The most input that one batch takes, so that a backlog is worked off in bounded steps."""
@@ -34,14 +38,15 @@ def start(
     for which the session has no value of its own, and the session is left as it was.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        return writer.trigger(**trigger).start()
-    finally:
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.trigger(**trigger).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter) -> None:

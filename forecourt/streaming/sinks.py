@@ -24,7 +24,7 @@ def _writer(
 
 
 def _holds_batch(table: KeyedTable, number: int) -> bool:
-    return table.version().notes.get("batch", -1) >= number
+    return table.notes().get("batch", -1) >= number
 
 
 def appending(

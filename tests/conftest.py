@@ -8,7 +8,8 @@ from forecourt.session import build_session
 from forecourt.sources.lake import Lake
 from forecourt.sources.scratch import clear_work
 from forecourt.sources.warehouse import Warehouse
-from tests.support.exports import awkward_tables, write_export
+from tests.support.exports import EXPORT_KINDS, awkward_tables, export_of_kind, write_export
+from tests.support.plans import LARGE_PLANS, setting
 
 # The tests run many tiny jobs, for which the JVM's quick compiler is the faster one.
 SETTINGS = {
@@ -53,10 +54,8 @@ def empty_export(tmp_path_factory):
 
 @pytest.fixture
 def large_plans(spark):
-    """Make every size check fail, so that a few rows take the plans meant for very many."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, *LARGE_PLANS):
+        yield
 
 
 @pytest.fixture(params=["small plans", "large plans"])
@@ -65,12 +64,10 @@ def either_plans(request):
         request.getfixturevalue("large_plans")
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=EXPORT_KINDS)
 def export(request):
-    """Each kind of export in turn. The awkward one has hot keys, so it takes the large plans."""
-    if request.param == "awkward":
-        request.getfixturevalue("large_plans")
-    return request.getfixturevalue(f"{request.param}_export")
+    with export_of_kind(request) as folder:
+        yield folder
 
 
 @pytest.fixture

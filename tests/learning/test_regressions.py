@@ -43,7 +43,7 @@ def test_every_comment_gets_one_rating_on_the_scale(spark, awkward_export):
 
 def test_every_model_gets_a_positive_price(spark, awkward_export):
     rows = model_price_estimate(spark, awkward_export).collect()
-    assert [(len(rows),)] == run_sql(awkward_export, "SELECT count(*) FROM src_car_models").fetchall()
+    assert len(rows) == len(run_sql(awkward_export, "FROM src_car_models").fetchall())
     assert all(0 < row.estimated_price < np.inf for row in rows)
     assert all((row.subset == "unpriced") == ((row.price or 0) <= 0) for row in rows)
 

@@ -24,8 +24,8 @@ def test_every_customer_is_listed_with_their_habits(spark, export):
 @pytest.mark.parametrize("size", ["sample", "medium"])
 def test_segments_are_compact_and_settled(spark, request, size):
     rows = customer_segments(spark, request.getfixturevalue(f"{size}_export")).toPandas()
-    spent = rows.total_spent.astype(float).clip(lower=0)
-    points = np.column_stack([np.log1p(rows.transaction_count), np.log1p(spent), rows.service_share])
+    spent = np.log1p(rows.total_spent.astype(float).clip(lower=0))
+    points = np.column_stack([np.log1p(rows.transaction_count), spent, rows.service_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     assert set(rows.segment) == set(range(SEGMENT_COUNT))

@@ -27,4 +27,5 @@ def test_shares_allow_for_negative_and_null_parts(totals):
 
 
 def test_shares_of_a_zero_total_are_null(spark):
-    assert values(with_share(frame(spark, "total int", [(2,), (-2,)]), "total"), "pct") == [None] * 2
+    totals = frame(spark, "total int", [(2,), (-2,)])
+    assert values(with_share(totals, "total"), "pct") == [None, None]

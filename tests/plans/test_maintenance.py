@@ -6,7 +6,7 @@ from forecourt.plans.maintenance.purge import purge_deleted_customers
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.lake import LakeExport
 from forecourt.sources.tables import CUSTOMERS, REVIEWS, TRANSACTIONS
-from tests.support.exports import TUESDAY
+from tests.support.exports import FRIDAY, MONDAY, TUESDAY
 from tests.support.rows import frame, tally, values
 from tests.support.storage import data_files, stopping_at
 
@@ -23,6 +23,14 @@ def test_missed_rows_are_added_once_and_new_ones_left_to_the_ingest(spark, showr
     assert data_files(stored) == files
 
 
+def test_edits_and_deletions_reach_only_their_own_days_and_only_once(spark, showroom):
+    stored = showroom.table(REVIEWS)
+    source = frame(spark, REVIEWS.schema, [(2, 1, 1, 3, None), (3, 3, 1, 4, None), {"id": 4}])
+    assert repairs.apply_changes(source, stored) == [FRIDAY]
+    assert tally(stored.read()) == tally([(2, 1, 1, 3, None, *FRIDAY), (3, 3, 1, 4, None, *MONDAY)])
+    assert repairs.apply_changes(source, stored) == []
+
+
 def test_deduplication_rewrites_only_days_with_surplus_rows(showroom):
     stored = showroom.table(TRANSACTIONS)
     untouched = data_files(stored) - data_files(stored, "*/*/day=2/*.parquet")
@@ -45,7 +53,8 @@ def test_two_spellings_of_a_day_become_one_folder(spark, showroom, tmp_path):
     stored = showroom.table(REVIEWS)
     with_ids(spark, REVIEWS, 3, 4).write.parquet(f"{stored.root.path}/year=2024/month=01/day=01")
     merged = repairs.merge_day_folders(stored, str(tmp_path / "merged"))
-    assert tally(merged.read()) == tally(stored.read())
+    again = repairs.merge_day_folders(merged, str(tmp_path / "again"))
+    assert tally(again.read()) == tally(merged.read()) == tally(stored.read())
     assert sorted(repairs.folder_inventory(merged).collect()) == [
         ("year=2023/month=12/day=29", 2023, 12, 29, 2, 2, 1),
         ("year=2024/month=1/day=1", 2024, 1, 1, 3, 2, 1),

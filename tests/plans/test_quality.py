@@ -44,5 +44,5 @@ def test_identity_clusters_equal_a_search_of_all_links(spark, export):
 def test_a_chain_of_emails_and_phones_is_one_cluster(spark):
     # These contacts are made up for the test.
     chain = [(n, f"{n // 2}@example.com", f"555-{(n + 1) // 2:04d}") for n in range(1, 41)]
-    clusters = identity_clusters(frame(spark, "id bigint, email string, phone_number string", chain))
-    assert values(clusters, "cluster_id") == [1] * len(chain)
+    customers = frame(spark, "id bigint, email string, phone_number string", chain)
+    assert values(identity_clusters(customers), "cluster_id") == [1] * len(chain)

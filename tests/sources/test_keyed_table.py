@@ -1,6 +1,6 @@
 import pytest
 
-from forecourt.sources.keyed_table import MAX_PARTS, KeyedTable
+from forecourt.sources.keyed_table import MAX_PARTS, KeyedTable, Versions
 from tests.support.rows import frame
 from tests.support.storage import stopping_at
 
@@ -25,12 +25,12 @@ def test_an_upsert_may_have_a_null_key_and_set_a_null_value(open_table, rows):
     open_table().replace(rows({"a": 1, "b": 2, None: 3}))
     open_table().upsert(rows({"b": None, None: 4, "c": 5}), batch=7)
     assert dict(open_table().read().collect()) == {"a": 1, "b": None, None: 4, "c": 5}
-    assert open_table().version().notes == {"batch": 7}
+    assert open_table().notes() == {"batch": 7}
 
 
 def test_an_open_reader_sees_later_versions(open_table, rows):
     reader, writer = open_table(), open_table()
-    assert reader.version().number == -1
+    assert not reader.exists()
     for total in range(2):
         writer.replace(rows({"a": total}))
     assert dict(reader.read().collect()) == {"a": 1}
@@ -38,15 +38,15 @@ def test_an_open_reader_sees_later_versions(open_table, rows):
 
 def test_a_stopped_write_leaves_the_old_version_whole(open_table, rows):
     open_table().replace(rows({"a": 1}))
-    with stopping_at(KeyedTable, "_commit"):
+    with stopping_at(Versions, "commit"):
         open_table().replace(rows({"b": 2}))
     assert dict(open_table().read().collect()) == {"a": 1}
-    assert len(open_table().superseded()) == 1
+    assert len(open_table().versions.leftovers()) == 1
 
 
 def test_many_upserts_are_folded_into_one_part(open_table, rows):
     table = open_table()
     for total in range(MAX_PARTS + 1):
         table.upsert(rows({f"name {total % 2}": total}))
-    assert len(table.version().parts) == 1
+    assert len(table.versions.current().parts) == 1
     assert sorted(row.total for row in table.read().collect()) == [MAX_PARTS - 1, MAX_PARTS]

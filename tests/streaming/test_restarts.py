@@ -5,7 +5,7 @@ import pytest
 from forecourt.functions.days import DAY_COLUMNS, Day
 from forecourt.sources.database import DatabaseExport
 from forecourt.sources.files import Location, OwnFolder
-from forecourt.sources.keyed_table import KeyedTable
+from forecourt.sources.keyed_table import Versions
 from forecourt.sources.lake import LakeExport
 from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, REVIEWS, TRANSACTION_FACT, TRANSACTIONS
 from forecourt.streaming import live, sql
@@ -30,7 +30,7 @@ def play_with_a_stop(spark, writer, replay, stop):
 def test_an_upserted_table_counts_each_batch_once(spark, awkward_export, tmp_path, stopping):
     replay = Replay(LakeExport(spark, awkward_export).read(CUSTOMERS))
     customers = live.live_customers(replay.stream, str(tmp_path / "customers"))
-    play_with_a_stop(spark, customers.writer, replay, stopping(KeyedTable, "_commit"))
+    play_with_a_stop(spark, customers.writer, replay, stopping(Versions, "commit"))
     assert_matches_sql(customers.table.read(), awkward_export, sql.CURRENT_CUSTOMERS)
 
 
@@ -39,7 +39,7 @@ def test_a_folded_table_counts_each_batch_once(spark, awkward_export, tmp_path,
     database = DatabaseExport(spark, awkward_export)
     replay = Replay(database.read(REVIEWS))
     ratings = live.live_model_ratings(replay.stream, database.read(CAR_MODELS), str(tmp_path / "r"))
-    play_with_a_stop(spark, ratings.writer, replay, stopping(KeyedTable, "_commit"))
+    play_with_a_stop(spark, ratings.writer, replay, stopping(Versions, "commit"))
     assert_matches_sql(ratings.table.read().drop("rating_sum"), awkward_export, sql.MODEL_RATINGS)
 
 

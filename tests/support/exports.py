@@ -2,14 +2,18 @@
 
 import datetime
 import random
+from contextlib import contextmanager, nullcontext
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 
 from forecourt.functions.days import Day
 from forecourt.sources.tables import ALL_TABLES, STAR_TABLES
+from tests.support.plans import LARGE_PLANS, setting
 from tests.support.rows import arrow_table
 
+EXPORT_KINDS = ("sample", "awkward", "empty")
+
 FILES_PER_TABLE = 3
 
 FRIDAY, MONDAY, TUESDAY = Day(2023, 12, 29), Day(2024, 1, 1), Day(2024, 1, 2)
@@ -52,6 +56,14 @@ VALUES = {
 OTHER_TEXT = ["1 High St,\n'Rear'", None, "", "sedan petrol 90 kW", "long " * 7000]
 
 
+@contextmanager
+def export_of_kind(request):
+    """The export that a fixture's parameter names. The awkward one takes the large plans."""
+    spark = request.getfixturevalue("spark")
+    with setting(spark, *LARGE_PLANS) if request.param == "awkward" else nullcontext():
+        yield request.getfixturevalue(f"{request.param}_export")
+
+
 def write_export(folder, **tables):
     """Write the rows given as ``src_customers=[…]`` and so on; all other tables are empty."""
     schemas = {table.source_name: table.schema for table in ALL_TABLES}

@@ -1,11 +1,21 @@
 """Looking at how Spark runs a frame."""
 
 import io
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import functions as F
 
-COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+# With this every size check fails, so that a few rows take the plans meant for very many.
+LARGE_PLANS = ("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@contextmanager
+def setting(spark, name, value):
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
 
 
 def plan_of(rows):
@@ -23,10 +33,6 @@ def skewed_rows(spark, rows=6000):
 
 def largest_task_share(rows):
     """The share of ``rows`` that the busiest task of the last stage produces."""
-    spark = rows.sparkSession
-    spark.conf.set(COALESCING, "false")
-    try:
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         tasks = [row[0] for row in rows.select(F.spark_partition_id(), "*").collect()]
-    finally:
-        spark.conf.unset(COALESCING)
     return max(map(tasks.count, set(tasks))) / len(tasks)

@@ -90,6 +90,20 @@ def test_checking_and_repairing_the_lake(run, check, lake):
     check(lake.read(TRANSACTIONS), maintenance_sql.DEDUPLICATED_TRANSACTIONS)
 
 
+def test_a_day_that_is_sketched_again_counts_once(run):
+    run("restore --export --lake")
+    estimates = tally(run("count-customers --lake --target"))
+    assert tally(run("count-customers --lake --target --execution-date 2024-02-10")) == estimates
+
+
+def test_old_versions_are_listed_but_not_removed(run, capsys, tmp_path):
+    for _ in range(2):
+        run("merge-customers --export --target")
+    run("leftovers --lake --warehouse --target")
+    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert len(list(tmp_path.glob("target/rows-*"))) == 2
+
+
 def test_streams_follow_the_lake(run, check, warehouse):
     run("restore --export --lake")
     run("stream-etl reviews --lake --warehouse")
