@@ -65,10 +65,15 @@ START = option("--start", "the first day to forecast", type=checked(Day.parse),
 
 
 @command(DASHBOARD, WAREHOUSE, FACT_ROWS)
-def dashboard(run: Run) -> DataFrame:
+def dashboard(run: Run) -> DataFrame | None:
     """Give the panels of the transaction or review dashboard for the newest warehouse day."""
     opened = open_dashboard(run.warehouse, run.arguments.name)
-    return opened.facts if run.arguments.facts else opened.as_table()
+    if run.arguments.facts:
+        return opened.facts
+    if run.arguments.output:
+        return opened.as_table()
+    opened.show(run.arguments.show)
+    return None
 
 
 @command(TABLE, LAKE.optional(), WAREHOUSE.optional())

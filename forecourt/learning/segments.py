@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ from forecourt.sources.tables import SERVICE
 
 SEGMENT_COUNT = 5
 
+# A segment below this share of the customers suggests that a few extreme accounts caught a centre.
+LEAST_SEGMENT_SHARE = 0.005
+MOST_STARTS = 4
+
 
 def customer_habits(transactions: DataFrame) -> DataFrame:
     """Each customer's number of transactions, total spent and share of service visits."""
@@ -37,6 +41,17 @@ def _traits() -> list[Column]:
     return [F.log1p("transaction_count"), F.log1p(spent), F.col("service_share")]
 
 
+def _best_clustering(points: DataFrame, count: int, seed: int) -> KMeansModel:
+    """Run k-means, and again from other starting points while a segment stays nearly empty."""
+    models = []
+    for start in range(MOST_STARTS):
+        models.append(KMeans(k=count, seed=seed + start, maxIter=100, tol=0.01).fit(points))
+        sizes = models[-1].summary.clusterSizes
+        if min(sizes) >= LEAST_SEGMENT_SHARE * sum(sizes):
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 @dataclass(frozen=True)
 class Segmentation:
     """The scaling of the three traits, and the segment centres on that scale."""
@@ -58,7 +73,7 @@ class Segmentation:
         if not any(scaling.factors):
             return scaling
         points = habits.select(array_to_vector(F.array(*scaling._point())).alias("features"))
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(points)
+        model = _best_clustering(points, count, seed)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
         return replace(scaling, centres=centres)
 

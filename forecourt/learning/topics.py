@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import percent
@@ -17,12 +17,11 @@ from forecourt.learning.ratings import HIGHEST_RATING, LOWEST_RATING, has_valid_
 from forecourt.operators.sizes import for_heavy_work
 from forecourt.plans.reports.catalogue import with_model_name
 
-TOPIC_COUNT = 6
 LABEL_TERMS = 6
 HIGHEST_LOW_RATING = 2
 
-# The model holds one weight per topic and term, so this bounds its size.
-VOCABULARY_SIZE = 10_000
+# Topics are made of the most frequent subject terms. This keeps their matrix within 32 MB.
+VOCABULARY_SIZE = 2000
 
 # A term must occur in this share of the reviews, and in at least two of them.
 LEAST_TERM_SHARE = 0.003
@@ -31,6 +30,13 @@ LEAST_TERM_SHARE = 0.003
 # chi-square per review beyond what chance explains.
 OPINION_STRENGTH = 0.15
 
+# A term belongs to a topic if it meets the topic's other terms this much more often than by chance.
+LEAST_TERM_LIFT = 1.5
+
+
+def _own_terms() -> Column:
+    return F.array_distinct(terms("comment"))
+
 
 def subject_terms(reviews: DataFrame) -> list[str]:
     """The frequent terms that name a subject, most frequent first.
@@ -54,7 +60,7 @@ def subject_terms(reviews: DataFrame) -> list[str]:
     is_opinion = chi_square > 2 * len(expected) + OPINION_STRENGTH * rated
     term = F.col("term")
     chosen = (
-        reviews.select(F.explode(F.array_distinct(terms("comment"))).alias("term"), "rating")
+        reviews.select(F.explode(_own_terms()).alias("term"), "rating")
         .groupBy(term)
         .agg(F.count("*").alias("reviews"), *tallies)
         .where(F.col("reviews") >= max(2, LEAST_TERM_SHARE * review_count))
@@ -66,68 +72,79 @@ def subject_terms(reviews: DataFrame) -> list[str]:
     return [row.term for row in chosen.collect()]
 
 
+def term_affinities(reviews: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How much any two terms share reviews, from one pass. A long review counts less per pair."""
+    texts = reviews.dropna(subset="comment").select(_own_terms().alias("terms"))
+    present = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present").transform(texts)
+    scaled = Normalizer(inputCol="present", outputCol="scaled").transform(present).select("scaled")
+    sums = RowMatrix(MLUtils.convertVectorColumnsFromML(scaled), numCols=len(vocabulary))
+    affinities = sums.computeGramianMatrix().toArray()
+    return affinities - np.diag(affinities.diagonal())
+
+
+def communities(affinities: np.ndarray) -> list[list[int]]:
+    """Groups of terms, by merging for as long as that raises modularity (Newman, 2004).
+
+    The number of groups follows from the data. Terms that go with everything are left out.
+    """
+    strengths = affinities.sum(axis=1)
+    by_chance = np.outer(strengths, strengths) / (strengths.sum() or 1)
+    gains = affinities - by_chance
+    np.fill_diagonal(gains, -np.inf)
+    groups = {term: [term] for term in range(len(gains))}
+    while gains.max() > 0:
+        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
+        groups[kept] += groups.pop(merged)
+        gains[kept] = gains[:, kept] = gains[kept] + gains[merged]
+        gains[merged] = gains[:, merged] = -np.inf
+
+    def core(group: list[int]) -> list[int]:
+        excess = (affinities[:, group] - LEAST_TERM_LIFT * by_chance[:, group]).sum(axis=1)
+        return sorted(term for term in group if excess[term] > 0)
+
+    return sorted(filter(None, map(core, groups.values())))
+
+
 @dataclass(frozen=True)
 class Topics:
-    """A latent Dirichlet allocation of comments over their subject terms."""
+    """Groups of subject terms that stand in the same reviews, each with its commonest term first.
+
+    Nothing is random about them, so the same reviews always give the same topics.
+    """
 
-    counter: CountVectorizerModel
-    model: LDAModel
+    groups: list[list[str]]
 
     @classmethod
-    def learn(cls, reviews: DataFrame, count: int = TOPIC_COUNT, seed: int = 1) -> Topics | None:
-        """None if the comments have no subject terms."""
+    def learn(cls, reviews: DataFrame) -> Topics:
         vocabulary = subject_terms(reviews)
-        if not vocabulary:
-            return None
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-        allocation = LDA(
-            k=count,
-            seed=seed,
-            maxIter=20,
-            subsamplingRate=0.1,
-            learningOffset=1.0,
-            docConcentration=[0.1],
-            optimizeDocConcentration=False,
-        )
-        return cls(counter, allocation.fit(_counted(reviews, counter)))
-
-    def labels(self) -> list[str]:
-        """For each topic, the terms that are both frequent in it and particular to it."""
-        weights = self.model.topicsMatrix().toArray()
-        telling = weights * (weights / weights.sum(axis=1, keepdims=True)) ** 2
-        vocabulary = np.array(self.counter.vocabulary)
-        return [", ".join(vocabulary[np.argsort(-column)[:LABEL_TERMS]]) for column in telling.T]
+        groups = communities(term_affinities(reviews, vocabulary)) if vocabulary else []
+        return cls([[vocabulary[term] for term in group] for group in groups])
 
     def assign(self, reviews: DataFrame) -> DataFrame:
-        """``reviews`` with their main ``topic`` and its ``topic_terms``; null if they have none."""
-        mix = vector_to_array(F.col("topicDistribution"))
-        main = F.when(F.array_max("mix") > 0, F.array_position("mix", F.array_max("mix")) - 1)
-        return (
-            self.model.transform(_counted(reviews, self.counter))
-            .withColumn("mix", mix)
-            .select(*reviews.columns, main.cast("int").alias("topic"))
-            .withColumn("topic_terms", F.get(F.lit(self.labels()), "topic"))
-        )
+        """``reviews`` with the ``topic`` that most of their terms belong to; null if none does."""
 
+        def mentions(group: list[str]) -> Column:
+            return F.size(F.filter("_terms", lambda term: term.isin(group)))
 
-def _counted(reviews: DataFrame, counter: CountVectorizerModel) -> DataFrame:
-    return counter.transform(reviews.withColumn("terms", terms(F.coalesce("comment", F.lit("")))))
+        most = F.array_max("_mentions")
+        main = F.when(most > 0, F.array_position("_mentions", most) - 1).cast("int")
+        labels = F.lit([", ".join(group[:LABEL_TERMS]) for group in self.groups])
+        return (
+            reviews.withColumn("_terms", _own_terms())
+            .withColumn("_mentions", F.array(*map(mentions, self.groups)).cast("array<int>"))
+            .select(*reviews.columns, main.alias("topic"))
+            .withColumn("topic_terms", F.get(labels.cast("array<string>"), "topic"))
+        )
 
 
-def topic_ratings(reviews: DataFrame, models: DataFrame, count: int = TOPIC_COUNT) -> DataFrame:
+def topic_ratings(reviews: DataFrame, models: DataFrame) -> DataFrame:
     """For each model name and topic, the reviews mainly about it and how they rate the model.
 
     ``low_rating_lift`` compares the topic's share of low ratings with that of all the name's
     reviews: above 1, the topic is a sore point. Reviews without a subject have a null topic.
     """
     reviews = for_heavy_work(reviews)
-    topics = Topics.learn(reviews, count)
-    if topics is None:
-        nothing = {"topic": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")}
-        assigned = reviews.withColumns(nothing)
-    else:
-        assigned = topics.assign(reviews)
-
+    assigned = Topics.learn(reviews).assign(reviews)
     rating = F.when(has_valid_rating(), F.col("rating"))
     low, rated = F.col("low_rating_count"), F.col("rated_count")
     name = Window.partitionBy("model_name")

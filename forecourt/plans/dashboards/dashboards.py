@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,34 +19,44 @@ from forecourt.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Dashboard:
-    """One day's fact rows and the panels made from them. A panel's first column is its label."""
+    """One day's fact rows and the panels made from them.
+
+    A panel's rows are named by at most one of the ``labels`` columns and give some ``figures``.
+    """
 
     facts: DataFrame
     panels: dict[str, DataFrame]
-    figures: tuple[str, ...]
+    labels: Sequence[str]
+    figures: Sequence[str]
 
     def as_table(self) -> DataFrame:
         """All panels in one frame; a figure that a panel does not have is null."""
-        relabelled = {
-            name: rows.withColumn("label", F.col(rows.columns[0]).cast("string"))
-            for name, rows in self.panels.items()
-        }
-        return labelled("panel", relabelled).select("panel", "label", *self.figures)
+        label = F.coalesce(*(F.col(name).cast("string") for name in self.labels))
+        return labelled("panel", self.panels).select("panel", label.alias("label"), *self.figures)
+
+    def show(self, count: int = panels.CLOUD_WORD_COUNT) -> None:
+        """Print the first rows of each panel: lists by their places, shares from the largest."""
+        orders = {"place": F.asc("place"), "pct": F.desc("pct")}
+        for name, rows in self.panels.items():
+            order = [orders[column] for column in rows.columns if column in orders]
+            print(name)
+            rows.orderBy(*order, rows.columns[0]).show(count, truncate=False)
 
 
 def sales_dashboard(warehouse: Warehouse) -> Dashboard:
     """Totals, best and worst models, and shares. All six panels share one scan of the day."""
     facts = warehouse.table(TRANSACTION_FACT).read_newest_day()
-    digest = checkpointed(panels.sales_digest(counted_once(facts), "model_name", "payment_method"))
+    labels = ("model_name", "payment_method")
+    digest = checkpointed(panels.sales_digest(counted_once(facts), *labels))
     views = {
-        "total": panels.sales_totals(digest).select(F.lit(None).alias("label"), "*"),
+        "total": panels.sales_totals(digest),
         "top_revenue": panels.highest_revenue(digest),
         "bottom_revenue": panels.lowest_revenue(digest),
         "top_count": panels.most_sold(digest),
         "revenue_share": panels.revenue_shares(digest),
         "payment_share": panels.payment_shares(digest),
     }
-    return Dashboard(facts, views, ("place", "revenue", "transaction_count", "pct"))
+    return Dashboard(facts, views, labels, ("place", "revenue", "transaction_count", "pct"))
 
 
 def ratings_dashboard(warehouse: Warehouse) -> Dashboard:
@@ -58,12 +68,13 @@ def ratings_dashboard(warehouse: Warehouse) -> Dashboard:
         "rating_share": panels.rating_shares(digest),
         "top_rated": panels.best_rated(digest),
         "bottom_rated": panels.worst_rated(digest),
-        "top_words": cloud.select("word", "place", "frequency"),
+        "top_words": cloud,
     }
     views = {
         name: rows.withColumnRenamed("review_count", "frequency") for name, rows in views.items()
     }
-    return Dashboard(facts, views, ("place", "frequency", "avg_rating", "pct"))
+    labels = ("rating", "model_name", "word")
+    return Dashboard(facts, views, labels, ("place", "frequency", "avg_rating", "pct"))
 
 
 DASHBOARDS: dict[str, Callable[[Warehouse], Dashboard]] = {

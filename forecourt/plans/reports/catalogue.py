@@ -49,13 +49,15 @@ def sales_cube(transactions: DataFrame, models: DataFrame) -> DataFrame:
         .agg(rolled_up, F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
     )
     buyers = sales.cube(*axes).agg(rolled_up, F.count_distinct("customer_id").alias("customers"))
+    # Spark's cube has no grand total when there are no rows.
+    grand_total = sales.sparkSession.range(1).select(F.lit(2 ** len(axes) - 1).alias("rolled_up"))
     return (
-        stacked([totals, buyers])
+        stacked([totals, buyers, grand_total])
         .groupBy("rolled_up", *axes)
         .agg(
-            F.sum("rows").alias("transaction_count"),
+            or_zero(F.sum("rows")).alias("transaction_count"),
             money_sum("amount").alias("revenue"),
-            F.sum("customers").alias("customer_count"),
+            or_zero(F.sum("customers")).alias("customer_count"),
         )
     )
 

@@ -114,7 +114,6 @@ SELECT grouping(model_name, payment_method, transaction_type)::INTEGER AS rolled
        count(DISTINCT customer_id) AS customer_count
 FROM src_transactions t LEFT JOIN src_car_models m ON m.id = t.model_id
 GROUP BY CUBE (model_name, payment_method, transaction_type)
-HAVING count(*) > 0
 """
 
 SCORECARD = f"""

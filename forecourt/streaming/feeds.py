@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.functions.days import Day, DayLike, days_in
 from forecourt.operators.joins import star_join
 from forecourt.operators.ranking import first_rows
-from forecourt.operators.sizes import fits_one_task
+from forecourt.operators.sizes import is_tiny
 from forecourt.plans.warehouse.facts import LINKS
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.lake import LakeReader
@@ -34,7 +34,7 @@ def feed_lake(arrivals: DataFrame, stored: DayTable, execution_date: DayLike) ->
             return
         ids = rows.select("id")
         held = stored.read().select("id").where(F.col("id").between(least, greatest))
-        if fits_one_task(ids):
+        if is_tiny(ids):
             held = held.join(F.broadcast(ids), "id", "left_semi")
         once = first_rows(rows, [F.asc_nulls_last(name) for name in rows.columns], 1, per=["id"])
         stored.append_to_day(once.join(held.distinct(), "id", "left_anti"), day, batch)

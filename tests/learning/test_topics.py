@@ -33,7 +33,7 @@ def test_planted_subjects_and_sore_points_are_found(spark):
         reviews.append((number, None, model, rating, comment))
     models = frame(spark, CAR_MODELS.schema, [(1, "Orla"), (2, "Pim")])
 
-    found = topic_ratings(frame(spark, REVIEWS.schema, reviews), models, count=2)
+    found = topic_ratings(frame(spark, REVIEWS.schema, reviews), models)
     sore = found.where("low_rating_lift > 1.5").select("model_name", "topic_terms").collect()
     assert {name: set(terms.split(", ")) for name, terms in sore} == {
         "Orla": set(BRAKES),

@@ -24,9 +24,15 @@ def test_each_dashboard_finds_its_own_newest_day(built):
 
 
 def test_panels_are_offered_one_by_one(built):
-    assert tally(open_dashboard(built, "transactions").panels["total"]) == tally([(None, 200, 2)])
+    assert tally(open_dashboard(built, "transactions").panels["total"]) == tally([(200, 2)])
     cloud = open_dashboard(built, "reviews").panels["top_words"]
-    assert tally(cloud) == tally([("good", 1, 1), ("too", 2, 1)])
+    assert tally(cloud) == tally([(1, "good", 1), (2, "too", 1)])
+
+
+def test_a_dashboard_prints_every_panel(built, capsys):
+    dashboard = open_dashboard(built, "transactions")
+    dashboard.show()
+    assert set(dashboard.panels) <= set(capsys.readouterr().out.splitlines())
 
 
 def test_an_unknown_dashboard_is_rejected(built):
