@@ -19,7 +19,7 @@ from forecourt.cli.options import (
 )
 from forecourt.plans.ingest.incremental import ingest_tables
 from forecourt.plans.warehouse import etl as jobs
-from forecourt.plans.warehouse.late_arrivals import release_ready_facts
+from forecourt.plans.warehouse.late_arrivals import WaitingRoom
 from forecourt.plans.warehouse.mart import merge_days, sales_mart
 from forecourt.plans.warehouse.refresh import refresh_stale_days
 from forecourt.sources.lake import LakeExport
@@ -34,34 +34,34 @@ TABLES = option(
 def ingest(run: Run) -> DataFrame:
     """Copy the database's new rows into the lake."""
     names = [table.name for table in run.arguments.table]
-    ingested = ingest_tables(run.database, run.lake, names, run.arguments.execution_date)
+    ingested = ingest_tables(run.database, run.lake_to_fill, names, run.day)
     return run.spark.createDataFrame(ingested)
 
 
 @command(LAKE, WAREHOUSE, DATE, MATCH)
 def etl(run: Run) -> None:
     """Write one day of both fact tables."""
-    jobs.run_etl(run.lake, run.warehouse, run.arguments.execution_date, run.matching)
+    jobs.run_etl(run.lake, run.warehouse_to_fill, run.day, run.matching)
 
 
 @command(*DATABASE, LAKE, WAREHOUSE, DATE, MATCH)
 def nightly(run: Run) -> DataFrame:
     """Ingest the four tables of the warehouse, then write that day's facts."""
-    day = run.arguments.execution_date
-    ingested = jobs.run_nightly(run.database, run.lake, run.warehouse, day, run.matching)
+    lake, warehouse = run.lake_to_fill, run.warehouse_to_fill
+    ingested = jobs.run_nightly(run.database, lake, warehouse, run.day, run.matching)
     return run.spark.createDataFrame(ingested)
 
 
 @command(LAKE, WAREHOUSE, DATE, MATCH)
 def catch_up(run: Run) -> None:
     """Write the facts of the given day and of every later load day."""
-    jobs.catch_up(run.lake, run.warehouse, run.arguments.execution_date, run.matching)
+    jobs.catch_up(run.lake, run.warehouse_to_fill, run.day, run.matching)
 
 
 @command(LAKE, WAREHOUSE, MATCH)
 def backfill(run: Run) -> None:
     """Rebuild all days of both fact tables."""
-    jobs.backfill(run.lake, run.warehouse, matching=run.matching)
+    jobs.backfill(run.lake, run.warehouse_to_fill, matching=run.matching)
 
 
 @command(LAKE, WAREHOUSE, MATCH)
@@ -71,11 +71,15 @@ def refresh(run: Run) -> None:
         refresh_stale_days(run.lake, run.warehouse, fact, run.matching)
 
 
-@command(LAKE, TARGET)
+@command(LAKE, TARGET, DATE.optional())
 def release(run: Run) -> None:
     """Write the facts whose customer and model have arrived, and hold back the rest."""
     for fact in FACTS:
-        release_ready_facts(run.lake, fact, f"{run.target}/{fact.source.name}")
+        room = WaitingRoom(run.spark, f"{run.target}/{fact.source.name}", fact)
+        if run.day:
+            room.admit_day(run.lake, run.day)
+        else:
+            room.admit(run.lake)
 
 
 @command(WAREHOUSE, TARGET)

@@ -14,6 +14,7 @@ from forecourt.functions.days import Day
 from forecourt.plans.inputs import Inputs, MissingInput, database_of
 from forecourt.plans.warehouse.etl import MATCHINGS, Matching
 from forecourt.sources.database import Database, DatabaseExport, JdbcDatabase
+from forecourt.sources.files import Location
 from forecourt.sources.lake import Lake, LakeExport, LakeReader
 from forecourt.sources.tables import table_named
 from forecourt.sources.warehouse import Warehouse
@@ -74,16 +75,28 @@ class Run:
 
     @property
     def lake(self) -> Lake:
+        return Lake(self.spark, self._existing(self.arguments.lake))
+
+    @property
+    def lake_to_fill(self) -> Lake:
         return Lake(self.spark, self.arguments.lake)
 
     @property
     def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self._existing(self.arguments.warehouse))
+
+    @property
+    def warehouse_to_fill(self) -> Warehouse:
         return Warehouse(self.spark, self.arguments.warehouse)
 
     @property
     def database(self) -> Database:
         return database_of(self.spark, Inputs(database=self._database()))
 
+    @property
+    def day(self) -> Day | None:
+        return self.arguments.execution_date
+
     @property
     def target(self) -> str:
         return self.arguments.target
@@ -98,6 +111,12 @@ class Run:
         warehouse = self.warehouse if self.arguments.warehouse else None
         return Inputs(self._database(), self._lake(), warehouse)
 
+    def _existing(self, path: str) -> str:
+        """A mistyped path would read as empty, and empty whatever is rebuilt from it."""
+        if not Location(self.spark, path).exists():
+            raise MissingInput(f"{path} does not exist")
+        return path
+
     def _lake(self) -> LakeReader | None:
         if self.arguments.lake:
             return self.lake

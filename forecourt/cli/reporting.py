@@ -96,8 +96,8 @@ def report(run: Run) -> DataFrame:
 @command(LAKE, TARGET, DATE.optional())
 def count_customers(run: Run) -> DataFrame:
     """Store the customer sketch of one day, or of all, and estimate customers per period."""
-    day, sketches = run.arguments.execution_date, estimates.sketch_table(run.spark, run.target)
-    transactions = run.lake.read(TRANSACTIONS, [day] if day else None)
+    sketches = estimates.sketch_table(run.spark, run.target)
+    transactions = run.lake.read(TRANSACTIONS, [run.day] if run.day else None)
     sketches.upsert(estimates.daily_customer_sketches(transactions))
     return estimates.customer_estimates(sketches.read())
 

@@ -46,19 +46,19 @@ def _keep_up(run: Run, writer: DataStreamWriter) -> None:
     start(run.spark, writer, run.arguments.every).awaitTermination()
 
 
-@command(INBOX, LAKE, TABLE, DATE, EVERY)
+@command(INBOX, LAKE, TABLE, DATE.optional(), EVERY)
 def stream_ingest(run: Run) -> None:
     """Append the rows that arrive in a folder to the lake, each id once."""
     table = run.arguments.table
     arriving = read_inbox(run.spark, run.arguments.inbox, table.schema)
-    _keep_up(run, feed_lake(arriving, run.lake.table(table), run.arguments.execution_date))
+    _keep_up(run, feed_lake(arriving, run.lake_to_fill.table(table), run.day))
 
 
 @command(FACT, LAKE, WAREHOUSE, EVERY)
 def stream_etl(run: Run) -> None:
     """Turn the rows that reach the lake into facts, in place of the daily ETL."""
     fact = FACTS_BY_SOURCE[run.arguments.facts]
-    _keep_up(run, feed_warehouse(_follow(run, fact.source), run.lake, run.warehouse, fact))
+    _keep_up(run, feed_warehouse(_follow(run, fact.source), run.lake, run.warehouse_to_fill, fact))
 
 
 @command(LIVE_TABLE, LAKE, TARGET, EVERY)

@@ -15,17 +15,25 @@ from forecourt.cli.options import (
     command,
     option,
 )
+from forecourt.plans.inputs import MissingInput
 from forecourt.plans.maintenance import dimensions, repairs
 from forecourt.plans.maintenance.purge import purge_deleted_customers
 from forecourt.plans.quality import validation
 from forecourt.plans.quality.changes import captured_changes
 from forecourt.sources.keyed_table import Versions
-from forecourt.sources.tables import ALL_TABLES, CUSTOMERS, FACTS, table_named
+from forecourt.sources.tables import ALL_TABLES, CUSTOMERS, FACTS, Table, table_named
 
 _CHECKED = [table.name for table in validation.RULES]
 CHECKED_TABLE = option("--table", "a table that has rules", choices=_CHECKED, required=True)
 
 
+def _rows_to_keep(run: Run, table: Table) -> DataFrame:
+    rows = run.database.read(table)
+    if rows.isEmpty():
+        raise MissingInput(f"the database has no {table.name}; following it would empty the lake")
+    return rows
+
+
 @command(*DATABASE, CHECKED_TABLE, TARGET)
 def validate(run: Run) -> DataFrame:
     """Sort a table's rows into accepted and quarantined, and give the quarantined ones."""
@@ -43,15 +51,15 @@ def changes(run: Run) -> DataFrame:
 @command(*DATABASE, LAKE, TABLE, DATE)
 def append_missed(run: Run) -> DataFrame:
     """Add the rows that were committed below the watermark to the lake."""
-    table, day = run.arguments.table, run.arguments.execution_date
-    return repairs.append_missed_rows(run.database.read(table), run.lake.table(table), day)
+    table = run.arguments.table
+    return repairs.append_missed_rows(run.database.read(table), run.lake.table(table), run.day)
 
 
 @command(*DATABASE, LAKE, TABLE)
 def apply_changes(run: Run) -> None:
     """Carry the database's edits and deletions into a lake table."""
     table = run.arguments.table
-    repairs.apply_changes(run.database.read(table), run.lake.table(table))
+    repairs.apply_changes(_rows_to_keep(run, table), run.lake.table(table))
 
 
 @command(LAKE, TABLE)
@@ -70,7 +78,7 @@ def merge_folders(run: Run) -> DataFrame:
 @command(*DATABASE, LAKE)
 def purge(run: Run) -> DataFrame:
     """Remove deleted customers from the lake, with their transactions and reviews."""
-    return purge_deleted_customers(run.database.read(CUSTOMERS), run.lake)
+    return purge_deleted_customers(_rows_to_keep(run, CUSTOMERS), run.lake)
 
 
 @command(*DATABASE, LAKE.optional(), TARGET)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import or_zero
 from forecourt.operators.frames import stacked
-from forecourt.operators.sizes import is_tiny, join_strategy
+from forecourt.operators.sizes import join_strategy, tasks_for
 from forecourt.operators.skew import HotKeys
-from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import cached, checkpointed
 
 
@@ -32,8 +31,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     # An empty loop on every node keeps those that nothing points to in each iteration's sums.
     loops = nodes.select("node", "node", F.lit(0.0)).toDF("source", "target", "share")
     edges = hot.spread(stacked([edges, loops]))
-    tasks = 1 if is_tiny(edges) else shuffle_partitions(edges.sparkSession)
-    with cached(edges.repartition(tasks, *(["target"] if is_broadcast else keys))) as placed:
+    placement = ["target"] if is_broadcast else keys
+    with cached(edges.repartition(tasks_for(edges), *placement)) as placed:
         for _ in range(iterations):
             senders = hot.replicate(scores.withColumnRenamed("node", "source"))
             flowed = Observation()

@@ -6,8 +6,6 @@ governs them all, and -1 selects the plans for large data everywhere. No job is
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
 from forecourt.session import shuffle_partitions
@@ -39,12 +37,17 @@ def is_tiny(rows: DataFrame) -> bool:
     return _size(rows) <= _limit(rows) * HEAVY_WORK_SHARE
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many of the shuffle's tasks heavy work on ``rows`` can keep busy."""
+    tiny_pieces = 1 + _size(rows) // max(int(_limit(rows) * HEAVY_WORK_SHARE), 1)
+    return min(tiny_pieces, shuffle_partitions(rows.sparkSession))
+
+
 def for_heavy_work(rows: DataFrame) -> DataFrame:
     """Spread a table that Spark would read with few tasks. Tiny and large ones stay as they are."""
     if is_tiny(rows) or not fits_all_tasks(rows):
         return rows
-    tasks = math.ceil(_size(rows) / (_limit(rows) * HEAVY_WORK_SHARE))
-    return rows.repartition(min(tasks, shuffle_partitions(rows.sparkSession)))
+    return rows.repartition(tasks_for(rows))
 
 
 def has_small_inputs(rows: DataFrame) -> bool:

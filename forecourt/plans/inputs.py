@@ -27,7 +27,7 @@ Data = Inputs | str
 
 
 class MissingInput(ValueError):
-    """A job reads from a system that it was not given."""
+    """A job reads from a system that it was not given, or that is not there."""
 
 
 def database_of(spark: SparkSession, data: Data) -> Database:

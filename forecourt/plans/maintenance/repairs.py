@@ -82,15 +82,13 @@ def rows_without(stored: DayTable, days: Collection[Day], unwanted: DataFrame) -
 
 
 def merge_day_folders(stored: DayTable, target: str) -> DayTable:
-    """Copy a table to ``target`` with one unpadded folder of few files for each day.
+    """Copy a table to a new ``target`` with one unpadded folder of few files for each day.
 
     The table itself stays as it is, so readers can move over once the copy is complete.
     """
     merged = DayTable(stored.spark, target, stored.schema, stored.day_columns)
-    if merged.root.is_same_as(stored.root):
-        raise ValueError("the target must be another folder than the table's own")
     stored.recover()
-    merged.replace_days(stored.read())
+    merged.create(stored.read())
     return merged
 
 

@@ -2,59 +2,62 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.days import DAY_COLUMNS, load_day
+from forecourt.functions.days import DAY_COLUMNS, Day, DayLike, Days, days_in, load_day
 from forecourt.operators.joins import star_join
 from forecourt.plans.warehouse.facts import LINKS, both_known, with_names
-from forecourt.session import side_by_side
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.lake import LakeReader
 from forecourt.sources.scratch import work_folder, written
-from forecourt.sources.tables import Fact
+from forecourt.sources.tables import WHOLE, Fact
 
 READY_COLUMNS = {f"ready_{part}": part for part in DAY_COLUMNS}
 
 
-class Release(NamedTuple):
-    """The facts whose customer and model have arrived, and the lake rows that still wait."""
-
-    released: DayTable
-    waiting: DayTable
-
-
-def with_ready_day(lake: LakeReader, fact: Fact) -> DataFrame:
-    """Lake rows with ``ready``, the first day on which row, customer and model were all there.
+def with_ready_day(rows: DataFrame, lake: LakeReader) -> DataFrame:
+    """Lake ``rows`` with ``ready``, the first day on which row, customer and model were all there.
 
     The names are those known on that day. ``ready`` is null while either is still missing.
     """
     histories = (link.name_histories(link.loads(lake)) for link in LINKS)
-    rows = star_join(lake.read(fact.source), *histories, how="left")
+    joined = star_join(rows, *histories, how="left")
     ready = F.when(both_known().isNotNull(), F.greatest(load_day(), both_known()))
-    return with_names(rows.withColumn("ready", ready), F.col("ready"))
+    return with_names(joined.withColumn("ready", ready), F.col("ready"))
 
 
-def release_ready_facts(lake: LakeReader, fact: Fact, folder: str) -> Release:
-    """Write ``released`` and ``waiting`` below ``folder``, both under the rows' own load days.
+class WaitingRoom:
+    """Two tables below ``folder``, both under the rows' own load days.
 
-    Every lake row lands in one of the two. A later run moves the rows that have become ready.
+    Every lake row lands in one of them: in ``released``, as a fact, once its customer and model
+    have arrived, and until then in ``waiting``.
     """
-    rows = with_ready_day(lake, fact)
-    spark = rows.sparkSession
-    joined = work_folder(spark, "arrivals")
-    rows = written(rows, joined.path)
-
-    ready = F.col("ready")
-    dated = rows.withColumns({name: ready[part] for name, part in READY_COLUMNS.items()})
-    released = fact.shaped(dated.where(ready.isNotNull()), *READY_COLUMNS)
-    release = Release(
-        DayTable(spark, f"{folder}/released", released.schema, fact.day_columns),
-        DayTable(spark, f"{folder}/waiting", fact.source.lake_schema),
-    )
-    contents = {release.released: released, release.waiting: rows.where(ready.isNull())}
-    side_by_side(spark, lambda table: table.replace_days(contents[table]), release)
-    joined.remove()
-    return release
+
+    def __init__(self, spark: SparkSession, folder: str, fact: Fact):
+        self.fact = fact
+        schema = fact.schema
+        for name in READY_COLUMNS:
+            schema = schema.add(name, WHOLE)
+        self.released = DayTable(spark, f"{folder}/released", schema, fact.day_columns)
+        self.waiting = DayTable(spark, f"{folder}/waiting", fact.source.lake_schema)
+
+    def admit_day(self, lake: LakeReader, execution_date: DayLike) -> list[Day]:
+        """Sort one load day, and again those days whose waiting rows it frees; return them all."""
+        freed = with_ready_day(self.waiting.read(), lake).where(F.col("ready").isNotNull())
+        days = sorted({Day.parse(execution_date), *days_in(freed)})
+        self.admit(lake, days)
+        return days
+
+    def admit(self, lake: LakeReader, days: Days = None) -> None:
+        """Sort the lake rows of ``days``, or all, in place of what the tables held for them."""
+        joined = work_folder(self.waiting.spark, "arrivals")
+        rows = written(with_ready_day(lake.read(self.fact.source, days), lake), joined.path)
+        ready = F.col("ready")
+        dated = rows.withColumns({name: ready[part] for name, part in READY_COLUMNS.items()})
+        facts = self.fact.shaped(dated.where(ready.isNotNull()), *READY_COLUMNS)
+
+        # The waiting rows go last: after a stop they show which days are still to be released.
+        self.released.replace_days(facts, days)
+        self.waiting.replace_days(rows.where(ready.isNull()), days)
+        joined.remove()

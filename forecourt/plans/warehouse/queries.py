@@ -10,7 +10,7 @@ from forecourt.plans.inputs import Data, lake_of
 from forecourt.plans.warehouse.audit import quarantine_dropped_facts, reconcile
 from forecourt.plans.warehouse.etl import Matching, backfill, run_etl
 from forecourt.plans.warehouse.facts import as_of_facts, same_day_facts
-from forecourt.plans.warehouse.late_arrivals import release_ready_facts
+from forecourt.plans.warehouse.late_arrivals import WaitingRoom
 from forecourt.plans.warehouse.mart import merge_days, sales_mart
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.scratch import work_path
@@ -90,8 +90,9 @@ def transaction_warehouse_as_of(spark: SparkSession, data: Data) -> DataFrame:
 
 def review_warehouse_late_dimensions(spark: SparkSession, data: Data) -> DataFrame:
     """Release the reviews whose customer and model have arrived, and hold back the rest."""
-    folder = work_path(spark, "reviews")
-    return release_ready_facts(lake_of(spark, data), REVIEW_FACT, folder).released.read()
+    room = WaitingRoom(spark, work_path(spark, "reviews"), REVIEW_FACT)
+    room.admit(lake_of(spark, data))
+    return room.released.read()
 
 
 def warehouse_dropped_facts(spark: SparkSession, data: Data) -> DataFrame:

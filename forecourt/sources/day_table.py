@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -14,7 +15,10 @@ from forecourt.session import shuffle_partitions
 from forecourt.sources.files import Location, OwnFolder
 from forecourt.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 SEAL = "_seal.json"
+FIRST_BATCH = "created"
 
 
 class DayTable:
@@ -72,6 +76,13 @@ class DayTable:
         reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(self.root.path).select(*self.schema.names)
 
+    def create(self, rows: DataFrame) -> None:
+        """Fill a new table. A repeated call changes nothing, and any other table is refused."""
+        self.recover()
+        if self.days() and not self._receipt(FIRST_BATCH).exists():
+            raise FileExistsError(f"{self.root.path} already holds a table")
+        self.append(rows, FIRST_BATCH)
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows that carry their own days. A named ``batch`` is added only the first time."""
         self._write(self.grouped_by_day(rows), batch=batch)
@@ -137,6 +148,7 @@ class DayTable:
     ) -> None:
         self.recover()
         if batch and self._receipt(batch).exists():
+            log.info("%s already holds the batch %r", self.root.path, batch)
             return
         entry = OwnFolder(self.root / "_journal", "entry")
         self._stage(rows.select(*self.schema.names), entry, () if replaces else self.day_columns)

@@ -39,11 +39,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def is_same_as(self, other: Location) -> bool:
-        """Whether two spellings, such as a relative path and a URL, name one place."""
-        qualified = self._file_system.makeQualified(self._hadoop_path)
-        return qualified.equals(other._file_system.makeQualified(other._hadoop_path))
-
     def glob(self, pattern: str) -> Iterator[Location]:
         """Whatever matches ``pattern`` below this folder at the time of the call."""
         found = self._file_system.globStatus((self / pattern)._hadoop_path) or ()

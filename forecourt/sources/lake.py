@@ -50,9 +50,5 @@ class LakeExport:
     def restore(self, *tables: Table, root: str | None = None) -> Lake:
         """Lay ``tables`` out in day folders, below ``root`` or in the shared folder."""
         lake = Lake(self.spark, root or work_path(self.spark, "lake"))
-
-        def restore_table(table: Table) -> None:
-            lake.table(table).append(self.read(table), batch="restore")
-
-        side_by_side(self.spark, restore_table, tables)
+        side_by_side(self.spark, lambda table: lake.table(table).create(self.read(table)), tables)
         return lake

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -10,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import is_local
 from forecourt.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> Location:
     with _lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not folder and not is_local(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="forecourt-"))
         return Location(spark, context.getCheckpointDir())

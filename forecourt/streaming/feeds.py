@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,14 +20,18 @@ from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.sinks import appending
 
 
-def feed_lake(arrivals: DataFrame, stored: DayTable, execution_date: DayLike) -> DataStreamWriter:
+def feed_lake(
+    arrivals: DataFrame, stored: DayTable, execution_date: DayLike | None = None
+) -> DataStreamWriter:
     """Append every arriving row whose id the lake lacks, even if greater ids came first.
 
     The lake itself is the record of the ids seen, so the stream keeps no state. A batch is
     compared only with the lake's ids inside its own id range; Parquet's statistics skip the rest.
     A small batch is sent to the lake's ids, so that they need not be shuffled.
+
+    Without ``execution_date`` each batch is filed under the day on which it is written.
     """
-    day = Day.parse(execution_date)
+    fixed_day = None if execution_date is None else Day.parse(execution_date)
 
     def append(rows: DataFrame, batch: str) -> None:
         stored.recover()
@@ -37,6 +43,7 @@ def feed_lake(arrivals: DataFrame, stored: DayTable, execution_date: DayLike) ->
         if is_tiny(ids):
             held = held.join(F.broadcast(ids), "id", "left_semi")
         once = first_rows(rows, [F.asc_nulls_last(name) for name in rows.columns], 1, per=["id"])
+        day = fixed_day or Day.parse(datetime.date.today())
         stored.append_to_day(once.join(held.distinct(), "id", "left_anti"), day, batch)
 
     return appending(arrivals, stored, append)
@@ -47,7 +54,8 @@ def feed_warehouse(
 ) -> DataStreamWriter:
     """Turn arriving lake rows into same-day facts, with customers and models from ``lake``.
 
-    Each batch reads the dimensions afresh, and only for the load days that it covers.
+    Each batch reads the dimensions afresh, and only for the load days that it covers. A day's
+    customers and models must therefore reach the lake before its transactions and reviews do.
     """
     stored = warehouse.table(fact)
 

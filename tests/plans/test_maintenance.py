@@ -61,10 +61,11 @@ def test_two_spellings_of_a_day_become_one_folder(spark, showroom, tmp_path):
     ]
 
 
-def test_folders_are_never_merged_onto_themselves(lake):
-    stored = lake.table(REVIEWS)
-    with pytest.raises(ValueError, match="another folder"):
-        repairs.merge_day_folders(stored, f"file://{stored.root.path}/")
+@pytest.mark.parametrize("target", [REVIEWS, CUSTOMERS], ids=["itself", "another table"])
+def test_folders_are_never_merged_onto_an_existing_table(spark, lake, target):
+    lake.table(target).append_to_day(with_ids(spark, target, 1), MONDAY)
+    with pytest.raises(FileExistsError):
+        repairs.merge_day_folders(lake.table(REVIEWS), f"file://{lake.table(target).root.path}/")
 
 
 @pytest.mark.parametrize("stopped_in", [REVIEWS, CUSTOMERS], ids=lambda table: table.name)

@@ -1,5 +1,7 @@
 """The commands, called as a scheduler would call them."""
 
+from pathlib import Path
+
 import pytest
 
 from forecourt.cli.main import main
@@ -9,9 +11,11 @@ from forecourt.plans.quality import sql as quality_sql
 from forecourt.plans.reports import sql as reports_sql
 from forecourt.plans.warehouse import sql as warehouse_sql
 from forecourt.plans.warehouse.mart import sales_mart
+from forecourt.sources.files import Location
 from forecourt.sources.tables import REVIEW_FACT, REVIEWS, TRANSACTION_FACT, TRANSACTIONS
 from forecourt.streaming import sql as streaming_sql
 from tests.support.rows import assert_matches_sql, tally, values
+from tests.support.storage import stopping_at
 
 
 @pytest.fixture
@@ -48,6 +52,8 @@ def check(awkward_export):
         ("ingest --export --lake --table invoices --execution-date 2024-01-05", "unknown table"),
         ("ingest --lake --execution-date 2024-01-05", "reads the database"),
         ("ingest --jdbc-url jdbc:x --lake --execution-date 2024-01-05", "needs --jdbc-driver"),
+        ("backfill --lake --warehouse", "lake does not exist"),
+        ("dashboard reviews --warehouse", "warehouse does not exist"),
         ("preview --table suppliers --warehouse", "transactions or reviews"),
     ],
 )
@@ -90,18 +96,63 @@ def test_checking_and_repairing_the_lake(run, check, lake):
     check(lake.read(TRANSACTIONS), maintenance_sql.DEDUPLICATED_TRANSACTIONS)
 
 
+def test_the_warehouse_is_built_day_by_day_and_follows_a_purge(run, check, lake, warehouse):
+    run("restore --export --lake")
+    run("etl --lake --warehouse --execution-date 2023-12-31")
+    run("catch-up --lake --warehouse --execution-date 2024-01-01")
+    facts = warehouse.table(REVIEW_FACT)
+    check(facts.read(), f"{warehouse_sql.REVIEW_FACTS} WHERE month <> 11")
+
+    check(run("purge --export --lake"), maintenance_sql.PURGE_COUNTS)
+    run("refresh --lake --warehouse")
+    remaining = "customer_id IN (SELECT id FROM src_customers)"
+    check(facts.read(), f"{warehouse_sql.REVIEW_FACTS} WHERE {remaining}")
+
+
+@pytest.mark.parametrize("line", ["purge --lake", "apply-changes --lake --table reviews"])
+def test_an_empty_database_is_not_carried_into_the_lake(run, empty_export, capsys, line):
+    with pytest.raises(SystemExit, match="2"):
+        run(f"{line} --export={empty_export}")
+    assert "would empty the lake" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "forecast --export --start 2024-02-01",
+        "recommend --export",
+        "stream-ratings --inbox --export --target",
+        "validate --export --table reviews --target",
+    ],
+)
+def test_commands_that_need_only_the_database(run, line):
+    assert not run(line).isEmpty()
+
+
+def test_commands_that_copy_from_the_lake(run, tmp_path):
+    run("ingest --export --lake --execution-date 2024-02-12")
+    run("release --lake --target --execution-date 2024-02-12")
+    assert len(list(tmp_path.glob("target/*/released/*=2024"))) == 2
+    folders = run(f"merge-folders --lake --table suppliers --target={tmp_path}/merged")
+    assert values(folders, "folder") == ["year=2024/month=2/day=12"]
+
+
 def test_a_day_that_is_sketched_again_counts_once(run):
     run("restore --export --lake")
     estimates = tally(run("count-customers --lake --target"))
     assert tally(run("count-customers --lake --target --execution-date 2024-02-10")) == estimates
 
 
-def test_old_versions_are_listed_but_not_removed(run, capsys, tmp_path):
+def test_stopped_runs_and_old_versions_are_listed_but_not_removed(run, capsys):
+    with stopping_at(Location, "write_json"):
+        run("ingest --export --lake --table reviews --execution-date 2024-02-12")
+    run("etl --lake --warehouse --execution-date 2024-02-12")
     for _ in range(2):
         run("merge-customers --export --target")
     run("leftovers --lake --warehouse --target")
-    assert len(capsys.readouterr().out.splitlines()) == 1
-    assert len(list(tmp_path.glob("target/rows-*"))) == 2
+    listed = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()]
+    assert [path.parent.name for path in listed] == ["target", "_journal"]
+    assert all(path.exists() for path in listed)
 
 
 def test_streams_follow_the_lake(run, check, warehouse):
