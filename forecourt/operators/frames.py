@@ -1,8 +1,8 @@
-"""Putting frames together."""
+"""Putting frames together, and repeating their rows for subtotals."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -17,3 +17,14 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Like :func:`stacked`, with a first column ``label`` that names each row's frame."""
     return stacked(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def in_every_subtotal(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each row once for every subset of ``axes``, with the other axes set to null.
+
+    ``rolled_up`` has a bit for each axis that is left out, as ``grouping_id`` has. Unlike ``cube``
+    this keeps the rows' partitioning, so a grouping on top of it may need no shuffle.
+    """
+    subsets = rows.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(axes))))))
+    is_kept = {name: F.bit_get("rolled_up", F.lit(bit)) == 0 for bit, name in enumerate(axes[::-1])}
+    return subsets.withColumns({name: F.when(is_kept[name], F.col(name)) for name in axes})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.days import DAY_COLUMNS, WEEK_DAYS, load_date
 from forecourt.functions.measures import MONEY_TOTAL, money_sum, or_zero
 from forecourt.operators.cooccurrence import common_owners
-from forecourt.operators.frames import stacked
+from forecourt.operators.frames import in_every_subtotal, stacked
 from forecourt.operators.joins import JoinKind, lookup
 from forecourt.operators.sequences import Sequences, running_sum, sequence_sum
 from forecourt.operators.versions import first_loads
@@ -36,28 +36,26 @@ def sales_cube(transactions: DataFrame, models: DataFrame) -> DataFrame:
     """Transactions, revenue and customers for all subsets of name, payment method and type.
 
     ``rolled_up`` tells a column that is left out from a real null: it adds 4 for the name, 2 for
-    the payment method and 1 for the type.
+    the payment method and 1 for the type. The grand total is there even without any rows.
     """
     axes = ["model_name", "payment_method", "transaction_type"]
-    sales = with_model_name(transactions, models, "left")
-    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
-    # Sums roll up from the finest cells. Only different customers must be counted per subset.
-    totals = (
-        sales.groupBy(*axes)
-        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
-        .cube(*axes)
-        .agg(rolled_up, F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
-    )
-    buyers = sales.cube(*axes).agg(rolled_up, F.count_distinct("customer_id").alias("customers"))
-    # Spark's cube has no grand total when there are no rows.
-    grand_total = sales.sparkSession.range(1).select(F.lit(2 ** len(axes) - 1).alias("rolled_up"))
+    figures = F.sum("rows").alias("rows"), money_sum("amount").alias("amount")
+    per_model = transactions.withColumn("rows", F.lit(1)).groupBy("model_id", *axes[1:])
+    totals = with_model_name(per_model.agg(*figures), models, "left").groupBy(*axes).agg(*figures)
+
+    # A customer has at most one row per cell here. With all of them in one task, their subtotals
+    # are made distinct on the spot instead of being shuffled eightfold.
+    visits = with_model_name(transactions, models, "left").select("customer_id", *axes).distinct()
+    buyers = in_every_subtotal(visits.repartition("customer_id"), axes).distinct()
+
+    grand_total = models.sparkSession.range(1).select(F.lit(2 ** len(axes) - 1).alias("rolled_up"))
     return (
-        stacked([totals, buyers, grand_total])
+        stacked([in_every_subtotal(totals, axes), buyers, grand_total])
         .groupBy("rolled_up", *axes)
         .agg(
             or_zero(F.sum("rows")).alias("transaction_count"),
             money_sum("amount").alias("revenue"),
-            or_zero(F.sum("customers")).alias("customer_count"),
+            F.count("customer_id").alias("customer_count"),
         )
     )
 

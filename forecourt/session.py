@@ -27,6 +27,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# On a single machine files and tasks are cheap, so smaller pieces of work keep more cores busy.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,7 +44,8 @@ def build_session(
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults |= {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores}
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
