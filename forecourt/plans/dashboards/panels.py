@@ -41,26 +41,30 @@ def sales_totals(digest: DataFrame, *keys: str) -> DataFrame:
 
 
 def highest_revenue(digest: DataFrame, count: int = LEADER_COUNT) -> DataFrame:
+    """The model names that earned most."""
     order = [F.desc_nulls_last("revenue"), by_name()]
     return first_rows(sales_totals(digest, "model_name"), order, count)
 
 
 def lowest_revenue(digest: DataFrame, count: int = LEADER_COUNT) -> DataFrame:
-    """A name without any amount heads this list."""
+    """The model names that earned least; one without any amount heads the list."""
     order = [F.asc_nulls_first("revenue"), by_name()]
     return first_rows(sales_totals(digest, "model_name"), order, count)
 
 
 def most_sold(digest: DataFrame, count: int = MOST_SOLD_COUNT) -> DataFrame:
+    """The model names with the most transactions."""
     order = [F.desc("transaction_count"), by_name()]
     return first_rows(sales_totals(digest, "model_name"), order, count)
 
 
 def revenue_shares(digest: DataFrame) -> DataFrame:
+    """Every model name's percentage of the revenue."""
     return with_share(sales_totals(digest, "model_name"), "revenue")
 
 
 def payment_shares(digest: DataFrame) -> DataFrame:
+    """Every payment method's percentage of the transactions."""
     return with_share(sales_totals(digest, "payment_method"), "transaction_count")
 
 
@@ -82,16 +86,19 @@ def rating_ties() -> list[Column]:
 
 
 def best_rated(digest: DataFrame, count: int = LEADER_COUNT) -> DataFrame:
+    """The model names with the highest mean rating, however few reviews they have."""
     order = [F.desc_nulls_last("avg_rating"), *rating_ties()]
     return first_rows(rating_totals(digest, "model_name"), order, count)
 
 
 def worst_rated(digest: DataFrame, count: int = LEADER_COUNT) -> DataFrame:
+    """The model names with the lowest mean rating; one without any rating heads the list."""
     order = [F.asc_nulls_first("avg_rating"), *rating_ties()]
     return first_rows(rating_totals(digest, "model_name"), order, count)
 
 
 def rating_shares(digest: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Every rating's percentage of the reviews, overall or ``per`` group."""
     counts = digest.groupBy(*per, "rating").agg(fact_count().alias("review_count"))
     return with_share(counts, "review_count", per)
 

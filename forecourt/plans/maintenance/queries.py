@@ -15,10 +15,13 @@ from forecourt.plans.maintenance.dimensions import (
 )
 from forecourt.plans.maintenance.purge import purge_deleted_customers
 from forecourt.plans.maintenance.repairs import append_missed_rows, apply_changes, deduplicate
+from forecourt.plans.warehouse.etl import backfill
+from forecourt.plans.warehouse.refresh import refresh_stale_days
 from forecourt.sources.database import DatabaseExport
 from forecourt.sources.lake import LakeExport
 from forecourt.sources.scratch import work_path, written
-from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, REVIEWS, TRANSACTIONS
+from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, REVIEW_FACT, REVIEWS, TRANSACTIONS
+from forecourt.sources.warehouse import Warehouse
 
 
 def lake_missed_rows_repair(
@@ -45,6 +48,16 @@ def lake_deduplicate(spark: SparkSession, export: str) -> DataFrame:
     return stored.read()
 
 
+def review_warehouse_refresh(spark: SparkSession, export: str) -> DataFrame:
+    """Deduplicate the reviews under a built warehouse, then rewrite the days that went stale."""
+    before, warehouse = LakeExport(spark, export), Warehouse.fresh(spark)
+    backfill(before, warehouse, [REVIEW_FACT])
+    lake = before.restore(CUSTOMERS, CAR_MODELS, REVIEWS)
+    deduplicate(lake.table(REVIEWS))
+    refresh_stale_days(lake, warehouse, REVIEW_FACT)
+    return warehouse.table(REVIEW_FACT).read()
+
+
 def deleted_customer_purge(spark: SparkSession, export: str) -> DataFrame:
     """Remove deleted customers from three lake tables, and count the rows of each day."""
     lake = LakeExport(spark, export).restore(CUSTOMERS, TRANSACTIONS, REVIEWS)

@@ -1,5 +1,7 @@
 """What the maintenance queries return, in DuckDB SQL over the exported tables."""
 
+from forecourt.plans.warehouse.sql import REVIEW_FACTS
+
 MISSED_REVIEWS = """
 SELECT *, 2024 AS year, 2 AS month, 12 AS day
 FROM src_reviews ANTI JOIN lake_reviews USING (id)
@@ -27,6 +29,18 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+FACTS_OF_DEDUPLICATED_REVIEWS = f"""
+WITH lake_reviews AS (
+    SELECT * FROM main.lake_reviews
+    QUALIFY row_number() OVER (
+        PARTITION BY id
+        ORDER BY year, month, day, customer_id NULLS LAST, model_id NULLS LAST, rating NULLS LAST,
+                 comment NULLS LAST
+    ) = 1
+)
+{REVIEW_FACTS}
+"""
+
 PURGE_COUNTS = "UNION ALL".join(
     f"""
 SELECT '{table}' AS table_name, year, month, day, count(*) AS rows_before,

@@ -144,7 +144,8 @@ def rolling_revenue(lake_transactions: DataFrame) -> DataFrame:
 
 def bought_together(transactions: DataFrame, models: DataFrame) -> DataFrame:
     """Model names with common buyers. ``lift`` is 1 where that is just as frequent as chance."""
-    # A basket holds each name once, so the catalogue bounds it, however much an account buys.
+    # A basket holds each name once, however much an account buys. One of n names puts n(n-1)/2
+    # rows into the result, so a basket stays small even when the result is huge.
     baskets = written(
         named_purchases(transactions, models)
         .groupBy("customer_id")

@@ -14,6 +14,9 @@ from forecourt.sources.tables import Table, no_rows, require_schema
 # A connection's share of the rows is put together from at least this many counted id ranges.
 RANGES_PER_CONNECTION = 4
 
+# So few ids are listed in one request, rather than counted in ever finer ranges.
+MOST_LISTED_IDS = 1000
+
 
 class Database(Protocol):
     """What the jobs need from the database."""
@@ -92,7 +95,8 @@ class JdbcDatabase:
         while pending:
             first, last, rows = pending.pop()
             if rows > whole.rows / pieces and first < last:
-                piece = f"FLOOR(id / {max((last - first) // (2 * pieces), 1)})"
+                width = max((last - first) // (2 * pieces), 1)
+                piece = "id" if rows <= MOST_LISTED_IDS else f"FLOOR(id / {width})"
                 pending += reversed(self._count_ids(table, f"id BETWEEN {first} AND {last}", piece))
             else:
                 starts.setdefault(rows_before * self.connections // whole.rows, first)

@@ -39,6 +39,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def glob(self, pattern: str) -> Iterator[Location]:
         """Whatever matches ``pattern`` below this folder at the time of the call."""
         found = self._file_system.globStatus((self / pattern)._hadoop_path) or ()

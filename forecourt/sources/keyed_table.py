@@ -15,7 +15,7 @@ from forecourt.sources.tables import no_rows
 
 PART = "rows"
 
-# Upserts are folded into one part when a version would consist of more parts than this.
+# The newest parts are folded into one when a version would consist of more parts than this.
 MAX_PARTS = 16
 
 
@@ -95,9 +95,16 @@ class KeyedTable:
         current = self.versions.current()
         parts = [*current.parts, self._write_part(rows)]
         if len(parts) > MAX_PARTS:
-            parts = [self._write_part(self._merged(parts))]
+            parts = self._folded(parts)
         self.versions.commit(Version(current.number + 1, parts, notes))
 
+    def _folded(self, parts: list[str]) -> list[str]:
+        """A large old part is left alone until the later ones together have grown as large."""
+        sizes = [(self.root / part).size() for part in parts]
+        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        first = next(outgrown, len(parts) - 2)
+        return [*parts[:first], self._write_part(self._merged(parts[first:]))]
+
     def _write_part(self, rows: DataFrame) -> str:
         part = OwnFolder(self.root, PART)
         rows.to(self.schema).write.parquet(part.path)

@@ -55,6 +55,7 @@ def test_held_out_ratings_are_not_learned(spark, tmp_path):
 
 
 def test_a_saved_model_scores_new_comments(spark, tmp_path):
+    # These comments are made up for the test.
     known = [{"rating": 5, "comment": "superb car"}, {"rating": 1, "comment": "awful car"}] * 10
     new = [{"comment": comment} for comment in ("AWFUL!", "unheard of", "Superb.")]
     train_rating_model(frame(spark, REVIEWS.schema, known), str(tmp_path / "model"))

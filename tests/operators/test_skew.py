@@ -14,6 +14,21 @@ def test_only_the_crowded_key_is_hot(spark):
     assert set(values(rows.where(HotKeys.find(rows, ["key"]).is_hot), "key")) == {0}
 
 
+@pytest.mark.usefixtures("large_plans")
+def test_a_task_that_gets_its_rows_in_another_order_gives_them_the_same_salts(spark):
+    rows = skewed_rows(spark)
+    hot = HotKeys.find(rows, ["key"])
+    assert tally(hot.spread(rows)) == tally(hot.spread(rows.sortWithinPartitions(F.desc("id"))))
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_a_hot_key_is_cut_up_both_within_one_file_and_among_exact_copies(spark):
+    rows = skewed_rows(spark)
+    hot = HotKeys.find(rows, ["key"])
+    for crowded in (rows.coalesce(1), rows.select("key")):
+        assert len(set(values(hot.spread(crowded), hot.salt))) >= 8
+
+
 def test_rows_that_fit_one_task_have_no_hot_key(spark):
     assert not HotKeys.find(skewed_rows(spark), ["key"])
 

@@ -1,5 +1,6 @@
-"""A stored lake small enough to work out every result by hand."""
+"""A made-up lake small enough to work out every result by hand."""
 
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -42,6 +43,14 @@ def showroom_export(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="session")
+def showroom_original(spark, showroom_export, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("lake"))
+    return LakeExport(spark, showroom_export).restore(*STAR_TABLES, root=root)
+
+
 @pytest.fixture
-def showroom(spark, showroom_export, lake):
-    return LakeExport(spark, showroom_export).restore(*STAR_TABLES, root=lake.root)
+def showroom(showroom_original, lake):
+    """A copy that the test may change."""
+    shutil.copytree(showroom_original.root, lake.root)
+    return lake

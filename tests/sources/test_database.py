@@ -8,7 +8,7 @@ import pytest
 
 from forecourt.plans.ingest.incremental import ingest
 from forecourt.sources.database import JdbcDatabase
-from forecourt.sources.tables import CAR_MODELS, REVIEWS, SchemaMismatch
+from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, REVIEWS, SchemaMismatch
 from tests.support.plans import largest_task_share, plan_of
 from tests.support.rows import frame, tally, values
 
@@ -29,10 +29,13 @@ def database(spark):
     tables = {
         "CarModels": frame(spark, CAR_MODELS.schema, MODELS),
         "Reviews": frame(spark, "id int, customer_id int, model_id int, rating double", []),
+        "Customers": frame(spark, CUSTOMERS.schema.toDDL().replace("BIGINT", "INT"), [(1, "Ada ")]),
     }
     for name, rows in tables.items():
-        as_if_unquoted = rows.toDF(*map(str.upper, rows.columns))
-        as_if_unquoted.write.jdbc(f"{url};create=true", name, properties={"driver": DERBY})
+        writer = rows.toDF(*map(str.upper, rows.columns)).write
+        if name == "Customers":
+            writer = writer.option("createTableColumnTypes", "CUSTOMER_NAME VARCHAR(20)")
+        writer.jdbc(f"{url};create=true", name, properties={"driver": DERBY})
     return JdbcDatabase(spark, url, DERBY)
 
 
@@ -53,6 +56,11 @@ def test_a_wide_gap_in_the_ids_does_not_leave_one_connection_with_all_rows(datab
     assert largest_task_share(replace(database, connections=4).read(CAR_MODELS)) < 1 / 3
 
 
+def test_narrower_column_types_are_widened_on_the_way_into_the_lake(database, lake):
+    assert ingest(database, lake, "Customers", "2024-02-12").rows_appended == 1
+    assert lake.read(CUSTOMERS).collect() == [(1, "Ada ", None, None, None, 2024, 2, 12)]
+
+
 def test_a_missing_column_and_a_wrong_type_are_both_reported(database):
     with pytest.raises(SchemaMismatch, match="reviews: rating is double, not int; comment is miss"):
         database.check(REVIEWS)

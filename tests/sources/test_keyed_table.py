@@ -50,3 +50,13 @@ def test_many_upserts_are_folded_into_one_part(open_table, rows):
         table.upsert(rows({f"name {total % 2}": total}))
     assert len(table.versions.current().parts) == 1
     assert sorted(row.total for row in table.read().collect()) == [MAX_PARTS - 1, MAX_PARTS]
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(open_table, rows):
+    table = open_table()
+    table.replace(rows({str(number): number for number in range(20_000)}))
+    [large] = table.versions.current().parts
+    for total in range(MAX_PARTS):
+        table.upsert(rows({"7": -total}))
+    assert table.versions.current().parts[:-1] == [large]
+    assert table.read().where("name = '7'").collect() == [("7", 1 - MAX_PARTS)]
