@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,12 +17,14 @@ JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 class Dimension(NamedTuple):
     """Rows to look up, and the key columns that they share with the facts by name and type.
 
-    ``repeats`` marks a dimension that may hold any number of rows for one key.
+    ``repeats`` marks a dimension that may hold any number of rows for one key. ``then`` is applied
+    right after the join, so that a bulky column can be reduced before the next one shuffles it.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     repeats: bool = False
+    then: Callable[[DataFrame], DataFrame] | None = None
 
 
 def lookup(
@@ -46,6 +48,8 @@ def star_join(facts: DataFrame, *dimensions: Dimension, how: JoinKind = "inner")
             joined = joined.join(F.broadcast(dimension.rows), list(dimension.keys), how)
         else:
             joined = _salted_join(joined, dimension, HotKeys.find(facts, dimension.keys), how)
+        if dimension.then:
+            joined = dimension.then(joined)
     return joined
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, load_day
@@ -29,28 +29,27 @@ def dropped_facts(lake: LakeReader) -> DataFrame:
         fact.kind: lake.read(fact.source).withColumnRenamed("id", "fact_id").select(*kept)
         for fact in FACTS
     }
-    rows = star_join(labelled("fact", sources), *(_load_days(lake, to) for to in LINKS), how="left")
-    judged = rows.select("fact", *kept, *map(_status, LINKS))
+    rows = star_join(labelled("fact", sources), *(_statuses(lake, to) for to in LINKS), how="left")
+    judged = rows.select("fact", *kept, "customer_status", "model_status")
     return judged.where((F.col("customer_status") != MATCHED) | (F.col("model_status") != MATCHED))
 
 
-def _load_days(lake: LakeReader, link: Link) -> Dimension:
-    """The days that loaded each key: one entry per day, however often the key is repeated."""
-    days = F.collect_set(load_day()).alias(link.role)
-    return Dimension(link.loads(lake).groupBy(link.key).agg(days), [link.key])
-
-
-def _status(link: Link) -> Column:
-    days = F.col(link.role)
-    return (
+def _statuses(lake: LakeReader, link: Link) -> Dimension:
+    """Each key's load days, one entry per day, from which a joined row takes its status."""
+    loaded = link.loads(lake).groupBy(link.key).agg(F.collect_set(load_day()).alias("days"))
+    status = (
         F.when(F.col(link.key).isNull(), "null_key")
-        .when(days.isNull(), "unknown")
-        .when(F.array_contains(days, load_day()), MATCHED)
-        .when(F.array_min(days) < load_day(), "earlier")
+        .when(F.col("days").isNull(), "unknown")
+        .when(F.array_contains("days", load_day()), MATCHED)
+        .when(F.array_min("days") < load_day(), "earlier")
         .otherwise("later")
-        .alias(f"{link.role}_status")
     )
 
+    def judge(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(f"{link.role}_status", status).drop("days")
+
+    return Dimension(loaded, [link.key], then=judge)
+
 
 def quarantine_dropped_facts(lake: LakeReader, path: str) -> DayTable:
     """Store :func:`dropped_facts` by load day, in place of the findings of an earlier run."""

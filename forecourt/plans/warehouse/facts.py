@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, Days, days_in, is_after, load_day
@@ -48,6 +48,16 @@ class Link(NamedTuple):
         histories = value_history(loads, self.key, self.name)
         return Dimension(histories.withColumnRenamed("history", self.role), [self.key])
 
+    def names_as_of(self, loads: DataFrame) -> Dimension:
+        """The name known on a fact's own load day; a fact that came before its key drops."""
+        history, day = F.col(self.role), load_day()
+
+        def name(rows: DataFrame) -> DataFrame:
+            known = rows.where(first_known(history) <= day)
+            return known.withColumn(self.name, value_as_of(history, day)).drop(self.role)
+
+        return self.name_histories(loads)._replace(then=name)
+
 
 CUSTOMER = Link("customer", CUSTOMERS)
 MODEL = Link("model", CAR_MODELS)
@@ -78,21 +88,8 @@ def as_of_facts(lake: LakeReader, fact: Fact, days: Days = None) -> DataFrame:
     customers that :func:`same_day_facts` loses. It never multiplies a row.
     """
     by_then = ~is_after(max(days)) if days else F.lit(True)
-    histories = (link.name_histories(link.loads(lake).where(by_then)) for link in LINKS)
-    rows = star_join(lake.read(fact.source, days), *histories)
-    return fact.shaped(with_names(rows.where(both_known() <= load_day()), load_day()))
-
-
-def both_known() -> Column:
-    """For a row with both name histories, the first day that had its customer and its model."""
-    customer, model = (first_known(F.col(link.role)) for link in LINKS)
-    return F.when(customer >= model, customer).when(customer < model, model)
-
-
-def with_names(rows: DataFrame, day: Column) -> DataFrame:
-    """Replace both name histories of ``rows`` by the names that they give for ``day``."""
-    names = {link.name: value_as_of(F.col(link.role), day) for link in LINKS}
-    return rows.withColumns(names).drop(*(link.role for link in LINKS))
+    names = (link.names_as_of(link.loads(lake).where(by_then)) for link in LINKS)
+    return fact.shaped(star_join(lake.read(fact.source, days), *names))
 
 
 def with_copies(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, Day, DayLike, Days, days_in, load_day
 from forecourt.operators.joins import star_join
-from forecourt.plans.warehouse.facts import LINKS, both_known, with_names
+from forecourt.operators.versions import first_known, value_as_of
+from forecourt.plans.warehouse.facts import LINKS
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.lake import LakeReader
 from forecourt.sources.scratch import work_folder, written
@@ -23,8 +24,14 @@ def with_ready_day(rows: DataFrame, lake: LakeReader) -> DataFrame:
     """
     histories = (link.name_histories(link.loads(lake)) for link in LINKS)
     joined = star_join(rows, *histories, how="left")
-    ready = F.when(both_known().isNotNull(), F.greatest(load_day(), both_known()))
-    return with_names(joined.withColumn("ready", ready), F.col("ready"))
+    customer, model = (first_known(F.col(link.role)) for link in LINKS)
+    last = F.greatest(load_day(), customer, model)
+    names = {link.name: value_as_of(F.col(link.role), F.col("ready")) for link in LINKS}
+    return (
+        joined.withColumn("ready", F.when(customer.isNotNull() & model.isNotNull(), last))
+        .withColumns(names)
+        .drop(*(link.role for link in LINKS))
+    )
 
 
 class WaitingRoom:

@@ -10,6 +10,7 @@ from forecourt.plans.inputs import Inputs
 from forecourt.plans.quality import queries as quality
 from forecourt.plans.reports import queries as reports
 from forecourt.plans.warehouse import queries as warehouse
+from forecourt.plans.warehouse.audit import dropped_facts
 from forecourt.plans.warehouse.facts import as_of_facts
 from forecourt.sources.lake import LakeExport
 from forecourt.sources.tables import STAR_TABLES, TRANSACTION_FACT, TRANSACTIONS
@@ -50,6 +51,13 @@ def test_as_of_matching_skips_the_folders_of_later_days(stored):
     assert len(re.findall(r"PartitionFilters: .*year#\d+ <= 2024", plan)) == 2
 
 
+def test_lists_of_days_are_not_shuffled_along_with_the_facts(stored):
+    for rows in (dropped_facts(stored), as_of_facts(stored, TRANSACTION_FACT)):
+        shuffles = re.findall(r"Input .*: (.*)\nArguments: hashpartitioning", plan_of(rows))
+        of_facts = [names for names in shuffles if "customer_id" in names and "model_id" in names]
+        assert len(of_facts) == 2 and not re.findall(r"\b(days|customer)#", "".join(of_facts))
+
+
 def test_a_busy_day_of_a_large_table_may_be_written_by_many_tasks(stored):
     table = stored.table(TRANSACTIONS)
     assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(table.grouped_by_day(table.read()))
