@@ -63,6 +63,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_at_once(spark: SparkSession) -> int:
+    """How many of a shuffle's tasks can run at the same time. Small inputs gain nothing by more."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.days import DAY_COLUMNS, Day, Days
 from forecourt.operators.sizes import has_small_inputs
-from forecourt.session import shuffle_partitions
+from forecourt.session import tasks_at_once
 from forecourt.sources.files import Location, OwnFolder
 from forecourt.sources.tables import no_rows
 
@@ -114,7 +114,7 @@ class DayTable:
         """``rows`` arranged to give few files for a quiet day, and many tasks for a busy one."""
         if has_small_inputs(rows):
             # Making the folders takes longer than filling them, so all tasks share that work.
-            return rows.repartition(shuffle_partitions(self.spark), *self.day_columns)
+            return rows.repartition(tasks_at_once(self.spark), *self.day_columns)
         return rows.hint("rebalance", *self.day_columns)
 
     def recover(self) -> None:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from forecourt.operators.sizes import tasks_for
+from forecourt.session import tasks_at_once
 from forecourt.sources.scratch import work_folder
 from forecourt.streaming.runs import batch_bytes, run_until_caught_up
 
@@ -42,6 +44,7 @@ class Replay:
         self._inbox = folder / "inbox"
         self._inbox.make_folder()
         self.stream = read_inbox(spark, self._inbox.path, rows.schema)
+        self.tasks = max(tasks_for(rows), tasks_at_once(spark))
 
     def deliver(self) -> bool:
         """Let the next delivery arrive; False if there is none left."""
@@ -53,6 +56,9 @@ class Replay:
 
 
 def play(spark: SparkSession, writer: DataStreamWriter, *replays: Replay) -> None:
-    """Run a job over all deliveries as a scheduler would: it stops after each and resumes."""
+    """Run a job over all deliveries as a scheduler would: it stops after each and resumes.
+
+    Unlike a live stream's, the size of a replay is known, and decides how widely state is spread.
+    """
     while any([replay.deliver() for replay in replays]):
-        run_until_caught_up(spark, writer)
+        run_until_caught_up(spark, writer, max(replay.tasks for replay in replays))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -30,25 +32,42 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, every: str | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    every: str | None = None,
+    tasks: int | None = None,
 ) -> StreamingQuery:
     """Resume a stream from its checkpoint, with a batch at an interval such as ``"1 minute"``.
 
-    Without ``every`` it stops once it has caught up. The stream takes those ``STATE_SETTINGS``
-    for which the session has no value of its own, and the session is left as it was.
+    Without ``every`` it stops once it has caught up. Its first run fixes for good over how many
+    ``tasks`` its state is spread; by default they are those of a shuffle. It takes the
+    ``STATE_SETTINGS`` for which the session has no value, and the session is left as it was.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _starting:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        try:
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(tasks or shuffle_partitions(spark))
+        with _configured(spark, settings):
             return writer.trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
 
-def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+def run_until_caught_up(
+    spark: SparkSession, writer: DataStreamWriter, tasks: int | None = None
+) -> None:
     """Work off what has arrived since the last run, as a scheduled job would."""
-    start(spark, writer).awaitTermination()
+    start(spark, writer, tasks=tasks).awaitTermination()
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,6 +12,8 @@ from forecourt.streaming import live, sql
 from forecourt.streaming.feeds import feed_lake, feed_warehouse
 from forecourt.streaming.inbox import Replay, play
 from forecourt.streaming.runs import STATE_SETTINGS, run_until_caught_up
+from tests.support.exports import MONDAY, on
+from tests.support.plans import setting
 from tests.support.rows import assert_matches_sql, frame, values
 from tests.support.storage import stopping_after, stopping_at
 
@@ -65,3 +67,12 @@ def test_the_lake_takes_an_id_once_however_often_it_arrives(spark, lake):
     assert values(stored.read(), "id") == [0, 1, 2, 3, 4]
     assert stored.read().select(*DAY_COLUMNS).distinct().collect() == [day]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_small_replay_keeps_few_state_stores_and_leaves_the_session_alone(spark, tmp_path):
+    with setting(spark, "spark.sql.shuffle.partitions", "2000"):
+        replay = Replay(frame(spark, CUSTOMERS.lake_schema, [on(MONDAY, id=1)]))
+        play(spark, live.live_customers(replay.stream, str(tmp_path)).writer, replay)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    stores = list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism

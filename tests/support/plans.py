@@ -11,11 +11,12 @@ LARGE_PLANS = ("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 @contextmanager
 def setting(spark, name, value):
+    before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        spark.conf.set(name, before)
 
 
 def plan_of(rows):
