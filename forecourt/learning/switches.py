@@ -19,7 +19,8 @@ DAMPING = 0.85
 def purchase_steps(transactions: DataFrame) -> DataFrame:
     """How often a customer bought ``target`` right after ``source``, null for a first purchase."""
     is_purchase = (F.col("transaction_type") == PURCHASE) & F.col("model_id").isNotNull()
-    purchases = Sequences.by_id(transactions.where(is_purchase), "customer_id", "id")
+    bought = transactions.where(is_purchase).select("id", "customer_id", "model_id")
+    purchases = Sequences.by_id(bought, "customer_id", "id")
     steps = purchases.with_columns(previous=previous_row("id", "model_id")).rows
     return steps.groupBy("previous.model_id", "model_id").count().toDF("source", "target", "times")
 

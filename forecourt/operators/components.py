@@ -2,49 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import Dimension, lookup, star_join
-from forecourt.operators.sizes import is_tiny
-from forecourt.sources.scratch import written
+from forecourt.sources.scratch import steps, written
+
+# Under one order, stars and other compact groups collapse within a few steps. A new order then
+# keeps long chains shrinking.
+STEPS_PER_ORDER = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the links ``(a, b)`` tie to another.
 
     A component is named after one of its nodes. In each step every node merges into the
-    neighbour that comes first in a pseudo-random order. The graph is expected to shrink by a
-    constant factor each time, whatever its shape, so even a chain needs only a logarithmic number
-    of steps. They go on until the rest of the graph is not worth another shuffle.
+    neighbour that comes first in a pseudo-random order, until no link is left. With each new order
+    the graph is expected to shrink by a constant factor, whatever its shape, so even a chain needs
+    only a logarithmic number of steps.
     """
-    merges = []
-    links = _stored_links(links)
-    while not (is_tiny(links) or links.isEmpty()):
-        merge = written(_first_neighbours(links, seed=len(merges)))
-        merges.append(merge)
-        merged = star_join(
-            links,
-            Dimension(merge.toDF("a", "merged_a"), ["a"]),
-            Dimension(merge.toDF("b", "merged_b"), ["b"]),
-        )
-        links = _stored_links(merged.select("merged_a", "merged_b").toDF("a", "b"))
-
-    components = written(_finished(links))
-    for merge in reversed(merges):
-        followed = lookup(merge, components.toDF("component", "final"), ["component"], "left")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return components
-
-
-def _stored_links(links: DataFrame) -> DataFrame:
+    with steps(links.sparkSession) as store:
+        merges = []
+        links = store(_proper(links))
+        while not links.isEmpty():
+            merge = store(_first_neighbours(links, seed=len(merges) // STEPS_PER_ORDER))
+            merges.append(merge)
+            merged = star_join(
+                links,
+                Dimension(merge.toDF("a", "merged_a"), ["a"]),
+                Dimension(merge.toDF("b", "merged_b"), ["b"]),
+            )
+            links = store(_proper(merged.select("merged_a", "merged_b").toDF("a", "b")))
+
+        components = merges.pop() if merges else links.toDF("node", "component")
+        for merge in reversed(merges):
+            followed = lookup(merge, components.toDF("component", "final"), ["component"], "left")
+            final = F.coalesce("final", "component").alias("component")
+            components = followed.select("node", final)
+            if merge is not merges[0]:
+                components = store(components)
+        return written(components)
+
+
+def _proper(links: DataFrame) -> DataFrame:
+    """Each link between two different nodes, once."""
     proper = links.where(F.col("a") != F.col("b"))
-    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return written(ordered.distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -56,22 +59,3 @@ def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
         F.least(rank_a, rank_b).alias("rank"),
     )
     return ends.groupBy("node").agg(F.min_by("first", "rank").alias("component"))
-
-
-def _finished(links: DataFrame) -> DataFrame:
-    """The components of a tiny graph, found in one task by hooking and pointer jumping."""
-
-    # Being nested, this travels to the executors whole; they do not need the package.
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack(batch.columns) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        a, b, root = ends[0::2], ends[1::2], np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return links.coalesce(1).mapInArrow(finish, "node bigint, component bigint")

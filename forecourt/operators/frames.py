@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spare_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses, in any letter case."""
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

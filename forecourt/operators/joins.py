@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.frames import spare_name
 from forecourt.operators.sizes import fits_all_tasks, fits_one_task
-from forecourt.operators.skew import HotKeys
+from forecourt.operators.skew import HotKeys, scatter
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -39,25 +41,32 @@ def star_join(facts: DataFrame, *dimensions: Dimension, how: JoinKind = "inner")
 
     A small dimension is broadcast. For a larger one both sides are shuffled, with the hot keys
     salted; the facts need no sorting as long as each task can hold its share of the dimension.
+    One scan of the facts finds the hot keys for all dimensions.
     """
     if how != "inner" and any(dimension.repeats for dimension in dimensions):
         raise ValueError("a dimension with repeated keys can only take part in an inner join")
-    joined = facts
-    for dimension in dimensions:
-        if fits_one_task(dimension.rows):
+    is_small = [fits_one_task(dimension.rows) for dimension in dimensions]
+    shuffled = [dimension.keys for dimension, small in zip(dimensions, is_small) if not small]
+    found = HotKeys.find_each(facts, shuffled)
+    joined, number, salt = facts, spare_name("_scatter", facts), spare_name("_salt", facts)
+    if is_salted := any(found):
+        joined = facts.withColumn(number, scatter(facts))
+    for dimension, small in zip(dimensions, is_small):
+        if small:
             joined = joined.join(F.broadcast(dimension.rows), list(dimension.keys), how)
         else:
-            joined = _salted_join(joined, dimension, HotKeys.find(facts, dimension.keys), how)
+            hot = replace(found.pop(0), salt=salt)
+            joined = _salted_join(hot.spread(joined, F.col(number)), dimension, hot, how)
         if dimension.then:
             joined = dimension.then(joined)
-    return joined
+    return joined.drop(number) if is_salted else joined
 
 
 def _salted_join(facts: DataFrame, dimension: Dimension, hot: HotKeys, how: JoinKind) -> DataFrame:
     keys = list(dimension.keys)
     if facts.select(*keys).dtypes != dimension.rows.select(*keys).dtypes:
         raise TypeError(f"the join keys {keys} must have the same types on both sides")
-    left, right, salts = hot.spread(facts), hot.replicate(dimension.rows), hot.salt_columns
+    left, right, salts = facts, hot.replicate(dimension.rows), hot.salt_columns
     if dimension.repeats:
         # For a key that crowds the dimension, the two sides change roles.
         copied = HotKeys.find(dimension.rows, keys).besides(hot)

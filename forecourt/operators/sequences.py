@@ -8,7 +8,7 @@ carries the state from slice to slice.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import or_zero
+from forecourt.operators.frames import stacked
 from forecourt.operators.skew import HotKeys
+from forecourt.sources.scratch import Store, written
 
 GROUP = "_group"
 SLICE = "_slice"
@@ -96,30 +98,32 @@ def sequence_sum(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in ``order`` within each ``key``. ``is_cut`` marks the keys with several slices."""
+    """Rows in ``order`` within each ``key``: ``short`` sequences, and long ones in ``slices``."""
 
-    sliced: DataFrame
     key: str
     order: Sequence[Column]
-    is_cut: Column
+    short: DataFrame | None = None
+    slices: DataFrame | None = None
 
     @classmethod
     def by_id(cls, rows: DataFrame, key: str, order: str) -> Sequences:
         """One sequence per non-null ``key``, along a unique number.
 
-        Only hot keys are cut, at quantiles of their numbers; all others take one plain window.
+        Ordinary keys take one scan and one shuffle, however many columns are added. The rows of
+        hot keys are set aside in a table and cut at quantiles of their numbers. So every sequence
+        comes from a single read, even if the source changes meanwhile.
         """
         rows = rows.where(F.col(key).isNotNull())
         hot = HotKeys.find(rows, [key])
         if not hot:
-            return cls(rows.withColumn(SLICE, F.lit(0)), key, [F.col(order)], F.lit(False))
-        slices = sum(hot.pieces.values())
-        steps = [step / slices for step in range(slices)]
-        cuts = rows.where(hot.is_hot).approxQuantile(order, steps, 0.5 / slices)
-        splits = [-math.inf, *sorted(set(cuts)), math.inf]
-        ranged = Bucketizer(splits=splits, inputCol=order, outputCol=SLICE).transform(rows)
-        number = F.when(hot.is_hot, F.col(SLICE).cast("int")).otherwise(0)
-        return cls(ranged.withColumn(SLICE, number), key, [F.col(order)], hot.is_hot)
+            return cls(key, [F.col(order)], short=rows)
+        crowded = written(rows.where(hot.is_hot))
+        count = sum(hot.pieces.values())
+        cuts = crowded.approxQuantile(order, [step / count for step in range(count)], 0.5 / count)
+        splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
+        ranged = Bucketizer(splits=splits, inputCol=order, outputCol=SLICE).transform(crowded)
+        slices = ranged.withColumn(SLICE, F.col(SLICE).cast("int"))
+        return cls(key, [F.col(order)], rows.where(~hot.is_hot), slices)
 
     @classmethod
     def by_value(
@@ -130,16 +134,47 @@ class Sequences:
         The slices are fixed bands of magnitude, so nothing has to be measured beforehand.
         """
         band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
-        group = F.struct(*per) if per else F.lit(0)
-        sliced = totals.withColumns({GROUP: group, SLICE: F.coalesce(band, F.lit(NULL_BAND))})
-        return cls(sliced, GROUP, [value, *ties], F.lit(True))
+        slices = totals.withColumns({GROUP: _group(per), SLICE: F.coalesce(band, F.lit(NULL_BAND))})
+        return cls(GROUP, [value, *ties], slices=slices)
+
+    @classmethod
+    def by_range(
+        cls,
+        rows: DataFrame,
+        order: Sequence[Column],
+        per: Sequence[str] = (),
+        store: Store = written,
+    ) -> Sequences:
+        """Rows in any ``order`` that has no ties, overall or ``per`` group.
+
+        The slices are the partitions of a range shuffle, so they are equally long whatever the
+        values. They are stored, because another run of that shuffle would draw other bounds.
+        """
+        ranged = rows.repartitionByRange(*per, *order)
+        slices = store(ranged.withColumn(SLICE, F.spark_partition_id()))
+        return cls(GROUP, order, slices=slices.withColumn(GROUP, _group(per)))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(GROUP, SLICE)
+        parts = (part for part in (self.short, self.slices) if part is not None)
+        return stacked(part.drop(GROUP, SLICE) for part in parts)
 
     def with_columns(self, **columns: Running) -> Sequences:
         """Add the named columns. Those of a later call may build on them."""
+        return replace(
+            self,
+            short=None if self.short is None else self._along_short(columns),
+            slices=None if self.slices is None else self._along_slices(columns),
+        )
+
+    def _along_short(self, columns: Mapping[str, Running]) -> DataFrame:
+        whole = Window.partitionBy(self.key).orderBy(*self.order)
+        nothing = F.lit(None)
+        return self.short.withColumns(
+            {name: each.combine(each.inside(whole), nothing) for name, each in columns.items()}
+        )
+
+    def _along_slices(self, columns: Mapping[str, Running]) -> DataFrame:
         in_slice = Window.partitionBy(self.key, SLICE).orderBy(*self.order)
         over_slices = Window.partitionBy(self.key).orderBy(SLICE)
         inside, summaries, carries, combined = {}, [], {}, {}
@@ -150,11 +185,15 @@ class Sequences:
             carries[carried] = running.carry(F.col(carried), over_slices)
             combined[name] = running.combine(F.col(name), F.col(carried))
 
-        slices = self.sliced.where(self.is_cut).groupBy(self.key, SLICE).agg(*summaries)
-        sliced = (
-            self.sliced.withColumns(inside)
-            .join(slices.withColumns(carries), [self.key, SLICE], "left")
+        summed_up = self.slices.groupBy(self.key, SLICE).agg(*summaries)
+        return (
+            self.slices.withColumns(inside)
+            .join(summed_up.withColumns(carries), [self.key, SLICE], "left")
             .withColumns(combined)
             .drop(*carries)
         )
-        return replace(self, sliced=sliced)
+
+
+def _group(per: Sequence[str]) -> Column:
+    """The columns as one key, in which null is a value like any other."""
+    return F.struct(*per) if per else F.lit(0)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 TRACKED_VALUES = 21
 REPORTED_VALUES = 8
 
+# Spark's sketch tracks fewer than a million values, which bounds the share that can be asked for.
+LEAST_SHARE = TRACKED_VALUES / 999_999
+
 # The tasks' sketches are merged in this many groups, so no task has to merge them all.
 MERGE_GROUPS = 128
 

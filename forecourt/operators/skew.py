@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.sizes import is_tiny
-from forecourt.operators.sketches import frequent_values
+from forecourt.operators.sketches import LEAST_SHARE, frequent_values
 from forecourt.session import shuffle_partitions
 
-# Keys below this share of the rows are left to Spark's adaptive skew handling.
-LEAST_HOT_SHARE = 0.002
-
 # The pieces of a hot key reach their tasks by hash, so it takes several per task to even the load.
 PIECES_PER_TASK = 8
 
@@ -24,8 +21,8 @@ PIECES_PER_TASK = 8
 class HotKeys:
     """The values of ``columns`` that hold more rows than half of an average task.
 
-    ``pieces`` says into how many pieces each is cut, in proportion to its rows. The keys, at most
-    ``2 / LEAST_HOT_SHARE`` of them, are kept as hashes, so that null and composite keys need no
+    ``pieces`` says into how many pieces each is cut: a power of two in proportion to its rows. The
+    keys, at most four for each task, are kept as hashes, so that null and composite keys need no
     special case. Which keys are found affects speed only, never a result.
     """
 
@@ -36,15 +33,22 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """Scan the key columns of ``rows`` once, unless they are too few to overload any task."""
-        if is_tiny(rows):
-            return cls(columns, {})
-        tasks = shuffle_partitions(rows.sparkSession)
-        found = frequent_values(rows, F.xxhash64(*columns), max(0.5 / tasks, LEAST_HOT_SHARE))
-        pieces = {
-            key: math.ceil(PIECES_PER_TASK * tasks * estimate / total)
-            for key, estimate, total in found.collect()
-        }
-        return cls(columns, pieces)
+        return cls.find_each(rows, [columns])[0]
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+        """Like :meth:`find` for several keys, which share the one scan."""
+        found: list[dict[int, int]] = [{} for _ in keys]
+        if keys and not is_tiny(rows):
+            places = shuffle_partitions(rows.sparkSession) * len(keys)
+            tagged = (F.expr(_hashed(key)) * len(keys) + n for n, key in enumerate(keys))
+            share = max(0.5 / places, LEAST_SHARE)
+            frequent = frequent_values(rows, F.explode(F.array(*tagged)), share)
+            for value, estimate, total in frequent.collect():
+                key, number = divmod(value, len(keys))
+                pieces = PIECES_PER_TASK * places * estimate / total
+                found[number][key] = 2 ** math.ceil(math.log2(pieces))
+        return [cls(columns, pieces) for columns, pieces in zip(keys, found)]
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -52,27 +56,23 @@ class HotKeys:
     def besides(self, other: HotKeys) -> HotKeys:
         """The keys that ``other`` lacks, with a salt of their own."""
         pieces = {key: count for key, count in self.pieces.items() if key not in other.pieces}
-        return HotKeys(self.columns, pieces, f"{other.salt}_2")
+        return replace(self, pieces=pieces, salt=f"{other.salt}_2")
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(sorted(self.pieces))
+        return self._is_among(self.pieces) if self else F.lit(False)
 
     @property
     def salt_columns(self) -> list[str]:
         """What a :meth:`spread` side and a :meth:`replicate` side join on besides the keys."""
         return [self.salt] if self else []
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt the rows of hot keys by their ids, and exact copies by the task that reads them.
-
-        Unlike a random number, this salt is the same when a lost task runs again.
-        """
+    def spread(self, rows: DataFrame, number: Column | None = None) -> DataFrame:
+        """Salt the rows of hot keys by ``number``, which is their :func:`scatter` by default."""
         if not self:
             return rows
-        ids = (name for name, kind in rows.dtypes if kind == "bigint")
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *ids), self._piece_count())
-        return rows.withColumn(self.salt, salt.cast("int"))
+        number = scatter(rows) if number is None else number
+        return rows.withColumn(self.salt, F.pmod(number, self._piece_count()))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
@@ -81,10 +81,39 @@ class HotKeys:
         return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
     def _piece_count(self) -> Column:
-        # Spark searches a map from its start, so the hottest key goes first.
-        keys = sorted(self.pieces, key=self.pieces.get, reverse=True)
-        counts = F.map_from_arrays(F.lit(keys), F.lit([self.pieces[key] for key in keys]))
-        return F.when(self.is_hot, counts[F.xxhash64(*self.columns)]).otherwise(1)
+        # Spark searches a map entry by entry but a list by hash, so each count gets its own list.
+        count = F.when(~self.is_hot, 1)
+        for pieces in sorted(set(self.pieces.values()), reverse=True):
+            keys = (key for key in self.pieces if self.pieces[key] == pieces)
+            count = count.when(self._is_among(keys), pieces)
+        return count.otherwise(1)
+
+    def _is_among(self, keys: Iterable[int]) -> Column:
+        return F.expr(f"{_hashed(self.columns)} IN ({', '.join(map(str, sorted(keys)))})")
+
+
+def _hashed(columns: Sequence[str]) -> str:
+    """SQL for a hash that leaves room for a small tag."""
+    quoted = ", ".join(f"`{name}`" for name in columns)
+    return f"shiftrightunsigned(xxhash64({quoted}), 8)"
+
+
+def scatter(rows: DataFrame) -> Column:
+    """A number that varies even among exact copies, and is the same when a lost task runs again.
+
+    Rows that come straight from Parquet files use their place in the file, so that later filters
+    still reach the scan. Others use their ids and the task that makes them.
+    """
+    if _has_file_places(rows):
+        place = rows.metadataColumn("_metadata")
+        return F.hash(place["file_size"], place["row_index"])
+    ids = (F.col(f"`{name}`") for name, kind in rows.dtypes if kind == "bigint")
+    return F.hash(F.spark_partition_id(), *ids)
+
+
+def _has_file_places(rows: DataFrame) -> bool:
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    return hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString()
 
 
 def with_group_figures(rows: DataFrame, key: str, **figures: Column) -> DataFrame:

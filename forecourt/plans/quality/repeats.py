@@ -24,13 +24,14 @@ def double_entries(transactions: DataFrame) -> DataFrame:
     """
     entry = F.struct("model_id", "amount", "payment_method", "transaction_type")
     starts_run = ~F.col("entry").eqNullSafe(F.col("previous.entry"))
+    entries = transactions.select("id", "customer_id", entry.alias("entry"))
     runs = (
-        Sequences.by_id(transactions.withColumn("entry", entry), "customer_id", "id")
+        Sequences.by_id(entries, "customer_id", "id")
         .with_columns(previous=previous_row("id", "entry"))
         .with_columns(original_id=running_max(F.when(starts_run, F.col("id"))))
     )
     repeated = runs.rows.where(F.col("original_id") < F.col("id"))
-    return repeated.select("id", "original_id", "customer_id", "amount")
+    return repeated.select("id", "original_id", "customer_id", "entry.amount")
 
 
 def email_key(email: Column) -> Column:

@@ -49,7 +49,8 @@ def summary(customers: DataFrame, transactions: DataFrame, reviews: DataFrame) -
 
 def account_statements(transactions: DataFrame) -> DataFrame:
     """Every transaction with its customer's visit number, previous visit and total so far."""
-    visits = Sequences.by_id(transactions, "customer_id", "id").with_columns(
+    payments = transactions.select("id", "customer_id", "amount")
+    visits = Sequences.by_id(payments, "customer_id", "id").with_columns(
         visit_number=position(),
         previous=previous_row("id"),
         running_spent=running_sum(F.col("amount")),

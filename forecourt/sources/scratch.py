@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,9 @@ from forecourt.session import is_local
 from forecourt.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 _lock = threading.RLock()
 _workspaces: dict[str, OwnFolder] = {}
@@ -80,3 +83,20 @@ def written(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or work_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def steps(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`written` for the steps of one job, whose tables are removed when the block ends.
+
+    Once a step is written nothing needs its shuffle files, so within the block Spark frees them at
+    once. The job's result must not read from the steps: hand it to :func:`written`.
+    """
+    folder = work_folder(spark, "steps")
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: written(rows, OwnFolder(folder, "rows").path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        folder.remove()
