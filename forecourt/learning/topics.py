@@ -2,139 +2,76 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import percent
 from forecourt.functions.text import terms
-from forecourt.learning.ratings import HIGHEST_RATING, LOWEST_RATING, has_valid_rating
+from forecourt.learning.ratings import has_valid_rating
+from forecourt.operators.communities import communities
+from forecourt.operators.joins import lookup
+from forecourt.operators.ranking import first_rows
 from forecourt.operators.sizes import for_heavy_work
 from forecourt.plans.reports.catalogue import with_model_name
+from forecourt.sources.scratch import written
 
 LABEL_TERMS = 6
 HIGHEST_LOW_RATING = 2
 
-# Topics are made of the most frequent subject terms. This keeps their matrix within 32 MB.
-VOCABULARY_SIZE = 2000
-
-# A term must occur in this share of the reviews, and in at least two of them.
-LEAST_TERM_SHARE = 0.003
+# A term's neighbours are the next so many, so a long review costs no more per term than a short one.
+REACH = 4
 
-# A term is an opinion if the ratings of its reviews differ from all ratings by more than this, in
-# chi-square per review beyond what chance explains.
-OPINION_STRENGTH = 0.15
+# Terms form a topic if they meet this much more often than by chance.
+LEAST_LIFT = 1.5
 
-# A term belongs to a topic if it meets the topic's other terms this much more often than by chance.
-LEAST_TERM_LIFT = 1.5
 
+def with_terms(reviews: DataFrame) -> DataFrame:
+    """``reviews`` with the different ``terms`` of each comment, without numbers and stop words."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    own = F.array_distinct(terms("comment"))
+    telling = F.filter(own, lambda term: ~term.isin(stop_words) & term.rlike(r"\p{L}"))
+    return reviews.withColumn("terms", telling)
 
-def _own_terms() -> Column:
-    return F.array_distinct(terms("comment"))
 
+def learn_topics(reviews: DataFrame) -> DataFrame:
+    """``term``, ``strength``, ``topic`` and ``cohesion``, from the reviews' :func:`with_terms`.
 
-def subject_terms(reviews: DataFrame) -> list[str]:
-    """The frequent terms that name a subject, most frequent first.
-
-    Words such as "superb" or "poor" would sort the reviews by mood instead of by subject. They
-    give themselves away by the ratings they come with, so no list of them is needed.
+    A topic is a community of neighbouring terms, and is named after one of them. All terms take
+    part, however rare, and ratings play no role. Terms that go with everything, or that occur too
+    seldom to tell, end up in no topic.
     """
-    scale = range(LOWEST_RATING, HIGHEST_RATING + 1)
-    tallies = [F.count_if(F.col("rating") == stars).alias(f"stars_{stars}") for stars in scale]
-    review_count, *overall = reviews.agg(F.count("comment"), *tallies).first()
-    expected = {stars: count / sum(overall) for stars, count in zip(scale, overall) if count}
-
-    rated = sum(F.col(f"stars_{stars}") for stars in scale)
-    chi_square = sum(
-        (
-            F.try_divide((F.col(f"stars_{stars}") - rated * share) ** 2, rated * share)
-            for stars, share in expected.items()
-        ),
-        start=F.lit(0.0),
-    )
-    is_opinion = chi_square > 2 * len(expected) + OPINION_STRENGTH * rated
-    term = F.col("term")
-    chosen = (
-        reviews.select(F.explode(_own_terms()).alias("term"), "rating")
-        .groupBy(term)
-        .agg(F.count("*").alias("reviews"), *tallies)
-        .where(F.col("reviews") >= max(2, LEAST_TERM_SHARE * review_count))
-        .where(~term.isin(StopWordsRemover.loadDefaultStopWords("english")) & term.rlike(r"\p{L}"))
-        .where(~F.coalesce(is_opinion, F.lit(False)))
-        .orderBy(F.desc("reviews"), term)
-        .limit(VOCABULARY_SIZE)
+    following = F.transform(
+        "terms", lambda term, place: F.struct(term, F.slice("terms", place + 2, REACH))
     )
-    return [row.term for row in chosen.collect()]
-
-
-def term_affinities(reviews: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How much any two terms share reviews, from one pass. A long review counts less per pair."""
-    texts = reviews.dropna(subset="comment").select(_own_terms().alias("terms"))
-    present = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present").transform(texts)
-    scaled = Normalizer(inputCol="present", outputCol="scaled").transform(present).select("scaled")
-    sums = RowMatrix(MLUtils.convertVectorColumnsFromML(scaled), numCols=len(vocabulary))
-    affinities = sums.computeGramianMatrix().toArray()
-    return affinities - np.diag(affinities.diagonal())
-
+    pairs = reviews.select(F.inline(following).alias("a", "following"))
+    ties = pairs.select("a", F.explode("following").alias("b"), F.lit(1).alias("weight"))
+    found = communities(ties, LEAST_LIFT).where(F.col("cohesion") > 0)
+    return found.withColumnsRenamed({"node": "term", "community": "topic"})
 
-def communities(affinities: np.ndarray) -> list[list[int]]:
-    """Groups of terms, by merging for as long as that raises modularity (Newman, 2004).
-
-    The number of groups follows from the data. Terms that go with everything are left out.
-    """
-    strengths = affinities.sum(axis=1)
-    by_chance = np.outer(strengths, strengths) / (strengths.sum() or 1)
-    gains = affinities - by_chance
-    np.fill_diagonal(gains, -np.inf)
-    groups = {term: [term] for term in range(len(gains))}
-    while gains.max() > 0:
-        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
-        groups[kept] += groups.pop(merged)
-        gains[kept] = gains[:, kept] = gains[kept] + gains[merged]
-        gains[merged] = gains[:, merged] = -np.inf
-
-    def core(group: list[int]) -> list[int]:
-        excess = (affinities[:, group] - LEAST_TERM_LIFT * by_chance[:, group]).sum(axis=1)
-        return sorted(term for term in group if excess[term] > 0)
-
-    return sorted(filter(None, map(core, groups.values())))
 
+def main_topics(reviews: DataFrame, topics: DataFrame) -> DataFrame:
+    """``reviews`` with the ``topic`` that their ``terms`` speak of most, or null, in their place.
 
-@dataclass(frozen=True)
-class Topics:
-    """Groups of subject terms that stand in the same reviews, each with its commonest term first.
-
-    Nothing is random about them, so the same reviews always give the same topics.
+    Mentions count by the topic's cohesion. So words of praise or blame, which mix with every
+    subject, give way to the subject that they are about.
     """
+    review = [name for name in reviews.columns if name != "terms"]
+    spoken = reviews.select(*review, F.explode_outer("terms").alias("term"))
+    return (
+        lookup(spoken, topics.drop("strength"), ["term"], "left")
+        .groupBy(*review, "topic")
+        .agg((F.count("*") * F.max("cohesion")).alias("mentions"))
+        .groupBy(*review)
+        .agg(F.max(F.struct("mentions", "topic"))["topic"].alias("topic"))
+    )
 
-    groups: list[list[str]]
-
-    @classmethod
-    def learn(cls, reviews: DataFrame) -> Topics:
-        vocabulary = subject_terms(reviews)
-        groups = communities(term_affinities(reviews, vocabulary)) if vocabulary else []
-        return cls([[vocabulary[term] for term in group] for group in groups])
-
-    def assign(self, reviews: DataFrame) -> DataFrame:
-        """``reviews`` with the ``topic`` that most of their terms belong to; null if none does."""
-
-        def mentions(group: list[str]) -> Column:
-            return F.size(F.filter("_terms", lambda term: term.isin(group)))
 
-        most = F.array_max("_mentions")
-        main = F.when(most > 0, F.array_position("_mentions", most) - 1).cast("int")
-        labels = F.lit([", ".join(group[:LABEL_TERMS]) for group in self.groups])
-        return (
-            reviews.withColumn("_terms", _own_terms())
-            .withColumn("_mentions", F.array(*map(mentions, self.groups)).cast("array<int>"))
-            .select(*reviews.columns, main.alias("topic"))
-            .withColumn("topic_terms", F.get(labels.cast("array<string>"), "topic"))
-        )
+def topic_labels(topics: DataFrame) -> DataFrame:
+    """Each ``topic`` with its commonest terms as ``topic_terms``."""
+    leading = first_rows(topics, [F.desc("strength"), F.asc("term")], LABEL_TERMS, per=["topic"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_terms"))
 
 
 def topic_ratings(reviews: DataFrame, models: DataFrame) -> DataFrame:
@@ -143,21 +80,25 @@ def topic_ratings(reviews: DataFrame, models: DataFrame) -> DataFrame:
     ``low_rating_lift`` compares the topic's share of low ratings with that of all the name's
     reviews: above 1, the topic is a sore point. Reviews without a subject have a null topic.
     """
-    reviews = for_heavy_work(reviews)
-    assigned = Topics.learn(reviews).assign(reviews)
+    split = written(with_terms(for_heavy_work(reviews)).select("id", "model_id", "rating", "terms"))
+    topics = learn_topics(split)
     rating = F.when(has_valid_rating(), F.col("rating"))
-    low, rated = F.col("low_rating_count"), F.col("rated_count")
-    name = Window.partitionBy("model_name")
-    usual = percent(F.sum(low).over(name), F.sum(rated).over(name))
-    return (
-        with_model_name(assigned, models)
-        .groupBy("model_name", "topic", "topic_terms")
+    figures = (
+        with_model_name(written(main_topics(split, topics)), models)
+        .groupBy("model_name", "topic")
         .agg(
             F.count("*").alias("review_count"),
             F.count(rating).alias("rated_count"),
             F.avg(rating).alias("avg_rating"),
             F.count_if(rating <= HIGHEST_LOW_RATING).alias("low_rating_count"),
         )
+    )
+    low, rated = F.col("low_rating_count"), F.col("rated_count")
+    name = Window.partitionBy("model_name")
+    usual = percent(F.sum(low).over(name), F.sum(rated).over(name))
+    return (
+        figures.join(topic_labels(topics), "topic", "left")
+        .select("model_name", "topic", "topic_terms", *figures.columns[2:])
         .withColumn("low_rating_pct", percent(low, rated))
         .withColumn("low_rating_lift", F.try_divide("low_rating_pct", usual))
     )

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.learning.queries import review_topics
@@ -14,6 +15,7 @@ FROM src_reviews r JOIN src_car_models m ON m.id = r.model_id GROUP BY ALL
 
 BRAKES = ["brakes", "pedal", "discs", "pads", "stopping", "calipers"]
 CABIN = ["seats", "cabin", "legroom", "leather", "headrest", "armrest"]
+FIRE = ["battery", "fire", "smoke", "recall"]
 
 
 def test_every_review_of_a_known_model_is_counted_once(spark, export):
@@ -39,3 +41,18 @@ def test_planted_subjects_and_sore_points_are_found(spark):
         "Orla": set(BRAKES),
         "Pim": set(CABIN),
     }
+
+
+@pytest.mark.parametrize("others", [4_000, 40_000])
+def test_a_rare_subject_that_always_gets_one_star_is_found_in_any_crowd(spark, others):
+    # These comments are made up for the test.
+    chance = random.Random(4)
+    said = [(1, chance.sample(FIRE, 3)) for _ in range(100)]
+    for _ in range(others):
+        said.append((chance.randint(1, 5), chance.sample(chance.choice([BRAKES, CABIN]), 3)))
+    reviews = [(n, None, 1, stars, " ".join(words)) for n, (stars, words) in enumerate(said)]
+    models = frame(spark, CAR_MODELS.schema, [(1, "Orla")])
+
+    found = topic_ratings(frame(spark, REVIEWS.schema, reviews), models)
+    [sore] = found.where("low_rating_lift > 1.5").collect()
+    assert (set(sore.topic_terms.split(", ")), sore.review_count) == (set(FIRE), 100)
