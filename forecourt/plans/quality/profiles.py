@@ -12,16 +12,15 @@ from forecourt.functions.measures import or_zero
 from forecourt.operators.frames import labelled
 
 
-def column_profiles(tables: Mapping[str, DataFrame], primary_key: str = "") -> DataFrame:
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column with its exact null and distinct counts.
 
     Text columns also get their number of empty values and their greatest length. Each table is
     scanned once, and all share one shuffle, before which equal values collapse into a count.
-    The values of a ``primary_key`` all differ, so they are counted without being shuffled.
     """
     value, rows, is_text = F.col("value"), F.col("rows"), F.col("is_text")
     columns = labelled("table_name", {name: _columns(table) for name, table in tables.items()})
-    cells = {name: _cells(table, primary_key) for name, table in tables.items()}
+    cells = {name: _cells(table) for name, table in tables.items()}
     figures = (
         labelled("table_name", cells)
         .groupBy("table_name", "position", value)
@@ -35,22 +34,19 @@ def column_profiles(tables: Mapping[str, DataFrame], primary_key: str = "") -> D
             F.max(F.length(value)).alias("max_length"),
         )
     )
-    is_key = F.col("column_name") == primary_key
-    distinct = F.when(is_key, F.col("row_count")).otherwise(F.col("distinct_count"))
     return columns.join(figures, ["table_name", "position"], "left").select(
         "table_name",
         "column_name",
         or_zero("row_count").alias("row_count"),
         or_zero("null_count").alias("null_count"),
-        or_zero(distinct).alias("distinct_count"),
+        or_zero("distinct_count").alias("distinct_count"),
         F.when(is_text, or_zero("empty_count")).alias("empty_count"),
         F.when(is_text, F.col("max_length")).alias("max_length"),
     )
 
 
-def _cells(table: DataFrame, primary_key: str) -> DataFrame:
-    values = (F.lit("") if name == primary_key else F.col(name) for name in table.columns)
-    texts = F.array(*(value.cast("string") for value in values))
+def _cells(table: DataFrame) -> DataFrame:
+    texts = F.array(*(F.col(name).cast("string") for name in table.columns))
     return table.select(F.posexplode(texts).alias("position", "value"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.frames import labelled
 from forecourt.plans.inputs import Data, database_of, lake_of
 from forecourt.plans.quality.changes import captured_changes
+from forecourt.plans.quality.drift import load_drift
 from forecourt.plans.quality.profiles import column_profiles, load_inventory
 from forecourt.plans.quality.repeats import double_entries, identity_clusters
 from forecourt.plans.quality.validation import RULES, validate
@@ -31,7 +32,7 @@ def source_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Nulls, different values and text lengths for every column of the seven tables."""
     database = database_of(spark, data)
     tables = {table.source_name: database.read(table) for table in ALL_TABLES}
-    return column_profiles(tables, primary_key="id")
+    return column_profiles(tables)
 
 
 def source_change_capture(spark: SparkSession, data: Data) -> DataFrame:
@@ -47,6 +48,11 @@ def lake_day_inventory(spark: SparkSession, data: Data) -> DataFrame:
     return load_inventory({table.lake_name: lake.read(table) for table in STAR_TABLES})
 
 
+def load_drift_monitor(spark: SparkSession, data: Data) -> DataFrame:
+    """How far each load of transactions departs from the seven before it, to expose bad loads."""
+    return load_drift(lake_of(spark, data).read(TRANSACTIONS))
+
+
 def double_entered_transactions(spark: SparkSession, data: Data) -> DataFrame:
     """The transactions that were probably submitted twice and got two ids."""
     return double_entries(database_of(spark, data).read(TRANSACTIONS))

@@ -87,3 +87,34 @@ SELECT id,
        customer_id, amount
 FROM numbered QUALIFY original_id < id
 """
+
+LOAD_DRIFT = """
+WITH loads AS (
+    SELECT *, dense_rank() OVER (ORDER BY year, month, day) AS load FROM lake_transactions
+), days AS (
+    SELECT load, year, month, day, count(*) AS row_count FROM loads GROUP BY ALL
+), sides AS (
+    SELECT d.load, l.load = d.load AS own, amount, payment_method
+    FROM days d JOIN loads l ON l.load BETWEEN d.load - 7 AND d.load
+), amounts AS (
+    SELECT load, max(gap) AS amount_distance FROM (
+        SELECT load, abs(
+            sum(own::INT) OVER up_to / nullif(sum(own::INT) OVER whole, 0)
+            - sum(1 - own::INT) OVER up_to / nullif(sum(1 - own::INT) OVER whole, 0)) AS gap
+        FROM sides WHERE amount IS NOT NULL
+        WINDOW whole AS (PARTITION BY load), up_to AS (PARTITION BY load ORDER BY amount)
+    ) GROUP BY load
+), methods AS (
+    SELECT load, sum(gap) / 2 AS payment_distance FROM (
+        SELECT load, abs(
+            count_if(own) / sum(count_if(own)) OVER whole
+            - count_if(NOT own) / nullif(sum(count_if(NOT own)) OVER whole, 0)) AS gap
+        FROM sides GROUP BY load, payment_method WINDOW whole AS (PARTITION BY load)
+    ) GROUP BY load
+)
+SELECT year, month, day, row_count,
+       row_count / avg(row_count) OVER (ORDER BY load ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+           AS volume_ratio,
+       amount_distance, payment_distance
+FROM days LEFT JOIN amounts USING (load) JOIN methods USING (load)
+"""

@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from forecourt.plans.quality.profiles import column_profiles
 from forecourt.plans.quality.queries import customer_identity_clusters
 from forecourt.plans.quality.repeats import identity_clusters
 from forecourt.plans.quality.validation import validate
@@ -27,6 +28,11 @@ def test_validation_fails_on_a_wrong_type(spark, tmp_path):
         validate(DatabaseExport(spark, str(tmp_path)), CAR_MODELS, str(tmp_path / "checked"))
 
 
+def test_a_doubled_and_a_null_id_show_in_the_profile(spark):
+    [profile] = column_profiles({"t": frame(spark, "id bigint", zip([1, 1, 2, None]))}).collect()
+    assert (profile.row_count, profile.null_count, profile.distinct_count) == (4, 1, 2)
+
+
 def test_identity_clusters_equal_a_search_of_all_links(spark, export):
     links = []
     contacts = run_sql(export, "SELECT id, email, phone_number FROM src_customers").fetchall()
