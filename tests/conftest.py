@@ -12,6 +12,12 @@ from tests.support.exports import EXPORT_KINDS, awkward_tables, export_of_kind,
 from tests.support.plans import LARGE_PLANS, setting
 
 
+def given_export(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
@@ -23,17 +29,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_export():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_export("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_export():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_export("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_export():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_export("sf0.1")
 
 
 @pytest.fixture(scope="session")
