@@ -28,13 +28,14 @@ from forecourt.sources.tables import ALL_TABLES, FACTS, STAR_TABLES, TRANSACTION
 TABLES = option(
     "--table", "tables; all by default", type=checked(table_named), nargs="+", default=ALL_TABLES
 )
+EVOLVE = option("--evolve", "follow added, dropped and widened columns", action="store_true")
 
 
-@command(*DATABASE, LAKE, TABLES, DATE)
+@command(*DATABASE, LAKE, TABLES, DATE, EVOLVE)
 def ingest(run: Run) -> DataFrame:
     """Copy the database's new rows into the lake."""
     names = [table.name for table in run.arguments.table]
-    ingested = ingest_tables(run.database, run.lake_to_fill, names, run.day)
+    ingested = ingest_tables(run.database, run.lake_to_fill, names, run.day, run.arguments.evolve)
     return run.spark.createDataFrame(ingested)
 
 

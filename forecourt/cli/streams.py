@@ -16,11 +16,12 @@ from forecourt.cli.options import (
     command,
     option,
 )
-from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, FACTS, REVIEWS, TRANSACTIONS, Table
+from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, FACTS, REVIEWS, TRANSACTIONS
 from forecourt.streaming import live
 from forecourt.streaming.feeds import feed_lake, feed_warehouse
+from forecourt.streaming.following import follow
 from forecourt.streaming.inbox import read_inbox
-from forecourt.streaming.runs import batch_bytes, start
+from forecourt.streaming.runs import start
 
 FACTS_BY_SOURCE = {fact.source.name: fact for fact in FACTS}
 
@@ -38,10 +39,6 @@ FACT = option("facts", "the fact table", choices=FACTS_BY_SOURCE)
 LIVE_TABLE = option("name", "the live table", choices=LIVE_TABLES)
 
 
-def _follow(run: Run, table: Table) -> DataFrame:
-    return run.lake.table(table).read_stream(batch_bytes(run.spark))
-
-
 def _keep_up(run: Run, writer: DataStreamWriter) -> None:
     start(run.spark, writer, run.arguments.every).awaitTermination()
 
@@ -57,15 +54,16 @@ def stream_ingest(run: Run) -> None:
 @command(FACT, LAKE, WAREHOUSE, EVERY)
 def stream_etl(run: Run) -> None:
     """Turn the rows that reach the lake into facts, in place of the daily ETL."""
-    fact = FACTS_BY_SOURCE[run.arguments.facts]
-    _keep_up(run, feed_warehouse(_follow(run, fact.source), run.lake, run.warehouse_to_fill, fact))
+    fact, warehouse = FACTS_BY_SOURCE[run.arguments.facts], run.warehouse_to_fill
+    arriving = follow(run.lake.table(fact.source), warehouse.table(fact).root.path)
+    _keep_up(run, feed_warehouse(arriving, run.lake, warehouse, fact))
 
 
 @command(LIVE_TABLE, LAKE, TARGET, EVERY)
 def stream_table(run: Run) -> DataFrame:
     """Keep a live table up to date with the rows that reach the lake."""
     job, tables = LIVE_TABLES[run.arguments.name]
-    result = job(*(_follow(run, table) for table in tables), run.target)
+    result = job(*(follow(run.lake.table(table), run.target) for table in tables), run.target)
     _keep_up(run, result.writer)
     return result.table.read()
 

@@ -12,19 +12,23 @@ from forecourt.cli.options import (
     TARGET,
     WAREHOUSE,
     Run,
+    checked,
     command,
     option,
 )
+from forecourt.functions.days import Day
 from forecourt.plans.inputs import MissingInput
 from forecourt.plans.maintenance import dimensions, repairs
 from forecourt.plans.maintenance.purge import purge_deleted_customers
 from forecourt.plans.quality import validation
 from forecourt.plans.quality.changes import captured_changes
+from forecourt.sources.archive import archive_days, rows_ever_loaded
 from forecourt.sources.keyed_table import Versions
 from forecourt.sources.tables import ALL_TABLES, CUSTOMERS, FACTS, Table, table_named
 
 _CHECKED = [table.name for table in validation.RULES]
 CHECKED_TABLE = option("--table", "a table that has rules", choices=_CHECKED, required=True)
+CUTOFF = option("--before", "the first day that stays", type=checked(Day.parse), required=True)
 
 
 def _rows_to_keep(run: Run, table: Table) -> DataFrame:
@@ -45,7 +49,7 @@ def validate(run: Run) -> DataFrame:
 def changes(run: Run) -> DataFrame:
     """Give the rows that are new, late, edited or deleted in the database."""
     table = run.arguments.table
-    return captured_changes(run.database.read(table), run.lake.read(table))
+    return captured_changes(run.database.read(table), rows_ever_loaded(run.lake.table(table)))
 
 
 @command(*DATABASE, LAKE, TABLE, DATE)
@@ -75,6 +79,12 @@ def merge_folders(run: Run) -> DataFrame:
     return repairs.folder_inventory(merged)
 
 
+@command(LAKE, TABLE, CUTOFF, TARGET)
+def archive(run: Run) -> None:
+    """Move the old days of a lake table to an archive with one folder for each month."""
+    archive_days(run.lake.table(run.arguments.table), run.arguments.before, run.target)
+
+
 @command(*DATABASE, LAKE)
 def purge(run: Run) -> DataFrame:
     """Remove deleted customers from the lake, with their transactions and reviews."""
@@ -110,6 +120,7 @@ COMMANDS = (
     apply_changes,
     deduplicate,
     merge_folders,
+    archive,
     purge,
     merge_customers,
     leftovers,

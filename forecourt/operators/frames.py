@@ -1,11 +1,11 @@
-"""Putting frames together, and repeating their rows for subtotals."""
+"""Putting frames together, comparing them, and repeating their rows for subtotals."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,16 @@ def spare_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash that tells nulls apart by their column, and can be summed without overflow."""
+    return F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(20,0)")
+
+
+def checksum(rows: DataFrame) -> tuple:
+    """A value that two frames share if they hold the same rows, in whatever order."""
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash(rows.columns))).first())
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

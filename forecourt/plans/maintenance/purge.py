@@ -13,6 +13,7 @@ from forecourt.operators.frames import labelled
 from forecourt.operators.joins import lookup
 from forecourt.plans.maintenance.repairs import rows_without
 from forecourt.session import side_by_side
+from forecourt.sources.files import Location
 from forecourt.sources.lake import Lake
 from forecourt.sources.scratch import checkpointed, written
 from forecourt.sources.tables import CUSTOMERS, REVIEWS, TRANSACTIONS, Table
@@ -26,6 +27,11 @@ class Holder(NamedTuple):
 
 
 DEPENDANTS = (Holder(TRANSACTIONS, "customer_id"), Holder(REVIEWS, "customer_id"))
+REGISTER = Holder(CUSTOMERS, "id")
+
+
+class CopiesLeftOver(RuntimeError):
+    """The journal folders of stopped runs may hold rows of customers who are to be purged."""
 
 
 def purge_deleted_customers(current_customers: DataFrame, lake: Lake) -> DataFrame:
@@ -34,20 +40,36 @@ def purge_deleted_customers(current_customers: DataFrame, lake: Lake) -> DataFra
     Only days that hold such rows are rewritten. The customer table goes last, because it is the
     record of who is still to be purged: after a stop, the same call finishes the work.
 
+    Once this returns, no file below the three tables holds such a row. Folders that stopped runs
+    left behind are not this run's to remove, so if they may hold one, it raises
+    :class:`CopiesLeftOver` with their paths before it changes anything.
+
     Returns the rows before, removed and after, for each table and day.
     """
-    for table in (CUSTOMERS, *(holder.table for holder in DEPENDANTS)):
-        lake.table(table).recover()
+    leftovers = [(held, lake.table(held.table).leftovers()) for held in (REGISTER, *DEPENDANTS)]
     known = lake.read(CUSTOMERS).select("id").distinct()
     deleted = written(known.join(current_customers, "id", "left_anti"))
+    copies = [path for held, paths in leftovers for path in paths if _may_hold(path, held, deleted)]
+    if copies:
+        raise CopiesLeftOver(f"expire these folders, then purge again: {', '.join(copies)}")
 
     def purge(holder: Holder) -> tuple[str, DataFrame]:
         return holder.table.lake_name, _purge_table(lake, holder, deleted.toDF(holder.key))
 
-    reports = [*side_by_side(lake.spark, purge, DEPENDANTS), purge(Holder(CUSTOMERS, "id"))]
+    reports = [*side_by_side(lake.spark, purge, DEPENDANTS), purge(REGISTER)]
     return labelled("table_name", dict(reports))
 
 
+def _may_hold(folder: str, holder: Holder, deleted: DataFrame) -> bool:
+    """Whether ``folder`` has a row of a deleted customer, or half-written files that might."""
+    spark = deleted.sparkSession
+    if (Location(spark, folder) / "_temporary").exists():
+        return not deleted.isEmpty()
+    reader = spark.read.schema(f"{holder.key} bigint").option("recursiveFileLookup", True)
+    held = reader.parquet(folder).toDF("id").distinct()
+    return not held.join(deleted, "id", "left_semi").isEmpty()
+
+
 def _purge_table(lake: Lake, holder: Holder, deleted: DataFrame) -> DataFrame:
     stored, keys = lake.table(holder.table), [holder.key]
     marked = lookup(stored.read(), deleted.withColumn("is_deleted", F.lit(True)), keys, "left")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.days import Day, DayLike
+from forecourt.operators.frames import labelled
 from forecourt.plans.ingest.queries import EXECUTION_DATE
 from forecourt.plans.inputs import Data, database_of, lake_of
 from forecourt.plans.maintenance.dimensions import (
@@ -17,12 +20,15 @@ from forecourt.plans.maintenance.purge import purge_deleted_customers
 from forecourt.plans.maintenance.repairs import append_missed_rows, apply_changes, deduplicate
 from forecourt.plans.warehouse.etl import backfill
 from forecourt.plans.warehouse.refresh import refresh_stale_days
+from forecourt.sources.archive import archive_days, archived_rows
 from forecourt.sources.database import DatabaseExport
 from forecourt.sources.lake import LakeExport
 from forecourt.sources.scratch import work_path, written
 from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, REVIEW_FACT, REVIEWS, TRANSACTIONS
 from forecourt.sources.warehouse import Warehouse
 
+ARCHIVE_CUTOFFS = ("2023-12-14", "2024-01-13")
+
 
 def lake_missed_rows_repair(
     spark: SparkSession, export: str, execution_date: DayLike = EXECUTION_DATE
@@ -48,6 +54,17 @@ def lake_deduplicate(spark: SparkSession, export: str) -> DataFrame:
     return stored.read()
 
 
+def lake_archive(
+    spark: SparkSession, export: str, cutoffs: Sequence[DayLike] = ARCHIVE_CUTOFFS
+) -> DataFrame:
+    """Archive the transactions before each cutoff in turn, and read both stores back."""
+    stored = LakeExport(spark, export).restore(TRANSACTIONS).table(TRANSACTIONS)
+    archive = work_path(spark, "archive")
+    for cutoff in cutoffs:
+        archive_days(stored, cutoff, archive)
+    return labelled("store", {"lake": stored.read(), "archive": archived_rows(stored)})
+
+
 def review_warehouse_refresh(spark: SparkSession, export: str) -> DataFrame:
     """Deduplicate the reviews under a built warehouse, then rewrite the days that went stale."""
     before, warehouse = LakeExport(spark, export), Warehouse.fresh(spark)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, Day, DayLike, days_in
-from forecourt.operators.frames import stacked
+from forecourt.operators.frames import checksum, stacked
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import first_rows
 from forecourt.operators.sizes import fits_one_task
 from forecourt.plans.ingest.incremental import greatest_id
-from forecourt.plans.quality.changes import captured_changes
+from forecourt.sources.archive import rows_ever_loaded
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.scratch import written
 
@@ -28,7 +28,7 @@ def append_missed_rows(source: DataFrame, stored: DayTable, execution_date: DayL
     watermark = greatest_id(stored)
     if watermark is None:
         return source.limit(0)
-    held = stored.read().select("id").distinct()
+    held = rows_ever_loaded(stored).select("id").distinct()
     missed = written(source.where(F.col("id") < watermark).join(held, "id", "left_anti"))
     if not missed.isEmpty():
         stored.append_to_day(missed, day)
@@ -38,17 +38,21 @@ def append_missed_rows(source: DataFrame, stored: DayTable, execution_date: DayL
 def apply_changes(source: DataFrame, stored: DayTable) -> list[Day]:
     """Carry the source's edits and deletions into the lake, and return the rewritten days.
 
-    The rows of an edited id take the source's values but keep their load days, so that a corrected
-    amount counts on the day of the sale. Ids that the lake lacks are left to the ingest.
+    Every lake row is compared with its source row, on whatever day it was loaded. Those that differ
+    take the source's values but keep their load days, so that a corrected amount counts on the day
+    of the sale. Ids that the lake lacks are left to the ingest.
     """
     stored.recover()
-    changes = captured_changes(source, stored.read())
-    outdated = written(changes.where(F.col("change_type").isin("updated", "deleted")))
-    loads = written(lookup(stored.read().select("id", *DAY_COLUMNS), outdated, ["id"]))
-
-    days = days_in(loads)
-    edited = stored.grouped_by_day(loads.where(F.col("change_type") == "updated"))
-    stored.rewrite_days(stacked([rows_without(stored, days, outdated.select("id")), edited]), days)
+    load, values = ["id", *DAY_COLUMNS], F.struct(*source.columns)
+    compared = lookup(stored.read(), source.select("id", values.alias("current")), ["id"], "left")
+    outdated = compared.where(~values.eqNullSafe(F.col("current")))
+    outdated = written(outdated.select(*load, "current").dropDuplicates(load))
+
+    days = days_in(outdated)
+    loads = lookup(stored.read(days), outdated.dropna(subset="current"), load)
+    corrected = loads.withColumns({name: F.col("current")[name] for name in source.columns})
+    edited = stored.grouped_by_day(corrected.drop("current"))
+    stored.rewrite_days(stacked([rows_without(stored, days, outdated.select(*load)), edited]), days)
     return days
 
 
@@ -84,11 +88,15 @@ def rows_without(stored: DayTable, days: Collection[Day], unwanted: DataFrame) -
 def merge_day_folders(stored: DayTable, target: str) -> DayTable:
     """Copy a table to a new ``target`` with one unpadded folder of few files for each day.
 
-    The table itself stays as it is, so readers can move over once the copy is complete.
+    The table itself stays as it is, so readers can move over once the copy is complete. A repeated
+    call finishes or confirms that copy, and fails if either table has changed since.
     """
     merged = DayTable(stored.spark, target, stored.schema, stored.day_columns)
     stored.recover()
+    is_repeated = merged.root.exists()
     merged.create(stored.read())
+    if is_repeated and checksum(merged.read()) != checksum(stored.read()):
+        raise FileExistsError(f"{target} no longer matches {stored.root.path}; name a new target")
     return merged
 
 

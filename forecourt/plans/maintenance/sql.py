@@ -9,15 +9,11 @@ WHERE id < (SELECT max(id) FROM lake_reviews)
 """
 
 CORRECTED_REVIEWS = """
-WITH edited AS (
-    SELECT * FROM src_reviews
-    EXCEPT
-    SELECT * EXCLUDE (year, month, day) FROM lake_reviews
-    QUALIFY rank() OVER (PARTITION BY id ORDER BY year DESC, month DESC, day DESC) = 1
-)
-SELECT * FROM lake_reviews SEMI JOIN src_reviews USING (id) ANTI JOIN edited USING (id)
-UNION ALL
-SELECT edited.*, year, month, day FROM edited JOIN lake_reviews USING (id)
+SELECT src_reviews.*, year, month, day FROM src_reviews JOIN lake_reviews USING (id)
+"""
+
+TRANSACTIONS_BY_STORE = """
+SELECT if((year, month, day) < (2024, 1, 13), 'archive', 'lake') AS store, * FROM lake_transactions
 """
 
 DEDUPLICATED_TRANSACTIONS = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, Day, days_in
-from forecourt.operators.frames import labelled
+from forecourt.operators.frames import labelled, row_hash
 from forecourt.plans.warehouse.etl import Matching, write_facts
 from forecourt.plans.warehouse.facts import same_day_facts
 from forecourt.sources.lake import LakeReader
@@ -21,7 +21,7 @@ def differing_days(stored: DataFrame, expected: DataFrame, fact: Fact) -> DataFr
     therefore shuffles no facts, ignores their order and still notices a changed value.
     """
     side = F.col("side")
-    checksum = F.xxhash64(F.to_json(F.struct(*fact.schema.names))).cast("decimal(20,0)")
+    checksum = row_hash(fact.schema.names)
     days = (F.col(own).alias(name) for own, name in zip(fact.day_columns, DAY_COLUMNS))
     return (
         labelled("side", {"stored": stored, "expected": expected})

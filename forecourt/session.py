@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MOST_JOBS_AT_ONCE = 16
+
 # Settings that Spark reads only while the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -71,11 +73,10 @@ def tasks_at_once(spark: SparkSession) -> int:
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run ``job`` for all items at once, so that small tables fill the gaps large ones leave.
+    """Run ``job`` for many items at once, so that small tables fill the gaps large ones leave.
 
     Every run is allowed to end before the first failure, if there is one, is raised.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MOST_JOBS_AT_ONCE) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in runs]

@@ -8,6 +8,7 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.sources.tables import Table, no_rows, require_schema
 
@@ -27,6 +28,9 @@ class Database(Protocol):
     def read_above(self, table: Table, watermark: int) -> DataFrame | None:
         """The rows whose id is above ``watermark``, or None if there are none."""
 
+    def layout(self, table: Table) -> StructType:
+        """The columns that ``table`` has now, whatever was declared."""
+
     def check(self, table: Table) -> None:
         """Raise ``SchemaMismatch`` if a declared column is missing or has the wrong type."""
 
@@ -62,8 +66,11 @@ class JdbcDatabase:
     def read_above(self, table: Table, watermark: int) -> DataFrame | None:
         return self._read_where(table, f"id > {int(watermark)}")
 
+    def layout(self, table: Table) -> StructType:
+        return self._load(table.database_name).schema
+
     def check(self, table: Table) -> None:
-        require_schema(self._load(table.database_name).schema, table)
+        require_schema(self.layout(table), table)
 
     def _load(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
         settings = {
@@ -127,8 +134,11 @@ class DatabaseExport:
         rows = self.read(table).where(F.col("id") > watermark)
         return None if rows.isEmpty() else rows
 
+    def layout(self, table: Table) -> StructType:
+        return self.spark.read.parquet(self._path(table)).schema
+
     def check(self, table: Table) -> None:
-        require_schema(self.spark.read.parquet(self._path(table)).schema, table)
+        require_schema(self.layout(table), table)
 
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.source_name}.parquet"

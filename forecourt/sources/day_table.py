@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.days import DAY_COLUMNS, Day, Days
 from forecourt.operators.sizes import has_small_inputs
-from forecourt.session import tasks_at_once
+from forecourt.session import side_by_side, tasks_at_once
 from forecourt.sources.files import Location, OwnFolder
 from forecourt.sources.tables import no_rows
 
@@ -110,6 +111,18 @@ class DayTable:
         if days:
             self._write(rows, replaces=sorted(days))
 
+    def move_days(self, days: Collection[Day], target: str, partition_by: Sequence[str]) -> None:
+        """Add the rows of ``days`` to the Parquet table ``target``, and leave those days empty.
+
+        One seal covers both halves, so no stop can lose a row or leave it in both places for good.
+        """
+        self.recover()
+        outgoing = OwnFolder(Location(self.spark, target) / "_journal", "entry")
+        self._stage(self.read(days).hint("rebalance", *partition_by), outgoing, partition_by)
+        nothing = no_rows(self.spark, self.schema)
+        self._write(nothing, replaces=sorted(days), moves=[(outgoing.path, target)])
+        outgoing.remove()
+
     def grouped_by_day(self, rows: DataFrame) -> DataFrame:
         """``rows`` arranged to give few files for a quiet day, and many tasks for a busy one."""
         if has_small_inputs(rows):
@@ -144,7 +157,11 @@ class DayTable:
         return self.root / "_receipts" / name
 
     def _write(
-        self, rows: DataFrame, batch: str | None = None, replaces: Sequence[Day] = ()
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        replaces: Sequence[Day] = (),
+        moves: Sequence[tuple[str, str]] = (),
     ) -> None:
         self.recover()
         if batch and self._receipt(batch).exists():
@@ -152,7 +169,8 @@ class DayTable:
             return
         entry = OwnFolder(self.root / "_journal", "entry")
         self._stage(rows.select(*self.schema.names), entry, () if replaces else self.day_columns)
-        (entry / SEAL).write_json({"name": batch or entry.name, "replaces": replaces})
+        seal = {"name": batch or entry.name, "replaces": replaces, "moves": moves}
+        (entry / SEAL).write_json(seal)
         self._apply(entry)
         entry.remove()
 
@@ -164,7 +182,10 @@ class DayTable:
         receipt = self._receipt(seal["name"])
         if receipt.exists():
             return
+        for staged, target in seal.get("moves", ()):
+            Location(self.spark, staged).move_contents_to(Location(self.spark, target))
         if seal["replaces"]:
+            (self.root / "_rewrites" / uuid.uuid4().hex).write_json(seal["replaces"])
             days = [Day(*numbers) for numbers in seal["replaces"]]
             self._overwrite(self._reader().parquet(entry.path), days)
         else:
@@ -179,9 +200,13 @@ class DayTable:
         # Spark replaces only the folders it has rows for. A folder that still holds an old file
         # belongs to a day without rows, or spells its day with padding.
         nothing = no_rows(self.spark, self.schema).drop(*self.day_columns)
-        for folder, old_file in before.items():
-            if old_file and old_file.exists():
-                nothing.write.mode("overwrite").parquet(folder.path)
+        stale = [folder.path for folder, file in before.items() if file and file.exists()]
+        side_by_side(self.spark, lambda path: nothing.write.mode("overwrite").parquet(path), stale)
+
+
+def rewrite_count(root: Location) -> int:
+    """A number that rises whenever a rewrite of the table in ``root`` begins to take effect."""
+    return len(list((root / "_rewrites").children()))
 
 
 def _day_of(folder: Location) -> Day:

@@ -39,6 +39,11 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_within(self, folder: Location) -> bool:
+        """Whether this is ``folder`` or lies below it, however the two paths are written."""
+        own, other = (at._file_system.makeQualified(at._hadoop_path) for at in (self, folder))
+        return f"{own.toString()}/".startswith(f"{other.toString()}/")
+
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()

@@ -7,9 +7,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.days import Days, is_among
+from forecourt.functions.days import Day, Days, days_in, is_among
 from forecourt.session import side_by_side
 from forecourt.sources.day_table import DayTable
+from forecourt.sources.files import Location
+from forecourt.sources.layouts import recorded_schema
 from forecourt.sources.scratch import work_path
 from forecourt.sources.tables import Table
 
@@ -20,6 +22,9 @@ class LakeReader(Protocol):
     def read(self, table: Table, days: Days = None) -> DataFrame:
         """The rows of ``table`` with their load day: those of ``days``, or all."""
 
+    def days(self, table: Table) -> list[Day]:
+        """The days on which ``table`` may have rows, oldest first."""
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -29,7 +34,11 @@ class Lake:
     root: str
 
     def table(self, table: Table) -> DayTable:
-        return DayTable(self.spark, f"{self.root}/{table.database_name}", table.lake_schema)
+        root = Location(self.spark, self.root) / table.database_name
+        return DayTable(self.spark, root.path, recorded_schema(root) or table.lake_schema)
+
+    def days(self, table: Table) -> list[Day]:
+        return self.table(table).days()
 
     def read(self, table: Table, days: Days = None) -> DataFrame:
         return self.table(table).read(days)
@@ -47,6 +56,9 @@ class LakeExport:
         rows = self.spark.read.schema(table.lake_schema).parquet(path)
         return rows if days is None else rows.where(is_among(days))
 
+    def days(self, table: Table) -> list[Day]:
+        return days_in(self.read(table))
+
     def restore(self, *tables: Table, root: str | None = None) -> Lake:
         """Lay ``tables`` out in day folders, below ``root`` or in the shared folder."""
         lake = Lake(self.spark, root or work_path(self.spark, "lake"))

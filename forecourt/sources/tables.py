@@ -157,9 +157,11 @@ class Fact:
         )
 
     def shaped(self, joined: DataFrame, *extra: str) -> DataFrame:
-        """Joined lake rows under the warehouse's column names, in the warehouse's order."""
-        names = {"id": self.id_column, **dict(zip(DAY_COLUMNS, self.day_columns))}
-        return joined.withColumnsRenamed(names).select(*self.schema.names, *extra)
+        """Joined lake rows with the warehouse's column names, types and order."""
+        sources = {self.id_column: "id", **dict(zip(self.day_columns, DAY_COLUMNS))}
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        casts = (f"CAST({sources.get(name, name)} AS {types[name]}) AS {name}" for name in types)
+        return joined.selectExpr(*casts, *extra)
 
 
 TRANSACTION_FACT = Fact(
@@ -176,16 +178,17 @@ def require_schema(found: StructType, table: Table) -> None:
     for field in table.schema:
         if field.name not in types:
             faults.append(f"{field.name} is missing")
-        elif not _widens_to(types[field.name], field.dataType):
+        elif not widens_to(types[field.name], field.dataType):
             actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
             faults.append(f"{field.name} is {actual}, not {declared}")
     if faults:
         raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
 
 
-def _widens_to(found: DataType, declared: DataType) -> bool:
+def widens_to(found: DataType, declared: DataType) -> bool:
+    """Whether Parquet values of the type ``found`` can be read as ``declared`` without loss."""
     if isinstance(found, DecimalType) and isinstance(declared, DecimalType):
-        return found.scale == declared.scale and found.precision <= declared.precision
+        return 0 <= declared.scale - found.scale <= declared.precision - found.precision
     widths = [ByteType(), ShortType(), IntegerType(), LongType()]
     if found in widths and declared in widths:
         return widths.index(found) <= widths.index(declared)

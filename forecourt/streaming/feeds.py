@@ -11,23 +11,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.functions.days import Day, DayLike, days_in
 from forecourt.operators.joins import star_join
 from forecourt.operators.ranking import first_rows
-from forecourt.operators.sizes import is_tiny
 from forecourt.plans.warehouse.facts import LINKS
+from forecourt.sources.archive import rows_ever_loaded
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.lake import LakeReader
+from forecourt.sources.scratch import cached
 from forecourt.sources.tables import Fact
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.sinks import appending
 
+# The ids from a batch's least to its greatest are cut into this many equal slots, and those that
+# it occupies are broadcast. In so many stretches of slots, they also filter the scan.
+ID_SLOTS = 2**20
+ID_STRETCHES = 32
+
 
 def feed_lake(
     arrivals: DataFrame, stored: DayTable, execution_date: DayLike | None = None
 ) -> DataStreamWriter:
     """Append every arriving row whose id the lake lacks, even if greater ids came first.
 
-    The lake itself is the record of the ids seen, so the stream keeps no state. A batch is
-    compared only with the lake's ids inside its own id range; Parquet's statistics skip the rest.
-    A small batch is sent to the lake's ids, so that they need not be shuffled.
+    The lake itself is the record of the ids seen, so the stream keeps no state. A batch is read
+    once, and compared only with the lake's :func:`ids_near` its own.
 
     Without ``execution_date`` each batch is filed under the day on which it is written.
     """
@@ -35,18 +40,30 @@ def feed_lake(
 
     def append(rows: DataFrame, batch: str) -> None:
         stored.recover()
-        least, greatest = rows.agg(F.min("id"), F.max("id")).first()
-        if least is None:
-            return
-        ids = rows.select("id")
-        held = stored.read().select("id").where(F.col("id").between(least, greatest))
-        if is_tiny(ids):
-            held = held.join(F.broadcast(ids), "id", "left_semi")
-        once = first_rows(rows, [F.asc_nulls_last(name) for name in rows.columns], 1, per=["id"])
         day = fixed_day or Day.parse(datetime.date.today())
-        stored.append_to_day(once.join(held.distinct(), "id", "left_anti"), day, batch)
+        with cached(rows):
+            if not rows.isEmpty():
+                held = ids_near(rows_ever_loaded(stored), rows).distinct()
+                once = first_rows(rows, list(map(F.asc_nulls_last, rows.columns)), 1, per=["id"])
+                stored.append_to_day(once.join(held, "id", "left_anti"), day, batch)
+
+    return appending(arrivals.dropna(subset="id"), stored, append)
 
-    return appending(arrivals, stored, append)
+
+def ids_near(held: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ids of ``held`` that lie close to one in ``batch``, which must not be empty.
+
+    One very old id in the batch adds only its own surroundings, not all the history since. Parquet's
+    statistics skip the other files, and ``held`` is not shuffled.
+    """
+    least, greatest = batch.agg(F.min("id"), F.max("id")).first()
+    width = 1 + (greatest - least) // ID_SLOTS
+    slot = F.expr(f"id DIV {width}")
+    stretches = batch.groupBy(F.expr(f"id DIV {width * (ID_SLOTS // ID_STRETCHES)}"))
+    bounds = stretches.agg(F.min("id"), F.max("id")).collect()
+    near = held.where(" OR ".join(f"id >= {low} AND id <= {high}" for _, low, high in bounds))
+    slots = batch.select(slot.alias("slot")).distinct()
+    return near.select("id").join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
 
 
 def feed_warehouse(

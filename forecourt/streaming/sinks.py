@@ -14,13 +14,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.files import Location
 from forecourt.sources.keyed_table import KeyedTable
+from forecourt.streaming.following import require_sources_intact
 
 
 def _writer(
     stream: DataFrame, root: Location, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
+    def checked(rows: DataFrame, number: int) -> None:
+        require_sources_intact(root)
+        write(rows, number)
+
     checkpoint = root / "_checkpoint"
-    return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(write)
+    return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(checked)
 
 
 def _holds_batch(table: KeyedTable, number: int) -> bool:

@@ -2,11 +2,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from forecourt.plans.maintenance import dimensions, repairs
-from forecourt.plans.maintenance.purge import purge_deleted_customers
+from forecourt.plans.maintenance.purge import CopiesLeftOver, purge_deleted_customers
+from forecourt.plans.maintenance.queries import lake_change_repair
+from forecourt.sources.database import DatabaseExport
 from forecourt.sources.day_table import DayTable
+from forecourt.sources.files import Location
 from forecourt.sources.lake import LakeExport
 from forecourt.sources.tables import CUSTOMERS, REVIEWS, TRANSACTIONS
-from tests.support.exports import FRIDAY, MONDAY, TUESDAY
+from tests.support.exports import FRIDAY, MONDAY, TUESDAY, on
 from tests.support.rows import frame, tally, values
 from tests.support.storage import data_files, stopping_at
 
@@ -31,6 +34,19 @@ def test_edits_and_deletions_reach_only_their_own_days_and_only_once(spark, show
     assert repairs.apply_changes(source, stored) == []
 
 
+def test_an_edit_reaches_the_first_load_even_if_a_reload_has_it_already(spark, lake):
+    stored, loads = lake.table(REVIEWS), [on(FRIDAY, id=1, rating=1), on(MONDAY, id=1, rating=5)]
+    stored.append(frame(spark, REVIEWS.lake_schema, loads))
+    source = frame(spark, REVIEWS.schema, [{"id": 1, "rating": 5}])
+    assert repairs.apply_changes(source, stored) == [FRIDAY]
+    assert values(stored.read(), "rating") == [5, 5]
+
+
+def test_after_the_repair_no_lake_row_differs_from_its_source_row(spark, large_export):
+    repaired = lake_change_repair(spark, large_export).select(*REVIEWS.schema.names)
+    assert repaired.subtract(DatabaseExport(spark, large_export).read(REVIEWS)).isEmpty()
+
+
 def test_deduplication_rewrites_only_days_with_surplus_rows(showroom):
     stored = showroom.table(TRANSACTIONS)
     untouched = data_files(stored) - data_files(stored, "*/*/day=2/*.parquet")
@@ -61,6 +77,15 @@ def test_two_spellings_of_a_day_become_one_folder(spark, showroom, tmp_path):
     ]
 
 
+def test_a_repeated_merge_fails_once_the_table_has_moved_on(spark, showroom, tmp_path):
+    stored, target = showroom.table(REVIEWS), str(tmp_path / "merged")
+    for _ in range(2):
+        assert tally(repairs.merge_day_folders(stored, target).read()) == tally(stored.read())
+    stored.append_to_day(with_ids(spark, REVIEWS, 4), TUESDAY)
+    with pytest.raises(FileExistsError, match="no longer matches"):
+        repairs.merge_day_folders(stored, target)
+
+
 @pytest.mark.parametrize("target", [REVIEWS, CUSTOMERS], ids=["itself", "another table"])
 def test_folders_are_never_merged_onto_an_existing_table(spark, lake, target):
     lake.table(target).append_to_day(with_ids(spark, target, 1), MONDAY)
@@ -89,6 +114,19 @@ def test_a_purge_leaves_no_trace_in_any_file_and_other_days_untouched(spark, sho
     assert untouched <= files
 
 
+@pytest.mark.parametrize("point", [(Location, "write_json"), (DayTable, "_overwrite")])
+def test_a_purge_does_not_succeed_while_a_stopped_run_holds_a_copy(spark, lake, point):
+    stored = lake.table(CUSTOMERS)
+    stored.append_to_day(with_ids(spark, CUSTOMERS, 1, 2, 3), MONDAY)
+    with stopping_at(*point):
+        purge_deleted_customers(with_ids(spark, CUSTOMERS, 2, 3), lake)
+    purge_deleted_customers(with_ids(spark, CUSTOMERS, 2, 3), lake)
+    [leftover] = stored.leftovers()
+    with pytest.raises(CopiesLeftOver, match=leftover.rpartition("/")[2]):
+        purge_deleted_customers(with_ids(spark, CUSTOMERS, 3), lake)
+    assert values(stored.read(), "id") == [2, 3]
+
+
 def test_merging_the_same_customers_again_changes_no_value(spark, showroom_export, tmp_path):
     dimension = dimensions.customer_dimension(spark, str(tmp_path / "customers"))
     dimensions.seed_customers(dimension, LakeExport(spark, showroom_export).read(CUSTOMERS))

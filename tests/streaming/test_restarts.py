@@ -3,17 +3,20 @@
 import pytest
 
 from forecourt.functions.days import DAY_COLUMNS, Day
+from forecourt.plans.maintenance.repairs import deduplicate
 from forecourt.sources.database import DatabaseExport
 from forecourt.sources.files import Location, OwnFolder
 from forecourt.sources.keyed_table import Versions
 from forecourt.sources.lake import LakeExport
+from forecourt.sources.scratch import written
 from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, REVIEWS, TRANSACTION_FACT, TRANSACTIONS
 from forecourt.streaming import live, sql
-from forecourt.streaming.feeds import feed_lake, feed_warehouse
+from forecourt.streaming.feeds import feed_lake, feed_warehouse, ids_near
+from forecourt.streaming.following import follow
 from forecourt.streaming.inbox import Replay, play
 from forecourt.streaming.runs import STATE_SETTINGS, run_until_caught_up
 from tests.support.exports import MONDAY, on
-from tests.support.plans import setting
+from tests.support.plans import plan_of, setting
 from tests.support.rows import assert_matches_sql, frame, values
 from tests.support.storage import stopping_after, stopping_at
 
@@ -69,6 +72,26 @@ def test_the_lake_takes_an_id_once_however_often_it_arrives(spark, lake):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+@pytest.mark.usefixtures("large_plans")
+def test_one_very_old_id_does_not_draw_the_lakes_history_into_a_large_batch(spark):
+    batch = spark.range(2_900_000, 3_100_000).union(spark.range(5, 6))
+    near = ids_near(written(spark.range(3_000_000)), batch)
+    assert "LessThanOrEqual(id,5)" in plan_of(near)
+    assert "hashpartitioning(id" not in plan_of(near)
+    assert near.count() == 100_001
+
+
+def test_a_running_stream_fails_rather_than_count_a_repaired_day_again(spark, lake, tmp_path):
+    stored, target = lake.table(CUSTOMERS), str(tmp_path / "customers")
+    stored.append_to_day(frame(spark, CUSTOMERS.schema, [{"id": 1}] * 2), MONDAY)
+    customers = live.live_customers(follow(stored, target), target)
+    run_until_caught_up(spark, customers.writer)
+    deduplicate(stored)
+    with pytest.raises(Exception, match="were rewritten"):
+        run_until_caught_up(spark, customers.writer)
+    assert values(customers.table.read(), "rows_seen") == [2]
+
+
 def test_a_small_replay_keeps_few_state_stores_and_leaves_the_session_alone(spark, tmp_path):
     with setting(spark, "spark.sql.shuffle.partitions", "2000"):
         replay = Replay(frame(spark, CUSTOMERS.lake_schema, [on(MONDAY, id=1)]))

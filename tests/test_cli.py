@@ -14,6 +14,7 @@ from forecourt.plans.warehouse.mart import sales_mart
 from forecourt.sources.files import Location
 from forecourt.sources.tables import REVIEW_FACT, REVIEWS, TRANSACTION_FACT, TRANSACTIONS
 from forecourt.streaming import sql as streaming_sql
+from forecourt.streaming.following import SourceRewritten
 from tests.support.rows import assert_matches_sql, tally, values
 from tests.support.storage import stopping_at
 
@@ -155,12 +156,23 @@ def test_stopped_runs_and_old_versions_are_listed_but_not_removed(run, capsys):
     assert all(path.exists() for path in listed)
 
 
-def test_streams_follow_the_lake(run, check, warehouse):
+def test_streams_follow_the_lake_until_it_is_repaired(run, check, warehouse):
     run("restore --export --lake")
     run("stream-etl reviews --lake --warehouse")
     check(warehouse.table(REVIEW_FACT).read(), warehouse_sql.REVIEW_FACTS)
     check(run("stream-table customers --lake --target"), streaming_sql.CURRENT_CUSTOMERS)
 
+    run("deduplicate --lake --table reviews")
+    with pytest.raises(SourceRewritten):
+        run("stream-etl reviews --lake --warehouse")
+    check(warehouse.table(REVIEW_FACT).read(), warehouse_sql.REVIEW_FACTS)
+
+
+def test_archived_rows_are_not_reported_as_changes(run, check):
+    run("restore --export --lake")
+    run("archive --lake --table transactions --before 2024-02-05 --target")
+    check(run("changes --export --lake --table transactions"), quality_sql.TRANSACTION_CHANGES)
+
 
 def test_a_stream_fills_a_new_lake(run, check, lake):
     run("stream-ingest --inbox --lake --table reviews --execution-date 2024-02-12")
