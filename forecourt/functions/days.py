@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.sizes import for_grouping
+
 DAY_COLUMNS = ("year", "month", "day")
 WEEK_DAYS = 7
 
@@ -82,4 +84,5 @@ def monday_of(date: Column) -> Column:
 
 def days_in(rows: DataFrame) -> list[Day]:
     """The different load days of ``rows``, oldest first. The calendar bounds their number."""
-    return sorted(Day(*row) for row in rows.select(*DAY_COLUMNS).distinct().collect())
+    days = for_grouping(rows.select(*DAY_COLUMNS)).distinct()
+    return sorted(Day(*row) for row in days.collect())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import percent
+from forecourt.operators.sizes import has_small_inputs
 
 
 def first_rows(
@@ -45,6 +46,8 @@ def with_share(totals: DataFrame, measure: str, per: Sequence[str] = ()) -> Data
     """Add ``pct``, each aggregated row's percentage of ``measure``, overall or ``per`` group."""
     if per:
         whole = F.sum(measure).over(Window.partitionBy(*per))
+    elif has_small_inputs(totals):
+        totals, whole = totals.coalesce(1), F.sum(measure).over(Window.partitionBy())
     else:
         whole = totals.agg(F.sum(measure)).scalar()
     return totals.withColumn("pct", percent(F.col(measure), whole))

@@ -50,6 +50,11 @@ def for_heavy_work(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks_for(rows))
 
 
+def for_grouping(rows: DataFrame) -> DataFrame:
+    """Let one task read a table that fits it, so that grouping it needs no shuffle."""
+    return rows.coalesce(1) if fits_one_task(rows) else rows
+
+
 def has_small_inputs(rows: DataFrame) -> bool:
     """Whether every table that ``rows`` are made from fits one task.
 

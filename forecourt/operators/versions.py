@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, load_day
+from forecourt.operators.sizes import for_grouping
 from forecourt.operators.skew import with_group_figures
 
 
@@ -38,7 +39,8 @@ def value_history(rows: DataFrame, key: str, value: str) -> DataFrame:
 
     entry = F.struct(load_day().alias("since"), "value")
     return (
-        rows.groupBy(key, *DAY_COLUMNS)
+        for_grouping(rows)
+        .groupBy(key, *DAY_COLUMNS)
         .agg(F.max(value).alias("value"))
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(entry)).alias("loads"))

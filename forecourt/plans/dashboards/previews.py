@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.days import DAY_COLUMNS, Day, is_among, load_day
 from forecourt.functions.measures import or_zero
 from forecourt.operators.ranking import first_rows
+from forecourt.operators.sizes import for_grouping
 from forecourt.sources.day_table import DayTable
 
 PREVIEW_ROW_COUNT = 10
@@ -42,7 +43,8 @@ def latest_rows(rows: DataFrame, rule: str = "newest") -> DataFrame:
 
     The day is looked up first, so that the scan can skip the files of all other days.
     """
-    day = rows_per_day(rows).agg(_latest_day_rules()[rule]).first()[0]
+    days = for_grouping(rows.select(*DAY_COLUMNS)).distinct()
+    day = days.agg(_latest_day_rules()[rule]).first()[0]
     return rows.where(is_among([Day(*day)] if day else []))
 
 

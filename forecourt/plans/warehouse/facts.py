@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.days import DAY_COLUMNS, Days, days_in, is_after, load_day
+from forecourt.functions.days import DAY_COLUMNS, Days, is_after, load_day
 from forecourt.functions.measures import or_zero
 from forecourt.operators.joins import Dimension, JoinKind, star_join
+from forecourt.operators.sizes import for_grouping
 from forecourt.operators.versions import first_known, value_as_of, value_history
 from forecourt.sources.lake import LakeReader
 from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, Fact, Table
@@ -41,7 +42,8 @@ class Link(NamedTuple):
     def same_day_counts(self, loads: DataFrame, *columns: str) -> Dimension:
         """Like :meth:`same_day_rows`, with the rows equal in ``columns`` counted as one."""
         keys = [self.key, *DAY_COLUMNS]
-        return Dimension(loads.groupBy(*keys, *columns).agg(F.count("*").alias(self.role)), keys)
+        equal = for_grouping(loads).groupBy(*keys, *columns)
+        return Dimension(equal.agg(F.count("*").alias(self.role)), keys)
 
     def name_histories(self, loads: DataFrame) -> Dimension:
         """Each key's changes of name, in a column called after the role."""
@@ -74,11 +76,15 @@ def same_day_facts(lake: LakeReader, fact: Fact, days: Days = None) -> DataFrame
 
 
 def newest_facts(lake: LakeReader, fact: Fact) -> DataFrame:
-    """The same-day facts of the newest day that has any. That is nearly always the last load."""
-    facts = same_day_facts(lake, fact, days_in(lake.read(fact.source))[-1:])
-    if not facts.isEmpty():
-        return facts
-    return same_day_facts(lake, fact, days_in(with_copies(lake, fact))[-1:])
+    """The same-day facts of the newest day that has any. That is nearly always the last load.
+
+    The days are tried from the newest backwards, so those before the answer are never joined.
+    """
+    for day in reversed(lake.days(fact.source)):
+        facts = same_day_facts(lake, fact, [day])
+        if not facts.isEmpty():
+            return facts
+    return same_day_facts(lake, fact, [])
 
 
 def as_of_facts(lake: LakeReader, fact: Fact, days: Days = None) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.sketches import frequent_values
 from forecourt.operators.skew import HotKeys, with_group_figures
-from tests.support.plans import largest_task_share, skewed_rows
+from forecourt.sources.scratch import written
+from tests.support.plans import largest_task_share, setting, skewed_rows
 from tests.support.rows import tally, values
 
 
@@ -29,6 +30,21 @@ def test_a_hot_key_is_cut_up_both_within_one_file_and_among_exact_copies(spark):
         assert len(set(values(hot.spread(crowded), hot.salt))) >= 8
 
 
+@pytest.mark.usefixtures("large_plans")
+def test_exact_copies_within_one_file_are_spread_by_their_places(spark):
+    copies = written(skewed_rows(spark).select("key").coalesce(1))
+    hot = HotKeys.find(copies, ["key"])
+    assert len(set(values(hot.spread(copies), hot.salt))) >= 16
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_among_many_tasks_a_key_with_an_eighth_of_a_percent_is_cut(spark):
+    number = F.col("id")
+    rows = spark.range(0, 800_000, 1, 4).select(F.when(number % 800 > 0, number).alias("key"))
+    with setting(spark, "spark.sql.shuffle.partitions", "8000"):
+        assert list(HotKeys.find(rows, ["key"]).pieces.values()) == [128]
+
+
 def test_rows_that_fit_one_task_have_no_hot_key(spark):
     assert not HotKeys.find(skewed_rows(spark), ["key"])
 

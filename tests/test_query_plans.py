@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide how the jobs behave on large tables."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from forecourt.functions.days import Day
+from forecourt.functions.days import Day, is_among
+from forecourt.operators import skew
 from forecourt.plans.dashboards import queries as dashboards
 from forecourt.plans.inputs import Inputs
 from forecourt.plans.quality import queries as quality
@@ -14,7 +16,7 @@ from forecourt.plans.warehouse.audit import dropped_facts
 from forecourt.plans.warehouse.facts import as_of_facts
 from forecourt.sources.lake import LakeExport
 from forecourt.sources.tables import STAR_TABLES, TRANSACTION_FACT, TRANSACTIONS
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, setting
 from tests.support.rows import by_name
 
 pytestmark = pytest.mark.usefixtures("large_plans")
@@ -28,7 +30,7 @@ def stored(spark, awkward_export, tmp_path_factory):
 
 def columns_read(rows):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows))
-    return set(re.findall(r"(\w+):", ",".join(schemas)))
+    return set(re.findall(r"(\w+):", ",".join(schemas))) - {"_tmp_metadata_row_index"}
 
 
 def test_salting_does_not_keep_unused_columns_in_the_scan(spark, stored):
@@ -37,6 +39,26 @@ def test_salting_does_not_keep_unused_columns_in_the_scan(spark, stored):
     assert columns_read(leaders) == {"id", "customer_id", "model_id", "amount", "model_name"}
 
 
+def test_a_day_filter_after_the_salted_joins_reaches_all_three_scans(spark, stored):
+    facts = warehouse.transaction_warehouse(spark, Inputs(lake=stored))
+    plan = plan_of(facts.where(is_among([Day(2024, 2, 10)], TRANSACTION_FACT.day_columns)))
+    assert "_salt" in plan
+    assert len(re.findall(r"PartitionFilters: .*\(day#\d+ = 10\)", plan)) == 3
+
+
+def test_one_scan_finds_the_hot_keys_of_both_joins(spark, stored, monkeypatch):
+    sketch = Mock(wraps=skew.frequent_values)
+    monkeypatch.setattr(skew, "frequent_values", sketch)
+    dashboards.kpi_totals(spark, Inputs(lake=stored))
+    assert sketch.call_count == 1
+
+
+def test_chained_windows_scan_their_table_once(spark, awkward_export):
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = plan_of(quality.double_entered_transactions(spark, awkward_export))
+    assert len(re.findall(r"Location: .*src_transactions", plan)) == 1
+
+
 def test_counting_the_rows_of_each_day_reads_no_column(spark, stored):
     assert columns_read(dashboards.transactions_per_load_day(spark, Inputs(lake=stored))) == set()
 
