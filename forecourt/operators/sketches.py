@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A sketch that tracks m values overcounts by at most 2.625 / m of its rows, and may leave out a
@@ -26,15 +26,16 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     that, so there are at most ``2 / share`` of them. An estimate is off by no more than a quarter
     of ``share`` times the total.
     """
-    sizes = (F.lit(math.ceil(size / share)) for size in (REPORTED_VALUES, TRACKED_VALUES))
-    top = F.call_function("approx_top_k", F.col("value"), *sizes)
+    reported, tracked = (F.lit(math.ceil(n / share)) for n in (REPORTED_VALUES, TRACKED_VALUES))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
+    frequent = F.filter(top, lambda found: found["count"] >= 0.75 * share * F.col("total"))
     return (
         rows.select(value.alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
         .groupBy("group")
-        .agg(top.alias("top"), F.count("*").alias("rows"))
-        .withColumn("total", F.sum("rows").over(Window.partitionBy()))
-        .select(F.inline("top").alias("value", "estimate"), "total")
-        .groupBy("value")
-        .agg(F.sum("estimate").alias("estimate"), F.max("total").alias("total"))
-        .where(F.col("estimate") >= 0.75 * share * F.col("total"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total"))
+        .select(F.inline(frequent).alias("value", "estimate"), "total")
     )

@@ -41,9 +41,9 @@ class HotKeys:
         found: list[dict[int, int]] = [{} for _ in keys]
         if keys and not is_tiny(rows):
             places = shuffle_partitions(rows.sparkSession) * len(keys)
-            tagged = (F.expr(_hashed(key)) * len(keys) + n for n, key in enumerate(keys))
-            share = max(0.5 / places, LEAST_SHARE)
-            frequent = frequent_values(rows, F.explode(F.array(*tagged)), share)
+            tagged = [F.expr(_hashed(key)) * len(keys) + n for n, key in enumerate(keys)]
+            values = F.explode(F.array(*tagged)) if len(keys) > 1 else tagged[0]
+            frequent = frequent_values(rows, values, max(0.5 / places, LEAST_SHARE))
             for value, estimate, total in frequent.collect():
                 key, number = divmod(value, len(keys))
                 pieces = PIECES_PER_TASK * places * estimate / total
