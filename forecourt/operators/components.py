@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import Dimension, lookup, star_join
+from forecourt.operators.sizes import tasks_for
 from forecourt.sources.scratch import steps, written
 
 # Under one order, stars and other compact groups collapse within a few steps. A new order then
@@ -19,20 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes. In each step every node merges into the
     neighbour that comes first in a pseudo-random order, until no link is left. With each new order
     the graph is expected to shrink by a constant factor, whatever its shape, so even a chain needs
-    only a logarithmic number of steps.
+    only a logarithmic number of steps. The tasks and files of a step shrink with the graph.
     """
     with steps(links.sparkSession) as store:
         merges = []
-        links = store(_proper(links))
+        links = store(_proper(links).coalesce(tasks_for(links)))
         while not links.isEmpty():
-            merge = store(_first_neighbours(links, seed=len(merges) // STEPS_PER_ORDER))
+            tasks, seed = tasks_for(links), len(merges) // STEPS_PER_ORDER
+            merge = store(_first_neighbours(links, seed).coalesce(tasks))
             merges.append(merge)
             merged = star_join(
                 links,
                 Dimension(merge.toDF("a", "merged_a"), ["a"]),
                 Dimension(merge.toDF("b", "merged_b"), ["b"]),
             )
-            links = store(_proper(merged.select("merged_a", "merged_b").toDF("a", "b")))
+            contracted = merged.select("merged_a", "merged_b").toDF("a", "b")
+            links = store(_proper(contracted).coalesce(tasks))
 
         components = merges.pop() if merges else links.toDF("node", "component")
         for merge in reversed(merges):
