@@ -11,18 +11,19 @@ A *node* is the number of a different text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import or_zero
 from forecourt.llm.batches import text_udf
 from forecourt.llm.segments import BITMAPS, ENTRIES, OVERLAP, Similarity
+from forecourt.operators.frames import stacked
 from forecourt.operators.joins import Dimension, lookup, star_join
 from forecourt.operators.skew import with_group_figures
 from forecourt.sources.scratch import Store
 
-# A long list and its probes are joined in tiles of about this many nodes on either side.
-TILE = 256
+# The texts are dealt into tiles of about this many, and a long list is cut along them.
+TILE = 2048
 
 # Entries take several times the bytes of their text.
 ENTRY_PIECE_BYTES = 1 << 20
@@ -57,31 +58,45 @@ class PartitionIndex:
         Either text of a link finds the other, so only the one with the smaller number probes. Give
         large groups large numbers, and their members have next to nothing to do.
         """
-        members = self._postings.join(groups, "node")
-        tops = members.groupBy(*LIST).agg(F.min("group").alias("low"), F.max("group").alias("top"))
-        # A probe of one's own list is idle if all its members are of one group.
-        probers = self._store(
-            lookup(self._probes, tops, LIST)
+        tile = F.pmod(F.hash("node"), F.lit(1 + self._texts.count() // TILE)).alias("tile")
+        members = self._postings.join(groups, "node").select(*LIST, "node", "group", tile)
+        probers = self._store(self._probers(members, groups))
+        pieces = members.groupBy(*LIST, "tile").agg(
+            F.collect_list(F.struct("node", "group")).alias("members")
+        )
+        pieces = self._store(pieces.join(probers.select(*LIST).distinct(), LIST))
+        others = F.filter("members", lambda member: member["group"] > F.col("group"))["node"]
+        candidates = (
+            star_join(probers, Dimension(pieces, LIST, repeats=True))
+            .groupBy("node", "band", "tile")
+            .agg(F.array_distinct(F.flatten(F.collect_list(others))).alias("candidates"))
+        )
+        bitmaps_of = text_udf(self._similarity.bitmaps, BITMAPS)
+        bitmaps = self._store(self._texts.select("node", "size", F.inline(bitmaps_of("text"))))
+        # A tile's own bitmaps come first, and those of its probers then stream past them.
+        pairs = (
+            stacked([bitmaps.select("*", tile), candidates.join(bitmaps, ["node", "band"])])
+            .repartition("tile", "band")
+            .sortWithinPartitions("tile", "band", F.col("candidates").isNotNull(), "node")
+            .mapInArrow(self._similarity.plausible_pairs, "a bigint, b bigint")
+        )
+        return self._verified(pairs)
+
+    def _probers(self, members: DataFrame, groups: DataFrame) -> DataFrame:
+        """The probes of lists that hold a greater group than the prober's own."""
+        group, salts = F.col("group"), F.ceil(F.col("length") / TILE)
+        lists = members.groupBy(*LIST).agg(
+            F.min(group).alias("low"), F.max(group).alias("top"), F.count("*").alias("length")
+        )
+        lists = lists.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("length")
+        return (
+            self._probes.withColumn("salt", F.pmod(F.hash("node"), salts))
+            .join(lists, [*LIST, "salt"])
             .where(~F.col("is_own_list") | (F.col("low") < F.col("top")))
             .join(groups, "node")
-            .where(F.col("group") < F.col("top"))
-            .withColumn("tiles", F.ceil(F.col("length") / TILE).cast("int"))
-            .select(*LIST, "node", "band", "group", "tiles", _tile().alias("row"))
-        )
-        rows = self._store(probers.groupBy(*LIST, "tiles").agg(F.collect_set("row").alias("rows")))
-        bitmaps = self._store(self._bitmaps())
-
-        every_tile = F.sequence(F.lit(0), F.col("tiles") - 1)
-        left = probers.join(bitmaps, ["node", "band"]).withColumn("column", F.explode(every_tile))
-        right = (
-            lookup(self._postings.select(*LIST, "node", "band"), rows, LIST)
-            .join(bitmaps.join(groups, "node"), ["node", "band"])
-            .select("*", _tile().alias("column"), F.explode("rows").alias("row"))
+            .where(group < F.col("top"))
+            .select(*LIST, "node", "band", group)
         )
-        tile, side = [*LIST, "row", "column"], F.struct("node", "group", "size", "bitmap")
-        pairs = left.select(*tile, side.alias("a")).join(right.select(*tile, side.alias("b")), tile)
-        is_wanted = (F.col("a.group") < F.col("b.group")) & self._may_link(F.col("a"), F.col("b"))
-        return self._verified(pairs.where(is_wanted).select("a.node", "b.node").toDF("a", "b"))
 
     def _shared_entries(self) -> DataFrame:
         entries_of = text_udf(self._similarity.entries, ENTRIES, ENTRY_PIECE_BYTES)
@@ -100,19 +115,6 @@ class PartitionIndex:
         wholes, deletions = F.col("wholes"), F.col("deletions")
         return counted.where((wholes > 0) & (wholes + deletions > 1)).drop("oddity")
 
-    def _bitmaps(self) -> DataFrame:
-        bitmaps_of = text_udf(self._similarity.bitmaps, BITMAPS)
-        return self._texts.select("node", "size", F.inline(bitmaps_of("text")))
-
-    def _may_link(self, a: Column, b: Column) -> Column:
-        """Whether sizes and bitmaps leave room for a link, so that the texts are worth fetching."""
-        shared, total = self._similarity.threshold.as_integer_ratio()
-        flipped = F.zip_with(a["bitmap"], b["bitmap"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-        room = (a["size"] + b["size"]) * (total - shared)
-        sizes_allow = F.abs(a["size"] - b["size"]) * (total + shared) <= room
-        differences = F.aggregate(flipped, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
-        return sizes_allow & (differences * (total + shared) <= room)
-
     def _verified(self, pairs: DataFrame) -> DataFrame:
         shared, total = self._similarity.threshold.as_integer_ratio()
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -157,7 +159,3 @@ def _cheapest_probes(postings: DataFrame) -> DataFrame:
         .where(F.col("is_taken") & (F.col("length") > F.col("is_own_list").cast("int")))
         .select("node", "band", *LIST, "is_own_list", "length", "leader")
     )
-
-
-def _tile() -> Column:
-    return F.pmod(F.hash("node"), F.col("tiles"))

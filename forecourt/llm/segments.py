@@ -7,8 +7,10 @@ of about the same size form a *band*, and use the same segments.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +103,29 @@ class Similarity:
         bitmap = lists(words, bitmaps.view(np.int64))
         return lists(cut.band_counts, structs(band=cut.bands.astype(np.int32), bitmap=bitmap))
 
+    def plausible_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs ``a``, ``b`` of a ``node`` and a candidate that their bitmaps do not rule out.
+
+        Rows have a ``size`` and a ``bitmap``, and come by ``tile`` and ``band``: first the tile's
+        own nodes in order, then the nodes that have ``candidates`` among them.
+        """
+        shared, total = self.threshold.as_integer_ratio()
+        rows = (row for batch in batches for row in batch.to_pandas().itertuples())
+        runs = groupby(rows, lambda row: (row.tile, row.band, row.candidates is None))
+        for (_, _, is_tile), run in runs:
+            if is_tile:
+                own = [(row.node, row.size, row.bitmap) for row in run]
+                nodes, sizes, bitmaps = map(np.array, zip(*own))
+                continue
+            for row in run:
+                at = np.searchsorted(nodes, row.candidates)
+                flipped = np.bitwise_count((bitmaps[at] ^ row.bitmap).view(np.uint64)).sum(axis=1)
+                differences = np.maximum(flipped.astype(np.int64), np.abs(sizes[at] - row.size))
+                room = (sizes[at] + row.size) * (total - shared) // (total + shared)
+                near = at[differences <= room]
+                if len(near):
+                    yield pa.record_batch({"a": np.full(len(near), row.node), "b": nodes[near]})
+
     def overlaps(self, left: pa.Array, right: pa.Array) -> pa.Array:
         """The sizes of each pair's intersection and union, from the words and not from hashes."""
         pairs = len(left)
