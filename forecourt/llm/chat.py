@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,12 +59,18 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_start)), ""), read)
 
     def learned_texts(self, formatted: Column, loss_spans: Column) -> Column:
-        """The texts under the loss mask, as their authors wrote them."""
+        """The texts under the loss mask, as their authors wrote them.
 
-        def read(span: Column) -> Column:
-            return self.unescape(F.substring(formatted, span["start"] + 1, span["length"]))
+        They are cut from UTF-32, where a span is found without counting from the start. Each is
+        decoded along with the character before it, which protects a leading byte order mark.
+        """
 
-        return F.transform(loss_spans, read)
+        def read(wide: Column, span: Column) -> Column:
+            piece = F.substring(wide, 4 * span["start"] - 3, 4 * span["length"] + 4)
+            return self.unescape(F.substr(F.decode(piece, "UTF-32"), F.lit(2)))
+
+        encoded = F.array(F.encode(formatted, "UTF-32"))
+        return F.transform(encoded, lambda wide: F.transform(loss_spans, partial(read, wide)))[0]
 
     def _openers(self) -> str:
         """A pattern for the first character of a control string, however often it is escaped."""

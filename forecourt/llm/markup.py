@@ -72,6 +72,7 @@ class _Element:
     parent: _Element | None
     path: str = ROOT
     is_silent: bool = False
+    is_article_header: bool = False
     is_link: bool = False
     is_suspect: bool = False
     is_dropped: bool = False
@@ -88,8 +89,9 @@ class Page:
     """``blocks`` of (container path, text) in page order, and the ``best_path`` by their scores.
 
     Broken markup is read much as browsers do, and an element that is never closed ends with the
-    page. Blocks in furniture are left out. Furniture that is known only by its class, or is a form,
-    counts as layout instead if it holds the title or the main element and most of the page's text.
+    page. Blocks in furniture are left out, but for the title in an article's own header. Furniture
+    that is known only by its class, or is a form, counts as layout instead if it holds the title or
+    the main element and most of the page's text.
     """
 
     def __init__(self, html: str):
@@ -142,11 +144,17 @@ class Page:
         self._top = element = _Element(tag, parent, parent.path)
         self._elements.append(element)
         self._open[tag] += 1
-        element.is_silent = parent.is_silent or tag in FURNITURE
-        if element.is_silent:
+        if parent.is_silent and not (parent.is_article_header and tag == "h1"):
+            element.is_silent = True
             return
         names, is_marked, is_hidden = _read_attributes(attributes)
-        element.is_silent = is_hidden or (is_marked and tag not in BLOCKS)
+        element.is_article_header = parent.tag == "article" and f"{tag}{names}".endswith("header")
+        element.is_silent = (
+            is_hidden
+            or element.is_article_header
+            or tag in FURNITURE
+            or (is_marked and tag not in BLOCKS)
+        )
         element.is_suspect = tag in BLOCKS and (is_marked or tag == "form")
         element.is_link, element.links = parent.is_link or tag == "a", int(tag == "a")
         element.has_title = element.holds_article = tag in ("h1", "main")

@@ -35,6 +35,7 @@ def post(number, article_words, thread_words, box="story"):
         ('<title>t</title><script>x="</p>"</script><STYLE>p{}</STYLE><!-- <p>c --><p>a', "a"),
         ('<p title="x>y">1 < 2<img src=a/><p><b>open<p>cut<a href="', "1 < 2\nopen\ncut"),
         ("<header>h</header><article><h1>T</h1><div>a</div></article><footer>f", "T\na"),
+        ("<header><h1>site</h1></header><article><header><h1>T</h1>by</header><p>a", "T\na"),
         ("<article>a<aside>s</aside><form>f</form><div class='top-ad'>x</div>b</article>", "a\nb"),
         ("<main><p>a <span class=share>x</span>b<p hidden>x<p><button>x</button>c", "a b\nc"),
         ("<article>a</article><div id=comments><article>much longer talk</article></div>", "a"),
