@@ -19,16 +19,18 @@ def recorded_schema(root: Location) -> StructType | None:
     return newest and StructType.fromJson(newest.read_json())
 
 
-def admit_layout(root: Location, arriving: StructType) -> None:
+def admit_layout(root: Location, declared: StructType, arriving: StructType) -> None:
     """Record a schema under which the table's files and rows like ``arriving`` can all be read.
 
     Raises :class:`SchemaMismatch`, and records nothing, if a type has changed in a way that could
-    lose values.
+    lose values. A table without any file starts from its ``declared`` columns.
     """
-    recorded = recorded_schema(root)
-    stored = recorded or StructType()
-    if recorded is None and next(root.children(), None):
+    stored = recorded = recorded_schema(root)
+    if stored is None and next(root.children(), None):
         stored = root.spark.read.option("mergeSchema", True).parquet(root.path).schema
+    elif stored is None:
+        present = {field.name.lower(): field for field in arriving}
+        stored = StructType([present.get(field.name, field) for field in declared])
     combined = combined_schema(stored, arriving)
     if combined != recorded:
         versions = root / "_schemas"
