@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import datetime
-import operator
 import re
 from collections.abc import Collection, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.sizes import for_grouping
 
 DAY_COLUMNS = ("year", "month", "day")
+LOAD_DAY_SQL = f"struct({', '.join(DAY_COLUMNS)})"
 WEEK_DAYS = 7
 
 
@@ -53,10 +52,14 @@ def load_day() -> Column:
 
 def is_among(days: Collection[Day], columns: Sequence[str] = DAY_COLUMNS) -> Column:
     """Whether a row belongs to one of ``days``, in a form that Spark pushes down to the scan."""
-    tests = [F.col(name).isin({day[part] for day in days}) for part, name in enumerate(columns)]
+    if not days:
+        return F.lit(False)
+    numbers = (", ".join(map(str, sorted(set(part)))) for part in zip(*days))
+    tests = [f"{name} IN ({listed})" for name, listed in zip(columns, numbers)]
     if len(days) > 1:
-        tests.append(F.concat_ws("/", *columns).isin(["/".join(map(str, day)) for day in days]))
-    return reduce(operator.and_, tests)
+        listed = ", ".join(f"'{year}/{month}/{day}'" for year, month, day in days)
+        tests.append(f"concat_ws('/', {', '.join(columns)}) IN ({listed})")
+    return F.expr(" AND ".join(tests))
 
 
 def is_after(day: Day, columns: Sequence[str] = DAY_COLUMNS) -> Column:

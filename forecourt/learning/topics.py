@@ -19,7 +19,7 @@ from forecourt.sources.scratch import written
 LABEL_TERMS = 6
 HIGHEST_LOW_RATING = 2
 
-# A term's neighbours are the next so many, so a long review costs no more per term than a short one.
+# A term's neighbours are the next so many, so the work on a review follows its length.
 REACH = 4
 
 # Terms form a topic if they meet this much more often than by chance.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import Dimension, lookup, star_join
+from forecourt.operators.sizes import for_grouping
 from forecourt.sources.scratch import steps, written
 
 
@@ -25,7 +26,7 @@ def communities(ties: DataFrame, least_lift: float) -> DataFrame:
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     with steps(ties.sparkSession) as store:
-        ties = store(_summed(ties.select(F.inline(both_ways), "weight")))
+        ties = for_grouping(store(_summed(ties.select(F.inline(both_ways), "weight"))))
         total, count = ties.agg(F.sum("weight"), F.count("*")).first()
         strengths = store(_strengths(ties))
         members = strengths.select("node", "strength", F.col("node").alias("a"))
@@ -34,7 +35,7 @@ def communities(ties: DataFrame, least_lift: float) -> DataFrame:
             if moves.isEmpty():
                 break
             members = store(_relabelled(members, moves, "a"))
-            ties = store(_summed(_relabelled(ties, moves, "a", "b")))
+            ties = for_grouping(store(_summed(_relabelled(ties, moves, "a", "b"))))
             strengths = store(_strengths(ties))
         cohesions = strengths.select(F.col("node").alias("a"), "cohesion")
         return written(lookup(members, cohesions, ["a"]).withColumnRenamed("a", "community"))
@@ -52,7 +53,7 @@ def _strengths(ties: DataFrame) -> DataFrame:
 
 
 def _moves(ties: DataFrame, strengths: DataFrame, rate: float, least_evidence: float) -> DataFrame:
-    """The communities that join another. Evidence is the log-likelihood ratio of a Poisson count."""
+    """The communities that join another. Evidence is a Poisson count's log-likelihood ratio."""
     ends = [Dimension(strengths.drop("cohesion").toDF(end, f"of_{end}"), [end]) for end in "ab"]
     weight, needed = F.col("weight"), rate * (F.col("of_a") * F.col("of_b"))
     evidence = weight * F.log(weight / needed) - (weight - needed)

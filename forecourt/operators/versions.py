@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.days import DAY_COLUMNS, load_day
+from forecourt.functions.days import DAY_COLUMNS, LOAD_DAY_SQL, load_day
 from forecourt.operators.sizes import for_grouping
 from forecourt.operators.skew import with_group_figures
 
@@ -32,19 +32,15 @@ def value_history(rows: DataFrame, key: str, value: str) -> DataFrame:
     A day counts with its greatest value, so a history has at most one entry per load day. Facts
     can then be matched as of any day by an equi-join on the key, with no range join.
     """
-    loads = F.col("loads")
-
-    def is_change(load: Column, index: Column) -> Column:
-        return (index == 0) | ~load["value"].eqNullSafe(F.get(loads, index - 1)["value"])
-
-    entry = F.struct(load_day().alias("since"), "value")
+    loads = f"sort_array(collect_list(struct({LOAD_DAY_SQL} AS since, value))) AS loads"
+    changes = "filter(loads, (load, n) -> n = 0 OR NOT load.value <=> get(loads, n - 1).value)"
     return (
         for_grouping(rows)
         .groupBy(key, *DAY_COLUMNS)
-        .agg(F.max(value).alias("value"))
+        .agg(F.expr(f"max({value}) AS value"))
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(entry)).alias("loads"))
-        .select(key, F.filter(loads, is_change).alias("history"))
+        .agg(F.expr(loads))
+        .selectExpr(key, f"{changes} AS history")
     )
 
 
@@ -53,9 +49,9 @@ def first_known(history: Column) -> Column:
     return F.get(history, 0)["since"]
 
 
-def value_as_of(history: Column, day: Column) -> Column:
-    """The value that a history gives for ``day``; null before it starts."""
-    newest = F.try_element_at(history, F.lit(-1))
-    earlier = F.try_element_at(F.filter(history, lambda change: change["since"] <= day), F.lit(-1))
+def value_as_of(history: str, day: str = LOAD_DAY_SQL) -> Column:
+    """The value that the column ``history`` gives for ``day``; null before it starts."""
+    newest = f"try_element_at({history}, -1)"
+    earlier = f"try_element_at(filter({history}, change -> change.since <= {day}), -1)"
     # Most rows come after the last change, and are spared the search.
-    return F.when(newest["since"] <= day, newest).otherwise(earlier)["value"]
+    return F.expr(f"if({newest}.since <= {day}, {newest}, {earlier}).value")

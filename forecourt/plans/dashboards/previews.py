@@ -45,7 +45,7 @@ def latest_rows(rows: DataFrame, rule: str = "newest") -> DataFrame:
     """
     days = for_grouping(rows.select(*DAY_COLUMNS)).distinct()
     day = days.agg(_latest_day_rules()[rule]).first()[0]
-    return rows.where(is_among([Day(*day)] if day else []))
+    return rows.where(is_among([Day(*day)] if day and day.year is not None else []))
 
 
 def latest_days(rows: DataFrame) -> DataFrame:

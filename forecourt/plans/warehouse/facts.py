@@ -33,7 +33,7 @@ class Link(NamedTuple):
     def loads(self, lake: LakeReader, days: Days = None) -> DataFrame:
         """Key, name and load day of the dimension's lake rows."""
         rows = lake.read(self.table, days)
-        return rows.select(F.col("id").alias(self.key), self.name, *DAY_COLUMNS)
+        return rows.selectExpr(f"id AS {self.key}", self.name, *DAY_COLUMNS)
 
     def same_day_rows(self, loads: DataFrame) -> Dimension:
         """Every row of ``loads``, to be matched with the facts of its own load day."""
@@ -52,11 +52,10 @@ class Link(NamedTuple):
 
     def names_as_of(self, loads: DataFrame) -> Dimension:
         """The name known on a fact's own load day; a fact that came before its key drops."""
-        history, day = F.col(self.role), load_day()
 
         def name(rows: DataFrame) -> DataFrame:
-            known = rows.where(first_known(history) <= day)
-            return known.withColumn(self.name, value_as_of(history, day)).drop(self.role)
+            known = rows.where(first_known(F.col(self.role)) <= load_day())
+            return known.withColumn(self.name, value_as_of(self.role)).drop(self.role)
 
         return self.name_histories(loads)._replace(then=name)
 

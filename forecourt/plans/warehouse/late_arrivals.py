@@ -26,7 +26,7 @@ def with_ready_day(rows: DataFrame, lake: LakeReader) -> DataFrame:
     joined = star_join(rows, *histories, how="left")
     customer, model = (first_known(F.col(link.role)) for link in LINKS)
     last = F.greatest(load_day(), customer, model)
-    names = {link.name: value_as_of(F.col(link.role), F.col("ready")) for link in LINKS}
+    names = {link.name: value_as_of(link.role, "ready") for link in LINKS}
     return (
         joined.withColumn("ready", F.when(customer.isNotNull() & model.isNotNull(), last))
         .withColumns(names)

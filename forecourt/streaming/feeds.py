@@ -53,8 +53,8 @@ def feed_lake(
 def ids_near(held: DataFrame, batch: DataFrame) -> DataFrame:
     """The ids of ``held`` that lie close to one in ``batch``, which must not be empty.
 
-    One very old id in the batch adds only its own surroundings, not all the history since. Parquet's
-    statistics skip the other files, and ``held`` is not shuffled.
+    One very old id in the batch adds only its own surroundings, not all the history since.
+    Parquet's statistics skip the other files, and ``held`` is not shuffled.
     """
     least, greatest = batch.agg(F.min("id"), F.max("id")).first()
     width = 1 + (greatest - least) // ID_SLOTS
