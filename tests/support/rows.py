@@ -40,7 +40,7 @@ def _rounded(value):
 def run_sql(export, sql):
     """Run DuckDB SQL over the tables of an export, and return the cursor."""
     connection = duckdb.connect()
-    for path in (*Path(export).glob("src_*"), *Path(export).glob("lake_*")):
+    for path in Path(export).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection.execute(sql)
