@@ -11,8 +11,8 @@ AXES = 64
 VERTICES = 2 * AXES
 BUCKETS = VERTICES**2
 
-# Three rounds of random signs and a Hadamard transform are as good as a random rotation.
-ROUNDS = 3
+# Three passes of random signs and a Hadamard transform are as good as a random rotation.
+PASSES = 3
 
 # The rotations of this many components fit into the processor's cache.
 COMPONENTS_AT_ONCE = 2**16
@@ -32,7 +32,7 @@ class PolytopeIndex:
         chance = np.random.default_rng(seed)
         width = max(AXES, 1 << (vectors.shape[1] - 1).bit_length())
         self._vectors, self._tables = vectors, tables
-        self._signs = chance.choice(np.float32([-1, 1]), (ROUNDS, width, 1, 2 * tables))
+        self._signs = chance.choice(np.float32([-1, 1]), (PASSES, width, 1, 2 * tables))
         norms = np.linalg.norm(vectors, axis=1)
         self._norm_range = norms.min(), norms.max()
 

@@ -87,7 +87,8 @@ def _lines(documents: DataFrame, owner: Column, text_column: str) -> DataFrame:
     split = documents.select(owner.alias("owner"), F.split(text_column, "\n").alias("lines"))
     lines = split.select("owner", F.posexplode_outer("lines").alias("place", "line"))
     hashed = lines.withColumn("line", F.xxhash64(F.btrim("line", F.lit(WHITE_SPACE))))
-    return hashed.where(~F.col("line").isin(F.xxhash64(F.lit("")), F.xxhash64(F.lit(None))))
+    blank, missing = F.xxhash64(F.lit("")), F.xxhash64(F.lit(None))
+    return hashed.where(~F.col("line").isin(blank, missing))
 
 
 def _without(lines: Column, places: Column) -> Column:

@@ -9,15 +9,9 @@ from hypothesis import strategies as st
 from forecourt.llm import queries, sql
 from forecourt.llm.decontamination import decontaminate, longest_leaks, with_benchmark_matches
 from forecourt.llm.suffix_array import SuffixArray
-from tests.llm.support import (
-    assert_clashing_columns_stay,
-    assert_matches_sql,
-    documents,
-    prose,
-    with_clashing_columns,
-)
+from tests.llm.support import assert_clashing_columns_stay, documents, prose, with_clashing_columns
 from tests.support.plans import plan_of
-from tests.support.rows import frame, tally
+from tests.support.rows import assert_matches_sql, frame, tally
 
 BENCHMARK = "item_id bigint, text string"
 ITEM = " ".join(prose(14, seed=1))

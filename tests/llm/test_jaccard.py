@@ -67,7 +67,8 @@ def test_sets_just_at_the_threshold_pass_the_screen_and_meet_whatever_steps_are_
     words = [f"{shared}-{n}" for n in range(shared + apart)]
     cut = int(split * apart)
     texts = pa.array([" ".join(words[: shared + cut]), " ".join(words[cut:])])
-    profiles, entries = similarity.profiles(texts).to_pylist(), similarity.entries(texts).to_pylist()
+    profiles = similarity.profiles(texts).to_pylist()
+    entries = similarity.entries(texts).to_pylist()
 
     for own, other in ((0, 1), (1, 0)):
         keys = {key for screen in profiles[other]["screens"] for key in screen["keys"]}

@@ -5,12 +5,11 @@ from forecourt.llm.columns import url_host
 from forecourt.llm.lines import boilerplate_lines, remove_boilerplate
 from tests.llm.support import (
     assert_clashing_columns_stay,
-    assert_matches_sql,
     assert_native,
     documents,
     with_clashing_columns,
 )
-from tests.support.rows import tally
+from tests.support.rows import assert_matches_sql, tally
 
 
 @pytest.mark.usefixtures("either_plans")

@@ -27,7 +27,8 @@ def spam(words, seed):
 def examples(spark):
     texts = [(n, (spam, good)[n % 2](40, n)) for n in range(60)] + [(60, None), (60, None)]
     labels = [(n, n % 2) for n in range(60)] + [(60, 1), (1, 1), (3, None), (5, 7), (None, 0)]
-    return tuple(map(with_clashing_columns, (documents(spark, texts), frame(spark, LABELS, labels))))
+    tables = documents(spark, texts), frame(spark, LABELS, labels)
+    return tuple(map(with_clashing_columns, tables))
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,8 @@ def classifier(examples):
 
 
 def scores(spark, classifier, texts):
-    return [row[0] for row in documents(spark, enumerate(texts)).select(classifier.score()).collect()]
+    scored = documents(spark, enumerate(texts)).select(classifier.score())
+    return [row[0] for row in scored.collect()]
 
 
 @pytest.mark.parametrize("size", [0, 3, 127, 128, 129, 253, 254, 1000])

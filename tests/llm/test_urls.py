@@ -6,13 +6,8 @@ import pytest
 
 from forecourt.llm import queries, sql
 from forecourt.llm.urls import allowed, with_verdicts
-from tests.llm.support import (
-    assert_clashing_columns_stay,
-    assert_matches_sql,
-    assert_native,
-    with_clashing_columns,
-)
-from tests.support.rows import frame, tally
+from tests.llm.support import assert_clashing_columns_stay, assert_native, with_clashing_columns
+from tests.support.rows import assert_matches_sql, frame, tally
 
 RULES = "host string, path string, verdict string"
 
