@@ -55,7 +55,7 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, **options
     matches = F.col(name)["matches"]
     columns = {
         "n_words": F.col(name)["n_words"],
-        "matches": F.sort_array(matches),
+        "matches": F.sort_array(F.array_distinct(matches)),
         "n_hit": _covered_words(F.sort_array(matches)),
         "item_ids": F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))),
     }
@@ -121,7 +121,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array,
 
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     rows, size = [], 0
-    for row in items.distinct().withColumn("bytes", F.octet_length("text")).toLocalIterator():
+    for row in items.withColumn("bytes", F.octet_length("text")).toLocalIterator():
         if rows and size + row.bytes > block_bytes:
             yield block(rows)
             rows, size = [], 0
