@@ -24,8 +24,13 @@ MIN_VOTES = 3
 MIN_SHARE = 0.2
 
 BLOCK = pa.struct([("path", pa.string()), ("text", pa.string())])
-READING = pa.struct([("best_path", pa.string()), ("blocks", pa.list_(BLOCK))])
-READING_TYPE = "struct<best_path: string, blocks: array<struct<path: string, text: string>>>"
+READING = pa.struct(
+    {"best_path": pa.string(), "containers": pa.list_(pa.string()), "blocks": pa.list_(BLOCK)}
+)
+READING_TYPE = (
+    "struct<best_path: string, containers: array<string>, "
+    "blocks: array<struct<path: string, text: string>>>"
+)
 
 
 def with_main_text(
@@ -47,18 +52,18 @@ def with_main_text(
     name = spare_name("_reading", pages)
     blocks, chosen = F.col(name)["blocks"], F.col("content_path")
 
-    def has_text(path: Column) -> Column:
-        return F.exists(blocks, lambda block: block["path"].startswith(path))
+    def text_under(block: Column, path: Column) -> Column:
+        return F.when(block["path"].startswith(path), block["text"])
 
     def content_path(host: Column) -> dict[str, Column]:
-        agreed = F.get(F.filter(host["paths"], has_text), 0)
+        agreed = F.get(F.array_intersect(host["paths"], F.col(name)["containers"]), 0)
         return {"content_path": F.coalesce(agreed, F.col(name)["best_path"])}
 
     read = pages.withColumn(name, text_udf(_readings, READING_TYPE)(html_column))
     hosts = paths.select(F.col("host").alias("key"), "paths")
     placed = with_results(read, url_host(url_column), hosts, content_path, shared_keys=True)
-    article = F.filter(blocks, lambda block: block["path"].startswith(chosen))
-    return placed.withColumn("text", or_empty(F.array_join(article["text"], "\n"))).drop(name)
+    article = F.zip_with(blocks, F.array_repeat(chosen, F.size(blocks)), text_under)
+    return placed.withColumn("text", or_empty(F.array_join(article, "\n"))).drop(name)
 
 
 def winning_paths(
@@ -94,4 +99,10 @@ def _best_paths(htmls: pa.Array) -> pa.Array:
 
 def _readings(htmls: pa.Array) -> pa.Array:
     pages = map(Page, htmls.to_pylist())
-    return pa.array([(page.best_path, page.blocks) for page in pages], READING)
+    return pa.array([(page.best_path, _containers(page), page.blocks) for page in pages], READING)
+
+
+def _containers(page: Page) -> list[str]:
+    """The paths under which a page has any text."""
+    paths = {path for path, _ in page.blocks}
+    return sorted({path[: end + 1] for path in paths for end, at in enumerate(path) if at == "/"})

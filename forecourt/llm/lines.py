@@ -47,10 +47,8 @@ def remove_boilerplate(
 
     def columns(removal: Column) -> dict[str, Column]:
         places, lines = removal["places"], F.split(text, "\n")
-        # Going through a one-element array has the text split once, not once for each line.
-        cleaned = F.transform(F.array(lines), lambda split: _without(split, places))[0]
         return {
-            text_column: F.when(places.isNull(), text).otherwise(cleaned),
+            text_column: F.when(places.isNull(), text).otherwise(_without(lines, places)),
             "n_lines": or_zero(F.array_size(lines)),
             "n_removed": or_zero(F.array_size(places)),
         }
@@ -92,5 +90,8 @@ def _lines(documents: DataFrame, owner: Column, text_column: str) -> DataFrame:
 
 
 def _without(lines: Column, places: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
-    return F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")
+    """The lines at all other places, joined. Zipping two maps takes linear time."""
+    numbered = F.map_from_arrays(F.sequence(F.lit(0), F.size(lines) - 1), lines)
+    removed = F.map_from_arrays(places, places)
+    kept = F.map_zip_with(numbered, removed, lambda _, line, place: F.when(place.isNull(), line))
+    return F.array_join(F.map_values(kept), "\n")

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import queries
+from forecourt.llm.batches import text_udf
 from forecourt.llm.extraction import winning_paths, with_main_text
 from forecourt.llm.markup import Page
 from tests.llm.support import assert_clashing_columns_stay, prose, with_clashing_columns
@@ -79,6 +80,12 @@ def test_odd_rows(spark):
     assert tally(row[:3] for row in found) == tally(expected)
 
 
+def test_a_python_filter_can_follow_without_a_table_in_between(spark):
+    extracted = with_main_text(frame(spark, PAGES, [(None, "<p>one"), (None, "<nav>two")]))
+    kept = extracted.where(text_udf(lambda texts: texts, "string")("text") != "")
+    assert kept.select("text").collect() == [("one",)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert with_main_text(frame(spark, PAGES, [])).count() == 0
 

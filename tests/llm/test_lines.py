@@ -1,6 +1,7 @@
 import pytest
 
 from forecourt.llm import queries, sql
+from forecourt.llm.batches import text_udf
 from forecourt.llm.columns import url_host
 from forecourt.llm.lines import boilerplate_lines, remove_boilerplate
 from tests.llm.support import (
@@ -44,6 +45,12 @@ def test_only_widespread_lines_go_among_odd_rows(spark):
     assert tally(found) == tally(case[1:] for case in cases)
 
 
+def test_a_python_filter_can_follow_without_a_table_in_between(spark):
+    cleaned = remove_boilerplate(documents(spark, [(1, "all\none", "a"), (2, "all", "b")]), 2)
+    kept = cleaned.where(text_udf(lambda texts: texts, "string")("text") != "")
+    assert kept.select("text").collect() == [("one",)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(documents(spark, [])).count() == 0
 
