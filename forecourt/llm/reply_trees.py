@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import or_zero
+from forecourt.operators.frames import stacked
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import first_rows
+from forecourt.operators.sizes import fits_one_task
 from forecourt.sources.scratch import Store, steps, written
 
+MESSAGE_KEY = ("conv_id", "message_id")
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that answer the row before.
@@ -42,52 +46,50 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     id_type = messages.schema["message_id"].dataType
     parent = F.when(F.col("parent_id").isNotNull(), _node(F.col("parent_id").cast(id_type)))
-    nodes = messages.select(
-        _node(F.col("message_id")).alias("node"),
-        parent.alias("up"),
-        or_zero(F.col("score").cast("double")).alias("score"),
-        "role",
-        "text",
-    )
+    score = or_zero(F.col("score").cast("double"))
+    link = F.struct(parent.alias("up"), score.alias("score")).alias("link")
     with steps(messages.sparkSession) as store:
-        links = _once_each(nodes, "up", "score").withColumn("length", F.lit(1).cast("long"))
-        tables = _climb(store(links), store)
-        leaves = _best_leaves(tables[-1], tables[0], branches)
+        least = messages.groupBy(*MESSAGE_KEY).agg(F.min(link).alias("link"))
+        links = least.select(_node(F.col("message_id")).alias("node"), "link.*")
+        tables = _climb(store(links.withColumn("length", F.lit(1).cast("long"))), store)
+        leaves = _best_leaves(_arrived(tables), tables[0], branches)
         paths = written(_paths_above(leaves, tables[:-1]))
-    contents = _once_each(nodes, "up", "score", "role", "text")
-    return paths.join(contents, "node").select(
-        "node.conv_id", "branch", "branch_score", "position", "node.message_id", "role", "text"
-    )
+    return _with_texts(paths, messages, F.struct(link, "role", "text"))
 
 
 def _node(message_id: Column) -> Column:
     return F.struct(F.col("conv_id").alias("conv_id"), message_id.alias("message_id"))
 
 
-def _once_each(nodes: DataFrame, *columns: str) -> DataFrame:
-    least = nodes.groupBy("node").agg(F.min(F.struct(*columns)).alias("least"))
-    return least.select("node", "least.*")
+def _climbing(table: DataFrame) -> DataFrame:
+    return table.where(F.col("up").isNotNull())
+
+
+def _arrived(tables: list[DataFrame]) -> DataFrame:
+    return stacked(tables).where(F.col("up").isNull())
 
 
 def _climb(links: DataFrame, store: Store) -> list[DataFrame]:
-    """Table k has for each node the ancestor ``up`` 2**k above it, or null beyond the root.
+    """Table k has the ancestor ``up`` 2**k above a node, or null beyond the root.
 
-    ``length`` and ``score`` sum up the way from the node to just below that ancestor. In a tree
-    some node passes its root in every step, so a step that changes no count leaves only cycles.
+    ``length`` and ``score`` sum up the way from the node to just below that ancestor. A node that
+    has passed its root is in no later table, so the tables shrink to the deep threads. In a tree
+    some node does so in every step, so a step that changes no count leaves only cycles.
     """
-    is_climbing = F.col("up").isNotNull()
     tables, before = [links], None
-    while (climbing := links.where(is_climbing).count()) not in (0, before):
-        ancestors = links.select(
+    while (count := (climbing := _climbing(tables[-1])).count()) not in (0, before):
+        ancestors = stacked([climbing, _arrived(tables)]).select(
             F.col("node").alias("up"), F.struct("up", "score", "length").alias("above")
         )
-        doubled = lookup(links.where(is_climbing), ancestors, ["up"], "left").select(
+        if fits_one_task(climbing):
+            ancestors = ancestors.join(F.broadcast(climbing.select("up")), "up", "left_semi")
+        doubled = lookup(climbing, ancestors, ["up"], "left").select(
             "node",
             "above.up",
             *((F.col(name) + or_zero(f"above.{name}")).alias(name) for name in ("score", "length")),
         )
-        links, before = store(doubled.unionByName(links.where(~is_climbing))), climbing
-        tables.append(links)
+        tables.append(store(doubled))
+        before = count
     return tables
 
 
@@ -112,7 +114,24 @@ def _paths_above(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
         stays = F.struct("node", position)
         rises = F.struct(F.col("up").alias("node"), (position - 2**power).alias("position"))
         reached = F.when(position >= 2**power, F.array(stays, rises)).otherwise(F.array(stays))
-        paths = paths.join(jump.select("node", "up"), "node").select(
+        paths = paths.join(_climbing(jump).select("node", "up"), "node", "left").select(
             "branch", "branch_score", F.inline(reached)
         )
     return paths
+
+
+def _with_texts(paths: DataFrame, messages: DataFrame, content: Column) -> DataFrame:
+    """``paths`` with the role and the text of the least ``content`` of each of their messages.
+
+    One grouping by message both drops the repeats and meets the paths. Messages that are already
+    partitioned by conversation, like those of :func:`as_reply_chains`, stay where they are for it,
+    since the paths are partitioned alike. All others are spread by message.
+    """
+    place = F.struct("branch", "branch_score", "position").alias("place")
+    places = paths.select("node.*", place).repartition("conv_id")
+    return (
+        stacked([messages.select(*MESSAGE_KEY, content.alias("content")), places])
+        .groupBy(*MESSAGE_KEY)
+        .agg(F.min("content").alias("content"), F.collect_list("place").alias("places"))
+        .select("conv_id", F.inline("places"), "message_id", "content.role", "content.text")
+    )

@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.chat import ChatTemplate, format_conversations
 from forecourt.llm.reply_trees import as_reply_chains, best_branches
 from tests.llm.support import assert_native, with_clashing_columns
+from tests.support.plans import largest_task_share, plan_of, skewed_rows
 from tests.support.rows import frame
 
 MESSAGES = "conv_id bigint, message_id int, parent_id int, role string, text string, score double"
@@ -100,3 +102,20 @@ def test_odd_turns_all_come_back(spark):
 
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(as_reply_chains(frame(spark, TURNS, []))).count() == 0
+
+
+@pytest.mark.usefixtures("either_plans")
+def test_the_texts_of_numbered_turns_are_shuffled_once(spark):
+    rows = [(conv_id, turn, "user", "hello") for conv_id in range(3) for turn in range(3)]
+    plan = plan_of(format_conversations(as_reply_chains(frame(spark, TURNS, rows))))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(shuffled) == 2
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
+def test_a_conversation_with_a_third_of_all_messages_is_spread_over_the_tasks(spark):
+    messages = skewed_rows(spark).selectExpr(
+        "key AS conv_id", "id AS message_id", "0 AS parent_id", "'user' AS role", "'hi' AS text"
+    )
+    replies = messages.where("message_id > 0").withColumn("score", F.lit(1.0))
+    assert largest_task_share(best_branches(replies, branches=6000)) < 0.2
