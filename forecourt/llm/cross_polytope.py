@@ -65,8 +65,7 @@ class PolytopeIndex:
         There are ``least`` of them or more, unless the shard is smaller, and the shard's ``sure``
         nearest rows are each among them with the index's recall.
         """
-        rotated = self.rotated(query[None])[:, 0]
-        ranked = np.argsort(np.concatenate([-rotated, rotated]), axis=0, kind="stable")
+        ranked = _ranked_vertices(self.rotated(query[None])[:, 0])
         is_seen = np.zeros(len(self._vectors), bool)
         rows, distances = np.empty(0, np.intp), np.empty(0)
         done, needed = 0, BUCKETS
@@ -76,10 +75,11 @@ class PolytopeIndex:
             buckets = self._buckets(first, second).ravel()
             starts = self._bounds[buckets]
             found = self._members[ranges(starts, self._bounds[buckets + 1] - starts)]
-            new = np.unique(found[~is_seen[found]])
-            is_seen[new] = True
+            was_seen = is_seen.copy()
+            is_seen[found] = True
+            new = np.flatnonzero(is_seen ^ was_seen)
             rows = np.append(rows, new)
-            distances = np.append(distances, np.linalg.norm(self._vectors[new] - query, axis=1))
+            distances = np.append(distances, lengths(self._vectors.take(new, axis=0) - query))
             done = probes.stop
             if len(rows) >= least:
                 cosine = self._least_cosine(query, np.partition(distances, sure - 1)[sure - 1])
@@ -110,13 +110,26 @@ def hadamard(points: np.ndarray) -> np.ndarray:
     return source.reshape(points.shape)
 
 
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, without a copy for the squares."""
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
 def _directions(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _nearest_vertex(rotated: np.ndarray) -> np.ndarray:
-    return np.concatenate([rotated, -rotated]).argmax(axis=0)
+    axis = np.abs(rotated).argmax(axis=0, keepdims=True)
+    return (axis + AXES * (np.take_along_axis(rotated, axis, 0) < 0))[0]
+
+
+def _ranked_vertices(rotated: np.ndarray) -> np.ndarray:
+    """All vertices, nearest first. The farther half are the opposites of the nearer, backwards."""
+    axes = np.argsort(-np.abs(rotated), axis=0)
+    nearer = axes + AXES * (np.take_along_axis(rotated, axes, 0) < 0)
+    return np.concatenate([nearer, nearer[::-1] ^ AXES])
 
 
 def _probes_needed(
@@ -131,7 +144,7 @@ def _probes_needed(
     queries = _directions(queries)
     sideways = _directions(sideways - queries * (sideways * queries).sum(axis=1, keepdims=True))
     queries, sideways = queries.T[:AXES], sideways.T[:AXES]
-    ranks = np.argsort(np.argsort(np.concatenate([-queries, queries]), axis=0), axis=0)
+    ranks = np.argsort(_ranked_vertices(queries), axis=0)
 
     needed = []
     for cosine in COSINES:

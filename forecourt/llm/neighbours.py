@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import or_zero
-from forecourt.llm.cross_polytope import AXES, PolytopeIndex
+from forecourt.llm.cross_polytope import AXES, PolytopeIndex, lengths
 from forecourt.operators.ranking import first_rows
 from forecourt.sources.scratch import steps, written
 
@@ -70,7 +70,7 @@ def measured_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, co
     """The share of the true neighbours of ``queries``, by brute force, that ``found`` holds."""
 
     def searcher(shard: np.ndarray):
-        return lambda query, *_: (np.arange(len(shard)), np.linalg.norm(shard - query, axis=1))
+        return lambda query, *_: (np.arange(len(shard)), lengths(shard - query))
 
     exact = _search(vectors, queries, count, searcher, CELL_COMPONENTS)
     missed = exact.join(found, ["query_id", "vec_id"], "left_anti")
@@ -102,10 +102,11 @@ def _search(
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
-    is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    has_direction = F.exists(vector, lambda value: value != 0)
+    # NaN counts as greater than infinity. A search that finds nothing gives null if it met a null.
+    extent = F.greatest(F.array_max(vector), -F.array_min(vector).cast("double"))
+    is_filled = F.array_contains(vector, F.lit(math.inf).cast("float")).isNotNull()
     return (
-        rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
+        rows.where(F.col("vec_id").isNotNull() & is_filled & (extent > 0) & (extent < math.inf))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min(vector).alias("embedding"))
         .withColumn("length", F.size(vector))

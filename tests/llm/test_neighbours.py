@@ -54,6 +54,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (5, [0, 1]), (3, [0, -1]), (3, [0, -1]), (3, [9, 9]), (9, [-3, 0])]
     odd = [(10, None), (11, []), (12, [0, 0]), (13, [1, None]), (14, [1, math.nan])]
     odd += [(15, [math.inf, 0]), (None, [1, 0]), (16, [1] * 300)]
+    odd += [(17, [1, -math.inf]), (18, [-0.0, 0]), (19, [None, None])]
     rows = with_clashing_columns(frame(spark, VECTORS, usable + odd))
     found = nearest_neighbours(rows, rows.where("vec_id = 0 OR vec_id >= 10"))
     assert sorted(found.collect()) == [(0, 1, 3, 2**0.5), (0, 2, 5, 2**0.5), (0, 3, 9, 4.0)]
