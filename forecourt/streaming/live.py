@@ -19,7 +19,6 @@ from forecourt.operators.versions import newest_version
 from forecourt.plans.dashboards.panels import word_counts
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.tables import CUSTOMERS, PURCHASE
-from forecourt.streaming.repeats import distinct_rows
 from forecourt.streaming.sinks import folding, upserting
 
 
@@ -39,7 +38,7 @@ def live_kpis(lake_transactions: DataFrame, path: str) -> LiveTable:
     """Transactions and revenue per load day and payment method; exact repeats count once."""
     keys = [*DAY_COLUMNS, "payment_method"]
     figures = F.count("*").alias("transaction_count"), money_sum("amount").alias("revenue")
-    return _live(distinct_rows(lake_transactions).groupBy(*keys).agg(*figures), path, keys)
+    return _live(lake_transactions.dropDuplicates().groupBy(*keys).agg(*figures), path, keys)
 
 
 def live_word_counts(lake_reviews: DataFrame, path: str) -> LiveTable:
@@ -81,7 +80,8 @@ def live_same_day_reviews(
     reviewed = sightings(lake_reviews, sighting("review", "id"), sighting("rating", "rating"))
     kind = F.col("kind")
     matches = (
-        distinct_rows(stacked([bought, reviewed]))
+        stacked([bought, reviewed])
+        .dropDuplicates()
         .groupBy(*keys)
         .agg(
             F.count_if(kind == "purchase").alias("purchase_count"),
