@@ -94,7 +94,7 @@ def newest_transaction_facts(spark: SparkSession, data: Data) -> DataFrame:
 
 def newest_reviews_preview(spark: SparkSession, data: Data) -> DataFrame:
     """The first ten review facts of the newest day that has any."""
-    return preview(newest_facts(lake_of(spark, data), REVIEW_FACT))
+    return newest_facts(lake_of(spark, data), REVIEW_FACT, preview)
 
 
 def kpi_totals(spark: SparkSession, data: Data) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from forecourt.operators.joins import Dimension, JoinKind, star_join
 from forecourt.operators.sizes import for_grouping
 from forecourt.operators.versions import first_known, value_as_of, value_history
 from forecourt.sources.lake import LakeReader
+from forecourt.sources.scratch import checkpointed
 from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, Fact, Table
 
 
@@ -74,16 +76,20 @@ def same_day_facts(lake: LakeReader, fact: Fact, days: Days = None) -> DataFrame
     return fact.shaped(star_join(lake.read(fact.source, days), *dimensions))
 
 
-def newest_facts(lake: LakeReader, fact: Fact) -> DataFrame:
+def newest_facts(
+    lake: LakeReader, fact: Fact, pick: Callable[[DataFrame], DataFrame] = lambda facts: facts
+) -> DataFrame:
     """The same-day facts of the newest day that has any. That is nearly always the last load.
 
-    The days are tried from the newest backwards, so those before the answer are never joined.
+    The days are tried from the newest backwards, so those before the answer are never joined, and
+    each result is kept, so no day is joined twice. Only the rows that ``pick`` chooses of a day's
+    facts are kept; it must choose some if there are any.
     """
     for day in reversed(lake.days(fact.source)):
-        facts = same_day_facts(lake, fact, [day])
+        facts = checkpointed(pick(same_day_facts(lake, fact, [day])))
         if not facts.isEmpty():
             return facts
-    return same_day_facts(lake, fact, [])
+    return pick(same_day_facts(lake, fact, []))
 
 
 def as_of_facts(lake: LakeReader, fact: Fact, days: Days = None) -> DataFrame:

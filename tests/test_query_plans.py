@@ -53,6 +53,14 @@ def test_one_scan_finds_the_hot_keys_of_both_joins(spark, stored, monkeypatch):
     assert sketch.call_count == 1
 
 
+@pytest.mark.parametrize(
+    "query", [dashboards.newest_transaction_facts, dashboards.newest_reviews_preview], ids=by_name
+)
+def test_the_newest_day_is_not_joined_again_once_it_is_found(spark, stored, query):
+    facts = query(spark, Inputs(lake=stored))
+    assert facts.count() > 0 and "Join" not in plan_of(facts)
+
+
 def test_chained_windows_scan_their_table_once(spark, awkward_export):
     with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
         plan = plan_of(quality.double_entered_transactions(spark, awkward_export))
