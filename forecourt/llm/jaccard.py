@@ -78,16 +78,28 @@ def similar_pairs(
     group of n near copies has n * (n - 1) / 2 links; :func:`with_components` never lists them.
     """
     with _joined(documents, width, threshold) as join:
-        links = join.index.links_between(join.texts.select("node", F.col("node").alias("group")))
         ids = F.sort_array(F.array("a", "b"))
         similarity = (F.col("shared") / F.col("total")).alias("similarity")
-        links = _renamed(links, join.texts.select("node", "first.id"))
+        links = _renamed(join.links(), join.texts.select("node", "first.id"))
         links = links.select(ids[0].alias("id_a"), ids[1].alias("id_b"), similarity)
         members = join.rows_with(join.texts.select("digest", "first"))
         members = members.select("key.id", "first.id").toDF("doc_id", "representative_id")
         return written(links), written(members)
 
 
+def with_link_counts(
+    documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD
+) -> DataFrame:
+    """``documents`` with ``n_links``, the number of other rows that each links with.
+
+    Exact copies and repeated rows link with each other, and are counted without being paired. A
+    document without words has no links. The work follows the number of :func:`similar_pairs`.
+    """
+    with _joined(documents, width, threshold) as join:
+        counts = written(join.link_counts())
+    return with_results(documents, _document_key(), counts)
+
+
 @contextmanager
 def _joined(documents: DataFrame, width: int, threshold: float) -> Iterator[_SelfJoin]:
     if width < 1 or not 0.001 <= threshold <= 1:
@@ -130,6 +142,21 @@ class _SelfJoin:
         named = with_group_figures(groups, "group", least=F.min(_nulls_last("first")))
         return self.rows_with(store(named.select("digest", F.col("least.key").alias("first"))))
 
+    def links(self) -> DataFrame:
+        """Every link between two different texts, once."""
+        return self.index.links_between(self.texts.select("node", F.col("node").alias("group")))
+
+    def link_counts(self) -> DataFrame:
+        """``n_links`` for each ``key``: the other rows with its text or with a linked one."""
+        rows = self._profiles.select("key", "key.digest", "size")
+        copies = self._store(rows.where(F.col("size") > 0).groupBy("digest").count())
+        texts = self.texts.select("node", "digest").join(copies, "digest")
+        links = _renamed(self.links(), texts.select("node", F.struct("digest", "count")))
+        reached = links.selectExpr("stack(2, a.digest, b.count, b.digest, a.count)")
+        totals = copies.union(reached).groupBy("digest").agg((F.sum("count") - 1).alias("n_links"))
+        counted = lookup(rows, self._store(totals), ["digest"], "left")
+        return counted.select("key", or_zero("n_links").alias("n_links")).distinct()
+
     def rows_with(self, firsts: DataFrame) -> DataFrame:
         """All rows with the key that ``firsts`` gives for their ``digest``, or else their own."""
         rows = self._profiles.select("key", "key.digest", "size")

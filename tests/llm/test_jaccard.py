@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,7 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import partition_index, queries
-from forecourt.llm.jaccard import drop_near_duplicates, similar_pairs, with_components
+from forecourt.llm.jaccard import (
+    drop_near_duplicates,
+    similar_pairs,
+    with_components,
+    with_link_counts,
+)
 from forecourt.llm.segments import Similarity
 from tests.llm.support import assert_clashing_columns_stay, documents, prose, with_clashing_columns
 from tests.support.brute_force import groups_of
@@ -105,6 +110,17 @@ def test_components_equal_brute_force(spark):
     assert tally(found) == tally(brute_force_components(texts, 5, 0.8))
 
 
+def test_link_counts_equal_brute_force_with_copies_and_odd_rows(spark):
+    rows = list(edited_texts().items())
+    rows += [rows[0], (None, rows[1][1]), (-1, None), (-1, None), (-2, ""), (-3, " ")]
+    links = brute_force_links(dict(enumerate(text for _, text in rows)), 5, 0.8)
+    counts = Counter(end for link in links for end in link)
+    found = with_link_counts(with_clashing_columns(documents(spark, rows))).collect()
+    assert_clashing_columns_stay(found)
+    expected = ((number, counts[place]) for place, (number, _) in enumerate(rows))
+    assert tally((row.doc_id, row.n_links) for row in found) == tally(expected)
+
+
 def test_one_of_each_group_stays_among_odd_rows(spark):
     long, words = " ".join(prose(60_000, seed=1)), prose(14, seed=2)
     stay = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two words"), (6, "two"), (8, long)]
@@ -120,8 +136,9 @@ def test_one_of_each_group_stays_among_odd_rows(spark):
     assert tally(row[:2] for row in kept) == tally([*stay, (13, "é")])
 
 
-def test_an_empty_table_has_no_components(spark):
-    assert with_components(documents(spark, [])).count() == 0
+@pytest.mark.parametrize("operator", [with_components, with_link_counts])
+def test_an_empty_table_stays_empty(spark, operator):
+    assert operator(documents(spark, [])).count() == 0
 
 
 def test_the_query_equals_brute_force(spark, medium_export):
