@@ -40,17 +40,17 @@ def sales_cube(transactions: DataFrame, models: DataFrame) -> DataFrame:
     """
     axes = ["model_name", "payment_method", "transaction_type"]
     figures = F.sum("rows").alias("rows"), money_sum("amount").alias("amount")
-    per_model = transactions.withColumn("rows", F.lit(1)).groupBy("model_id", *axes[1:])
-    totals = with_model_name(per_model.agg(*figures), models, "left").groupBy(*axes).agg(*figures)
+    named = with_model_name(transactions, models, "left").withColumn("rows", F.lit(1))
+    visits = named.groupBy("customer_id", *axes).agg(*figures)
 
     # A customer has at most one row per cell here. With all of them in one task, their subtotals
-    # are made distinct on the spot instead of being shuffled eightfold.
-    visits = with_model_name(transactions, models, "left").select("customer_id", *axes).distinct()
-    buyers = in_every_subtotal(visits.repartition("customer_id"), axes).distinct()
+    # are summed up on the spot instead of being shuffled eightfold.
+    subtotals = in_every_subtotal(visits.repartition("customer_id"), axes)
+    buyers = subtotals.groupBy("customer_id", "rolled_up", *axes).agg(*figures)
 
     grand_total = models.sparkSession.range(1).select(F.lit(2 ** len(axes) - 1).alias("rolled_up"))
     return (
-        stacked([in_every_subtotal(totals, axes), buyers, grand_total])
+        stacked([buyers, grand_total])
         .groupBy("rolled_up", *axes)
         .agg(
             or_zero(F.sum("rows")).alias("transaction_count"),
