@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.session import is_local
+from forecourt.session import is_local, setting
 from forecourt.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -93,10 +93,8 @@ def steps(spark: SparkSession) -> Iterator[Store]:
     once. The job's result must not read from the steps: hand it to :func:`written`.
     """
     folder = work_folder(spark, "steps")
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield lambda rows: written(rows, OwnFolder(folder, "rows").path)
+        with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            yield lambda rows: written(rows, OwnFolder(folder, "rows").path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
         folder.remove()
