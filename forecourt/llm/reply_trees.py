@@ -15,10 +15,15 @@ from forecourt.operators.frames import stacked
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import first_rows
 from forecourt.operators.sizes import fits_one_task
+from forecourt.session import setting
 from forecourt.sources.scratch import Store, steps, written
 
 MESSAGE_KEY = ("conv_id", "message_id")
 
+# Parquet packs a row of ids into a few bytes, but in a hash table it takes about a hundred. The
+# size checks that allow a broadcast must reckon with that.
+ID_COMPRESSION = ("spark.sql.sources.fileCompressionFactor", "32")
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that answer the row before.
@@ -48,7 +53,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     parent = F.when(F.col("parent_id").isNotNull(), _node(F.col("parent_id").cast(id_type)))
     score = or_zero(F.col("score").cast("double"))
     link = F.struct(parent.alias("up"), score.alias("score")).alias("link")
-    with steps(messages.sparkSession) as store:
+    spark = messages.sparkSession
+    with steps(spark) as store, setting(spark, *ID_COMPRESSION):
         least = messages.groupBy(*MESSAGE_KEY).agg(F.min(link).alias("link"))
         links = least.select(_node(F.col("message_id")).alias("node"), "link.*")
         tables = _climb(store(links.withColumn("length", F.lit(1).cast("long"))), store)
