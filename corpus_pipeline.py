@@ -11,10 +11,15 @@ empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm import decontamination, jaccard, mixing, queries, sharding
-from forecourt.sources.scratch import written
+from forecourt.session import build_session
+from forecourt.sources.files import Location
+from forecourt.sources.scratch import clear_work, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages and write the shards. A taken output folder is refused before any work."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a sharded training mix.")
+    parser.add_argument("corpus", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, which gets a Parquet folder for each shard")
+    arguments = parser.parse_args(argv)
+
+    spark = build_session()
+    if Location(spark, arguments.output).exists():
+        parser.error(f"{arguments.output} already exists")
+    try:
+        sharding.write_shards(run(spark, arguments.corpus), arguments.output)
+    finally:
+        clear_work(spark)
+
+
+if __name__ == "__main__":
+    main()

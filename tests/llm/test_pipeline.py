@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from forecourt.llm.queries import SHARDS, table
 from forecourt.sources.scratch import written
@@ -40,3 +42,15 @@ def test_empty_tables_give_an_empty_corpus(spark, sample_export, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == [*table(spark, sample_export, "documents").columns, "shard"]
     assert result.count() == 0
+
+
+def test_the_command_writes_shards_and_refuses_a_taken_folder(spark, sample_export, tmp_path):
+    output = str(tmp_path / "shards")
+    corpus_pipeline.main([sample_export, output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([sample_export, output])
+
+    shards, given = spark.read.parquet(output), table(spark, sample_export, "documents")
+    assert shards.columns == [*given.columns, "shard"]
+    assert len(set(values(shards, "shard"))) > SHARDS / 2
+    assert shards.drop("shard").subtract(given).isEmpty()
