@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from forecourt.session import build_session
+from forecourt.session import build_session, setting
 from forecourt.sources.lake import Lake
 from forecourt.sources.scratch import clear_work
 from forecourt.sources.warehouse import Warehouse
 from tests.support.exports import EXPORT_KINDS, awkward_tables, export_of_kind, write_export
-from tests.support.plans import LARGE_PLANS, setting
+from tests.support.plans import LARGE_PLANS
 
 
 def given_export(name):

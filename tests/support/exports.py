@@ -8,8 +8,9 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from forecourt.functions.days import Day
+from forecourt.session import setting
 from forecourt.sources.tables import ALL_TABLES, STAR_TABLES
-from tests.support.plans import LARGE_PLANS, setting
+from tests.support.plans import LARGE_PLANS
 from tests.support.rows import arrow_table
 
 EXPORT_KINDS = ("sample", "awkward", "empty")
