@@ -6,6 +6,9 @@ import numpy as np
 
 from forecourt.llm.batches import ranges
 
+# How many symbols all open searches together compare directly, between two binary searches.
+LOOK_AHEAD = 2**14
+
 
 class SuffixArray:
     """All suffixes of ``symbols`` in sorted order.
@@ -17,6 +20,8 @@ class SuffixArray:
     def __init__(self, symbols: np.ndarray):
         self.symbols = symbols
         self.order = _sorted_suffixes(symbols)
+        self._before = symbols[self.order - 1]
+        self._changes = np.cumsum(np.diff(self._before, prepend=-1) != 0)
 
     def maximal_matches(self, pattern: np.ndarray, least: np.ndarray) -> np.ndarray:
         """Rows of (start in ``pattern``, start in the symbols, length) for all maximal matches.
@@ -25,12 +30,14 @@ class SuffixArray:
         ``least`` asks at its start. Negative symbols match nothing, and one ends the pattern.
 
         All suffixes of the pattern are searched together. Each step narrows their ranges of the
-        array by one more symbol; what drops out of a range has matched exactly that far.
+        array by one more symbol; what drops out of a range has matched exactly that far. A search
+        ends early once its whole range extends to the left, so a long quotation is followed only
+        from its first word.
         """
         found = [np.empty((0, 3), np.int64)]
         starts = np.flatnonzero(pattern >= 0)
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
-        depth = 0
+        depth = np.zeros_like(starts)
         while len(starts):
             wanted = pattern[starts + depth]
             next_low = self._first_at_least(low, high, depth, wanted)
@@ -38,22 +45,43 @@ class SuffixArray:
             for first, end in ((low, next_low), (next_high, high)):
                 counts = np.where(least[starts] <= depth, end - first, 0)
                 here, there = np.repeat(starts, counts), self.order[ranges(first, counts)]
-                matches = np.column_stack([here, there, np.full_like(here, depth)])
+                matches = np.column_stack([here, there, np.repeat(depth, counts)])
                 found.append(matches[pattern[here - 1] != self.symbols[there - 1]])
-            alive = next_low < next_high
-            starts, low, high = starts[alive], next_low[alive], next_high[alive]
-            depth += 1
+            searches = np.stack([starts, next_low, next_high, depth + 1])[:, next_low < next_high]
+            starts, low, high, depth = searches[:, ~self._extends_left(pattern, *searches[:3])]
+            depth = depth + self._agreement(pattern, starts, low, high, depth)
         return np.concatenate(found)
 
+    def _extends_left(
+        self, pattern: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
+        """Whether all suffixes of each range follow the symbol that its start follows."""
+        is_uniform = self._changes[low] == self._changes[high - 1]
+        return is_uniform & (self._before[low] == pattern[starts - 1])
+
+    def _agreement(
+        self,
+        pattern: np.ndarray,
+        starts: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+        depth: np.ndarray,
+    ) -> np.ndarray:
+        """How many more symbols are seen to match both ends of each range, and so all of it."""
+        ahead = depth[:, None] + np.arange(LOOK_AHEAD // max(len(starts), 1))
+        wanted = pattern.take(starts[:, None] + ahead, mode="clip")
+        ends = self.symbols.take(self.order[np.stack([low, high - 1]), None] + ahead, mode="clip")
+        return np.logical_and.accumulate((ends == wanted).all(axis=0), axis=1).sum(axis=1)
+
     def _first_at_least(
-        self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
+        self, low: np.ndarray, high: np.ndarray, depth: np.ndarray, wanted: np.ndarray
     ) -> np.ndarray:
         """A binary search in each range for the first suffix whose next symbol is not too small."""
         low, high = low.copy(), high.copy()
         unsettled = np.flatnonzero(low < high)
         while len(unsettled):
             middle = (low[unsettled] + high[unsettled]) // 2
-            is_below = self.symbols[self.order[middle] + depth] < wanted[unsettled]
+            is_below = self.symbols[self.order[middle] + depth[unsettled]] < wanted[unsettled]
             low[unsettled[is_below]] = middle[is_below] + 1
             high[unsettled[~is_below]] = middle[~is_below]
             unsettled = unsettled[low[unsettled] < high[unsettled]]

@@ -1,5 +1,8 @@
 import random
 import re
+from itertools import product
+from os.path import commonprefix
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,6 +18,7 @@ from tests.support.rows import assert_matches_sql, frame, tally
 
 BENCHMARK = "item_id bigint, text string"
 ITEM = " ".join(prose(14, seed=1))
+PASSAGES = st.lists(st.integers(0, 2), max_size=20)
 
 
 def brute_force(text, items, window):
@@ -40,6 +44,29 @@ def test_the_suffixes_are_fully_sorted(period, times, end):
     assert SuffixArray(np.int32(symbols)).order.tolist() == expected
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(PASSAGES, PASSAGES, PASSAGES, st.integers(1, 4), st.integers(1, 5))
+def test_maximal_matches_equal_brute_force(shared, own, other, times, least):
+    symbols, pattern = [*own, *shared * times, 3, *shared, 4], [*shared * 2, *other, -1, *own, -1]
+    expected = []
+    for here, there in product(range(len(pattern)), range(len(symbols))):
+        length = len(commonprefix([pattern[here:], symbols[there:]]))
+        if length >= least and pattern[here - 1] != symbols[there - 1]:
+            expected.append([here, there, length])
+    array = SuffixArray(np.int32(symbols))
+    found = array.maximal_matches(np.int32(pattern), np.full(len(pattern), least))
+    assert sorted(found.tolist()) == expected
+
+
+def test_a_long_quoted_item_takes_few_searches():
+    item = np.random.default_rng(1).integers(0, 500, 5_000)
+    array = SuffixArray(np.concatenate([item, [500], item, [501], item[:3_000], [502]]))
+    with patch.object(array, "_first_at_least", wraps=array._first_at_least) as searches:
+        found = array.maximal_matches(np.append(item, -1), np.full(len(item) + 1, 10))
+    assert sorted(found.tolist()) == [[0, 0, 5_000], [0, 5_001, 5_000], [0, 10_002, 3_000]]
+    assert searches.call_count < 50
+
+
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 200}])
 def test_hits_equal_brute_force_however_corpus_and_benchmark_are_cut(spark, sizes):
     chance = random.Random(3)
