@@ -43,6 +43,11 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(or_empty(url), URL_PARTS, 2)
 
 
+def text_digest(text: Column | str) -> Column:
+    """Sixteen bytes that stand for a text. Null has those of the empty text."""
+    return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))
+
+
 def row_key(id_column: str, text_column: str, *more: Column) -> Column:
     """What tells documents apart even where ids are null or repeated. It is never null."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"), *more)

@@ -2,13 +2,14 @@
 
 Each task cuts its documents into shards and builds a suffix array over the words of each. Every
 suffix of the benchmark is then binary-searched in every shard. The benchmark travels to the
-documents, so the corpus is never shuffled and no passage, however common, overloads a task.
+documents, so the search shuffles no text and no passage, however common, overloads a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import PIECE_BYTES, Words, lists, owners, structs, text_udf
+from forecourt.llm.columns import text_digest, with_results
 from forecourt.llm.suffix_array import SuffixArray
-from forecourt.operators.frames import spare_name
-from forecourt.sources.scratch import written
+from forecourt.operators.frames import spare_name, stacked
+from forecourt.sources.scratch import steps, written
 
 # Words are runs of digits, letters and any characters beyond ASCII.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -96,20 +98,34 @@ def with_findings(
     """``documents`` with a struct ``name`` of ``n_words`` and their ``matches`` in any order.
 
     A match has at least ``window`` words, or is the whole of a shorter item. A benchmark of more
-    than ``block_bytes`` is searched block by block, with one pass over the documents for each.
-    Every shard is searched for all of a block, so larger shards pay off for large benchmarks.
+    than ``block_bytes`` is searched block by block, with one pass over the documents for each. The
+    passes for further blocks store only their matches, which are joined back by a digest of the
+    text. Every shard is searched for all of a block, so larger shards pay off for large benchmarks.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    for number, (item_ids, items) in enumerate(_blocks(benchmark, block_bytes)):
-        search = text_udf(partial(_search_shard, item_ids, items, window), FINDINGS, shard_bytes)
-        findings = search(text_column)
-        if number:
-            documents = written(documents)
-            matches = F.concat(F.col(name)["matches"], findings["matches"])
-            findings = F.col(name).withField("matches", matches)
-        documents = documents.withColumn(name, findings)
-    return documents
+    searches = (
+        text_udf(partial(_search_shard, *block, window), FINDINGS, shard_bytes)(text_column)
+        for block in _blocks(benchmark, block_bytes)
+    )
+    searched = documents.withColumn(name, next(searches))
+    if (second := next(searches, None)) is None:
+        return searched
+
+    digest = text_digest(text_column)
+    with steps(documents.sparkSession) as store:
+        passes = (
+            documents.select(digest.alias("key"), F.explode(findings["matches"]).alias("match"))
+            for findings in chain([second], searches)
+        )
+        matches = stacked(store(found.distinct()) for found in passes)
+        further = written(matches.groupBy("key").agg(F.collect_list("match").alias("matches")))
+
+    def completed(found: Column) -> dict[str, Column]:
+        both = F.concat(F.col(name)["matches"], F.coalesce(found["matches"], F.array()))
+        return {name: F.col(name).withField("matches", both)}
+
+    return with_results(searched, digest, further, completed, shared_keys=True)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array, Words]]:

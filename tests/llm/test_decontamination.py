@@ -114,6 +114,22 @@ def test_odd_rows_on_both_sides(spark):
     assert {row.doc_id: row.item_ids for row in matched} == {5: ["1"], None: ["1"], 6: []}
 
 
+@pytest.mark.usefixtures("either_plans")
+def test_a_benchmark_of_several_blocks_stores_no_copy_of_the_corpus(spark):
+    items = [" ".join(prose(12, seed)) for seed in range(3)]
+    texts = [(1, None), (2, ""), (3, " x ".join(items)), (3, items[1]), (4, items[2])]
+    rows = with_clashing_columns(documents(spark, texts + [(None, items[0])] * 30))
+    benchmark = frame(spark, BENCHMARK, list(enumerate(items)))
+    matched = with_benchmark_matches(rows, benchmark, block_bytes=1)
+    assert all("text" not in spark.read.parquet(file).columns for file in matched.inputFiles())
+
+    matched = matched.collect()
+    assert_clashing_columns_stay(matched)
+    expected = [(1, 0, ""), (2, 0, ""), (3, 36, "012"), (3, 12, "1"), (4, 12, "2")]
+    found = ((row.doc_id, row.n_hit, "".join(row.item_ids)) for row in matched)
+    assert tally(found) == tally(expected + [(None, 12, "0")] * 30)
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), frame(spark, BENCHMARK, [(1, ITEM)])).count() == 0
     assert decontaminate(documents(spark, [(1, ITEM)]), frame(spark, BENCHMARK, [])).count() == 1
