@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import or_zero
 from forecourt.llm.batches import text_udf
-from forecourt.llm.columns import or_empty, with_results
+from forecourt.llm.columns import text_digest, with_results
 from forecourt.llm.partition_index import PartitionIndex
 from forecourt.llm.segments import PROFILE, Similarity
 from forecourt.operators.components import connected_components
@@ -187,8 +187,7 @@ class _SelfJoin:
 
 
 def _document_key() -> Column:
-    digest = F.unhex(F.substring(F.sha2(or_empty("text"), 256), 1, 32))
-    return F.struct(F.col("doc_id").alias("id"), digest.alias("digest"))
+    return F.struct(F.col("doc_id").alias("id"), text_digest("text").alias("digest"))
 
 
 def _nulls_last(key: str) -> Column:

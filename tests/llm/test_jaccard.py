@@ -136,6 +136,17 @@ def test_one_of_each_group_stays_among_odd_rows(spark):
     assert tally(row[:2] for row in kept) == tally([*stay, (13, "é")])
 
 
+@pytest.mark.usefixtures("large_plans")
+@pytest.mark.parametrize("repeats", [1, 300])
+def test_one_row_of_each_group_stays_however_often_rows_repeat(spark, repeats):
+    stay = [(number, " ".join(prose(30, number))) for number in range(8)] + [(None, None)]
+    go = [(9, stay[0][1]), (None, stay[1][1])] * repeats + stay[-2:] * (repeats - 1)
+    rows = with_clashing_columns(documents(spark, go + stay))
+    kept = drop_near_duplicates(rows)
+    assert kept.columns == rows.columns
+    assert tally(kept.select("doc_id", "text")) == tally(stay)
+
+
 @pytest.mark.parametrize("operator", [with_components, with_link_counts])
 def test_an_empty_table_stays_empty(spark, operator):
     assert operator(documents(spark, [])).count() == 0
