@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
+from itertools import compress, product
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,3 +48,20 @@ def in_every_subtotal(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     subsets = rows.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(axes))))))
     is_kept = {name: F.bit_get("rolled_up", F.lit(bit)) == 0 for bit, name in enumerate(axes[::-1])}
     return subsets.withColumns({name: F.when(is_kept[name], F.col(name)) for name in axes})
+
+
+def first_in_subtotals(owner: Sequence[str], axes: Sequence[str]) -> list[Column]:
+    """For each value of ``rolled_up``, whether a row is its ``owner``'s first in that subtotal.
+
+    The marks of a subtotal add up to its different owners. One sort serves all subsets that its
+    order starts with, so the eight subsets of three axes take three sorts.
+    """
+    rotations = [[*axes[start:], *axes[:start]] for start in range(len(axes))]
+    marks = []
+    for is_kept in product((True, False), repeat=len(axes)):
+        kept = list(compress(axes, is_kept))
+        fitting = (order for order in rotations if set(order[: len(kept)]) == set(kept))
+        along = Window.partitionBy(*owner).orderBy(*next(fitting, [*kept, *axes]))
+        changes = (~F.lag(name).over(along).eqNullSafe(F.col(name)) for name in kept)
+        marks.append(reduce(or_, changes, F.row_number().over(along) == 1))
+    return marks

@@ -11,11 +11,31 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.sizes import is_tiny
 from forecourt.operators.sketches import LEAST_SHARE, frequent_values
-from forecourt.session import shuffle_partitions
+from forecourt.session import shuffle_partitions, tasks_at_once
 
 # The pieces of a hot key reach their tasks by hash, so it takes several per task to even the load.
 PIECES_PER_TASK = 8
 
+# A task sorts and groups this many narrow rows, several times over, in a few hundred MB.
+ROWS_PER_TASK = 400_000
+
+# Beyond this many tasks the pieces of a shuffle get too small, so the tasks grow instead.
+MOST_TASKS = 50_000
+
+
+def tasks_to_hold(rows: DataFrame) -> int:
+    """How many tasks it takes for each to hold its share of ``rows`` in memory, in whole waves.
+
+    Adaptive execution sizes tasks by compressed bytes, which narrow rows outgrow many times once
+    they are sorted or hashed. So this counts the rows, which for Parquet reads no column.
+    """
+    if is_tiny(rows):
+        return 1
+    spark = rows.sparkSession
+    at_once = tasks_at_once(spark)
+    waves = max(math.ceil(rows.count() / (ROWS_PER_TASK * at_once)), 1)
+    return min(waves * at_once, max(MOST_TASKS, shuffle_partitions(spark)))
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -31,16 +51,21 @@ class HotKeys:
     salt: str = "_salt"
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        """Scan the key columns of ``rows`` once, unless they are too few to overload any task."""
-        return cls.find_each(rows, [columns])[0]
+    def find(cls, rows: DataFrame, columns: Sequence[str], tasks: int | None = None) -> HotKeys:
+        """Scan the key columns of ``rows`` once, unless they are too few to overload any task.
+
+        ``tasks`` is how many the rows will be shuffled to, if that is not the session's number.
+        """
+        return cls.find_each(rows, [columns], tasks)[0]
 
     @classmethod
-    def find_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    def find_each(
+        cls, rows: DataFrame, keys: Sequence[Sequence[str]], tasks: int | None = None
+    ) -> list[HotKeys]:
         """Like :meth:`find` for several keys, which share the one scan."""
         found: list[dict[int, int]] = [{} for _ in keys]
         if keys and not is_tiny(rows):
-            places = shuffle_partitions(rows.sparkSession) * len(keys)
+            places = (tasks or shuffle_partitions(rows.sparkSession)) * len(keys)
             tagged = [F.expr(_hashed(key)) * len(keys) + n for n, key in enumerate(keys)]
             values = F.explode(F.array(*tagged)) if len(keys) > 1 else tagged[0]
             frequent = frequent_values(rows, values, max(0.5 / places, LEAST_SHARE))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.days import DAY_COLUMNS, WEEK_DAYS, load_date
 from forecourt.functions.measures import MONEY_TOTAL, money_sum, or_zero
 from forecourt.operators.cooccurrence import common_owners
-from forecourt.operators.frames import in_every_subtotal, stacked
+from forecourt.operators.frames import first_in_subtotals, in_every_subtotal, stacked
 from forecourt.operators.joins import JoinKind, lookup
 from forecourt.operators.sequences import Sequences, running_sum, sequence_sum
+from forecourt.operators.skew import HotKeys, tasks_to_hold
 from forecourt.operators.versions import first_loads
 from forecourt.sources.scratch import written
 from forecourt.sources.tables import PURCHASE
@@ -39,23 +40,36 @@ def sales_cube(transactions: DataFrame, models: DataFrame) -> DataFrame:
     the payment method and 1 for the type. The grand total is there even without any rows.
     """
     axes = ["model_name", "payment_method", "transaction_type"]
-    figures = F.sum("rows").alias("rows"), money_sum("amount").alias("amount")
-    named = with_model_name(transactions, models, "left").withColumn("rows", F.lit(1))
-    visits = named.groupBy("customer_id", *axes).agg(*figures)
-
-    # A customer has at most one row per cell here. With all of them in one task, their subtotals
-    # are summed up on the spot instead of being shuffled eightfold.
-    subtotals = in_every_subtotal(visits.repartition("customer_id"), axes)
-    buyers = subtotals.groupBy("customer_id", "rolled_up", *axes).agg(*figures)
+    tasks = tasks_to_hold(transactions)
+    hot = HotKeys.find(transactions, ["customer_id"], tasks)
+    owner = ["customer_id", *hot.salt_columns]
+    named = with_model_name(hot.spread(transactions), models, "left").repartition(tasks, *owner)
+
+    # Customers count on their first row in each subtotal. These counts add up like the other
+    # figures, so only the finest cells are repeated eightfold. The few hot customers, whose rows
+    # lie in several tasks, keep their id instead and are counted at the end.
+    is_ordinary = F.col("customer_id").isNotNull() & ~hot.is_hot
+    firsts = enumerate(first_in_subtotals(owner, axes))
+    marks = {f"first_{rolled_up}": is_ordinary & is_first for rolled_up, is_first in firsts}
+    cells = (
+        named.withColumns(marks)
+        .groupBy(*axes, F.when(hot.is_hot, F.col("customer_id")).alias("hot_customer"))
+        .agg(
+            F.count("*").alias("rows"),
+            money_sum("amount").alias("amount"),
+            F.array(*map(F.count_if, marks)).alias("customers"),
+        )
+    )
+    ordinary_customers = or_zero(F.sum(F.get("customers", "rolled_up")))
 
     grand_total = models.sparkSession.range(1).select(F.lit(2 ** len(axes) - 1).alias("rolled_up"))
     return (
-        stacked([buyers, grand_total])
+        stacked([in_every_subtotal(cells, axes), grand_total])
         .groupBy("rolled_up", *axes)
         .agg(
             or_zero(F.sum("rows")).alias("transaction_count"),
             money_sum("amount").alias("revenue"),
-            F.count("customer_id").alias("customer_count"),
+            (ordinary_customers + F.count_distinct("hot_customer")).alias("customer_count"),
         )
     )
 
