@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import or_zero
 from forecourt.operators.frames import stacked
-from forecourt.operators.sizes import join_strategy, tasks_for
-from forecourt.operators.skew import HotKeys
+from forecourt.operators.sizes import join_strategy
+from forecourt.operators.skew import HotKeys, tasks_to_hold
 from forecourt.sources.scratch import cached, checkpointed
 
 
@@ -18,21 +18,23 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     ``edges`` holds ``source``, ``target`` and ``share``, the part of the source's score that the
     edge carries. Whatever does not flow along an edge is divided equally among all nodes.
 
-    The edges are partitioned once and then stay where they are. If the scores are few enough to
-    be broadcast, that is by target and no iteration shuffles; otherwise it is by source.
+    The edges are partitioned once and then stay where they are. If the scores of all iterations
+    together are few enough to be broadcast, that is by target and no iteration shuffles. Otherwise
+    it is by source, and the driver receives only one total per iteration.
     """
     count = max(nodes.count(), 1)
     scores = nodes.select("node", F.lit(1 / count).alias("score"))
-    strategy = join_strategy(scores)
+    strategy = join_strategy(scores, times=iterations)
     is_broadcast = strategy == "broadcast"
-    hot = HotKeys(["source"], {}) if is_broadcast else HotKeys.find(edges, ["source"])
-    keys = ["source", *hot.salt_columns]
 
     # An empty loop on every node keeps those that nothing points to in each iteration's sums.
     loops = nodes.select("node", "node", F.lit(0.0)).toDF("source", "target", "share")
-    edges = hot.spread(stacked([edges, loops]))
+    edges = stacked([edges, loops])
+    tasks = tasks_to_hold(edges)
+    hot = HotKeys(["source"], {}) if is_broadcast else HotKeys.find(edges, ["source"], tasks)
+    keys = ["source", *hot.salt_columns]
     placement = ["target"] if is_broadcast else keys
-    with cached(edges.repartition(tasks_for(edges), *placement)) as placed:
+    with cached(hot.spread(edges).repartition(tasks, *placement)) as placed:
         for _ in range(iterations):
             senders = hot.replicate(scores.withColumnRenamed("node", "source"))
             flowed = Observation()

@@ -25,9 +25,13 @@ def fits_all_tasks(rows: DataFrame) -> bool:
     return _size(rows) <= _limit(rows) * shuffle_partitions(rows.sparkSession)
 
 
-def join_strategy(rows: DataFrame) -> str:
-    """The hint for the cheapest join that is safe with ``rows`` as its smaller side."""
-    if fits_one_task(rows):
+def join_strategy(rows: DataFrame, times: int = 1) -> str:
+    """The hint for the cheapest join that is safe with ``rows`` as its smaller side.
+
+    Every broadcast passes through the driver, so for a join that is repeated ``times`` with new
+    rows of this size, all of them together must be within the threshold.
+    """
+    if _size(rows) * times <= _limit(rows):
         return "broadcast"
     return "shuffle_hash" if fits_all_tasks(rows) else "merge"
 

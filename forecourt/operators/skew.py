@@ -54,7 +54,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, columns: Sequence[str], tasks: int | None = None) -> HotKeys:
         """Scan the key columns of ``rows`` once, unless they are too few to overload any task.
 
-        ``tasks`` is how many the rows will be shuffled to, if that is not the session's number.
+        ``tasks`` is how many the rows will be shuffled to, if that is above the session's number.
         """
         return cls.find_each(rows, [columns], tasks)[0]
 
@@ -65,7 +65,7 @@ class HotKeys:
         """Like :meth:`find` for several keys, which share the one scan."""
         found: list[dict[int, int]] = [{} for _ in keys]
         if keys and not is_tiny(rows):
-            places = (tasks or shuffle_partitions(rows.sparkSession)) * len(keys)
+            places = max(tasks or 0, shuffle_partitions(rows.sparkSession)) * len(keys)
             tagged = [F.expr(_hashed(key)) * len(keys) + n for n, key in enumerate(keys)]
             values = F.explode(F.array(*tagged)) if len(keys) > 1 else tagged[0]
             frequent = frequent_values(rows, values, max(0.5 / places, LEAST_SHARE))

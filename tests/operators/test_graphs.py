@@ -1,11 +1,15 @@
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
 from forecourt.operators.components import connected_components
 from forecourt.operators.pagerank import pagerank
+from forecourt.session import setting
+from forecourt.sources.scratch import checkpointed
 from tests.support.brute_force import groups_of, page_ranks
+from tests.support.plans import plan_of
 from tests.support.rows import frame
 
 
@@ -37,3 +41,20 @@ def test_pagerank_equals_power_iteration(spark):
         damping=0.85,
     )
     assert dict(scores.collect()) == pytest.approx(page_ranks(nodes, edges, 7, 0.85), rel=1e-12)
+
+
+@pytest.mark.parametrize(("iterations", "broadcasts"), [(2, 2), (8, 0)])
+def test_pagerank_broadcasts_only_if_the_scores_of_all_iterations_fit(
+    spark, monkeypatch, iterations, broadcasts
+):
+    store = Mock(wraps=checkpointed)
+    monkeypatch.setattr("forecourt.operators.pagerank.checkpointed", store)
+    nodes = spark.range(1000).toDF("node")
+    ring = nodes.selectExpr("node AS source", "(node + 1) % 1000 AS target", "1D AS share")
+    # The scores of one iteration take about a quarter of this.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "50k"):
+        scores = pagerank(nodes, ring, iterations, damping=0.85)
+    plans = [plan_of(call.args[0]) for call in store.call_args_list]
+    assert len(plans) == iterations
+    assert sum("BroadcastExchange" in plan for plan in plans) == broadcasts
+    assert dict(scores.collect()) == pytest.approx(dict.fromkeys(range(1000), 0.001), rel=1e-12)
