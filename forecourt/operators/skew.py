@@ -141,17 +141,22 @@ def _has_file_places(rows: DataFrame) -> bool:
     return hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString()
 
 
-def with_group_figures(rows: DataFrame, key: str, **figures: Column) -> DataFrame:
+def with_group_figures(
+    rows: DataFrame, key: str, tasks: int | None = None, **figures: Column
+) -> DataFrame:
     """``rows`` with the named aggregates of their ``key``'s group; null is a group.
 
     Ordinary keys take one shuffle and a window. The rows of hot keys are not shuffled at all:
     their figures, one row for each of a bounded number of keys, are broadcast to them.
+
+    The shuffle goes to ``tasks`` tasks; by default adaptive execution chooses their number.
     """
-    hot = HotKeys.find(rows, [key])
+    hot = HotKeys.find(rows, [key], tasks)
     windowed = {name: figure.over(Window.partitionBy(key)) for name, figure in figures.items()}
+    ordinary = rows.where(~hot.is_hot) if hot else rows
+    ordinary = (ordinary.repartition(tasks, key) if tasks else ordinary).withColumns(windowed)
     if not hot:
-        return rows.withColumns(windowed)
+        return ordinary
     crowded = rows.where(hot.is_hot).withColumn("_key", F.struct(key))
     totals = crowded.groupBy("_key").agg(*(figure.alias(name) for name, figure in figures.items()))
-    ordinary = rows.where(~hot.is_hot).withColumns(windowed)
     return ordinary.unionByName(crowded.join(F.broadcast(totals), "_key").drop("_key"))

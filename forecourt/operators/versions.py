@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, LOAD_DAY_SQL, load_day
 from forecourt.operators.sizes import for_grouping
-from forecourt.operators.skew import with_group_figures
+from forecourt.operators.skew import tasks_to_hold, with_group_figures
 
 
 def newest_version(columns: Sequence[str]) -> Column:
@@ -21,8 +21,12 @@ def newest_version(columns: Sequence[str]) -> Column:
 
 
 def first_loads(rows: DataFrame) -> DataFrame:
-    """The rows of each id's earliest load day, which leaves out what later runs copied again."""
-    dated = with_group_figures(rows, "id", _first_day=F.min(load_day()))
+    """The rows of each id's earliest load day, which leaves out what later runs copied again.
+
+    The number of tasks follows the number of rows. That bounds the memory of the sort, and of
+    whatever the caller groups in the same tasks.
+    """
+    dated = with_group_figures(rows, "id", tasks_to_hold(rows), _first_day=F.min(load_day()))
     return dated.where(load_day() == F.col("_first_day")).drop("_first_day")
 
 
