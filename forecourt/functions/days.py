@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +76,23 @@ def is_before(day: Day, columns: Sequence[str] = DAY_COLUMNS) -> Column:
     return ~(is_among([day], columns) | is_after(day, columns))
 
 
+def for_load_day(numbers: Mapping[Day, int]) -> Column:
+    """The number that is given for a row's load day; null if there is none."""
+
+    # Spark searches a map entry by entry, so each year and each month gets a short one of its own.
+    def nested(days: Iterator[Day], level: int = 0) -> str:
+        if level == len(DAY_COLUMNS):
+            return f"{numbers[next(days)]}L"
+        parts = groupby(days, itemgetter(level))
+        entries = ", ".join(f"{part}, {nested(within, level + 1)}" for part, within in parts)
+        return f"map({entries})"
+
+    if not numbers:
+        return F.lit(None).cast("bigint")
+    year, month, day = map(F.col, DAY_COLUMNS)
+    return F.expr(nested(iter(sorted(numbers))))[year][month][day]
+
+
 def load_date() -> Column:
     """A row's load day as a date; null where the three numbers make none."""
     midnight = F.try_make_timestamp_ntz(*map(F.col, DAY_COLUMNS), F.lit(0), F.lit(0), F.lit(0))

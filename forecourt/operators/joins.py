@@ -9,8 +9,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.days import DAY_COLUMNS
+from forecourt.operators.day_tasks import DAY_TASK, DayTasks
 from forecourt.operators.frames import spare_name
-from forecourt.operators.sizes import fits_all_tasks, fits_one_task
+from forecourt.operators.sizes import fits_all_tasks, fits_one_task, join_strategy
 from forecourt.operators.skew import HotKeys, scatter
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -21,12 +23,14 @@ class Dimension(NamedTuple):
 
     ``repeats`` marks a dimension that may hold any number of rows for one key. ``then`` is applied
     right after the join, so that a bulky column can be reduced before the next one shuffles it.
+    ``day_tasks`` says where the join takes place; :func:`ending_by_day` sets it.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     repeats: bool = False
     then: Callable[[DataFrame], DataFrame] | None = None
+    day_tasks: DayTasks | None = None
 
 
 def lookup(
@@ -62,6 +66,39 @@ def star_join(facts: DataFrame, *dimensions: Dimension, how: JoinKind = "inner")
     return joined.drop(number) if is_salted else joined
 
 
+def ending_by_day(facts: DataFrame, dimensions: Sequence[Dimension]) -> Sequence[Dimension]:
+    """``dimensions`` for an inner :func:`star_join` whose last shuffle also groups by load day.
+
+    The joined rows are the same, but have the column ``DAY_TASK`` and can be written without
+    another shuffle. Nothing changes if all dimensions are broadcast, or if a key crowds one, since
+    its copies may multiply a day's facts far beyond their count.
+    """
+    large = {n: each for n, each in enumerate(dimensions) if not fits_one_task(each.rows)}
+    crowded = (HotKeys.find(each.rows, each.keys) for each in large.values() if each.repeats)
+    if not large or any(crowded):
+        return dimensions
+    last = large[max(large)]
+    is_daily = set(DAY_COLUMNS) <= set(last.keys)
+    day_tasks = DayTasks.to_hold(facts, last.rows) if is_daily else DayTasks.to_hold(facts)
+    if day_tasks is None:
+        return dimensions
+    daily = last if is_daily else _for_each_day(facts, last)
+    large[max(large)] = daily._replace(day_tasks=day_tasks)
+    # No key crowds them, so the join need not search them again.
+    searched = {n: each._replace(repeats=False) for n, each in large.items()}
+    return [searched.get(n, each) for n, each in enumerate(dimensions)]
+
+
+def _for_each_day(facts: DataFrame, dimension: Dimension) -> Dimension:
+    """A dimension's rows for each day on which a fact has their key.
+
+    A key is looked up once a day at most, so none is hot. ``then`` sees only keys and load days.
+    """
+    wanted = facts.select(*dimension.keys, *DAY_COLUMNS).distinct()
+    rows = wanted.join(dimension.rows.hint(join_strategy(dimension.rows)), list(dimension.keys))
+    return Dimension(dimension.then(rows) if dimension.then else rows, wanted.columns)
+
+
 def _salted_join(facts: DataFrame, dimension: Dimension, hot: HotKeys, how: JoinKind) -> DataFrame:
     keys = list(dimension.keys)
     if facts.select(*keys).dtypes != dimension.rows.select(*keys).dtypes:
@@ -72,6 +109,8 @@ def _salted_join(facts: DataFrame, dimension: Dimension, hot: HotKeys, how: Join
         copied = HotKeys.find(dimension.rows, keys).besides(hot)
         left, right = copied.replicate(left), copied.spread(right)
         salts += copied.salt_columns
+    elif dimension.day_tasks:
+        return dimension.day_tasks.join(left, right, keys + salts).drop(*salts)
     elif fits_all_tasks(dimension.rows):
         right = right.hint("shuffle_hash")
     return left.join(right, keys + salts, how).drop(*salts)

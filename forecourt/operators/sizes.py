@@ -69,6 +69,14 @@ def has_small_inputs(rows: DataFrame) -> bool:
     return max(sizes) <= _limit(rows)
 
 
+def advised_task_rows(rows: DataFrame) -> int:
+    """How many such rows, uncompressed, make the size that adaptive execution gives a task."""
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return max(size // rows._jdf.schema().defaultSize(), 1)
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 

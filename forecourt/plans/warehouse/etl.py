@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,11 @@ from forecourt.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Matching = Callable[[LakeReader, Fact, Days], DataFrame]
+
+class Matching(Protocol):
+    def __call__(self, lake: LakeReader, fact: Fact, days: Days, by_day: bool = False) -> DataFrame:
+        """The facts of ``days``, or all. ``by_day`` lets the join group them for a day table."""
+
 
 # The ways of matching a row with its customer and model.
 MATCHINGS: dict[str, Matching] = {"same-day": same_day_facts, "as-of": as_of_facts}
@@ -37,9 +42,10 @@ def write_facts(
     Other days stay as they are, so a run that stopped before, during or between its writes can be
     started again. A day that a lake table lacks gives no facts.
     """
+    by_day = days is None or len(days) > 1
 
     def write(fact: Fact) -> None:
-        warehouse.table(fact).replace_days(matching(lake, fact, days), days)
+        warehouse.table(fact).replace_days(matching(lake, fact, days, by_day), days)
         log.info("%s: wrote %s", fact.folder, ", ".join(map(str, days or ())) or "all days")
 
     side_by_side(warehouse.spark, write, facts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.days import DAY_COLUMNS, Days, is_after, load_day
 from forecourt.functions.measures import or_zero
-from forecourt.operators.joins import Dimension, JoinKind, star_join
+from forecourt.operators.day_tasks import DAY_TASK
+from forecourt.operators.joins import Dimension, JoinKind, ending_by_day, star_join
 from forecourt.operators.sizes import for_grouping
 from forecourt.operators.versions import first_known, value_as_of, value_history
 from forecourt.sources.lake import LakeReader
@@ -67,13 +68,23 @@ MODEL = Link("model", CAR_MODELS)
 LINKS = (CUSTOMER, MODEL)
 
 
-def same_day_facts(lake: LakeReader, fact: Fact, days: Days = None) -> DataFrame:
+def _joined(
+    fact: Fact, rows: DataFrame, dimensions: Sequence[Dimension], by_day: bool
+) -> DataFrame:
+    """The facts of ``rows``. If the join has grouped them by day, they keep the mark of that."""
+    joined = star_join(rows, *(ending_by_day(rows, dimensions) if by_day else dimensions))
+    return fact.shaped(joined, DAY_TASK) if DAY_TASK in joined.columns else fact.shaped(joined)
+
+
+def same_day_facts(
+    lake: LakeReader, fact: Fact, days: Days = None, by_day: bool = False
+) -> DataFrame:
     """Facts of ``days``, or all, from customers and models loaded on the row's own day.
 
     A row without both matches drops, and a customer or model that the day repeats multiplies it.
     """
-    dimensions = (link.same_day_rows(link.loads(lake, days)) for link in LINKS)
-    return fact.shaped(star_join(lake.read(fact.source, days), *dimensions))
+    dimensions = [link.same_day_rows(link.loads(lake, days)) for link in LINKS]
+    return _joined(fact, lake.read(fact.source, days), dimensions, by_day)
 
 
 def newest_facts(
@@ -92,15 +103,15 @@ def newest_facts(
     return pick(same_day_facts(lake, fact, []))
 
 
-def as_of_facts(lake: LakeReader, fact: Fact, days: Days = None) -> DataFrame:
+def as_of_facts(lake: LakeReader, fact: Fact, days: Days = None, by_day: bool = False) -> DataFrame:
     """Facts of ``days``, or all, with the names known on or before the row's own day.
 
     A lake day holds only newly entered customers and models, so this keeps the returning
     customers that :func:`same_day_facts` loses. It never multiplies a row.
     """
     by_then = ~is_after(max(days)) if days else F.lit(True)
-    names = (link.names_as_of(link.loads(lake).where(by_then)) for link in LINKS)
-    return fact.shaped(star_join(lake.read(fact.source, days), *names))
+    names = [link.names_as_of(link.loads(lake).where(by_then)) for link in LINKS]
+    return _joined(fact, lake.read(fact.source, days), names, by_day)
 
 
 def with_copies(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.days import DAY_COLUMNS, Day, Days
+from forecourt.operators.day_tasks import DAY_TASK
 from forecourt.operators.sizes import has_small_inputs
 from forecourt.session import side_by_side, tasks_at_once
 from forecourt.sources.files import Location, OwnFolder
@@ -125,6 +126,8 @@ class DayTable:
 
     def grouped_by_day(self, rows: DataFrame) -> DataFrame:
         """``rows`` arranged to give few files for a quiet day, and many tasks for a busy one."""
+        if DAY_TASK in rows.columns:
+            return rows
         if has_small_inputs(rows):
             # Making the folders takes longer than filling them, so all tasks share that work.
             return rows.repartition(tasks_at_once(self.spark), *self.day_columns)
