transaction_warehouse_backfill: drop unmatchable rows before shuffling

Symptom: A backfill of 0.04 GB still shuffled 104 MB, down from 165 MB now that its last join also groups the rows for the write.
Evidence: 2.40 million transactions went into the first shuffle, but only 1.28 million facts came out, since many customers and models were loaded on other days.
Fix: Rows outside their day's range of customer or model ids are dropped at the scan. Only these ranges, one row per day, are broadcast. The first join takes its number of tasks from the row counts, so the smaller shuffle is not merged into larger tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 491 s, shuffle 2.02 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.66 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 310 -> 117 MB; at 6 GB of input CPU 1337 -> 1315 s, shuffle 12.26 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.96 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 236 MB; with hot keys, at 1 GB of input CPU 470 -> 404 s, shuffle 1.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.60 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 310 -> 84 MB.

@@ -24,12 +24,14 @@ DAY_TASK = "_day_task"
 class DayTasks:
     """The tasks that get each load day: quiet days share one, and a busy day has several.
 
-    ``fit_memory`` says that a task can hold all of its rows at once.
+    ``fit_memory`` says that a task can hold all of its rows at once. Tasks that do not ``write``
+    feed another shuffle: they are as many, but take their rows by key alone.
     """
 
     of_day: Mapping[Day, range]
     count: int
     fit_memory: bool
+    write: bool = True
 
     @classmethod
     def to_hold(cls, *tables: DataFrame) -> DayTasks | None:
@@ -51,7 +53,10 @@ class DayTasks:
         return cls(of_day, count, fit_memory=capacity <= max(advised, ROWS_PER_TASK))
 
     def join(self, facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """An inner join on ``keys``, which include the load day, in the tasks of that day."""
+        """An inner join in these tasks, on ``keys`` that include the load day."""
+        if not self.write:
+            left, right = (side.repartition(self.count, *keys) for side in (facts, dimension))
+            return left.join(right, list(keys))
         first = for_load_day({day: tasks.start for day, tasks in self.of_day.items()})
         choices = for_load_day({day: len(tasks) for day, tasks in self.of_day.items()})
         task = or_zero(first + F.pmod(F.xxhash64(*keys), choices)).cast("int")

@@ -77,16 +77,17 @@ def ending_by_day(facts: DataFrame, dimensions: Sequence[Dimension]) -> Sequence
     crowded = (HotKeys.find(each.rows, each.keys) for each in large.values() if each.repeats)
     if not large or any(crowded):
         return dimensions
-    last = large[max(large)]
-    is_daily = set(DAY_COLUMNS) <= set(last.keys)
-    day_tasks = DayTasks.to_hold(facts, last.rows) if is_daily else DayTasks.to_hold(facts)
+    daily = {n: each for n, each in large.items() if set(DAY_COLUMNS) <= set(each.keys)}
+    day_tasks = DayTasks.to_hold(facts, *(each.rows for each in daily.values()))
     if day_tasks is None:
         return dimensions
-    daily = last if is_daily else _for_each_day(facts, last)
-    large[max(large)] = daily._replace(day_tasks=day_tasks)
-    # No key crowds them, so the join need not search them again.
-    searched = {n: each._replace(repeats=False) for n, each in large.items()}
-    return [searched.get(n, each) for n, each in enumerate(dimensions)]
+    if (last := max(large)) not in daily:
+        daily[last] = _for_each_day(facts, large[last])
+    placed = list(dimensions)
+    for n, each in daily.items():
+        # No key crowds the dimension, so the join need not search it again.
+        placed[n] = each._replace(repeats=False, day_tasks=replace(day_tasks, write=n == last))
+    return placed
 
 
 def _for_each_day(facts: DataFrame, dimension: Dimension) -> Dimension:

@@ -12,10 +12,10 @@ from forecourt.functions.days import DAY_COLUMNS, Days, is_after, load_day
 from forecourt.functions.measures import or_zero
 from forecourt.operators.day_tasks import DAY_TASK
 from forecourt.operators.joins import Dimension, JoinKind, ending_by_day, star_join
-from forecourt.operators.sizes import for_grouping
+from forecourt.operators.sizes import fits_one_task, for_grouping
 from forecourt.operators.versions import first_known, value_as_of, value_history
 from forecourt.sources.lake import LakeReader
-from forecourt.sources.scratch import checkpointed
+from forecourt.sources.scratch import checkpointed, written
 from forecourt.sources.tables import CAR_MODELS, CUSTOMERS, Fact, Table
 
 
@@ -42,6 +42,20 @@ class Link(NamedTuple):
         """Every row of ``loads``, to be matched with the facts of its own load day."""
         return Dimension(loads, [self.key, *DAY_COLUMNS], repeats=True)
 
+    def daily_id_ranges(self, loads: DataFrame) -> Dimension:
+        """One row per day, which drops the facts whose key lies outside that day's ``loads``.
+
+        An ingest copies only the ids above its watermark, so this spares a shuffle most rows that
+        a same-day join would drop.
+        """
+        ends = F.min(self.key).alias("least"), F.max(self.key).alias("greatest")
+        is_within = F.col(self.key).between(F.col("least"), F.col("greatest"))
+
+        def within(rows: DataFrame) -> DataFrame:
+            return rows.where(is_within).drop("least", "greatest")
+
+        return Dimension(written(loads.groupBy(*DAY_COLUMNS).agg(*ends)), DAY_COLUMNS, then=within)
+
     def same_day_counts(self, loads: DataFrame, *columns: str) -> Dimension:
         """Like :meth:`same_day_rows`, with the rows equal in ``columns`` counted as one."""
         keys = [self.key, *DAY_COLUMNS]
@@ -83,7 +97,12 @@ def same_day_facts(
 
     A row without both matches drops, and a customer or model that the day repeats multiplies it.
     """
-    dimensions = [link.same_day_rows(link.loads(lake, days)) for link in LINKS]
+    loads = {link: link.loads(lake, days) for link in LINKS}
+    dimensions = [link.same_day_rows(loads[link]) for link in LINKS]
+    if by_day:
+        shuffled = (link for link in LINKS if not fits_one_task(loads[link]))
+        ranges = (link.daily_id_ranges(loads[link]) for link in shuffled)
+        dimensions = [each for each in ranges if fits_one_task(each.rows)] + dimensions
     return _joined(fact, lake.read(fact.source, days), dimensions, by_day)
 
 

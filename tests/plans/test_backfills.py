@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.days import Day
+from forecourt.operators.day_tasks import DayTasks
 from forecourt.plans.warehouse.etl import MATCHINGS, backfill
 from forecourt.plans.warehouse.facts import same_day_facts
+from forecourt.plans.warehouse.sql import TRANSACTION_FACTS
+from forecourt.session import setting
 from forecourt.sources.day_table import DayTable
 from forecourt.sources.lake import LakeExport
 from forecourt.sources.tables import TRANSACTION_FACT
 from tests.support.exports import FRIDAY, MONDAY, TUESDAY, on, write_export
 from tests.support.plans import plan_of
-from tests.support.rows import tally
+from tests.support.rows import assert_matches_sql, tally
 
 pytestmark = pytest.mark.usefixtures("large_plans")
 
@@ -108,3 +111,39 @@ def test_facts_that_a_crowded_key_multiplies_are_rebalanced(lake_with, warehouse
     lake = lake_with(customers=[on(MONDAY, id=3)] * 200)
     assert backfilled(lake, warehouse, same_day_facts).read([MONDAY]).count() == 220
     assert "REBALANCE_PARTITIONS_BY_COL" in write_plans[0]
+
+
+@pytest.fixture
+def bulk(spark):
+    """Loads that make a dimension too large to broadcast, while its daily ranges are not."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        yield [on(Day(2020, 1, 1), id=key) for key in range(20_000)]
+
+
+def test_keys_outside_their_days_ids_are_never_shuffled(lake_with, warehouse, bulk, monkeypatch):
+    shuffled, join = [], DayTasks.join
+
+    def counting(tasks, facts, dimension, keys):
+        shuffled.append(facts.count())
+        return join(tasks, facts, dimension, keys)
+
+    monkeypatch.setattr(DayTasks, "join", counting)
+    sales = [sale(TUESDAY, 21, 21), sale(TUESDAY, 3, 21), sale(TUESDAY, 21, 23), sale(FRIDAY, 3, 3)]
+    new = (loads(role, [TUESDAY], [20, 21, 22]) + bulk for role in ("customer", "model"))
+    stored = backfilled(lake_with(sales, *new, days=[MONDAY]), warehouse, same_day_facts)
+    assert shuffled == [21, 21] and stored.read().count() == 21
+
+
+def test_no_match_is_lost_at_the_ends_of_a_days_ids(lake_with, warehouse, bulk):
+    keys = [None, -(2**63), -1, 0, 19, 20, 2**53 + 1, 2**63 - 1]
+    days = [FRIDAY, MONDAY, TUESDAY, (2024, None, 1)]
+    sales = [sale(day, customer, model) for day in days for customer in keys for model in keys]
+    unnamed = [on(FRIDAY, id=None), *(on(TUESDAY, id=key) for key in keys)]
+    lake = lake_with(sales * 2, customers=unnamed + bulk, models=unnamed * 2 + bulk)
+    stored = backfilled(lake, warehouse, same_day_facts)
+    assert_matches_sql(stored.read(), lake.folder, TRANSACTION_FACTS)
+
+
+def test_exact_copies_within_their_days_ids_are_still_spread(lake_with, warehouse, bulk):
+    lake = lake_with([sale(MONDAY, 3, 3)] * 30_000, customers=bulk, models=bulk)
+    assert len(rows_per_file(backfilled(lake, warehouse, same_day_facts).read([MONDAY]))) > 3
