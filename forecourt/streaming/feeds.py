stream_lake_ingest: drop repeated passes over the same rows

Symptom: Ingesting three batches took 39 stages, with 15 scans of cached rows and 15.45 million rows read.
Evidence: Each batch was scanned for emptiness, id range, stretches and slots before its write. The export was read once more even if the lake had held nothing for the execution date.
Fix: The id range also tells an empty batch, one grouping gives both stretches and slots, and the closing join runs only if the day already had files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 945 -> 688 s, shuffle 1.70 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.10 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3515 -> 2672 s, shuffle 10.22 -> 9.94 GB, spill 2.04 -> 1.48 GB, read 22.39 -> 18.50 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 820 -> 764 s, shuffle 1.67 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.96 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -42,27 +42,32 @@ def feed_lake(
         stored.recover()
         day = fixed_day or Day.parse(datetime.date.today())
         with cached(rows):
-            if not rows.isEmpty():
-                held = ids_near(rows_ever_loaded(stored), rows).distinct()
+            held = ids_near(rows_ever_loaded(stored), rows)
+            if held is not None:
                 once = first_rows(rows, list(map(F.asc_nulls_last, rows.columns)), 1, per=["id"])
-                stored.append_to_day(once.join(held, "id", "left_anti"), day, batch)
+                stored.append_to_day(once.join(held.distinct(), "id", "left_anti"), day, batch)
 
     return appending(arrivals.dropna(subset="id"), stored, append)
 
 
-def ids_near(held: DataFrame, batch: DataFrame) -> DataFrame:
-    """The ids of ``held`` that lie close to one in ``batch``, which must not be empty.
+def ids_near(held: DataFrame, batch: DataFrame) -> DataFrame | None:
+    """The ids of ``held`` that lie close to one in ``batch``; None if the batch is empty.
 
     One very old id in the batch adds only its own surroundings, not all the history since.
     Parquet's statistics skip the other files, and ``held`` is not shuffled.
     """
     least, greatest = batch.agg(F.min("id"), F.max("id")).first()
+    if least is None:
+        return None
     width = 1 + (greatest - least) // ID_SLOTS
     slot = F.expr(f"id DIV {width}")
     stretches = batch.groupBy(F.expr(f"id DIV {width * (ID_SLOTS // ID_STRETCHES)}"))
-    bounds = stretches.agg(F.min("id"), F.max("id")).collect()
-    near = held.where(" OR ".join(f"id >= {low} AND id <= {high}" for _, low, high in bounds))
-    slots = batch.select(slot.alias("slot")).distinct()
+    occupied = stretches.agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.collect_set(slot).alias("slots")
+    ).toArrow()
+    bounds = zip(occupied["low"].to_pylist(), occupied["high"].to_pylist())
+    near = held.where(" OR ".join(f"id >= {low} AND id <= {high}" for low, high in bounds))
+    slots = held.sparkSession.createDataFrame(occupied).select(F.explode("slots").alias("slot"))
     return near.select("id").join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
 
 

@@ -30,9 +30,11 @@ def stream_lake_ingest(
     day, before = Day.parse(execution_date), LakeExport(spark, export)
     stored = before.restore(TRANSACTIONS).table(TRANSACTIONS)
     arrivals = Replay(DatabaseExport(spark, export).read(TRANSACTIONS))
+    is_new_day = not stored.read([day]).inputFiles()
     play(spark, feed_lake(arrivals.stream, stored, day), arrivals)
     already_there = before.read(TRANSACTIONS, [day]).select("id").distinct()
-    return stored.read([day]).join(already_there, "id", "left_anti")
+    of_day = stored.read([day])
+    return of_day if is_new_day else of_day.join(already_there, "id", "left_anti")
 
 
 def stream_transaction_warehouse(spark: SparkSession, export: str) -> DataFrame:
